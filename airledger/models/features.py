@@ -1,0 +1,51 @@
+"""The features that both flight-level models use, and the storing of those models."""
+
+from collections.abc import Mapping
+
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+
+from airledger.columns import CODES, WEATHER
+
+# Codes are hashed, so a model has this size whatever the data holds, and takes unseen codes too.
+CATEGORY_BUCKETS = 1024
+
+_CALENDAR = {"month_name": "CAST(month(flight_date) AS STRING)", "day_name": "CAST(weekday(flight_date) AS STRING)"}
+
+
+def clipped(measure: str, low: float, high: float) -> str:
+    """SQL for a measure held within a plausible range, at ``low`` when it is missing."""
+    return f"least(greatest({measure}, {low}D), {high}D)"
+
+
+def missing(measure: str) -> str:
+    """SQL for 1 where a measure is missing, which lets a model learn what to put in its place."""
+    return f"CAST({measure} IS NULL AS DOUBLE)"
+
+
+# The first drops of rain do the most harm, while wind matters mainly beyond a breeze.
+WEATHER_TERMS = {
+    **{f"no_{name}": missing(name) for name in WEATHER},
+    **{f"{end}_rain": f"sqrt({clipped(f'{end}_prcp', 0, 100)})" for end in "od"},
+    **{f"{end}_downpour": f"sqrt({clipped(f'{end}_prcp', 9, 100)}) - 3" for end in "od"},
+    **{f"{end}_wind": f"{clipped(f'{end}_wspd', 0, 100)} / 10" for end in "od"},
+    **{f"{end}_gale": f"{clipped(f'{end}_wspd', 20, 100)} / 10 - 2" for end in "od"},
+}
+
+
+def feature_stages(terms: Mapping[str, str]) -> list[Transformer]:
+    """Stages that make the vector ``features`` from a flight's codes and date and the SQL ``terms``.
+
+    They learn nothing, so they cost no pass over the data, and they are stored with the model.
+    """
+    derived = ", ".join(f"{sql} AS {name}" for name, sql in {**_CALENDAR, **terms}.items())
+    return [
+        SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__"),
+        FeatureHasher(inputCols=[*CODES, *_CALENDAR], outputCol="categories", numFeatures=CATEGORY_BUCKETS),
+        VectorAssembler(inputCols=["categories", *terms], outputCol="features"),
+    ]
+
+
+def constant_model(column: str, value: float) -> PipelineModel:
+    """The model for data that has nothing to teach: it predicts ``value`` for every flight."""
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {float(value)}D AS {column} FROM __THIS__")])

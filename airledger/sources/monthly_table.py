@@ -1,0 +1,118 @@
+"""A stored table whose months are updated together or not at all."""
+
+import json
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from airledger.operators.joins import join_groups
+from airledger.sources.storage import Folder
+
+
+def new_change() -> str:
+    """A name for a change that has no natural one."""
+    return uuid.uuid4().hex
+
+
+class MonthlyTable:
+    """Parquet folders, one per month, and an index file that names the current ones.
+
+    An update writes new folders for the months it touches, and then a new index. So it costs only
+    those months, readers never see half of it, and a stop at any point loses nothing. Each index
+    carries the name of the change that made it, by which a replayed change is recognised.
+
+    A table has one writer at a time. An instance shows the table as it was when opened, with the
+    instance's own updates. Nothing is ever deleted; ``superseded`` lists what may be expired.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, period: Column):
+        """``period`` gives the month of a row, as ``functions.dates.period`` does."""
+        self.spark = spark
+        self._period = period
+        self._folder = Folder(spark, location)
+        self._indexes = Folder(spark, self._folder.child("index"))
+        names = self._indexes.names("*.json")
+        self._changes = [name.removesuffix(".json").partition("-")[2] for name in names]
+        index = json.loads(self._indexes.read_text(names[-1])) if names else {"months": {}}
+        self._months = {int(month): folder for month, folder in index["months"].items()}
+        self._schema = StructType.fromJson(index["schema"]) if names else None
+
+    @property
+    def last_change(self) -> str | None:
+        """The name of the latest change, or None if the table was never written."""
+        return self._changes[-1] if self._changes else None
+
+    def has_applied(self, change: str) -> bool:
+        """Whether a change of this name is part of the table."""
+        return change in self._changes
+
+    def months(self) -> dict[int, str]:
+        """The folder of each month that holds rows."""
+        return {month: self._folder.child(folder) for month, folder in sorted(self._months.items())}
+
+    def months_of(self, rows: DataFrame) -> list[int]:
+        """The months that ``rows`` belong to; the calendar bounds their number."""
+        return [row[0] for row in rows.select(self._period).distinct().collect()]
+
+    def read(self, months: Iterable[int] | None = None, *, like: DataFrame | None = None) -> DataFrame:
+        """The rows of ``months``, or all rows.
+
+        A table that was never written raises, or reads as no rows ``like`` the given ones.
+        """
+        if self._schema is None:
+            if like is None:
+                raise FileNotFoundError(f"no table at {self._folder.location}")
+            return like.limit(0)
+        stored = self.months()
+        wanted = stored.keys() if months is None else stored.keys() & set(months)
+        return self.spark.read.schema(self._schema).parquet(*(stored[month] for month in sorted(wanted)))
+
+    def replace(self, rows: DataFrame, months: Iterable[int], change: str) -> None:
+        """Empties ``months``, and makes ``rows`` the whole content of the months they belong to."""
+        version = f"data/{uuid.uuid4().hex}"
+        # Rebalancing gives a small month one file and spreads a large one over many tasks.
+        by_month = rows.withColumn("period", self._period).hint("rebalance", "period")
+        by_month.write.partitionBy("period").parquet(self._folder.child(version))
+        written = Folder(self.spark, self._folder.child(version)).names("period=*")
+        emptied = set(months)
+        current = {month: folder for month, folder in self._months.items() if month not in emptied}
+        current |= {int(name.partition("=")[2]): f"{version}/{name}" for name in written}
+        index = {"schema": rows.schema.jsonValue(), "months": current}
+        self._indexes.create_text(f"{len(self._changes):010d}-{change}.json", json.dumps(index))
+        self._changes.append(change)
+        self._months, self._schema = current, rows.schema
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], change: str) -> None:
+        """Rewrites the months that ``rows`` touch as ``combine(stored rows, rows)``, once per change."""
+        if not self.has_applied(change):
+            touched = self.months_of(rows) if self._months else []
+            self.replace(combine(self.read(touched, like=rows), rows), touched, change)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], change: str, keep: Column | None = None) -> None:
+        """Replaces the stored rows with the keys of ``rows``; those that fail ``keep`` only delete."""
+        kept = rows if keep is None else rows.where(keep)
+        self.merge(rows, lambda stored, new: join_groups(stored, new, keys, "anti").unionByName(kept), change)
+
+    def attach(self, name: str, rows: DataFrame, change: str) -> DataFrame:
+        """Adds ``rows`` to the side table ``name``, where they count once ``change`` is applied."""
+        location = self._folder.child(f"{name}/change={change}")
+        rows.write.parquet(location)
+        return self.spark.read.schema(rows.schema).parquet(location)
+
+    def attached(self, name: str, like: DataFrame) -> DataFrame:
+        """The side table ``name``, whose columns are ``like`` the given ones."""
+        if name not in self._folder.names(name):
+            return like.limit(0)
+        schema = StructType(list(like.schema)).add("change", "string")
+        everything = self.spark.read.schema(schema).parquet(self._folder.child(name))
+        return everything.where(F.col("change").isin(self._changes)).drop("change")
+
+    def superseded(self) -> list[str]:
+        """The month folders that the table no longer uses, for a retention job to expire."""
+        data = Folder(self.spark, self._folder.child("data"))
+        versions = (Folder(self.spark, data.child(name)) for name in data.names())
+        folders = {version.child(name) for version in versions for name in version.names("period=*")}
+        return sorted(folders - set(self.months().values()))
