@@ -34,9 +34,9 @@ class CurrentFlights:
         """Each flight with the file and measures of its winning row, and its ``rows_received``."""
         return self._table.read().drop("landed_at")
 
-    def rejects(self, like: DataFrame) -> DataFrame:
-        """The rows that were set aside, as delivered, in the columns of ``like``."""
-        return self._table.attached("rejects", like)
+    def rejects(self) -> DataFrame:
+        """The rows that were set aside, as they were delivered."""
+        return self._table.attached("rejects")
 
 
 def latest_versions(reports: DataFrame) -> DataFrame:

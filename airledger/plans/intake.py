@@ -14,8 +14,8 @@ def new_deliveries(raw: DataFrame, table: MonthlyTable, change: str) -> DataFram
     repeated or overlap, and a job that stopped midway can simply be run again.
     """
     offered = raw.select(*DELIVERY).distinct()
-    unseen = offered.join(table.attached("deliveries", like=offered), list(DELIVERY), "anti")
-    admitted = table.attach("deliveries", unseen, change)
-    if table.last_change and admitted.isEmpty():
-        return None
-    return raw.join(admitted, list(DELIVERY), "semi") if table.last_change else raw
+    if table.last_change is None:
+        table.attach("deliveries", offered, change)
+        return raw
+    admitted = table.attach("deliveries", offered.join(table.attached("deliveries"), list(DELIVERY), "anti"), change)
+    return None if admitted.isEmpty() else raw.join(admitted, list(DELIVERY), "semi")

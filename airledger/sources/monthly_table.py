@@ -14,7 +14,7 @@ from airledger.sources.storage import Folder
 
 def new_change() -> str:
     """A name for a change that has no natural one."""
-    return uuid.uuid4().hex
+    return f"run{uuid.uuid4().hex}"
 
 
 class MonthlyTable:
@@ -81,7 +81,10 @@ class MonthlyTable:
         current = {month: folder for month, folder in self._months.items() if month not in emptied}
         current |= {int(name.partition("=")[2]): f"{version}/{name}" for name in written}
         index = {"schema": rows.schema.jsonValue(), "months": current}
-        self._indexes.create_text(f"{len(self._changes):010d}-{change}.json", json.dumps(index))
+        number = f"{len(self._changes):010d}"
+        if self._indexes.names(f"{number}-*"):
+            raise FileExistsError(f"another job has changed {self._folder.location} since it was opened")
+        self._indexes.create_text(f"{number}-{change}.json", json.dumps(index))
         self._changes.append(change)
         self._months, self._schema = current, rows.schema
 
@@ -102,12 +105,9 @@ class MonthlyTable:
         rows.write.parquet(location)
         return self.spark.read.schema(rows.schema).parquet(location)
 
-    def attached(self, name: str, like: DataFrame) -> DataFrame:
-        """The side table ``name``, whose columns are ``like`` the given ones."""
-        if name not in self._folder.names(name):
-            return like.limit(0)
-        schema = StructType(list(like.schema)).add("change", "string")
-        everything = self.spark.read.schema(schema).parquet(self._folder.child(name))
+    def attached(self, name: str) -> DataFrame:
+        """The side table ``name``, without the rows of changes that were never applied."""
+        everything = self.spark.read.parquet(self._folder.child(name))
         return everything.where(F.col("change").isin(self._changes)).drop("change")
 
     def superseded(self) -> list[str]:
