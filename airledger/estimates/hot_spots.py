@@ -18,5 +18,5 @@ def late_hot_spots(flights: DataFrame, min_share: float = 0.001, late_minutes: f
     """
     late = having(flights, *CODES).where(F.col("arr_delay") > late_minutes)
     counts = snapshot(late.groupBy(*CODES).agg(row_count().alias("late_flights")))
-    total = counts.agg(F.sum("late_flights")).scalar()
-    return counts.withColumn("all_late_flights", total).where(F.col("late_flights") > min_share * F.col("all_late_flights"))
+    shares = counts.withColumn("all_late_flights", counts.agg(F.sum("late_flights")).scalar())
+    return shares.where(F.col("late_flights") / F.col("all_late_flights") > min_share)

@@ -14,7 +14,9 @@ from airledger.rules import STANDARD_WEIGHTS
 _OUTCOMES = ((0, 0), (0, 1), (1, 0), (1, 1))
 
 
-def reliability_intervals(flights: DataFrame, confidence: float = 0.95, resamples: int = 4000, seed: int = 0) -> DataFrame:
+def reliability_intervals(
+    flights: DataFrame, confidence: float = 0.95, resamples: int = 4000, seed: int = 0
+) -> DataFrame:
     """A bootstrap interval around each airline's monthly reliability.
 
     A flight has one of four outcomes, so drawing a month's flights again with replacement is one
@@ -33,11 +35,15 @@ def reliability_intervals(flights: DataFrame, confidence: float = 0.95, resample
             intervals.append(np.quantile(draws @ points / total, ends))
         return pd.DataFrame(intervals, columns=["ci_low", "ci_high"])
 
-    counts = (F.expr(f"count_if(on_time_arr = {arrival} AND on_time_dep = {departure})") for arrival, departure in _OUTCOMES)
+    counts = (F.expr(f"count_if(on_time_arr = {arr} AND on_time_dep = {dep})") for arr, dep in _OUTCOMES)
     months = (
         having(flights, "flight_date", "op_carrier")
         .groupBy(*CARRIER_MONTH)
-        .agg(row_count().alias("flights"), F.avg(reliability_points()).alias("reliability"), F.array(*counts).alias("counts"))
+        .agg(
+            row_count().alias("flights"),
+            F.avg(reliability_points()).alias("reliability"),
+            F.array(*counts).alias("counts"),
+        )
     )
     interval = resample("counts", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *CARRIER_MONTH), 1))
     return months.withColumn("interval", interval).select(*CARRIER_MONTH, "flights", "reliability", "interval.*")

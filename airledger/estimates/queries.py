@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airledger.columns import CARRIER_MONTH, ROUTE
 from airledger.estimates import hot_spots, intervals, sampling, sketches
 from airledger.operators.cleaning import type_flights
-from airledger.sources.parquet import replace_table
+from airledger.sources.parquet import write_table
 from airledger.sources.scratch import Scratch
 from airledger.sources.tables import read_flights, read_table
 
@@ -13,13 +13,13 @@ from airledger.sources.tables import read_flights, read_table
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival delay percentiles per destination, by month and by year, from stored sketches."""
     monthly = sketches.sketch_delays(read_flights(spark, data_dir))
-    return sketches.delay_quantiles(replace_table(monthly, Scratch(spark).child("delay_sketches")))
+    return sketches.delay_quantiles(write_table(monthly, Scratch(spark).child("delay_sketches")))
 
 
 def approx_distinct_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different flights that each airline delivered, by month and overall, from stored sketches."""
     monthly = sketches.sketch_identities(read_flights(spark, data_dir))
-    return sketches.distinct_flights(replace_table(monthly, Scratch(spark).child("flight_sketches")))
+    return sketches.distinct_flights(write_table(monthly, Scratch(spark).child("flight_sketches")))
 
 
 def approx_late_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:

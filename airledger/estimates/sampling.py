@@ -35,13 +35,13 @@ def stratified_sample(
     )
     ticket = F.xxhash64(F.lit(seed), row_key) / 2.0**64 + 0.5
     placed = join_groups(rows, sizes, strata).withColumn("place", ticket * F.col("stratum_rows"))
+    beyond_line = F.col("place") - F.col("wanted")
     while True:
         slack = margin * (F.sqrt("wanted") + margin)
-        shortlist = snapshot(
-            placed.where(F.col("place") <= F.col("wanted") + slack).withColumn("won", F.col("place") < F.col("wanted") - slack)
-        )
+        shortlist = snapshot(placed.where(beyond_line <= slack).withColumn("won", beyond_line < -slack))
         counts = shortlist.groupBy(*strata).agg(F.count_if("won").alias("winners"), row_count().alias("listed"))
-        if join_groups(sizes, counts, strata, "left").where("listed IS NULL OR wanted NOT BETWEEN winners AND listed").isEmpty():
+        outcomes = join_groups(sizes, counts, strata, "left")
+        if outcomes.where("listed IS NULL OR wanted NOT BETWEEN winners AND listed").isEmpty():
             break
         margin *= 2
     queue = F.row_number().over(Window.partitionBy(*strata).orderBy("place", row_key))

@@ -32,10 +32,11 @@ def delay_quantiles(monthly: DataFrame) -> DataFrame:
     yearly = monthly.groupBy("dest", "year").agg(
         F.lit(WHOLE_YEAR).alias("month"), F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch")
     )
-    quantiles = (F.kll_sketch_get_quantile_double("sketch", F.lit(rank)).alias(name) for name, rank in QUANTILES.items())
-    return monthly.unionByName(yearly).select(
-        "dest", "year", "month", F.kll_sketch_get_n_double("sketch").alias("flights"), *quantiles
-    )
+    figures = {
+        "flights": F.kll_sketch_get_n_double("sketch"),
+        **{name: F.kll_sketch_get_quantile_double("sketch", F.lit(rank)) for name, rank in QUANTILES.items()},
+    }
+    return monthly.unionByName(yearly).withColumns(figures).drop("sketch")
 
 
 def sketch_identities(flights: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ def number(name: str) -> Column:
     Text that ends in a letter is turned away before the cast, which would accept ``7d``, or
     ``NaN`` and so spoil the mean of a whole group.
     """
-    return F.expr(f"CASE WHEN substring(rtrim(`{name}`), -1) <= '9' THEN try_cast(`{name}` AS DOUBLE) END")
+    last_byte = f"substring(binary(rtrim(`{name}`)), -1)"
+    return F.expr(f"CASE WHEN {last_byte} <= binary('9') THEN try_cast(`{name}` AS DOUBLE) END")
 
 
 def iso_date(name: str) -> Column:

@@ -4,42 +4,27 @@ The departure delay carries over nearly one for one, so the model learns only th
 flight gains or loses after leaving the gate.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.models.features import WEATHER_TERMS, clipped, constant_model, feature_stages, missing
+from airledger.models.additive import AdditiveModel
+from airledger.models.factors import DEST_WEATHER, NETWORK, banded
 from airledger.operators.cleaning import having
-from airledger.rules import ON_TIME_MINUTES
 
 # A diversion or a typing error counts as this many minutes at most, so that it can't bend the fit.
 _MAX_CHANGE_MINUTES = 90
-# The ridge penalty; it keeps airports with few flights near the average.
-_PENALTY = 200.0
-
-_TERMS = {
-    **WEATHER_TERMS,
-    "no_taxi_out": missing("taxi_out"),
-    "taxi_minutes": clipped("taxi_out", 0, 180),
-    "late_minutes": clipped("dep_delay", 0, ON_TIME_MINUTES),
-}
-
-
-def train(flights: DataFrame) -> PipelineModel:
-    """A ridge regression on the flights that have both delays, solved in one pass over them."""
-    change = clipped("arr_delay - dep_delay", -_MAX_CHANGE_MINUTES, _MAX_CHANGE_MINUTES)
-    arrived = having(flights, "dep_delay", "arr_delay").withColumn("change", F.expr(change))
-    total = arrived.count()
-    if total == 0:
-        return constant_model("predicted_change", 0)
-    regression = LinearRegression(
-        labelCol="change", predictionCol="predicted_change", regParam=_PENALTY / total, standardization=False, solver="normal"
-    )
-    return Pipeline(stages=[*feature_stages(_TERMS), regression]).fit(arrived)
-
-
-def score(model: PipelineModel, flights: DataFrame) -> DataFrame:
+
+_TAKE_OFF = (banded("taxi_out", (*range(8, 30, 2), 30, 35, 40, 50, 60, 80)), banded("dep_delay", (-15, 0, 15)))
+
+
+def train(flights: DataFrame, location: str) -> AdditiveModel:
+    """Fits the model to the flights that have both delays, and stores it."""
+    change = f"least(greatest(arr_delay - dep_delay, -{_MAX_CHANGE_MINUTES}), {_MAX_CHANGE_MINUTES})"
+    stages = [(*_TAKE_OFF, *DEST_WEATHER), NETWORK]
+    return AdditiveModel.fit(having(flights, "dep_delay", "arr_delay"), change, stages, location)
+
+
+def score(model: AdditiveModel, flights: DataFrame) -> DataFrame:
     """The flights that have left, with their ``predicted_delay``."""
-    scored = model.transform(having(flights, "dep_delay"))
-    return scored.select(*flights.columns, (F.col("dep_delay") + F.col("predicted_change")).alias("predicted_delay"))
+    scored = model.predict(having(flights, "dep_delay"), "change")
+    return scored.withColumn("predicted_delay", F.col("dep_delay") + F.col("change")).drop("change")

@@ -49,5 +49,6 @@ def delay_effects(flights: DataFrame, penalty: float = 100) -> DataFrame:
         weightCol="weight", predictionCol="effect_minutes", fitIntercept=False, maxIter=5000, tol=1e-15
     )
     one_hot = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=level_count)
-    model = Pipeline(stages=[one_hot, regression]).fit(observed.union(alone.select("terms", F.lit(0.0), F.lit(penalty))))
+    penalties = alone.select("terms", F.lit(0.0).alias("label"), F.lit(penalty).alias("weight"))
+    model = Pipeline(stages=[one_hot, regression]).fit(observed.unionByName(penalties))
     return model.transform(alone).select(*levels.columns, "effect_minutes")

@@ -2,65 +2,49 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.punctuality import reliability_points, row_count
+from airledger.models.additive import AdditiveModel, Factor
 from airledger.operators.cleaning import having
-from airledger.sources.scratch import snapshot
+from airledger.sources.scratch import Scratch
 
-_PAIR = ["op_carrier", "origin"]
+_PAIR = ("op_carrier", "origin")
 
-# The number of flights at which a level's own record earns half of the trust.
-_HALF_TRUST = {"season": 1000, "op_carrier": 100, "origin": 300, "pair": 1500}
+# Most pairs fly too little to be judged by their own record, so that is trusted last and least.
+_FACTORS = (
+    Factor("season", "month(month_start) - 1", half_trust=1000, bands=12),
+    Factor("airline", "op_carrier", half_trust=100),
+    Factor("airport", "origin", half_trust=300),
+    Factor("pair", "struct(op_carrier, origin)", half_trust=1500),
+)
 
 
 def forecast_reliability(flights: DataFrame, start: date, months: int = 3) -> DataFrame:
     """The forecast for ``months`` months from the month of ``start``, beside what then happened.
 
-    It learns from earlier flights alone. Most pairs fly too little to be judged by their own
-    record, so a forecast is the overall level plus effects of the calendar month, the airline, the
-    airport and the pair, each shrunk towards zero the fewer flights stand behind it.
+    It learns from earlier flights alone: a forecast is their overall level plus the effects of the
+    calendar month, the airline, the airport and the pair.
     """
-    start = start.replace(day=1)
-    monthly = snapshot(
+    start, scratch = start.replace(day=1), Scratch(flights.sparkSession)
+    monthly = scratch.snapshot(
         having(flights, "flight_date", *_PAIR)
-        .groupBy(*_PAIR, "month", F.trunc("flight_date", "month").alias("month_start"))
-        .agg(row_count().alias("flights"), F.sum(reliability_points()).alias("points"))
+        .groupBy(*_PAIR, F.trunc("flight_date", "month").alias("month_start"))
+        .agg(row_count().alias("flights"), F.avg(reliability_points()).alias("reliability"))
     )
     history = monthly.where(F.col("month_start") < start)
-    level = history.agg(F.sum("points") / F.sum("flights")).first()[0] or 0.0
-    history = history.withColumn("surplus", F.col("points") - level * F.col("flights"))
-    seasons = history.groupBy("month").agg(_shrunk(F.sum("surplus"), F.sum("flights"), "season").alias("season"))
-
-    pairs = (
-        history.join(seasons, "month")
-        .groupBy(*_PAIR)
-        .agg(F.sum("flights").alias("known"), F.expr("sum(surplus - season * flights) AS surplus"), F.lit(0.0).alias("effect"))
-    )
-    unexplained = F.expr("surplus - effect * known")
-    for key in _PAIR:
-        peers = Window.partitionBy(key)
-        shared = _shrunk(F.sum(unexplained).over(peers), F.sum("known").over(peers), key)
-        pairs = pairs.withColumn("effect", F.col("effect") + shared)
-    pairs = pairs.withColumn("effect", F.col("effect") + _shrunk(unexplained, F.col("known"), "pair"))
-
+    model = AdditiveModel.fit(history, "reliability", [_FACTORS], scratch.child("model"), weight="flights")
     ahead = F.array(*(F.add_months(F.lit(start), step) for step in range(months)))
-    forecast = level + F.zeroifnull("season") + F.col("effect")
+    wanted = history.select(*_PAIR).distinct().withColumn("month_start", F.explode(ahead))
     return (
-        pairs.withColumn("month_start", F.explode(ahead))
-        .withColumn("month", F.month("month_start"))
-        .join(seasons, "month", "left")
-        .join(monthly, [*_PAIR, "month", "month_start"], "left")
-        .select(
+        model.predict(wanted, "forecast")
+        .join(monthly, [*_PAIR, "month_start"], "left")
+        .selectExpr(
             *_PAIR,
-            "month",
-            F.zeroifnull("flights").alias("actual_flights"),
-            F.expr("points / flights AS actual_reliability"),
-            F.least(F.greatest(forecast, F.lit(0.0)), F.lit(100.0)).alias("forecast_reliability"),
+            "month(month_start) AS month",
+            "zeroifnull(flights) AS actual_flights",
+            "reliability AS actual_reliability",
+            "least(greatest(forecast, 0), 100) AS forecast_reliability",
         )
     )
-
-
-def _shrunk(surplus: Column, flights: Column, level: str) -> Column:
-    return surplus / (flights + _HALF_TRUST[level])

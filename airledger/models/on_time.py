@@ -1,31 +1,17 @@
 """The chance that a flight arrives on time, from its date, airline, airports and weather."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from airledger.models.features import WEATHER_TERMS, constant_model, feature_stages
+from airledger.models.additive import AdditiveModel
+from airledger.models.factors import CALENDAR, DEST_WEATHER, NETWORK, ORIGIN_WEATHER
 
-# The precision of the prior on each coefficient; it keeps rare airports near the average.
-_PRIOR_PRECISION = 20.0
 
+def train(flights: DataFrame, location: str) -> AdditiveModel:
+    """Fits and stores the model. Weather comes first, so that no airport is blamed for its climate."""
+    stages = [(*ORIGIN_WEATHER, *DEST_WEATHER, *CALENDAR), NETWORK]
+    return AdditiveModel.fit(flights, "on_time_arr", stages, location, logistic=True)
 
-def train(flights: DataFrame, max_passes: int = 25) -> PipelineModel:
-    """A logistic regression, fitted to all of ``flights``."""
-    total, punctual = flights.agg(F.count("*"), F.count_if(F.col("on_time_arr") == 1)).first()
-    if punctual in (0, total):
-        return constant_model("on_time_chance", (punctual + 1) / (total + 2))
-    regression = LogisticRegression(
-        labelCol="on_time_arr", regParam=_PRIOR_PRECISION / total, standardization=False, maxIter=max_passes, tol=1e-4
-    )
-    return Pipeline(stages=[*feature_stages(WEATHER_TERMS), regression]).fit(flights)
 
-
-def score(model: PipelineModel, flights: DataFrame) -> DataFrame:
-    """``flights`` with ``on_time_chance``, which is never null."""
-    scored = model.transform(flights)
-    if "probability" in scored.columns:
-        scored = scored.withColumn("on_time_chance", vector_to_array("probability")[1])
-    return scored.select(*flights.columns, "on_time_chance")
+def score(model: AdditiveModel, flights: DataFrame) -> DataFrame:
+    """``flights`` with their ``on_time_chance``."""
+    return model.predict(flights, "on_time_chance")

@@ -3,12 +3,12 @@
 from datetime import date
 from types import ModuleType
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.columns import IDENTITY
 from airledger.models import arrival_delay, attribution, forecast, on_time, segments, weather_sensitivity
+from airledger.models.additive import AdditiveModel
 from airledger.sources.scratch import Scratch
 from airledger.sources.tables import read_flights
 
@@ -46,6 +46,7 @@ def reliability_forecast(spark: SparkSession, data_dir: str, start: date = date(
 
 
 def _train_and_score(method: ModuleType, flights: DataFrame, scored_from: date) -> DataFrame:
-    location = Scratch(flights.sparkSession).child("model")
-    method.train(flights.where(F.col("flight_date") < scored_from)).save(location)
-    return method.score(PipelineModel.load(location), flights.where(F.col("flight_date") >= scored_from))
+    spark, earlier = flights.sparkSession, F.col("flight_date") < scored_from
+    location = Scratch(spark).child("model")
+    method.train(flights.where(earlier), location)
+    return method.score(AdditiveModel.load(spark, location), flights.where(~earlier))

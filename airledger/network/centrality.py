@@ -65,7 +65,7 @@ def _by_joins(legs: DataFrame, damping: float, steps: int, tolerance: float) ->
             .withColumn("next", F.expr("coalesce(arriving, 0) + jumping / airports"))
             .observe(change, F.expr("max(abs(next - centrality) * airports) AS bound"))
         )
-        shares = scratch.snapshot(stepped.drop("arriving", "jumping", "centrality").withColumnRenamed("next", "centrality"))
+        shares = scratch.snapshot(stepped.selectExpr(*_AIRPORT, "departures", "airports", "next AS centrality"))
         if change.get["bound"] * damping / (1 - damping) <= tolerance:
             break
     return shares.select(*_AIRPORT, "departures", "centrality")

@@ -31,7 +31,9 @@ def count_legs(flights: DataFrame, network: Sequence[str]) -> DataFrame:
     return value_counts(having(between_airports(flights), *network), *network, "origin", "dest")
 
 
-def solve_by_size(legs: DataFrame, network: Sequence[str], in_tasks: Solver, by_joins: Solver, task_legs: int) -> DataFrame:
+def solve_by_size(
+    legs: DataFrame, network: Sequence[str], in_tasks: Solver, by_joins: Solver, task_legs: int
+) -> DataFrame:
     """Gives the networks of at most ``task_legs`` legs to one solver, and the rest to the other."""
     legs = snapshot(legs)
     large = legs.groupBy(*network).count().where(F.col("count") > task_legs)

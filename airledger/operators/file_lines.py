@@ -5,6 +5,8 @@ has none), ``positions`` (where each required column is, or -1) and ``line``. A
 records keeps one row, whose ``line`` is null.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,23 +17,27 @@ from airledger.functions.csv_text import line_values, text_lines
 def with_layout(files: DataFrame, header_line: Column) -> DataFrame:
     """Appends ``header`` and ``positions`` to a table with one row per file."""
     header = F.coalesce(line_values(F.lower(header_line)), F.array())
-    positions = ", ".join(f"CAST(array_position(header, '{name}') AS INT) - 1" for name in REQUIRED)
+    positions = ", ".join(map(_position, REQUIRED))
     return files.withColumn("header", header).withColumn("positions", F.expr(f"array({positions})"))
 
 
-def split_files(files: DataFrame, key: str, text: str) -> DataFrame:
+def split_files(files: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     """The lines of ``files``, whose column ``text`` holds each file whole. Needs no shuffle."""
-    lines = files.select(key, text_lines(F.col(text)).alias("lines"))
+    lines = files.select(*keys, text_lines(F.col(text)).alias("lines"))
     return with_layout(lines, F.get("lines", 0)).selectExpr(
-        key, "header", "positions", "explode_outer(slice(lines, 2, size(lines))) AS line"
+        *keys, "header", "positions", "explode_outer(slice(lines, 2, size(lines))) AS line"
     )
 
 
-def bind_records(lines: DataFrame, key: str) -> DataFrame:
-    """One raw flight per line, with each required column taken from where its file has it.
+def bind_records(lines: DataFrame, keys: Sequence[str], columns: Sequence[str] = REQUIRED) -> DataFrame:
+    """One raw flight per line, with each of ``columns`` taken from where its file has it.
 
     Values are unquoted but not trimmed. Empty fields and absent ones are null.
     """
-    records = lines.where("line IS NOT NULL").withColumn("fields", line_values(F.col("line")))
-    columns = (f"nullif(get(fields, positions[{index}]), '') AS {name}" for index, name in enumerate(REQUIRED))
-    return records.selectExpr(key, *columns)
+    places = (f"positions[{REQUIRED.index(name)}]" if name in REQUIRED else _position(name) for name in columns)
+    values = (f"nullif(get(fields, {place}), '') AS {name}" for name, place in zip(columns, places))
+    return lines.where("line IS NOT NULL").withColumn("fields", line_values(F.col("line"))).selectExpr(*keys, *values)
+
+
+def _position(name: str) -> str:
+    return f"CAST(array_position(header, '{name}') AS INT) - 1"

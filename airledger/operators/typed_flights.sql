@@ -11,9 +11,8 @@ FROM (
            CASE WHEN regexp_full_match(fl_date, ' *\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *')
                 THEN try_cast(trim(fl_date) AS TIMESTAMP) END AS fl_date,
            op_carrier, fl_num, origin, dest,
-           try_cast(
-               regexp_extract(COLUMNS('delay|taxi|air_time|prcp|wspd'), '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1)
-               AS DOUBLE
-           )
+           try_cast(regexp_extract(
+               COLUMNS('delay|taxi|air_time|prcp|wspd'), '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1
+           ) AS DOUBLE)
     FROM raw_flights
 )

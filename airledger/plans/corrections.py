@@ -43,9 +43,10 @@ def latest_versions(reports: DataFrame) -> DataFrame:
     """The winning row of each flight.
 
     An aggregate rather than a window, so that a flight resent a billion times is reduced inside
-    each task instead of being sent whole to one.
+    each task instead of being sent whole to one. Spark sorts by the keys for it, which a leading
+    hash makes cheap: most comparisons end there.
     """
-    winners = reports.groupBy(*IDENTITY).agg(
+    winners = reports.groupBy(F.xxhash64(*IDENTITY), *IDENTITY).agg(
         F.max(F.struct(*_VERSION)).alias("version"), F.sum("rows_received").alias("rows_received")
     )
     return winners.select(*IDENTITY, "version.*", "rows_received")

@@ -90,10 +90,18 @@ def served_folder(spark: SparkSession, destination: Destination) -> str | None:
     """The folder of the pair that readers should use; None before a first standby publication."""
     if not destination.standby:
         return destination.folder
-    switches = _switches(spark, destination).names("[0-9]*")
+    switches = _switches(spark, destination).names()
     return f"{destination.folder}/{switches[-1].partition('-')[2]}" if switches else None
 
 
+def register_served_pair(spark: SparkSession, destination: Destination) -> None:
+    """Makes what was last published readable by name, in a catalog that may not know it yet."""
+    folder = served_folder(spark, destination)
+    if folder is None or not Folder(spark, folder).names(AIRLINE):
+        raise FileNotFoundError(f"nothing is published at {destination.folder}")
+    register_pair(spark, folder, destination.database)
+
+
 def _switch_pairs(spark: SparkSession, destination: Destination, write_pair: Callable[[str], None]) -> None:
     served = served_folder(spark, destination)
 
@@ -108,7 +116,7 @@ def _switch_pairs(spark: SparkSession, destination: Destination, write_pair: Cal
     try:
         register_pair(spark, f"{destination.folder}/{side}", destination.database)
         switches = _switches(spark, destination)
-        switches.create_text(f"{len(switches.names('[0-9]*')):010d}-{side}", "")
+        switches.create_text(f"{len(switches.names()):010d}-{side}", "")
     except Exception:
         serve_earlier_pair()
         raise

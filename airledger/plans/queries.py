@@ -14,6 +14,7 @@ from airledger.operators.joins import join_groups
 from airledger.operators.summary import summarize
 from airledger.plans import serving
 from airledger.plans.backfill import backfill, store_summary, summary_table
+from airledger.plans.changes import compare_editions
 from airledger.plans.corrections import CurrentFlights
 from airledger.plans.drill import rehearse_failure
 from airledger.plans.gold import AIRLINE, CUSTOMERS, build_airline, build_customers
@@ -89,6 +90,15 @@ def incremental_refresh(
     return join_groups(read_by_name(spark, AIRLINE), route_totals.last_added(), ROUTE_MONTH)
 
 
+def refresh_changes(
+    spark: SparkSession, data_dir: str, last_refresh: datetime = datetime(2024, 10, 1, tzinfo=UTC)
+) -> DataFrame:
+    """The groups of the airline table that the deliveries since the last refresh add or restate."""
+    raw, lookups = read_table(spark, data_dir, "flights"), read_lookups(spark, data_dir)
+    earlier, _ = _split_at(raw, last_refresh)
+    return compare_editions(build_airline(earlier, lookups), build_airline(raw, lookups))
+
+
 def backfill_months(
     spark: SparkSession,
     data_dir: str,

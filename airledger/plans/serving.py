@@ -9,7 +9,7 @@ from airledger.operators.naming import NAME_COLUMNS
 from airledger.operators.summary import ON_TIME_PERCENTS
 from airledger.plans.gold import AIRLINE, CUSTOMERS
 from airledger.sources.catalog import DATABASE, quoted, read_by_name
-from airledger.sources.parquet import replace_table
+from airledger.sources.parquet import write_table
 
 # A lookup code that is listed twice publishes its groups twice; DISTINCT takes each once.
 CARRIER_YEARS = """
@@ -46,7 +46,7 @@ def ask(spark: SparkSession, sql: str, database: str = DATABASE) -> DataFrame:
 
 
 def write_dashboard_extracts(spark: SparkSession, location: str, database: str = DATABASE) -> DataFrame:
-    """Writes each of ``EXTRACTS`` to the folder ``location/extract=NAME``, and returns them all.
+    """Writes each of ``EXTRACTS`` to ``extract=NAME`` in the new ``location``, and returns them all.
 
     Figures are means of the published ones, weighted by flights, which makes the on-time percents
     exact. Columns outside an extract's grain, and scores outside the airline table, are null.
@@ -54,7 +54,7 @@ def write_dashboard_extracts(spark: SparkSession, location: str, database: str =
     operations, travellers = (
         _roll_up(read_by_name(spark, table, database), grains) for table, grains in EXTRACTS.items()
     )
-    return replace_table(operations.unionByName(travellers, allowMissingColumns=True), location, ["extract"])
+    return write_table(operations.unionByName(travellers, allowMissingColumns=True), location, ["extract"])
 
 
 def _roll_up(published: DataFrame, grains: dict[str, tuple[str, ...]]) -> DataFrame:

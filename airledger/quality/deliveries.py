@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from airledger.columns import CARRIER_MONTH
 from airledger.functions.dates import month_number, utc_day
-from airledger.functions.punctuality import on_time_pct, row_count
+from airledger.functions.punctuality import on_time_pct, percent, row_count
 from airledger.operators.cleaning import having
 from airledger.operators.quantiles import value_counts, with_percentiles
+from airledger.operators.sides import airport_sides
+from airledger.operators.summary import add_up
 from airledger.sources.scratch import snapshot
 
 
@@ -90,9 +92,7 @@ def gaps(flights: DataFrame) -> DataFrame:
         "op_carrier", F.date_add("flight_date", 1).alias("gap_start"), F.date_sub(next_day, 1).alias("gap_end")
     ).where("gap_start <= gap_end")
     gap_months = silences.withColumn("month", F.explode(F.sequence(month_number("gap_start"), month_number("gap_end"))))
-    daily_totals = (
-        days.groupBy("flight_date").agg(F.sum("flights").alias("flights")).withColumn("month", month_number("flight_date"))
-    )
+    daily_totals = add_up(days.drop("op_carrier"), ["flight_date"]).withColumn("month", month_number("flight_date"))
     return (
         gap_months.join(daily_totals, "month", "left")
         .groupBy("op_carrier", "gap_start", "gap_end")
@@ -101,3 +101,19 @@ def gaps(flights: DataFrame) -> DataFrame:
             F.expr("sum(if(flight_date BETWEEN gap_start AND gap_end, flights, 0)) AS other_flights"),
         )
     )
+
+
+def flow_imbalances(flights: DataFrame, min_flights: int = 5, min_pct: float = 20) -> DataFrame:
+    """The airports at which a carrier's departures and arrivals of a month are far apart.
+
+    An aircraft that lands must leave again, so a large difference means that records are missing.
+    ``imbalance_pct`` is the surplus of departures, as a percent of the larger count.
+    """
+    surplus, larger = F.col("departures") - F.col("arrivals"), F.greatest("departures", "arrivals")
+    return (
+        airport_sides(having(flights, "flight_date", "op_carrier"), *CARRIER_MONTH)
+        .groupBy(*CARRIER_MONTH, "airport")
+        .agg(F.expr("count_if(side = 'departure') AS departures"), F.expr("count_if(side = 'arrival') AS arrivals"))
+        .where((F.abs(surplus) >= min_flights) & (F.abs(surplus) * 100 >= larger * min_pct))
+        .withColumn("imbalance_pct", percent(surplus, larger))
+    )

@@ -52,13 +52,11 @@ def reconcile_totals(flights: DataFrame, customers: DataFrame) -> DataFrame:
 
     They differ where a code that a lookup lists twice has published a group twice.
     """
-    groups = value_counts(flights, *ROUTE_MONTH).selectExpr(
-        *CARRIER_MONTH, "flights AS raw_flights", "1L AS route_groups", "0L AS published_rows", "0L AS published_flights"
-    )
-    published = customers.selectExpr(
-        *CARRIER_MONTH, "0L AS raw_flights", "0L AS route_groups", "1L AS published_rows", "total_flights"
-    ).withColumnRenamed("total_flights", "published_flights")
-    sides = add_up(groups.unionByName(published), CARRIER_MONTH)
+    groups = value_counts(flights, *ROUTE_MONTH)
+    raw = groups.selectExpr(*CARRIER_MONTH, "flights AS raw_flights", "1 AS route_groups")
+    published = customers.selectExpr(*CARRIER_MONTH, "1 AS published_rows", "total_flights AS published_flights")
+    stacked = raw.unionByName(published, allowMissingColumns=True)
+    sides = add_up(stacked, CARRIER_MONTH).fillna(0, stacked.drop(*CARRIER_MONTH).columns)
     return sides.withColumn("balanced", F.col("published_flights") == F.col("raw_flights"))
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from airledger.columns import ROUTE
 from airledger.operators.file_lines import split_files
 from airledger.plans.gold import CUSTOMERS, build_customers
-from airledger.quality import air_time, deliveries, files, lookups, records, repeats
-from airledger.sources.parquet import replace_table
+from airledger.quality import air_time, deliveries, files, lookups, records, repeats, weather
+from airledger.sources.parquet import write_table
 from airledger.sources.scratch import Scratch
 from airledger.sources.tables import read_flights, read_lookups, read_table
 
@@ -71,7 +71,7 @@ def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_gold_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the customers table, and checks its totals against the raw rows."""
     customers = build_customers(read_table(spark, data_dir, "flights"), read_lookups(spark, data_dir))
-    published = replace_table(customers, Scratch(spark).child(CUSTOMERS))
+    published = write_table(customers, Scratch(spark).child(CUSTOMERS))
     return lookups.reconcile_totals(read_flights(spark, data_dir), published)
 
 
@@ -85,5 +85,20 @@ def repair_bottleneck_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return air_time.repair_bottlenecks(read_flights(spark, data_dir))
 
 
+def duplicate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far resends and corrections distort each carrier's monthly flights and reliability."""
+    return repeats.duplicate_impact(read_flights(spark, data_dir))
+
+
+def airport_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports that a carrier left far more or less often than it reached: a sign of lost records."""
+    return deliveries.flow_imbalances(read_flights(spark, data_dir))
+
+
+def weather_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values to stand in for missing weather readings, from other flights at the same airport."""
+    return weather.substitutes(read_flights(spark, data_dir))
+
+
 def _file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_files(read_table(spark, data_dir, "flight_files"), "file_id", "csv_text")
+    return split_files(read_table(spark, data_dir, "flight_files"), ["file_id"], "csv_text")

@@ -12,7 +12,8 @@ from airledger.columns import CARRIER_MONTH, CODES, MEASURES, RECORD, WEATHER
 from airledger.functions.dates import utc_day
 from airledger.functions.parsing import empty_as_null, iso_date, number
 from airledger.operators.quantiles import value_counts
-from airledger.sources.parquet import replace_table
+from airledger.session import preferring
+from airledger.sources.parquet import write_table
 
 _NEVER_NEGATIVE = ("taxi_out", "taxi_in", "air_time", *WEATHER)
 
@@ -42,12 +43,14 @@ def with_reasons(raw: DataFrame) -> DataFrame:
 
 
 def quarantine(raw: DataFrame, location: str) -> Screened:
-    """Writes whole rows to ``location/verdict=accepted`` or ``location/verdict=quarantined``.
+    """Writes whole rows to ``verdict=accepted`` or ``verdict=quarantined`` in the new ``location``.
 
     Both folders come from one write, without a shuffle, so each row lands in exactly one of them.
     """
     judged = with_reasons(raw).withColumn("verdict", F.expr("if(reasons IS NULL, 'accepted', 'quarantined')"))
-    stored = replace_table(judged, location, ["verdict"])
+    # With a file open for each verdict, a task need not sort its rows before it writes them.
+    with preferring(raw.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+        stored = write_table(judged, location, ["verdict"])
     return Screened(
         accepted=stored.where("verdict = 'accepted'").drop("verdict", "reasons"),
         quarantined=stored.where("verdict = 'quarantined'").drop("verdict"),

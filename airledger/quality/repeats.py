@@ -6,8 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.columns import IDENTITY, MEASURES, RECORD
-from airledger.functions.punctuality import row_count
+from airledger.columns import CARRIER_MONTH, IDENTITY, MEASURES, RECORD
+from airledger.functions.punctuality import reliability_points, row_count
 from airledger.operators.cleaning import having
 from airledger.sources.scratch import snapshot
 
@@ -77,3 +77,23 @@ def repeated_flights(flights: DataFrame) -> DataFrame:
         )
         .where("rows_received > 1")
     )
+
+
+def duplicate_impact(flights: DataFrame) -> DataFrame:
+    """Each carrier's monthly reliability over all rows, and over each flight's latest version only.
+
+    Rows without a full identity are left out of both, since they cannot be told from one another.
+    """
+    latest = F.max(F.struct("landed_at", "file_id", "dep_delay", "arr_delay", "points"))["points"]
+    each_flight = (
+        having(flights, *IDENTITY)
+        .withColumn("points", reliability_points())
+        .groupBy(F.xxhash64(*IDENTITY), *IDENTITY, "year", "month")
+        .agg(row_count().alias("rows_received"), F.sum("points").alias("points"), latest.alias("latest_points"))
+    )
+    return each_flight.groupBy(*CARRIER_MONTH).agg(
+        F.sum("rows_received").alias("rows_received"),
+        row_count().alias("flights"),
+        F.expr("sum(points) / sum(rows_received) AS counted_reliability"),
+        F.avg("latest_points").alias("corrected_reliability"),
+    )

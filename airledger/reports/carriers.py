@@ -63,6 +63,7 @@ def against_route_peers(flights: DataFrame) -> DataFrame:
     market = Window.partitionBy(*ROUTE, "year", "month")
     peers = {f"peer_{name}": F.sum(name).over(market) - F.col(name) for name in ("flights", "on_time")}
     contested = F.expr("sum(if(peer_flights > 0, flights, 0))")
+    expected_on_time = F.expr("sum(flights * try_divide(peer_on_time, peer_flights))")
     return (
         services.withColumns(peers)
         .groupBy("year", "op_carrier")
@@ -70,7 +71,7 @@ def against_route_peers(flights: DataFrame) -> DataFrame:
             F.sum("flights").alias("flights"),
             contested.alias("contested_flights"),
             percent(F.expr("sum(if(peer_flights > 0, on_time, 0))"), contested).alias("own_on_time_pct"),
-            percent(F.expr("sum(flights * try_divide(peer_on_time, peer_flights))"), contested).alias("peer_on_time_pct"),
+            percent(expected_on_time, contested).alias("peer_on_time_pct"),
         )
     )
 

@@ -23,7 +23,10 @@ def band_impact(flights: DataFrame) -> DataFrame:
         F.when(rain.isNull(), "unknown").when(rain <= 0, "dry").when(rain <= LIGHT_RAIN_MM, "light").otherwise("heavy")
     )
     wind_band = (
-        F.when(wind.isNull(), "unknown").when(wind < WINDY_KMH, "calm").when(wind < STORM_KMH, "windy").otherwise("storm")
+        F.when(wind.isNull(), "unknown")
+        .when(wind < WINDY_KMH, "calm")
+        .when(wind < STORM_KMH, "windy")
+        .otherwise("storm")
     )
     return (
         airport_sides(flights, "prcp", "wspd", "delay", "on_time", "taxi")

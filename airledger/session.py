@@ -3,6 +3,9 @@
 The jobs accept any session: their results depend on neither its time zone nor its ANSI mode.
 """
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _COMMON = {
@@ -28,3 +31,16 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
     }
     builder = SparkSession.builder.master(f"local[{cores}]")
     return builder.config(map={**_COMMON, **sizing, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, applies those of ``settings`` that the session's owner has left unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

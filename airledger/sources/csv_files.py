@@ -23,6 +23,7 @@ AIRLINE_HEADER = "Airline Name"
 # The largest file that one task reads whole; it is far below Spark's usual split.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 _COPIES_PER_BLOCK = 100_000
+_FILE_COLUMNS = {"source_file": "file_path", "landed_at": "file_modification_time"}
 
 
 class InputError(ValueError):
@@ -96,27 +97,30 @@ def read_mixed_flights(spark: SparkSession, paths: str | list[str]) -> DataFrame
         known = F.array_intersect("header", F.lit(list(REQUIRED)))
         names = lines.select("header").distinct().select(F.explode(known)).distinct()
         _require_columns(REQUIRED, [row[0] for row in names.collect()], paths)
-    return bind_records(lines, "source_file")
+    return bind_records(lines, ["source_file"])
 
 
 def scan_mixed_flights(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``source_file`` and the required columns, as text, bound by each file's own header."""
-    return bind_records(read_file_lines(spark, paths), "source_file")
+    return bind_records(read_file_lines(spark, paths), ["source_file"])
 
 
-def read_file_lines(spark: SparkSession, paths: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The files under ``paths`` as lines (see ``operators.file_lines``), named by ``source_file``.
+def read_file_lines(
+    spark: SparkSession, paths: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The files under ``paths`` as lines (see ``operators.file_lines``).
 
-    A small file is read once, whole. A large one is read in splits, by many tasks. The choice is
-    made from the file listing, so neither way opens the files of the other.
+    A file is named by ``source_file`` and ``landed_at``. A small one is read once, whole. A large
+    one is read in splits, by many tasks. The choice is made from the file listing, so neither way
+    opens the files of the other.
     """
     with _expecting_files(paths):
         whole = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
         by_line = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    small = whole.where(is_small).selectExpr("_metadata.file_path AS source_file", "value")
-    small_lines = split_files(small, "source_file", "value")
-    large = by_line.where(~is_small)
+    source = {name: F.col(f"_metadata.{field}") for name, field in _FILE_COLUMNS.items()}
+    small_lines = split_files(whole.where(is_small).withColumns(source), list(source), "value")
+    large = by_line.where(~is_small).withColumns({**source, "split_start": F.col("_metadata.file_block_start")})
     return small_lines if large.isEmpty() else small_lines.unionByName(_large_file_lines(large))
 
 
@@ -126,15 +130,11 @@ def _large_file_lines(text: DataFrame) -> DataFrame:
     Two scans need not cut a file at the same places, so a line cannot be named by its position.
     The header is therefore removed by its text, and all its copies but one are put back.
     """
-    lines = text.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        without_final_return(F.col("value")).alias("line"),
-    ).where("line != ''")
+    lines = text.withColumn("line", without_final_return(F.col("value"))).where("line != ''")
     numbered = lines.withColumn("order", F.struct("split_start", F.monotonically_increasing_id()))
     headers = numbered.groupBy("source_file").agg(F.min_by("line", "order").alias("header_line"))
     placed = lines.join(with_layout(headers, F.col("header_line")), "source_file")
-    columns = ("source_file", "header", "positions", "line")
+    columns = (*_FILE_COLUMNS, "header", "positions", "line")
     is_header = F.col("line") == F.col("header_line")
     header_copies = (
         placed.where(is_header)

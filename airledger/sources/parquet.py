@@ -1,28 +1,65 @@
-"""Writing the Parquet folders that readers use."""
+"""Writing Parquet folders. Missing parent folders are created."""
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from airledger.sources.storage import Folder
+from airledger.sources.storage import Folder, literal_path
+
+
+def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Writes ``rows`` to the new folder ``location``, and returns them read back."""
+    rows.write.partitionBy(*partition_by).parquet(location)
+    return _read_back(rows, location)
 
 
 def replace_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replaces the Parquet table at ``location`` with ``rows``, and returns them read back.
+    """Like ``write_table``, for a published table, whose earlier rows Spark overwrites.
 
-    Missing folders are created. A folder that holds anything but a table written by Spark is
-    refused, so that a mistyped location cannot cost anyone their files.
+    A folder that holds anything but a table written by Spark is refused, so that a mistyped
+    location cannot cost anyone their files.
     """
-    spark = rows.sparkSession
-    foreign = [name for name in Folder(spark, location).names() if not _is_table_part(name, rows.columns)]
+    names = Folder(rows.sparkSession, location).names()
+    foreign = [name for name in names if not _is_table_part(name, rows.columns)]
     if foreign:
         raise FileExistsError(f"{location} is not a Parquet table: it holds {foreign[0]!r}")
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _read_back(rows, location)
+
+
+class BatchFolders:
+    """A table that grows by one folder per named batch, however often a batch is attempted.
+
+    Each attempt writes a folder of its own, which counts once a marker says that it is complete.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
+        self._folder = Folder(spark, location)
+        self._markers = Folder(spark, self._folder.child("_complete"))
+
+    def holds(self, batch: str) -> bool:
+        """Whether ``batch`` has been appended."""
+        return bool(self._markers.names(f"{batch}-*"))
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Adds ``rows`` as ``batch``, which the table must not hold yet."""
+        attempt = f"{batch}-{uuid.uuid4().hex}"
+        rows.write.parquet(self._folder.child(attempt))
+        self._markers.create_text(attempt, "")
+
+    def read(self) -> DataFrame:
+        """The rows of all appended batches."""
+        return self._spark.read.parquet(*(literal_path(self._folder.child(name)) for name in self._markers.names()))
+
+
+def _read_back(rows: DataFrame, location: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(location))
 
 
 def _is_table_part(name: str, columns: Sequence[str]) -> bool:
     column, equals, _ = name.partition("=")
     is_data = name.startswith("part-") and name.endswith(".parquet")
-    return is_data or name.startswith((".", "_")) or bool(equals and column in columns)
+    return is_data or name.startswith("_") or bool(equals and column in columns)

@@ -23,9 +23,10 @@ class Folder:
         return f"{self.location}/{name}"
 
     def names(self, pattern: str = "*") -> list[str]:
-        """The sorted names of the entries that match the glob ``pattern``."""
+        """The sorted names of the entries that match the glob ``pattern``, hidden ones aside."""
         found = self._files.globStatus(self._new_path(literal_path(self.location), pattern))
-        return sorted(status.getPath().getName() for status in found or [])
+        names = (status.getPath().getName() for status in found or [])
+        return sorted(name for name in names if not name.startswith("."))
 
     def read_text(self, name: str) -> str:
         """The text of a small file in this folder."""

@@ -17,11 +17,18 @@ SCHEMAS = {
     "dest_airports": "code STRING, airport_name STRING",
     "carriers": "code STRING, airline_name STRING",
 }
+# The tables behind ``Lookups``, in its order, with the column that holds their names.
+LOOKUP_TABLES = {"origin_airports": "airport_name", "dest_airports": "airport_name", "carriers": "airline_name"}
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where the landed table ``name`` lies; it may be a file or a folder of files."""
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The landed table ``name``, as it is stored."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +38,5 @@ def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_lookups(spark: SparkSession, data_dir: str) -> Lookups:
     """The three landed lookups."""
-    return Lookups(
-        origin=as_lookup(read_table(spark, data_dir, "origin_airports"), "code", "airport_name"),
-        dest=as_lookup(read_table(spark, data_dir, "dest_airports"), "code", "airport_name"),
-        op_carrier=as_lookup(read_table(spark, data_dir, "carriers"), "code", "airline_name"),
-    )
+    lookups = (as_lookup(read_table(spark, data_dir, table), "code", name) for table, name in LOOKUP_TABLES.items())
+    return Lookups(*lookups)

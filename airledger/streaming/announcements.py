@@ -57,9 +57,8 @@ def _within_reach(notices: DataFrame) -> DataFrame:
     Slots are as long as the tolerance, so the latest earlier notice and the earliest later one
     decide for every landing in a slot. That keeps the join one to one, however busy a file is.
     """
-    return notices.selectExpr(
-        "file_id", "stack(3, slot - 1, NULL, moment, slot, moment, NULL, slot + 1, moment, NULL) AS (slot, earlier, later)"
-    )
+    offers = "slot - 1, NULL, moment, slot, moment, NULL, slot + 1, moment, NULL"
+    return notices.selectExpr("file_id", f"stack(3, {offers}) AS (slot, earlier, later)")
 
 
 def _nearest(offers: DataFrame) -> DataFrame:
@@ -69,7 +68,8 @@ def _nearest(offers: DataFrame) -> DataFrame:
 def _unannounced(landings: DataFrame, nearest: DataFrame) -> DataFrame:
     landed = F.unix_micros("landed_at")
     distance = F.least(landed - F.unix_micros("earlier"), F.unix_micros("later") - landed)
-    return landings.join(nearest, _SLOT, "left").where(distance.isNull() | (distance > micros(TOLERANCE))).select(*landings.columns)
+    out_of_reach = distance.isNull() | (distance > micros(TOLERANCE))
+    return landings.join(nearest, _SLOT, "left").where(out_of_reach).select(*landings.columns)
 
 
 def _month_of_slot() -> Column:

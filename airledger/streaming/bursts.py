@@ -40,7 +40,7 @@ def find_bursts(notices: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
     slots = slotted.groupBy("folder", "slot").agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
     in_order = Window.partitionBy("folder").orderBy("slot")
     follows_pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order)) > micros(gap)
-    numbered = slots.withColumn("follows_pause", follows_pause).withColumn("burst", F.count_if("follows_pause").over(in_order))
+    numbered = slots.withColumn("opens", follows_pause).withColumn("burst", F.count_if("opens").over(in_order))
     return (
         slotted.join(numbered, ["folder", "slot"])
         .groupBy("folder", "burst")
@@ -73,8 +73,9 @@ def start_bursts(events: DataFrame, job: StreamJob, gap: timedelta = BURST_GAP)
             first, last = spans.agg(period_of(utc_day(F.min("since"))), period_of(utc_day(F.max("until")))).first()
             months = periods_between(first, last)
             inside = notices.read(months).join(spans, "folder").where("event_time BETWEEN since AND until")
-            outside = bursts.read(months).join(spans, "folder", "left").where("since IS NULL OR burst_start NOT BETWEEN since AND until")
-            bursts.replace(find_bursts(inside, gap).unionByName(outside.drop("since", "until")), months, batch)
+            stored = bursts.read(months).join(spans, "folder", "left")
+            outside = stored.where("since IS NULL OR burst_start NOT BETWEEN since AND until").drop("since", "until")
+            bursts.replace(find_bursts(inside, gap).unionByName(outside), months, batch)
 
     return job.for_each_batch(events, apply, reduce=flight_file_notices)
 

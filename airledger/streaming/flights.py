@@ -13,7 +13,8 @@ from airledger.operators.naming import Lookups, attach_names
 from airledger.operators.summary import summarize
 from airledger.plans.backfill import summary_table
 from airledger.sources.monthly_table import MonthlyTable
-from airledger.streaming.jobs import StreamJob
+from airledger.sources.parquet import BatchFolders
+from airledger.streaming.jobs import StreamJob, batch_name
 
 _WINDOW = ("origin", "window_start")
 
@@ -21,7 +22,8 @@ _WINDOW = ("origin", "window_start")
 def start_route_summary(raw: DataFrame, job: StreamJob) -> StreamingQuery:
     """Keeps the monthly route summary current, by upserting the groups that each batch changes."""
     table = summary_table(raw.sparkSession, job.table)
-    return job.for_each_batch(summarize(type_flights(raw)), lambda groups, batch: table.upsert(groups, ROUTE_MONTH, batch))
+    summary = summarize(type_flights(raw))
+    return job.for_each_batch(summary, lambda changed, batch: table.upsert(changed, ROUTE_MONTH, batch))
 
 
 def read_route_summary(spark: SparkSession, job: StreamJob) -> DataFrame:
@@ -50,16 +52,21 @@ def start_first_sightings(raw: DataFrame, job: StreamJob) -> StreamingQuery:
     batch_time = F.current_timestamp()
     records = raw.withColumns({name: empty_as_null(name) for name in RECORD}).withColumn("seen", batch_time)
     sightings = records.groupBy(*RECORD).agg((F.min("seen") == F.max("seen")).alias("is_new"))
+    table = BatchFolders(raw.sparkSession, job.table)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.where("is_new").drop("is_new").write.mode("overwrite").parquet(f"{job.table}/batch={batch_id}")
+        if table.holds(batch_name(batch_id)):
+            # A replayed batch must still be computed, or the stream's state would miss it.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.append(batch.where("is_new").drop("is_new"), batch_name(batch_id))
 
     return job.start(raw.sparkSession, sightings.writeStream.outputMode("update").foreachBatch(append))
 
 
 def read_first_sightings(spark: SparkSession, job: StreamJob) -> DataFrame:
     """The distinct records read so far."""
-    return spark.read.parquet(job.table).select(*RECORD)
+    return BatchFolders(spark, job.table).read()
 
 
 def start_airport_alerts(

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from airledger.session import preferring
 from airledger.sources.scratch import Scratch
-from airledger.sources.tables import SCHEMAS
+from airledger.sources.tables import SCHEMAS, table_path
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,9 +29,9 @@ def watch_files(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def watch_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the landed table ``name``, as its Parquet files appear in ``folder``."""
-    return watch_files(spark, files_per_batch).schema(SCHEMAS[name]).parquet(folder)
+def watch_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of the landed table ``name``, as Parquet files appear in its folder."""
+    return watch_files(spark, files_per_batch).schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 @dataclass(frozen=True)
@@ -56,14 +57,8 @@ class StreamJob:
         """Starts ``writer``, with its state on disk unless the session asks for something else."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint")
-        unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, _STATE_ON_DISK[key])
-        try:
+        with preferring(spark, _STATE_ON_DISK):
             return writer.start()
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
 
     def for_each_batch(
         self,

@@ -28,7 +28,8 @@ def typed_rows(data_dir: str, condition: str = "true"):
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Both have the same columns, types and rows; doubles may differ by ``tolerance``."""
     actual, expected = _sorted(actual), _sorted(expected)
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
         got, wanted = actual[name], expected[name]

@@ -92,7 +92,8 @@ def write_awkward_tables(folder: Path) -> str:
         {"code": code, "airport_name": name}
         for code, name in [
             ("AAA", 'Alpha, "North"'), ("AAA", "Alpha"), ("BBB", " Beta "), ("BBB", " Beta "), ("CCC", ""),
-            ("ddd", "Delta"), ("DDD ", "Delta\\"), ("ÉEE", "Écho\nField"), ("ZZZ", "Unused"), (None, "None"), ("", "Empty"),
+            ("ddd", "Delta"), ("DDD ", "Delta\\"), ("ÉEE", "Écho\nField"), ("ZZZ", "Unused"),
+            (None, "None"), ("", "Empty"),
         ]
     ]
     carriers = [("07", "Seven"), ("C1", "One"), ("C1", "Uno"), ("C2", None), (None, "None")]
@@ -113,7 +114,8 @@ def _awkward_flights(draw: random.Random) -> list[dict]:
 
     def measure(*values):
         value = draw.choice(values)
-        return mostly(value, None, "", " ", "NA", "12,5", "7 min", "--", "-0", f" {value} ", f"{value:+.2f}", f"{value:e}")
+        spellings = (f" {value} ", f"{value:+.2f}", f"{value:e}")
+        return mostly(value, None, "", " ", "NA", "12,5", "7 min", "--", "-0", *spellings)
 
     def airport():
         return mostly(draw.choice(["AAA", "AAA", "AAA", "BBB", "CCC", "DDD", "ÉEE"]), None, "", "aaa", "BBB ", 'F,"F')
@@ -175,8 +177,9 @@ def _awkward_files(flights: list[dict]) -> list[dict]:
         f'{plain}\n{header}\n2024-01-01,C1\n \n{"1," * 20}\n,,,\n{header}\r\n',
         "just some words\nand more\n",
     ]
+    landed = at("2024-01-01")
     return [
-        {"file_id": number, "file_path": f"raw/{'a b/' * (number % 3)}_x.csv", "landed_at": at("2024-01-01"), "csv_text": text}
+        {"file_id": number, "file_path": f"raw/{'a b/' * (number % 3)}_x.csv", "landed_at": landed, "csv_text": text}
         for number, text in enumerate(texts)
     ]
 

@@ -37,8 +37,8 @@ def test_dates_are_read_as_utc(session):
 
 @pytest.mark.parametrize("result", ["fl_date", "flight_date", "year"])
 def test_other_text_is_no_date(session, result):
-    texts = [None, "", "1/5/2023", "10/15/2023", "2023-02-30", "2023-13-01", "2023/01/05", "15-01-2023", "2023", "1700000000"]
-    texts += ["2023-01-05 noon", "2023-01-05 24:00:00", "2023-01-05 at night", "2023-01-05_10:00:00"]
+    texts = [None, "", "1/5/2023", "10/15/2023", "2023-02-30", "2023-13-01", "2023/01/05", "15-01-2023", "2023"]
+    texts += ["1700000000", "2023-01-05 noon", "2023-01-05 24:00:00", "2023-01-05 at night", "2023-01-05_10:00:00"]
     assert read(session, "fl_date", texts, result) == [None] * len(texts)
 
 

@@ -25,7 +25,7 @@ def test_whole_and_split_files_read_alike(spark, tmp_path, request, tables, whol
     session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
     file_id = F.regexp_extract("source_file", r"/(\d+)\.csv$", 1).cast("bigint")
     lines = read_file_lines(session, str(tmp_path), whole_file_bytes).withColumn("file_id", file_id)
-    assert_same_rows(bind_records(lines, "file_id"), run_sql(statement("sources/file_records"), data_dir))
+    assert_same_rows(bind_records(lines, ["file_id"]), run_sql(statement("sources/file_records"), data_dir))
     verdicts = run_sql(f"FROM ({statement('quality/validate_flight_files')}) WHERE header_fields > 0", data_dir)
     assert_same_rows(validate(lines, "file_id").where("header_fields > 0"), verdicts)
 

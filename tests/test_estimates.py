@@ -74,7 +74,8 @@ def test_the_sample_is_the_lowest_tickets_whatever_the_margin(spark, margin):
 
 def test_intervals_agree_with_the_normal_approximation(spark, foreign_spark, data_dir):
     rows = typed_rows(data_dir, "year IS NOT NULL AND op_carrier IS NOT NULL")
-    groups = dict(list((60 * rows.on_time_arr + 40 * rows.on_time_dep).groupby([rows.year, rows.month, rows.op_carrier])))
+    rows["points"] = 60 * rows.on_time_arr + 40 * rows.on_time_dep
+    groups = dict(list(rows.groupby(["year", "month", "op_carrier"]).points))
     intervals = queries.reliability_intervals(spark, data_dir)
     result = intervals.collect()
     assert sorted(row[:3] for row in result) == sorted(groups)

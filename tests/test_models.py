@@ -17,12 +17,13 @@ def data_dir(request):
 
 def test_delay_effects_are_the_ridge_optimum(spark, data_dir):
     rows = typed_rows(data_dir).dropna(subset=["fl_date", "op_carrier", "origin", "dest", "arr_delay"])
-    factors = {"carrier": rows.op_carrier, "origin": rows.origin, "dest": rows.dest, "month": rows.fl_date.dt.strftime("%Y-%m")}
-    design = pd.get_dummies(pd.DataFrame(factors), prefix_sep="=", dtype=float)
+    factors = rows[["origin", "dest"]].assign(carrier=rows.op_carrier, month=rows.fl_date.dt.strftime("%Y-%m"))
+    design = pd.get_dummies(factors, prefix_sep="=", dtype=float)
     effects = np.linalg.solve(
         design.T @ design + 100 * np.eye(design.shape[1]), design.T @ (rows.arr_delay - rows.arr_delay.mean())
     )
-    found = {f"{row.factor}={row.factor_value}": row[2:] for row in queries.delay_attribution(spark, data_dir).collect()}
+    result = queries.delay_attribution(spark, data_dir).collect()
+    found = {f"{row.factor}={row.factor_value}": row[2:] for row in result}
     assert sorted(found) == sorted(design.columns)
     np.testing.assert_allclose([found[name] for name in design.columns], np.c_[design.sum(), effects], atol=1e-3)
 
@@ -47,8 +48,9 @@ def test_a_constant_reading_gets_no_slope(spark, tmp_path):
 
 
 def test_segments_are_tight(spark, medium_dir):
-    routes = queries.route_segments(spark, medium_dir).toPandas().set_index(["op_carrier", "origin", "dest"]).sort_index()
-    means = typed_rows(medium_dir).groupby(["op_carrier", "origin", "dest"]).mean(numeric_only=True)
+    codes = ["op_carrier", "origin", "dest"]
+    routes = queries.route_segments(spark, medium_dir).toPandas().set_index(codes).sort_index()
+    means = typed_rows(medium_dir).groupby(codes).mean(numeric_only=True)
     means = means[means.air_time > 0].fillna(0)
     scores = np.c_[
         means.dep_delay + means.arr_delay + means.taxi_out + means.taxi_in,
@@ -90,7 +92,8 @@ def test_the_forecast_beats_the_last_month_and_the_overall_level(spark, medium_d
     earlier, later = rows[rows.fl_date < "2024-10-01"], rows[(rows.year == 2024) & (rows.month >= 10)]
     last_month = earlier.groupby([*pair, "year", "month"]).points.mean().groupby(pair).last()
     actual = later.groupby([*pair, "month"]).points.agg(["size", "mean"])
-    result = queries.reliability_forecast(spark, medium_dir).toPandas().join(last_month, pair).join(actual, [*pair, "month"])
+    result = queries.reliability_forecast(spark, medium_dir).toPandas()
+    result = result.join(last_month, pair).join(actual, [*pair, "month"])
     assert len(result) == 3 * len(last_month)
     assert (result.actual_flights == result["size"].fillna(0)).all()
     np.testing.assert_allclose(result.actual_reliability, result["mean"])

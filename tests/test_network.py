@@ -23,7 +23,8 @@ def chain_dir(tmp_path_factory):
     random.Random(3).shuffle(codes)
     routes = [*pairwise(codes), *(("HUB", code) for code in codes[:3]), (codes[1], "HUB"), ("I1", "I2"), ("I2", "I1")]
     rows = [flight(origin=origin, dest=dest, air_time=30 + 20 * index) for index, (origin, dest) in enumerate(routes)]
-    rows += [rows[0], flight(origin="HUB", dest="HUB"), flight(origin=None), flight(op_carrier="C2", fl_date="2024-02-01")]
+    rows += [rows[0], flight(origin="HUB", dest="HUB"), flight(origin=None)]
+    rows += [flight(op_carrier="C2", fl_date="2024-02-01")]
     return write_tables(tmp_path_factory.mktemp("chain"), flights=rows)
 
 

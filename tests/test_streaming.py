@@ -43,14 +43,14 @@ class Landing:
         self.tables, self._start, self._read = JOBS[name]
         self.job = StreamJob(str(folder / "job"))
         for table in self.tables:
-            (folder / table).mkdir()
+            (folder / f"{table}.parquet").mkdir()
 
     def land(self, table, rows):
         rows = arrow_table(table, rows) if isinstance(rows, list) else rows
-        pq.write_table(rows, self.folder / table / f"{uuid.uuid4().hex}.parquet")
+        pq.write_table(rows, self.folder / f"{table}.parquet" / f"{uuid.uuid4().hex}.parquet")
 
     def drain(self):
-        streams = (watch_table(self.spark, str(self.folder / table), table, 1) for table in self.tables)
+        streams = (watch_table(self.spark, str(self.folder), table, 1) for table in self.tables)
         self._start(*streams, *self.arguments, self.job).awaitTermination()
         return self._read(self.spark, self.job)
 
