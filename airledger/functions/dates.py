@@ -15,7 +15,8 @@ def micros(span: timedelta) -> int:
 
 def time_slot(instant: Column | str, width: timedelta) -> Column:
     """The number of the slot that holds ``instant``, when time is cut up from 1970 on."""
-    return F.floor(F.unix_micros(instant) / micros(width))
+    since_1970, length = F.unix_micros(instant), F.lit(micros(width))
+    return F.call_function("div", since_1970 - F.pmod(since_1970, length), length)
 
 
 def utc_day(instant: Column | str) -> Column:

@@ -1,15 +1,18 @@
 """How central each airport is to a month's traffic: PageRank, weighted by flights."""
 
+import itertools
 import math
 from functools import partial
 
 import pandas as pd
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.network.kernels import walk_shares
-from airledger.network.legs import TASK_LEGS, count_legs, solve_by_size
-from airledger.sources.scratch import Scratch
+from airledger.network.legs import TASK_LEGS, airports_of, count_legs
+from airledger.operators.joins import join_groups
+from airledger.operators.sizing import solve_by_size
+from airledger.sources.scratch import iterate
 
 _MONTH = ["year", "month"]
 _AIRPORT = [*_MONTH, "airport"]
@@ -27,9 +30,9 @@ def airport_centrality(
     return solve_by_size(
         count_legs(flights, _MONTH),
         _MONTH,
+        task_legs,
         partial(_in_tasks, damping=damping, steps=steps),
         partial(_by_joins, damping=damping, steps=steps, tolerance=tolerance),
-        task_legs,
     )
 
 
@@ -43,29 +46,28 @@ def _in_tasks(legs: DataFrame, damping: float, steps: int) -> DataFrame:
 
 def _by_joins(legs: DataFrame, damping: float, steps: int, tolerance: float) -> DataFrame:
     """Power iteration. What flows into a hub is summed inside each task before the shuffle."""
-    scratch = Scratch(legs.sparkSession)
-    airports = (
-        legs.selectExpr(*_MONTH, "stack(2, origin, flights, dest, 0L) AS (airport, flights)")
-        .groupBy(*_AIRPORT)
-        .agg(F.sum("flights").alias("departures"))
-    )
-    sizes = airports.groupBy(*_MONTH).agg(F.count("*").alias("airports"))
-    shares = scratch.snapshot(airports.join(sizes, _MONTH).withColumn("centrality", 1 / F.col("airports")))
-    for _ in range(steps):
+    taken = itertools.count(1)
+
+    def walk(shares: DataFrame) -> DataFrame:
         arriving = (
-            legs.join(shares.withColumnRenamed("airport", "origin"), [*_MONTH, "origin"])
+            join_groups(legs, shares.withColumnRenamed("airport", "origin"), [*_MONTH, "origin"])
             .groupBy(*_MONTH, F.col("dest").alias("airport"))
             .agg((damping * F.expr("sum(centrality * flights / departures)")).alias("arriving"))
         )
         jumping = arriving.groupBy(*_MONTH).agg((1 - F.sum("arriving")).alias("jumping"))
-        change = Observation()
-        stepped = (
-            shares.join(arriving, _AIRPORT, "left")
-            .join(jumping, _MONTH)
-            .withColumn("next", F.expr("coalesce(arriving, 0) + jumping / airports"))
-            .observe(change, F.expr("max(abs(next - centrality) * airports) AS bound"))
+        return join_groups(shares.join(arriving, _AIRPORT, "left"), jumping, _MONTH).select(
+            *_AIRPORT,
+            "departures",
+            "airports",
+            F.col("centrality").alias("previous"),
+            F.expr("nvl(arriving, 0) + jumping / airports AS centrality"),
         )
-        shares = scratch.snapshot(stepped.selectExpr(*_AIRPORT, "departures", "airports", "next AS centrality"))
-        if change.get["bound"] * damping / (1 - damping) <= tolerance:
-            break
-    return shares.select(*_AIRPORT, "departures", "centrality")
+
+    def settled(shares: DataFrame, _: DataFrame) -> bool:
+        moves = shares.groupBy(*_MONTH).agg(F.expr("sum(abs(centrality - previous)) AS moved"))
+        return next(taken) >= steps or moves.where(F.col("moved") * damping / (1 - damping) > tolerance).isEmpty()
+
+    airports = airports_of(legs, _MONTH)
+    sizes = airports.groupBy(*_MONTH).agg(F.count("*").alias("airports"))
+    even = join_groups(airports, sizes, _MONTH).withColumn("centrality", 1 / F.col("airports"))
+    return iterate(even, walk, until=settled).select(*_AIRPORT, "departures", "centrality")

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.network.kernels import smallest_connected
-from airledger.network.legs import TASK_LEGS, count_legs, solve_by_size, spread
-from airledger.sources.scratch import Scratch
+from airledger.network.legs import TASK_LEGS, airports_of, count_legs
+from airledger.operators.joins import join_groups
+from airledger.operators.sizing import solve_by_size, spread
+from airledger.sources.scratch import iterate
 
 _NETWORK = ["op_carrier", "year", "month"]
 _SCHEMA = (
@@ -20,7 +22,7 @@ def carrier_components(flights: DataFrame, task_legs: int = TASK_LEGS) -> DataFr
 
     Flights connect airports in either direction. A piece is named by its smallest code.
     """
-    return solve_by_size(count_legs(flights, _NETWORK), _NETWORK, _in_tasks, _by_joins, task_legs)
+    return solve_by_size(count_legs(flights, _NETWORK), _NETWORK, task_legs, _in_tasks, _by_joins)
 
 
 def _in_tasks(legs: DataFrame) -> DataFrame:
@@ -36,33 +38,32 @@ def _by_joins(legs: DataFrame) -> DataFrame:
     They rewire the links until every airport points straight at the smallest code of its piece,
     in a number of steps that grows only with the logarithm of the longest chain.
     """
-    scratch = Scratch(legs.sparkSession)
-    links = scratch.snapshot(
-        legs.selectExpr(*_NETWORK, "greatest(origin, dest) AS airport", "least(origin, dest) AS other").distinct()
-    )
-    while True:
-        both_ways = links.union(links.select(*_NETWORK, "other", "airport"))
-        large_star = _with_smallest(both_ways).where("other > airport").select(*_NETWORK, "other", "smallest")
-        small_star = _with_smallest(scratch.snapshot(large_star.toDF(*links.columns).distinct())).selectExpr(
-            *_NETWORK, "explode(array(airport, other)) AS airport", "smallest AS other"
-        )
-        links, before = scratch.snapshot(small_star.where("airport != other").distinct()), links
-        if links.union(before).groupBy(*links.columns).count().where("count = 1").isEmpty():
-            break
-    airports = (
-        legs.selectExpr(*_NETWORK, "stack(2, origin, flights, dest, 0L) AS (airport, flights)")
-        .groupBy(*_NETWORK, "airport")
-        .agg(F.sum("flights").alias("departures"))
-        .join(links, [*_NETWORK, "airport"], "left")
-        .withColumn("component", F.coalesce("other", "airport"))
-    )
+    links = legs.selectExpr(*_NETWORK, "greatest(origin, dest) AS airport", "least(origin, dest) AS other").distinct()
+    stars = iterate(links, lambda current: _small_star(_large_star(current)), until=_same_links)
+    placed = airports_of(legs, _NETWORK).join(stars, [*_NETWORK, "airport"], "left")
+    airports = placed.withColumn("component", F.coalesce("other", "airport"))
     sizes = airports.groupBy(*_NETWORK, "component").agg(
         F.count("*").alias("component_airports"), F.sum("departures").alias("component_flights")
     )
-    return airports.drop("other", "departures").join(sizes, [*_NETWORK, "component"])
+    return join_groups(airports.drop("other", "departures"), sizes, [*_NETWORK, "component"])
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both_ways = links.union(links.select(*_NETWORK, "other", "airport"))
+    larger = _with_smallest(both_ways).where("other > airport")
+    return larger.select(*_NETWORK, "other", "smallest").toDF(*links.columns).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    rewired = _with_smallest(links).select(*_NETWORK, F.explode(F.array("airport", "other")), "smallest")
+    return rewired.toDF(*links.columns).where("airport != other").distinct()
 
 
 def _with_smallest(links: DataFrame) -> DataFrame:
     """Appends the smallest code among each airport and the others that it is linked to."""
     smallest = links.groupBy(*_NETWORK, "airport").agg(F.min(F.least("airport", "other")).alias("smallest"))
-    return links.join(smallest, [*_NETWORK, "airport"])
+    return join_groups(links, smallest, [*_NETWORK, "airport"])
+
+
+def _same_links(links: DataFrame, before: DataFrame) -> bool:
+    return links.union(before).groupBy(*links.columns).count().where("count = 1").isEmpty()

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from airledger.columns import CODES, ROUTE
 from airledger.functions.punctuality import row_count
-from airledger.network.legs import between_airports, spread
+from airledger.network.legs import between_airports
 from airledger.operators.cleaning import having
+from airledger.operators.sizing import spread
 from airledger.sources.scratch import snapshot
 
 # A hub's inbound services are cut into slices of about this many, each joined in its own place.

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.network.kernels import cheapest_journeys
-from airledger.network.legs import TASK_LEGS, between_airports, count_legs, solve_by_size, spread
-from airledger.sources.scratch import Scratch
+from airledger.network.legs import TASK_LEGS, between_airports, count_legs
+from airledger.operators.sizing import solve_by_size, spread
+from airledger.sources.scratch import iterate
 
 # A small network's origins are shared out among several tasks, each with its own copy of the legs.
 _ORIGINS_PER_SHARD = 32
@@ -44,7 +45,7 @@ def cheapest(legs: DataFrame, task_legs: int = TASK_LEGS) -> DataFrame:
 
     ``legs`` has one row, with a positive ``cost``, per ``network``, ``origin`` and ``dest``.
     """
-    return solve_by_size(legs, ["network"], _in_tasks, _by_joins, task_legs)
+    return solve_by_size(legs, ["network"], task_legs, _in_tasks, _by_joins)
 
 
 def _in_tasks(legs: DataFrame) -> DataFrame:
@@ -65,17 +66,19 @@ def _in_tasks(legs: DataFrame) -> DataFrame:
 
 def _by_joins(legs: DataFrame) -> DataFrame:
     """Bellman-Ford from all origins at once: only journeys that just improved are extended."""
-    scratch = Scratch(legs.sparkSession)
     onward = legs.selectExpr("network", "origin AS dest", "dest AS next", "cost AS next_cost")
-    best = legs.selectExpr(*_PAIR, "cost", "true AS improved", "concat(origin, '>', dest) AS itinerary")
-    while not (frontier := best.where("improved")).isEmpty():
+
+    def extend(known: DataFrame) -> DataFrame:
         extended = (
-            frontier.join(onward, ["network", "dest"])
+            known.where("improved")
+            .join(onward, ["network", "dest"])
             .where("next != origin")
             .selectExpr("network", "origin", "next", "cost + next_cost", "true", "concat(itinerary, '>', next)")
         )
         # At equal cost the known journey sorts first, so it stays and is not extended again.
-        offers = best.withColumn("improved", F.lit(False)).union(extended)
+        offers = known.withColumn("improved", F.lit(False)).union(extended)
         winners = offers.groupBy(*_PAIR).agg(F.min(F.struct("cost", "improved", "itinerary")).alias("winner"))
-        best = scratch.snapshot(winners.select(*_PAIR, "winner.*"))
-    return best.drop("improved")
+        return winners.select(*_PAIR, "winner.*")
+
+    nonstop = legs.selectExpr(*_PAIR, "cost", "true AS improved", "concat(origin, '>', dest) AS itinerary")
+    return iterate(nonstop, extend, until=lambda known, _: known.where("improved").isEmpty()).drop("improved")

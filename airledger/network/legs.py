@@ -6,20 +6,17 @@ spend nearly all its time starting jobs, so a network that is measured to be sma
 a task, and the networks side by side. A larger one is solved by joins, with the same result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airledger.operators.cleaning import having
 from airledger.operators.quantiles import value_counts
-from airledger.sources.scratch import snapshot
+from airledger.operators.summary import add_up
 
 # The most legs that one task is given: some tens of megabytes.
 TASK_LEGS = 200_000
 
-Solver = Callable[[DataFrame], DataFrame]
-
 
 def between_airports(flights: DataFrame) -> DataFrame:
     """The flights that lead from one known airport to another."""
@@ -31,23 +28,7 @@ def count_legs(flights: DataFrame, network: Sequence[str]) -> DataFrame:
     return value_counts(having(between_airports(flights), *network), *network, "origin", "dest")
 
 
-def solve_by_size(
-    legs: DataFrame, network: Sequence[str], in_tasks: Solver, by_joins: Solver, task_legs: int
-) -> DataFrame:
-    """Gives the networks of at most ``task_legs`` legs to one solver, and the rest to the other."""
-    legs = snapshot(legs)
-    large = legs.groupBy(*network).count().where(F.col("count") > task_legs)
-    if large.isEmpty():
-        return in_tasks(legs)
-    small_legs, large_legs = (snapshot(legs.join(large, list(network), how)) for how in ("anti", "semi"))
-    return in_tasks(small_legs).unionByName(by_joins(large_legs))
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partitions ``rows`` by ``keys`` over all cores, for a step that makes much out of few rows.
-
-    Left to itself, Spark would judge the step by its input and run it as a single task.
-    """
-    spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *keys)
+def airports_of(legs: DataFrame, network: Sequence[str]) -> DataFrame:
+    """Each ``airport`` at either end of the counted legs, with its ``departures``."""
+    ends = legs.selectExpr(*network, "stack(2, origin, flights, dest, 0L) AS (airport, departures)")
+    return add_up(ends, [*network, "airport"])

@@ -1,13 +1,32 @@
-"""Joins on keys in which null is a value."""
+"""Joining a small table, or one row per key, to rows among which one key may be very frequent."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_SETTING = "spark.airledger.maxBroadcastBytes"
+# More than Spark's own limit, because the alternative is often a shuffle of all flights.
+_BROADCAST_BYTES = 32 * 1024 * 1024
 
-def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join in which null keys match, as they do in ``groupBy``."""
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table``, marked for broadcast only if the size of its files is within the limit.
+
+    A table whose size Spark does not know counts as huge.
+    """
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(table) if size <= limit else table
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join in which null keys match, as they do in ``groupBy``.
+
+    ``groups`` is broadcast if it is small. Otherwise both sides are shuffled, and adaptive
+    execution splits a hot key over many tasks. It would decline to if an aggregate next to the join
+    shared its partitioning, which none can, since a null-safe join is partitioned by derived keys.
+    """
     renamed = {key: f"_other_{key}" for key in keys}
-    same_group = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), F.expr(same_group), how).drop(*renamed.values())
+    same_group = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    return rows.join(broadcast_if_small(groups).withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())

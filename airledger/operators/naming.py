@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from airledger.functions.parsing import empty_as_null
+from airledger.operators.joins import broadcast_if_small
 
 # The published column that names each code.
 NAME_COLUMNS = {
@@ -33,12 +34,9 @@ def attach_name(rows: DataFrame, lookup: DataFrame, code_column: str) -> DataFra
     Codes match exactly. A null or unknown code keeps its row and gets no name. A code that is
     listed twice gives its rows twice, because picking one name would hide the fault;
     ``quality.lookups`` finds such codes.
-
-    The join has no hint on purpose. Spark broadcasts a lookup only after checking its file size
-    against ``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles and splits hot codes.
     """
     name_column = NAME_COLUMNS[code_column]
-    named = rows.join(lookup.toDF(code_column, name_column), code_column, "left")
+    named = rows.join(broadcast_if_small(lookup).toDF(code_column, name_column), code_column, "left")
     return named.selectExpr(*(f"`{column}`" for column in rows.columns), name_column)
 
 

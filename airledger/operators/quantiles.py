@@ -1,17 +1,24 @@
 """Exact quantiles that never sort the flights themselves.
 
-Flights are first counted per distinct value, which tasks do before the shuffle and which spreads
-a hot group over as many keys as it has values. The quantiles are then read off the running
-counts. So the work in a group follows its distinct values, a few thousand for a measure kept in
-minutes however many flights there are, and it is a sort that can spill, not a table in memory.
+Flights are first counted per distinct value, which tasks do before the shuffle. A measure that is
+kept in minutes has a few thousand values however many flights there are, and its quantiles are read
+off the running counts. In a group that is measured to have far more, they are found by narrowing.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.punctuality import row_count
+from airledger.operators.joins import join_groups
+from airledger.operators.sizing import solve_by_size
+from airledger.sources.scratch import iterate
+
+# The most value counts of one group that a task sorts.
+TASK_VALUES = 2_000_000
+_SLICES = 4096
 
 
 def value_counts(rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -20,30 +27,47 @@ def value_counts(rows: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def with_percentiles(counts: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
-    """Appends to ``value_counts`` one column per entry of ``percents``.
+    """Appends to ``value_counts`` one column per entry of ``percents``, which run from 1 to 100.
 
     Each holds the smallest ``value`` that at least that percent of the group don't exceed.
     """
-    percentiles = {
-        name: _least_where(f"_reached * 100 >= _all * {share}", keys, value) for name, share in percents.items()
-    }
-    return _with_running_counts(counts, keys, value).withColumns(percentiles).drop("_reached", "_all")
+    ranks = {name: f"(_all * {share} + 99) div 100" for name, share in percents.items()}
+    return _with_values_at(counts, keys, value, ranks)
 
 
 def with_median(counts: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Appends to ``value_counts`` the group's median; an even count averages the middle two."""
-    lower = _least_where("_reached * 2 >= _all", keys, value)
-    upper = _least_where("_reached * 2 > _all", keys, value)
-    return _with_running_counts(counts, keys, value).withColumn(name, (lower + upper) / 2).drop("_reached", "_all")
+    ranks = {"_lower": "(_all + 1) div 2", "_upper": "_all div 2 + 1"}
+    return _with_values_at(counts, keys, value, ranks).withColumn(name, F.expr("(_lower + _upper) / 2")).drop(*ranks)
+
+
+def _with_values_at(counts: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, str]) -> DataFrame:
+    """A rank counts from 1, and is given as SQL in the group's number of flights, ``_all``."""
+    solvers = (partial(solver, keys=keys, value=value, ranks=ranks) for solver in (_by_sorting, _by_narrowing))
+    return solve_by_size(counts, keys, TASK_VALUES, *solvers)
 
 
-def _with_running_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def _by_sorting(counts: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, str]) -> DataFrame:
     ordered = Window.partitionBy(*keys).orderBy(value)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return counts.select(
-        "*", F.sum("flights").over(ordered).alias("_reached"), F.sum("flights").over(whole).alias("_all")
-    )
+    running = {"_reached": F.sum("flights").over(ordered), "_all": F.sum("flights").over(whole)}
+    found = {name: F.expr(f"min(if(_reached >= {rank}, {value}, NULL))").over(whole) for name, rank in ranks.items()}
+    return counts.withColumns(running).withColumns(found).drop(*running)
+
+
+def _by_narrowing(counts: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, str]) -> DataFrame:
+    """Cuts the range that holds a rank into slices and keeps the right one, until one value is left."""
+    extent = (F.sum("flights").alias("_all"), F.min(value).alias("_low"), F.max(value).alias("_high"))
+    # Both ends are slices of their own, so that even an infinite range gets narrower.
+    slice_of = F.expr(f"struct({value} = _low, {value} = _high, width_bucket({value}, _low, _high, {_SLICES}))")
+    below = F.sum("_all").over(Window.partitionBy(*keys, "_name").orderBy("_low")) - F.col("_all")
 
+    def narrow(ranges: DataFrame) -> DataFrame:
+        inside = join_groups(counts, ranges, keys).where(f"{value} BETWEEN _low AND _high")
+        slices = inside.groupBy(*keys, "_name", "_rank", slice_of.alias("_slice")).agg(*extent)
+        return slices.withColumn("_rank", F.col("_rank") - below).where("_rank BETWEEN 1 AND _all").drop("_slice")
 
-def _least_where(condition: str, keys: Sequence[str], value: str) -> Column:
-    return F.expr(f"min(CASE WHEN {condition} THEN {value} END) OVER (PARTITION BY {', '.join(keys)})")
+    wanted = ", ".join(f"'{name}', {rank}" for name, rank in ranks.items())
+    start = counts.groupBy(*keys).agg(*extent).selectExpr("*", f"stack({len(ranks)}, {wanted}) AS (_name, _rank)")
+    exact = iterate(start, narrow, until=lambda ranges, _: ranges.where("_low < _high").isEmpty())
+    return join_groups(counts, exact.groupBy(*keys).pivot("_name", list(ranks)).min("_low"), keys)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from airledger.columns import DELIVERY
+from airledger.operators.joins import join_groups
 from airledger.sources.monthly_table import MonthlyTable
 
 
@@ -18,4 +19,4 @@ def new_deliveries(raw: DataFrame, table: MonthlyTable, change: str) -> DataFram
         table.attach("deliveries", offered, change)
         return raw
     admitted = table.attach("deliveries", offered.join(table.attached("deliveries"), list(DELIVERY), "anti"), change)
-    return None if admitted.isEmpty() else raw.join(admitted, list(DELIVERY), "semi")
+    return None if admitted.isEmpty() else join_groups(raw, admitted, DELIVERY, "semi")

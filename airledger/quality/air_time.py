@@ -7,6 +7,7 @@ from airledger.columns import ROUTE, ROUTE_MONTH
 from airledger.functions.punctuality import row_count
 from airledger.functions.scores import summed_means
 from airledger.operators.cleaning import having
+from airledger.operators.joins import join_groups
 from airledger.operators.quantiles import value_counts, with_median
 from airledger.sources.scratch import snapshot
 
@@ -23,7 +24,7 @@ def outliers(flights: DataFrame, min_minutes: float = 30, min_deviations: float
     spread = with_median(centred.withColumn("deviation", deviation), ROUTE, "deviation", "route_mad")
     routes = snapshot(spread.select(*ROUTE, "route_median", "route_mad").distinct())
     return (
-        flights.join(routes, list(ROUTE))
+        join_groups(flights, routes, ROUTE)
         .where((deviation > min_minutes) & (deviation > F.col("route_mad") * min_deviations))
         .select("file_id", "flight_date", "op_carrier", "fl_num", *ROUTE, "air_time", "route_median", "route_mad")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from airledger.columns import CARRIER_MONTH, IDENTITY, MEASURES, RECORD
 from airledger.functions.punctuality import reliability_points, row_count
 from airledger.operators.cleaning import having
+from airledger.operators.joins import join_groups
 from airledger.sources.scratch import snapshot
 
 # Hashes are summed in three parts of this many bits, so that a trillion records cannot overflow.
@@ -47,13 +48,14 @@ def _match_by_hashes(records: DataFrame) -> DataFrame:
     alike = files.groupBy("records", "hashes").agg(
         F.min_by("file_id", F.struct("landed_at", "file_id")).alias("original_file_id"), row_count().alias("files")
     )
-    return files.join(alike.where("files > 1"), ["records", "hashes"]).drop("hashes", "landed_at")
+    return join_groups(files, alike.where("files > 1"), ["records", "hashes"]).drop("hashes", "landed_at")
 
 
 def _hold_equal_records(records: DataFrame, matches: DataFrame) -> bool:
     """Matched files are equal if whatever one of them holds n times, all of them hold n times."""
     record = ("original_file_id", "files", *RECORD)
-    copies = records.join(matches, "file_id").groupBy(*record, "file_id").agg(row_count().alias("copies"))
+    matched = join_groups(records, matches, ["file_id"])
+    copies = matched.groupBy(*record, "file_id").agg(row_count().alias("copies"))
     return copies.groupBy(*record, "copies").count().where("count != files").isEmpty()
 
 
@@ -67,7 +69,7 @@ def repeated_flights(flights: DataFrame) -> DataFrame:
     reports = having(flights, *IDENTITY).withColumn("identity_hash", F.xxhash64(*IDENTITY))
     shared = snapshot(reports.groupBy("identity_hash").count().where("count > 1").drop("count"))
     return (
-        reports.join(shared, "identity_hash", "semi")
+        join_groups(reports, shared, ["identity_hash"], "semi")
         .groupBy(*IDENTITY)
         .agg(
             row_count().alias("rows_received"),

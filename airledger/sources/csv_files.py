@@ -92,9 +92,9 @@ def read_uniform_flights(spark: SparkSession, paths: str | list[str], *, multili
 def read_mixed_flights(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Like ``scan_mixed_flights``, but raises if some required column is in no file at all."""
     lines = read_file_lines(spark, paths)
+    known = F.array_intersect("header", F.lit(list(REQUIRED)))
     # One complete header settles it, and the search for one usually ends in the first task.
-    if lines.where("array_min(positions) >= 0").isEmpty():
-        known = F.array_intersect("header", F.lit(list(REQUIRED)))
+    if lines.where(F.size(known) == len(REQUIRED)).isEmpty():
         names = lines.select("header").distinct().select(F.explode(known)).distinct()
         _require_columns(REQUIRED, [row[0] for row in names.collect()], paths)
     return bind_records(lines, ["source_file"])

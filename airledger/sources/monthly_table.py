@@ -68,6 +68,8 @@ class MonthlyTable:
             return like.limit(0)
         stored = self.months()
         wanted = stored.keys() if months is None else stored.keys() & set(months)
+        if not wanted:
+            return self.spark.createDataFrame([], self._schema).limit(0)
         return self.spark.read.schema(self._schema).parquet(*(stored[month] for month in sorted(wanted)))
 
     def replace(self, rows: DataFrame, months: Iterable[int], change: str) -> None:

@@ -2,6 +2,7 @@
 
 import itertools
 import tempfile
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,7 +37,7 @@ class Scratch(OwnFolder):
     def snapshot(self, rows: DataFrame) -> DataFrame:
         """Computes ``rows`` once and returns them as a written table.
 
-        That cuts their lineage, and it tells the planner their true size, so that a later join
+        That cuts their lineage, and it makes their true size known, so that a later join
         broadcasts them exactly when they are small enough.
         """
         location = self.child(f"snapshot-{next(self._numbers)}")
@@ -53,3 +54,20 @@ class Scratch(OwnFolder):
 def snapshot(rows: DataFrame) -> DataFrame:
     """A ``Scratch.snapshot`` that lasts as long as the application, for results that stay lazy."""
     return Scratch(rows.sparkSession).snapshot(rows)
+
+
+def iterate(
+    start: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame, DataFrame], bool]
+) -> DataFrame:
+    """Applies ``step`` again and again, up to the first result for which ``until(new, old)`` holds.
+
+    Each result is a snapshot, so plans don't grow and a lost executor costs one step at most.
+    """
+    scratch = Scratch(start.sparkSession)
+    state = scratch.snapshot(start)
+    while True:
+        with scratch:
+            scratch = Scratch(start.sparkSession)
+            state, before = scratch.snapshot(step(state)), state
+            if until(state, before):
+                return state

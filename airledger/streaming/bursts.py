@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airledger.functions.dates import micros, period_of, periods_between, time_slot, utc_day
 from airledger.functions.punctuality import row_count
+from airledger.operators.joins import join_groups
 from airledger.sources.monthly_table import MonthlyTable
 from airledger.sources.scratch import Scratch
 from airledger.streaming.jobs import StreamJob
@@ -42,7 +43,7 @@ def find_bursts(notices: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
     follows_pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order)) > micros(gap)
     numbered = slots.withColumn("opens", follows_pause).withColumn("burst", F.count_if("opens").over(in_order))
     return (
-        slotted.join(numbered, ["folder", "slot"])
+        join_groups(slotted, numbered, ["folder", "slot"])
         .groupBy("folder", "burst")
         .agg(
             F.min("event_time").alias("burst_start"),
@@ -72,8 +73,8 @@ def start_bursts(events: DataFrame, job: StreamJob, gap: timedelta = BURST_GAP)
             spans = scratch.snapshot(_affected_spans(new, bursts.read(), gap))
             first, last = spans.agg(period_of(utc_day(F.min("since"))), period_of(utc_day(F.max("until")))).first()
             months = periods_between(first, last)
-            inside = notices.read(months).join(spans, "folder").where("event_time BETWEEN since AND until")
-            stored = bursts.read(months).join(spans, "folder", "left")
+            inside = join_groups(notices.read(months), spans, ["folder"]).where("event_time BETWEEN since AND until")
+            stored = join_groups(bursts.read(months), spans, ["folder"], "left")
             outside = stored.where("since IS NULL OR burst_start NOT BETWEEN since AND until").drop("since", "until")
             bursts.replace(find_bursts(inside, gap).unionByName(outside), months, batch)
 

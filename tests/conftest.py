@@ -5,6 +5,7 @@ import uuid
 
 import pytest
 
+from airledger.operators.joins import BROADCAST_SETTING
 from airledger.session import local_session
 from tests.tables import write_awkward_tables, write_tables
 
@@ -24,6 +25,7 @@ def foreign_spark(spark):
     session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     session.conf.set("spark.sql.ansi.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(BROADCAST_SETTING, "-1")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     return session
 

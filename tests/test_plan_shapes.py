@@ -5,6 +5,8 @@ import re
 import pytest
 
 from airledger.cli import named_queries
+from airledger.operators import sizing
+from airledger.operators.joins import BROADCAST_SETTING
 from airledger.plans.queries import airline_table
 from airledger.reports import queries as reports
 
@@ -12,7 +14,10 @@ REPORTS = [query for query in named_queries().values() if query.__module__ == re
 
 
 @pytest.fixture
-def plan_of(capsys):
+def plan_of(capsys, monkeypatch):
+    """The plan of a query from its very start: the snapshot of a size check would hide the scan."""
+    monkeypatch.setattr(sizing, "snapshot", lambda rows: rows)
+
     def explain(rows):
         rows.explain("formatted")
         return capsys.readouterr().out
@@ -32,6 +37,7 @@ def test_the_airline_table_takes_one_shuffle(spark, small_dir, plan_of):
 def test_lookups_beyond_the_size_limit_are_not_broadcast(spark, small_dir, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+    session.conf.set(BROADCAST_SETTING, "100")
     assert "BroadcastExchange" not in nodes(plan_of(airline_table(session, small_dir)))
 
 
