@@ -19,11 +19,12 @@ def empty_as_null(name: str) -> Column:
 def number(name: str) -> Column:
     """Decimal text, with optional sign, fraction and exponent, as a double.
 
-    Text that ends in a letter is turned away before the cast, which would accept ``7d``, or
-    ``NaN`` and so spoil the mean of a whole group.
+    Text that starts or ends with a letter is turned away first. The cast is slow to refuse it, and
+    would accept ``7d``, or ``NaN`` and so spoil the mean of a whole group.
     """
     last_byte = f"substring(binary(rtrim(`{name}`)), -1)"
-    return F.expr(f"CASE WHEN {last_byte} <= binary('9') THEN try_cast(`{name}` AS DOUBLE) END")
+    # The colon sorts right after the digits.
+    return F.expr(f"CASE WHEN `{name}` < ':' AND {last_byte} < binary(':') THEN try_cast(`{name}` AS DOUBLE) END")
 
 
 def iso_date(name: str) -> Column:

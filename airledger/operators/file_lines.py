@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from airledger.columns import REQUIRED
 from airledger.functions.csv_text import line_values, text_lines
+from airledger.operators.sizing import spread
+
+# The largest file that one task parses alone; it is far below Spark's usual split.
+WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
 
 def with_layout(files: DataFrame, header_line: Column) -> DataFrame:
@@ -29,6 +33,15 @@ def split_files(files: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     )
 
 
+def split_files_of_any_size(
+    files: DataFrame, keys: Sequence[str], text: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """Like ``split_files``, but the lines of large files, and only those, are dealt out to all tasks."""
+    is_small = F.octet_length(text) <= whole_file_bytes
+    small, large = (split_files(files.where(condition), keys, text) for condition in (is_small, ~is_small))
+    return small.unionByName(spread(large))
+
+
 def bind_records(lines: DataFrame, keys: Sequence[str], columns: Sequence[str] = REQUIRED) -> DataFrame:
     """One raw flight per line, with each of ``columns`` taken from where its file has it.
 

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_SETTING = "spark.airledger.maxBroadcastBytes"
-# More than Spark's own limit, because the alternative is often a shuffle of all flights.
-_BROADCAST_BYTES = 32 * 1024 * 1024
+_BROADCAST_BYTES = 10 * 1024 * 1024
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """``table``, marked for broadcast only if the size of its files is within the limit.
 
-    A table whose size Spark does not know counts as huge.
+    A table whose size Spark does not know counts as huge. The limit is apart from Spark's own, which
+    clusters often switch off, because here the alternative is a shuffle of all flights.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
     size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

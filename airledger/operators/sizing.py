@@ -28,7 +28,7 @@ def solve_by_size(
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partitions ``rows`` by ``keys`` over all cores, for a step that makes much out of few rows.
+    """Partitions ``rows`` over all cores, by ``keys`` or evenly, for a step that makes much out of few rows.
 
     Left to itself, Spark would judge the step by its input and run it as a single task.
     """

@@ -14,6 +14,7 @@ def refresh(spark: SparkSession, feed: RawFeed, destination: Destination, rules:
 
     Absent or unreadable input raises before any output is touched. A rerun replaces the tables.
     """
+    feed.require_apart(spark, destination.folder)
     publish(build_customers(feed.flights(spark), feed.lookups(spark), rules), destination, rules.weights)
     return read_by_name(spark, AIRLINE, destination.database)
 
@@ -22,5 +23,6 @@ def refresh_folder(
     spark: SparkSession, feed: RawFeed, folder: str, table: str, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Rebuilds just ``folder/table``, for readers who use no catalog, and reads it back."""
+    feed.require_apart(spark, folder)
     build = {CUSTOMERS: build_customers, AIRLINE: build_airline}[table]
     return publish_folder(build(feed.flights(spark), feed.lookups(spark), rules), f"{folder}/{table}")

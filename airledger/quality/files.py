@@ -47,12 +47,13 @@ def discover_schema(lines: DataFrame, key: str) -> DataFrame:
         .selectExpr(key, "values", "posexplode(header) AS (position, column_name)")
         .where("column_name != ''")
         .selectExpr(key, "column_name", "nullif(get(values, position), '') AS value")
+        .withColumn("day", iso_date("value"))
     )
     columns = fields.groupBy("column_name").agg(
         F.count_distinct(key).alias("files"),
         F.count("value").alias("filled_values"),
-        F.count(number("value")).alias("number_values"),
-        F.count(iso_date("value")).alias("date_values"),
+        F.count(F.when(F.isnull("day"), number("value"))).alias("number_values"),
+        F.count("day").alias("date_values"),
     )
     majority = F.col("filled_values") * TYPE_MAJORITY_PCT
     inferred = (

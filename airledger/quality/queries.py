@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.columns import ROUTE
-from airledger.operators.file_lines import split_files
+from airledger.operators.file_lines import split_files_of_any_size
 from airledger.plans.gold import CUSTOMERS, build_customers
 from airledger.quality import air_time, deliveries, files, lookups, records, repeats, weather
 from airledger.sources.parquet import write_table
@@ -101,4 +101,4 @@ def weather_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_files(read_table(spark, data_dir, "flight_files"), ["file_id"], "csv_text")
+    return split_files_of_any_size(read_table(spark, data_dir, "flight_files"), ["file_id"], "csv_text")

@@ -25,10 +25,11 @@ def register_table(spark: SparkSession, database: str, name: str, location: str)
     dropped with it, is refused.
     """
     table = quoted(database, name)
-    schema = spark.read.parquet(location).schema
     details = _details(spark, table)
     if details and details["Type"] != "EXTERNAL":
         raise CatalogError(f"{table} exists and is not an external table")
+    # Unreadable files must fail the job before an existing entry is dropped.
+    schema = spark.read.parquet(location).schema if details else None
     partitioned = bool(Folder(spark, location).names("*=*"))
     reusable = details and not partitioned and "Partition Provider" not in details
     if reusable and details.get("Provider") == "parquet" and spark.table(table).schema == schema:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from airledger.columns import REQUIRED
 from airledger.functions.csv_text import without_final_return
-from airledger.operators.file_lines import bind_records, split_files, with_layout
+from airledger.operators.file_lines import WHOLE_FILE_BYTES, bind_records, split_files, with_layout
 from airledger.operators.naming import Lookups, as_lookup
+from airledger.sources.storage import Folder, literal_path
 
 # Comma-separated, header first, with a quote doubled inside a quoted field.
 DIALECT = {"header": True, "sep": ",", "quote": '"', "escape": '"'}
@@ -20,8 +21,7 @@ CODE_HEADER = "Code"
 AIRPORT_HEADER = "Airport Name"
 AIRLINE_HEADER = "Airline Name"
 
-# The largest file that one task reads whole; it is far below Spark's usual split.
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
+# Copies of a line are generated in blocks, so that no array grows with their number.
 _COPIES_PER_BLOCK = 100_000
 _FILE_COLUMNS = {"source_file": "file_path", "landed_at": "file_modification_time"}
 
@@ -58,6 +58,24 @@ class RawFeed:
             return read_mixed_flights(spark, self.folder)
         return read_uniform_flights(spark, self.folder, multiline=self.multiline)
 
+    def flights_in(self, spark: SparkSession, files: list[str]) -> DataFrame | None:
+        """The raw flights of some of the files, or None if those are all blank.
+
+        With mixed layouts they need not have every required column, since other files may.
+        """
+        paths = [literal_path(file) for file in files]
+        if not paths or spark.read.text(paths).where("trim(value) != ''").isEmpty():
+            return None
+        if self.mixed_layouts:
+            return scan_mixed_flights(spark, paths)
+        return read_uniform_flights(spark, paths, multiline=self.multiline)
+
+    def require_apart(self, spark: SparkSession, *outputs: str) -> None:
+        """Raises if an output lies in the raw folder, where it would be taken for a delivery."""
+        for output in outputs:
+            if Folder(spark, output).child("").startswith(Folder(spark, self.folder).child("")):
+                raise InputError(f"{output} lies inside the raw folder {self.folder}")
+
     def lookups(self, spark: SparkSession) -> Lookups:
         """The three lookups."""
         return Lookups(

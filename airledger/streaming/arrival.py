@@ -9,8 +9,7 @@ from airledger.plans.incremental import RouteTotals
 from airledger.plans.publishing import Destination
 from airledger.plans.refresh import refresh
 from airledger.rules import STANDARD_RULES, Rules
-from airledger.sources.csv_files import RawFeed, read_uniform_flights, scan_mixed_flights
-from airledger.sources.storage import literal_path
+from airledger.sources.csv_files import RawFeed
 from airledger.streaming.jobs import StreamJob, batch_name, watch_files
 
 # The most file names that one batch handles; further files wait for the next.
@@ -28,19 +27,14 @@ def refresh_on_arrival(
     however old that is. Batches run one at a time, none runs without a new file, and a replayed one
     is not added again. Files must not change once landed; where they do, use ``rebuild_on_arrival``.
     """
+    feed.require_apart(spark, destination.folder, job.folder)
     route_totals = RouteTotals(spark, job.table, rules)
 
     def on_batch(files: DataFrame, batch_id: int) -> None:
-        paths = [literal_path(unquote(row.path)) for row in files.collect()]
-        if not paths:
-            return
-        lookups = feed.lookups(spark)
-        if feed.mixed_layouts:
-            raw = scan_mixed_flights(spark, paths)
-        else:
-            raw = read_uniform_flights(spark, paths, multiline=feed.multiline)
-        route_totals.add_batch(raw, batch_name(batch_id))
-        route_totals.publish(lookups, destination)
+        raw = feed.flights_in(spark, [unquote(row.path) for row in files.collect()])
+        if raw is not None:
+            route_totals.add_batch(raw, batch_name(batch_id))
+            route_totals.publish(feed.lookups(spark), destination)
 
     return job.start(spark, _new_files(spark, feed, FILES_PER_BATCH).writeStream.foreachBatch(on_batch))
 
@@ -49,6 +43,7 @@ def rebuild_on_arrival(
     spark: SparkSession, feed: RawFeed, destination: Destination, job: StreamJob, rules: Rules = STANDARD_RULES
 ) -> StreamingQuery:
     """Runs the full refresh each time new files land, which also sees rewritten and removed ones."""
+    feed.require_apart(spark, destination.folder, job.folder)
 
     def on_batch(files: DataFrame, batch_id: int) -> None:
         refresh(spark, feed, destination, rules)

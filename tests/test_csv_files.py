@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from airledger.columns import REQUIRED
-from airledger.operators.file_lines import bind_records
+from airledger.operators.file_lines import bind_records, split_files_of_any_size
 from airledger.quality.files import validate
 from airledger.sources.csv_files import read_file_lines, read_lookup, read_mixed_flights, read_uniform_flights
+from airledger.sources.tables import read_table
 from airledger.statements import statement
 from tests.compare import assert_same_rows, run_sql
 from tests.tables import csv_text, flight, write_file
@@ -30,6 +31,11 @@ def test_whole_and_split_files_read_alike(spark, tmp_path, request, tables, whol
     assert_same_rows(validate(lines, "file_id").where("header_fields > 0"), verdicts)
 
 
+def test_dealing_out_the_lines_of_large_texts_changes_no_record(spark, awkward_dir):
+    lines = split_files_of_any_size(read_table(spark, awkward_dir, "flight_files"), ["file_id"], "csv_text", 2000)
+    assert_same_rows(bind_records(lines, ["file_id"]), run_sql(statement("sources/file_records"), awkward_dir))
+
+
 @pytest.mark.parametrize("read", [read_uniform_flights, read_mixed_flights])
 def test_values_come_back_as_written(spark, tmp_path, read):
     rows = [flight(op_carrier="07", origin=" A ", dest='B,"B"\\', dep_delay=None, fl_date="#1", note="x, y")]

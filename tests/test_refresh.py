@@ -113,6 +113,12 @@ def test_bad_input_leaves_the_output_alone(spark, tmp_path, feed, destination, f
     assert files_in(destination.folder) == before
 
 
+def test_output_inside_the_raw_folder_is_refused(spark, feed, destination):
+    with pytest.raises(InputError, match="inside the raw folder"):
+        refresh(spark, feed, replace(destination, folder=f"file://{feed.folder}/gold"))
+    assert refresh(spark, feed, replace(destination, folder=f"{feed.folder}-gold")).count() == 6
+
+
 def test_a_lookup_without_its_name_column_is_refused(spark, feed, destination):
     write_file(Path(feed.carrier_lookup), "Code,Name\nC1,Carrier One\n")
     with pytest.raises(InputError, match="Airline Name"):

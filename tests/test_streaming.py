@@ -143,10 +143,11 @@ def test_each_arrival_refreshes_both_tables(spark, tmp_path, database, start, mi
 
 
 def test_a_running_job_picks_up_files(spark, tmp_path, database):
-    feed = write_feed(tmp_path, {})
+    feed = write_feed(tmp_path, {"empty.csv": "", "blank.csv": "\r\n"})
     destination = Destination(str(tmp_path / "gold"), database, standby=True)
     query = refresh_on_arrival(spark, feed, destination, StreamJob(str(tmp_path / "job"), "200 milliseconds"))
     try:
+        query.processAllAvailable()
         for number in (1, 2):
             draft = Path(write_file(tmp_path / "draft.csv", csv_text([flight()])))
             draft.rename(tmp_path / "raw" / f"{number}.csv")
