@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from airledger.operators.joins import join_groups
 from airledger.sources.scratch import Scratch
-from airledger.sources.storage import Folder
+from airledger.sources.storage import Folder, read_parquet
 
 _DESCRIPTION = "model.json"
 # Keeps log odds finite where every one of very many flights had the same outcome.
@@ -142,7 +142,7 @@ class AdditiveModel:
             effects = ", ".join(f"{effect}D" for effect in self._band_effects[factor.name])
             return rows.withColumn("_score", F.expr(f"_score + array({effects})[nvl({factor.column}, {factor.bands})]"))
         schema = StructType([rows.schema[factor.column]]).add("effect", "double")
-        effects = self._spark.read.schema(schema).parquet(self._folder.child(factor.name))
+        effects = read_parquet(self._spark, self._folder.child(factor.name), schema=schema)
         joined = join_groups(rows, effects, [factor.column], "left")
         return joined.withColumn("_score", F.expr("_score + nvl(effect, 0)")).drop("effect")
 

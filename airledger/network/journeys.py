@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from airledger.network.kernels import cheapest_journeys
 from airledger.network.legs import TASK_LEGS, between_airports, count_legs
-from airledger.operators.sizing import solve_by_size, spread
+from airledger.operators.sizing import solve_by_size, spread, task_count
 from airledger.sources.scratch import iterate
 
 # A small network's origins are shared out among several tasks, each with its own copy of the legs.
-_ORIGINS_PER_SHARD = 32
-_MAX_SHARDS = 256
+_MIN_ORIGINS_PER_SHARD = 32
 
 _PAIR = ["network", "origin", "dest"]
 
@@ -52,10 +51,11 @@ def _in_tasks(legs: DataFrame) -> DataFrame:
     def solve(key: tuple[str, int, int], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         network, shard, shards = key
         for journeys in cheapest_journeys(pd.concat(batches), shard, shards):
-            yield pd.DataFrame(journeys, columns=["origin", "dest", "cost", "itinerary"]).assign(network=network)
+            yield journeys.assign(network=network)
 
-    needed = F.ceil(F.count_distinct("origin") / _ORIGINS_PER_SHARD)
-    shard_counts = legs.groupBy("network").agg(F.least(needed, F.lit(_MAX_SHARDS)).alias("shards"))
+    worthwhile = F.ceil(F.count_distinct("origin") / _MIN_ORIGINS_PER_SHARD)
+    enough = F.lit(2 * task_count(legs.sparkSession))
+    shard_counts = legs.groupBy("network").agg(F.least(worthwhile, enough).alias("shards"))
     copies = legs.join(shard_counts, "network").withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
     return (
         spread(copies, "network", "shard", "shards")

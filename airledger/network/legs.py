@@ -14,8 +14,8 @@ from airledger.operators.cleaning import having
 from airledger.operators.quantiles import value_counts
 from airledger.operators.summary import add_up
 
-# The most legs that one task is given: some tens of megabytes.
-TASK_LEGS = 200_000
+# The most legs that one task is given: a few hundred megabytes at worst.
+TASK_LEGS = 1_000_000
 
 
 def between_airports(flights: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.operators.joins import join_groups
@@ -30,8 +30,11 @@ def solve_by_size(
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partitions ``rows`` over all cores, by ``keys`` or evenly, for a step that makes much out of few rows.
 
-    Left to itself, Spark would judge the step by its input and run it as a single task.
+    Left to itself, Spark would size the step by its input and run it as a single task.
     """
-    spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks that keeps all cores busy."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -3,12 +3,12 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airledger.operators.naming import Lookups
 from airledger.plans.gold import AIRLINE, CUSTOMERS, build_customers
 from airledger.plans.publishing import Destination, publish
 from airledger.sources.catalog import read_by_name
+from airledger.sources.scratch import snapshot
 
 
 class DrillStop(RuntimeError):
@@ -21,17 +21,19 @@ def rehearse_failure(earlier: DataFrame, later: DataFrame, lookups: Lookups, des
     Returns the ``row_count`` and ``flights`` that readers saw in each table after each ``stage``:
     ``first``, ``failed`` and ``rerun``. With a standby destination the first two are equal.
     """
-    spark = earlier.sparkSession
     seen = []
 
     def look(stage: str) -> None:
         sizes = (
-            read_by_name(spark, table, destination.database).agg(
-                F.lit(stage), F.lit(table), F.count("*"), F.zeroifnull(F.sum("total_flights"))
+            read_by_name(earlier.sparkSession, table, destination.database).selectExpr(
+                f"'{stage}' AS stage",
+                f"'{table}' AS table_name",
+                "count(*) AS row_count",
+                "zeroifnull(sum(total_flights)) AS flights",
             )
             for table in (CUSTOMERS, AIRLINE)
         )
-        seen.extend(map(tuple, reduce(DataFrame.union, sizes).collect()))
+        seen.append(snapshot(reduce(DataFrame.unionByName, sizes)))
 
     def stop(written: str) -> None:
         raise DrillStop(f"stopped after writing {written}")
@@ -45,4 +47,4 @@ def rehearse_failure(earlier: DataFrame, later: DataFrame, lookups: Lookups, des
         look("failed")
     publish(customers, destination)
     look("rerun")
-    return spark.createDataFrame(seen, "stage STRING, table_name STRING, row_count BIGINT, flights BIGINT")
+    return reduce(DataFrame.unionByName, seen)

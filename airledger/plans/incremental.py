@@ -4,6 +4,9 @@ Means cannot be merged, so the sums and counts behind them are stored. New fligh
 those, and the tables are published from them, at a cost that earlier flights no longer add to.
 """
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +20,17 @@ from airledger.plans.publishing import Destination, publish
 from airledger.rules import STANDARD_RULES, Rules
 from airledger.sources.monthly_table import MonthlyTable, new_change
 from airledger.sources.scratch import Scratch
+from airledger.sources.storage import Folder
+
+_RULES_FILE = "rules.json"
 
 
 class RouteTotals:
     """The stored sums and counts per month, route and carrier."""
 
     def __init__(self, spark: SparkSession, location: str, rules: Rules = STANDARD_RULES):
+        """Opens the totals at ``location``. They keep the ``rules`` that they were started with."""
+        _keep_rules(Folder(spark, location), rules)
         self._table = MonthlyTable(spark, location, period("year", "month"))
         self._rules = rules
 
@@ -66,3 +74,12 @@ def merge_deliveries(raw: DataFrame, lookups: Lookups, route_totals: RouteTotals
     """
     route_totals.add_deliveries(raw)
     route_totals.publish(lookups, destination)
+
+
+def _keep_rules(folder: Folder, rules: Rules) -> None:
+    """Counts made under different rules must not be added up. Weights apply later, and may change."""
+    counting = {name: value for name, value in asdict(rules).items() if name != "weights"}
+    if not folder.names(_RULES_FILE):
+        folder.create_text(_RULES_FILE, json.dumps(counting))
+    elif json.loads(folder.read_text(_RULES_FILE)) != counting:
+        raise ValueError(f"the totals at {folder.location} were counted under other rules; start new ones")

@@ -28,6 +28,7 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.files.openCostInBytes": "512k",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     }
     builder = SparkSession.builder.master(f"local[{cores}]")
     return builder.config(map={**_COMMON, **sizing, **(settings or {})}).getOrCreate()

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from airledger.columns import REQUIRED
 from airledger.functions.csv_text import without_final_return
 from airledger.operators.file_lines import WHOLE_FILE_BYTES, bind_records, split_files, with_layout
+from airledger.operators.joins import join_groups
 from airledger.operators.naming import Lookups, as_lookup
+from airledger.sources.scratch import snapshot
 from airledger.sources.storage import Folder, literal_path
 
 # Comma-separated, header first, with a quote doubled inside a quoted field.
@@ -151,7 +153,7 @@ def _large_file_lines(text: DataFrame) -> DataFrame:
     lines = text.withColumn("line", without_final_return(F.col("value"))).where("line != ''")
     numbered = lines.withColumn("order", F.struct("split_start", F.monotonically_increasing_id()))
     headers = numbered.groupBy("source_file").agg(F.min_by("line", "order").alias("header_line"))
-    placed = lines.join(with_layout(headers, F.col("header_line")), "source_file")
+    placed = join_groups(lines, snapshot(with_layout(headers, F.col("header_line"))), ["source_file"])
     columns = (*_FILE_COLUMNS, "header", "positions", "line")
     is_header = F.col("line") == F.col("header_line")
     header_copies = (

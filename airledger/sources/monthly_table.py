@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger.operators.joins import join_groups
-from airledger.sources.storage import Folder
+from airledger.sources.parquet import write_table
+from airledger.sources.storage import Folder, read_parquet
 
 
 def new_change() -> str:
@@ -70,7 +71,7 @@ class MonthlyTable:
         wanted = stored.keys() if months is None else stored.keys() & set(months)
         if not wanted:
             return self.spark.createDataFrame([], self._schema).limit(0)
-        return self.spark.read.schema(self._schema).parquet(*(stored[month] for month in sorted(wanted)))
+        return read_parquet(self.spark, *(stored[month] for month in sorted(wanted)), schema=self._schema)
 
     def replace(self, rows: DataFrame, months: Iterable[int], change: str) -> None:
         """Empties ``months``, and makes ``rows`` the whole content of the months they belong to."""
@@ -103,13 +104,11 @@ class MonthlyTable:
 
     def attach(self, name: str, rows: DataFrame, change: str) -> DataFrame:
         """Adds ``rows`` to the side table ``name``, where they count once ``change`` is applied."""
-        location = self._folder.child(f"{name}/change={change}")
-        rows.write.parquet(location)
-        return self.spark.read.schema(rows.schema).parquet(location)
+        return write_table(rows, self._folder.child(f"{name}/change={change}"))
 
     def attached(self, name: str) -> DataFrame:
         """The side table ``name``, without the rows of changes that were never applied."""
-        everything = self.spark.read.parquet(self._folder.child(name))
+        everything = read_parquet(self.spark, self._folder.child(name))
         return everything.where(F.col("change").isin(self._changes)).drop("change")
 
     def superseded(self) -> list[str]:

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.sources.storage import Folder, literal_path
+from airledger.sources.storage import Folder, read_parquet
 
 
 def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Writes ``rows`` to the new folder ``location``, and returns them read back."""
     rows.write.partitionBy(*partition_by).parquet(location)
-    return _read_back(rows, location)
+    return read_parquet(rows.sparkSession, location, schema=rows.schema)
 
 
 def replace_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -26,7 +26,7 @@ def replace_table(rows: DataFrame, location: str, partition_by: Sequence[str] =
         raise FileExistsError(f"{location} is not a Parquet table: it holds {foreign[0]!r}")
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(location)
-    return _read_back(rows, location)
+    return read_parquet(rows.sparkSession, location, schema=rows.schema)
 
 
 class BatchFolders:
@@ -52,11 +52,7 @@ class BatchFolders:
 
     def read(self) -> DataFrame:
         """The rows of all appended batches."""
-        return self._spark.read.parquet(*(literal_path(self._folder.child(name)) for name in self._markers.names()))
-
-
-def _read_back(rows: DataFrame, location: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(location))
+        return read_parquet(self._spark, *map(self._folder.child, self._markers.names()))
 
 
 def _is_table_part(name: str, columns: Sequence[str]) -> bool:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.sources.storage import OwnFolder
+from airledger.sources.storage import OwnFolder, read_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -42,7 +42,7 @@ class Scratch(OwnFolder):
         """
         location = self.child(f"snapshot-{next(self._numbers)}")
         rows.write.parquet(location)
-        return self._spark.read.schema(rows.schema).parquet(location)
+        return read_parquet(self._spark, location, schema=rows.schema)
 
     def __enter__(self) -> "Scratch":
         return self

@@ -5,7 +5,8 @@ They go through the session's Hadoop settings, so they reach every store that Sp
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class Folder:
@@ -66,6 +67,12 @@ class OwnFolder(Folder):
         self._files.delete(self._path, True)
 
 
+def read_parquet(spark: SparkSession, *locations: str, schema: StructType | None = None) -> DataFrame:
+    """The Parquet files in exactly these folders. A known ``schema`` saves the job that infers one."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*map(literal_path, locations))
+
+
 def literal_path(location: str) -> str:
     """``location`` with its glob characters escaped, so that a reader takes it as it is."""
     return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in location)

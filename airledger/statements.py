@@ -23,22 +23,18 @@ _SHARED = (
 )
 
 
-def statement(name: str, *, raw_flights: str | None = None) -> str:
+def statement(name: str) -> str:
     """The statement ``package/name``, ready to run."""
-    return with_shared_tables(_read(name), raw_flights=raw_flights)
+    return with_shared_tables(_read(name))
 
 
-def with_shared_tables(sql: str, *, raw_flights: str | None = None) -> str:
-    """``sql`` preceded by the shared statements that it reads.
-
-    ``raw_flights`` is a query to take the flight records from instead of the ``flights`` table.
-    """
+def with_shared_tables(sql: str) -> str:
+    """``sql`` preceded by the shared statements that it reads."""
     tables = []
     for shared in reversed(_SHARED):
         table = shared.rpartition("/")[2]
         if any(re.search(rf"\b(FROM|JOIN) {table}\b", text) for text in (sql, *tables)):
-            body = raw_flights if raw_flights and table == "raw_flights" else _read(shared)
-            tables.insert(0, f"{table} AS (\n{body}\n)")
+            tables.insert(0, f"{table} AS (\n{_read(shared)}\n)")
     return f"WITH {', '.join(tables)}\nSELECT * FROM (\n{sql}\n)" if tables else sql
 
 

@@ -5,9 +5,10 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from airledger.models import queries
+from airledger.models import arrival_delay, queries
+from airledger.models.additive import AdditiveModel
 from tests.compare import assert_same_rows, typed_rows
-from tests.tables import flight, write_tables
+from tests.tables import flight, typed_flights, write_tables
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
@@ -67,6 +68,33 @@ def test_segments_are_tight(spark, medium_dir):
     assert distances[np.arange(len(points)), segment].sum() <= 0.55 * (points**2).sum()
 
 
+def test_segments_find_planted_profiles(spark, tmp_path):
+    profiles = [{}, {"dep_delay": 300}, {"air_time": 2}, {"o_wspd": 90}, {"arr_delay": 16, "dep_delay": 16}]
+    profiles.append({"air_time": 2, "o_wspd": 90})
+    rows = [
+        flight(op_carrier=f"C{kind}", dest=f"D{number}", taxi_in=5 + number / 100, **profile)
+        for kind, profile in enumerate(profiles)
+        for number in range(20)
+    ]
+    rows += [flight(op_carrier=None), flight(op_carrier="C9", air_time=0), flight(op_carrier="C8", air_time="NA")]
+    found = queries.route_segments(spark, write_tables(tmp_path, flights=rows)).select("op_carrier", "segment")
+    assert sorted(segment for _, segment in found.distinct().collect()) == list(range(6))
+
+
+def test_a_stored_model_recovers_planted_effects(spark, tmp_path):
+    gains = {"C1": -6, "C2": 6, None: 0}
+    rain = {0: 0, 20: 12, None: 3}
+    rows = [
+        flight(op_carrier=carrier, d_prcp=reading, dep_delay=20, arr_delay=20 + gain + loss)
+        for carrier, gain in gains.items()
+        for reading, loss in rain.items()
+    ]
+    arrival_delay.train(typed_flights(spark, rows * 2000 + [flight(arr_delay="1e9")]), str(tmp_path))
+    unseen = flight(op_carrier="C3", origin="NEW", taxi_out="NA", dep_delay=100, arr_delay=100)
+    scored = arrival_delay.score(AdditiveModel.load(spark, str(tmp_path)), typed_flights(spark, [*rows, unseen]))
+    assert [row.predicted_delay - row.arr_delay for row in scored.collect()] == pytest.approx([0] * 10, abs=0.25)
+
+
 def test_on_time_chances_rank_later_flights(spark, medium_dir):
     scored = queries.on_time_arrival_model(spark, medium_dir).toPandas()
     assert len(scored) == len(typed_rows(medium_dir, "flight_date >= '2024-07-01'"))

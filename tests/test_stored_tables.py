@@ -9,6 +9,7 @@ from airledger.plans.backfill import backfill, store_summary, summary_table
 from airledger.plans.corrections import CurrentFlights
 from airledger.plans.incremental import RouteTotals, merge_deliveries
 from airledger.plans.publishing import Destination
+from airledger.rules import Rules, Weights
 from airledger.sources.catalog import read_by_name
 from airledger.sources.scratch import Scratch
 from airledger.sources.tables import read_lookups, read_table
@@ -55,6 +56,13 @@ def test_a_stopped_or_repeated_merge_counts_once(spark, tmp_path):
         assert sorted(merged.last_added().select("month", "added_flights").collect()) == [(1, 1), (2, 0)]
 
 
+def test_totals_keep_their_rules_but_not_their_weights(spark, tmp_path):
+    RouteTotals(spark, str(tmp_path))
+    RouteTotals(spark, str(tmp_path), Rules(15.0, weights=Weights(weather=1)))
+    with pytest.raises(ValueError, match="other rules"):
+        RouteTotals(spark, str(tmp_path), Rules(on_time_minutes=5))
+
+
 def test_upserting_in_any_order_gives_the_same_flights_and_rejects(spark, tmp_path, awkward_dir):
     raw = read_table(spark, awkward_dir, "flights")
     for batch in overlapping_batches(raw):
