@@ -9,6 +9,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airledger.models import arrival_delay, on_time
+from airledger.models.additive import AdditiveModel
 from airledger.plans import backfill as backfills
 from airledger.plans import landing, serving
 from airledger.plans import refresh as refreshes
@@ -21,13 +23,14 @@ from airledger.session import cluster_session
 from airledger.sources.catalog import DATABASE
 from airledger.sources.csv_files import InputError, RawFeed, read_file_lines
 from airledger.sources.parquet import write_table
-from airledger.sources.tables import read_lookups, read_table
+from airledger.sources.tables import read_flights, read_lookups, read_table
 from airledger.streaming import announcements, arrival, bursts, flights
 from airledger.streaming.jobs import StreamJob, watch_table
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 _QUERY_PACKAGES = ("plans", "steps", "quality", "reports", "network", "estimates", "models")
+_MODELS = {"on-time": on_time, "arrival-delay": arrival_delay}
 # Each stream's function to start it and to read its table, and the landed tables that it watches.
 _STREAMS = {
     "route-summary": (flights.start_route_summary, flights.read_route_summary, ["flights"]),
@@ -122,6 +125,16 @@ def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     serving.write_dashboard_extracts(spark, args.store, args.database)
 
 
+def train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit a model to the landed flights, and keep it in a new store."""
+    _MODELS[args.name].train(read_flights(spark, args.tables), args.store)
+
+
+def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Predict the landed flights with a stored model."""
+    return _MODELS[args.name].score(AdditiveModel.load(spark, args.store), read_flights(spark, args.tables))
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run an audit, a report or a model over the landed tables."""
     return named_queries()[args.name](spark, args.tables)
@@ -186,6 +199,8 @@ def _parser() -> argparse.ArgumentParser:
     streams.add_argument("--files-per-batch", type=int, help="take in a backlog this many files at a time")
     add(sql, gold, out).add_argument("text")
     add(dashboard, gold, store)
+    add(train, tables, store).add_argument("name", choices=_MODELS)
+    add(score, tables, store, out).add_argument("name", choices=_MODELS)
     queries = named_queries()
     listing = "queries:\n" + "\n".join(f"  {name:28}{function.__doc__}" for name, function in queries.items())
     command = add(query, tables, out, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)

@@ -1,4 +1,7 @@
-"""Small monthly summaries that can be stored, and later combined without the flights."""
+"""Small monthly summaries that can be stored, and later combined without the flights.
+
+The sketches of separate deliveries may simply be stored side by side: those of a month are merged.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,16 +30,18 @@ def sketch_delays(flights: DataFrame) -> DataFrame:
     )
 
 
-def delay_quantiles(monthly: DataFrame) -> DataFrame:
+def delay_quantiles(sketches: DataFrame) -> DataFrame:
     """The quantiles of each month of ``sketch_delays``, and of each year as month ``WHOLE_YEAR``."""
-    yearly = monthly.groupBy("dest", "year").agg(
-        F.lit(WHOLE_YEAR).alias("month"), F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch")
+    merged = (
+        _also_under(sketches, "month", WHOLE_YEAR)
+        .groupBy("dest", "year", "month")
+        .agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
     )
     figures = {
         "flights": F.kll_sketch_get_n_double("sketch"),
         **{name: F.kll_sketch_get_quantile_double("sketch", F.lit(rank)) for name, rank in QUANTILES.items()},
     }
-    return monthly.unionByName(yearly).withColumns(figures).drop("sketch")
+    return merged.withColumns(figures).drop("sketch")
 
 
 def sketch_identities(flights: DataFrame) -> DataFrame:
@@ -52,12 +57,16 @@ def sketch_identities(flights: DataFrame) -> DataFrame:
     )
 
 
-def distinct_flights(monthly: DataFrame) -> DataFrame:
+def distinct_flights(sketches: DataFrame) -> DataFrame:
     """The different flights in each month of ``sketch_identities``, and in ``ALL_MONTHS``."""
-    overall = monthly.groupBy("op_carrier").agg(
-        F.lit(ALL_MONTHS).alias("landing_month"),
-        F.sum("rows_received").alias("rows_received"),
-        F.hll_union_agg("sketch").alias("sketch"),
+    rows = F.sum("rows_received")
+    estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), rows)
+    return (
+        _also_under(sketches, "landing_month", ALL_MONTHS)
+        .groupBy("op_carrier", "landing_month")
+        .agg(rows.alias("rows_received"), estimate.alias("distinct_flights"))
     )
-    estimate = F.least(F.hll_sketch_estimate("sketch"), "rows_received")
-    return monthly.unionByName(overall).withColumn("distinct_flights", estimate).drop("sketch")
+
+
+def _also_under(sketches: DataFrame, key: str, total: int | str) -> DataFrame:
+    return sketches.withColumn(key, F.explode(F.array(key, F.lit(total))))

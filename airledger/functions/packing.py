@@ -1,0 +1,21 @@
+"""Many short texts as one. Spark spends 16 bytes on a column however short its text is."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def pack(names: Sequence[str]) -> Column:
+    """The text columns joined by commas, with inner commas escaped. Null packs as empty text."""
+    escaped = (f"replace(replace(nvl(`{name}`, ''), '~', '~t'), ',', '~c')" for name in names)
+    return F.expr(f"concat_ws(',', {', '.join(escaped)})")
+
+
+def unpack(rows: DataFrame, packed: str, names: Sequence[str]) -> DataFrame:
+    """The columns that ``pack`` joined in the column ``packed``, with empty text as null."""
+    values = (
+        f"nullif(replace(replace(fields[{index}], '~c', ','), '~t', '~'), '') AS `{name}`"
+        for index, name in enumerate(names)
+    )
+    return rows.select(F.split(packed, ",").alias("fields")).selectExpr(*values)

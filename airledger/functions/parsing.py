@@ -1,12 +1,14 @@
 """Reading delivered text. What cannot be read becomes null and never fails a job.
 
 Each function takes the name of a text column. They run on every field of every flight, so they
-guard Spark's casts with length and character checks, which cost far less than patterns do.
+guard Spark's casts with length and character checks, which cost far less than patterns do. Keep them
+short: the JVM does not compile a generated method of more than 8000 bytes.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DECIMAL = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _DATE_LENGTH = len("yyyy-MM-dd")
 _TIMESTAMP_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
@@ -17,36 +19,40 @@ def empty_as_null(name: str) -> Column:
 
 
 def number(name: str) -> Column:
-    """Decimal text, with optional sign, fraction and exponent, as a double.
+    """Decimal text, with optional sign, fraction, exponent and outer spaces, as a double.
 
-    Text that starts or ends with a letter is turned away first. The cast is slow to refuse it, and
-    would accept ``7d``, or ``NaN`` and so spoil the mean of a whole group.
+    The cast alone would also accept ``7d``, ``0x1p3``, or ``NaN`` and so spoil the mean of a whole
+    group. Text can be none of those, and skips the pattern, if it ends in a digit and is either
+    short or starts with no sign or zero.
     """
-    last_byte = f"substring(binary(rtrim(`{name}`)), -1)"
-    # The colon sorts right after the digits.
-    return F.expr(f"CASE WHEN `{name}` < ':' AND {last_byte} < binary(':') THEN try_cast(`{name}` AS DOUBLE) END")
+    plain = f"`{name}` >= if(octet_length(`{name}`) < 5, '+', '1') AND {_ends_in_digit(f'`{name}`')}"
+    return F.expr(f"CASE WHEN {plain} OR `{name}` RLIKE r'{_DECIMAL}' THEN try_cast(`{name}` AS DOUBLE) END")
 
 
 def iso_date(name: str) -> Column:
     """The day of ``yyyy-MM-dd`` text, which a space or ``T`` and ``HH:mm:ss`` may follow."""
-    return F.expr(
-        f"""CASE octet_length(trim(`{name}`))
-            WHEN {_DATE_LENGTH} THEN try_cast(`{name}` AS DATE)
-            WHEN {_TIMESTAMP_LENGTH} THEN CAST(try_cast(`{name}` AS TIMESTAMP_NTZ) AS DATE)
-        END"""
-    )
+    day, day_of_timestamp = f"try_cast(`{name}` AS DATE)", f"CAST(try_cast(`{name}` AS TIMESTAMP_NTZ) AS DATE)"
+    return F.expr(_by_length(name, day, day_of_timestamp))
 
 
 def iso_timestamp(name: str) -> Column:
     """The instant of the same text, read as UTC whatever the session's time zone."""
-    return F.expr(
-        f"""try_cast(trim(`{name}`) || CASE octet_length(trim(`{name}`))
-            WHEN {_DATE_LENGTH} THEN ' 00:00:00Z'
-            WHEN {_TIMESTAMP_LENGTH} THEN 'Z'
-        END AS TIMESTAMP)"""
-    )
+    ending = _by_length(name, "' 00:00:00Z'", "'Z'")
+    return F.expr(f"try_cast(trim(`{name}`) || {ending} AS TIMESTAMP)")
 
 
 def respell_as_iso(name: str, pattern: str) -> Column:
     """Text that fits the datetime ``pattern`` as an ISO day; all other text unchanged."""
     return F.coalesce(F.try_to_date(F.trim(name), pattern).cast("string"), name)
+
+
+def _by_length(name: str, for_date: str, for_timestamp: str) -> str:
+    return f"""CASE
+        WHEN NOT {_ends_in_digit(f"rtrim(`{name}`)")} THEN NULL
+        WHEN octet_length(trim(`{name}`)) = {_DATE_LENGTH} THEN {for_date}
+        WHEN octet_length(trim(`{name}`)) = {_TIMESTAMP_LENGTH} THEN {for_timestamp}
+    END"""
+
+
+def _ends_in_digit(text: str) -> str:
+    return f"contains(binary('0123456789'), substring(binary({text}), -1))"

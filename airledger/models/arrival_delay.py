@@ -14,7 +14,7 @@ from airledger.operators.cleaning import having
 # A diversion or a typing error counts as this many minutes at most, so that it can't bend the fit.
 _MAX_CHANGE_MINUTES = 90
 
-_TAKE_OFF = (banded("taxi_out", (*range(8, 30, 2), 30, 35, 40, 50, 60, 80)), banded("dep_delay", (-15, 0, 15)))
+_TAKE_OFF = (banded("taxi_out", 8, 85, 18), banded("dep_delay", -15, 15, 2))
 
 
 def train(flights: DataFrame, location: str) -> AdditiveModel:

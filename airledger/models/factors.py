@@ -1,23 +1,20 @@
 """The factors that the flight-level models share."""
 
-from collections.abc import Sequence
-
 from airledger.columns import CODES
 from airledger.models.additive import Factor
 
-# The first drops of rain (mm) do the most harm, while wind (km/h) matters only beyond a breeze.
-_RAIN_EDGES = (0, 0.5, 1.5, 3, 5, 9, 15)
-_WIND_EDGES = (15, 22.5, 30, 37.5, 45, 52.5)
 
+def banded(measure: str, low: float, high: float, bands: int) -> Factor:
+    """A measure cut into ``bands`` between two limits and one beyond each, so its effect may take any shape.
 
-def banded(measure: str, edges: Sequence[float]) -> Factor:
-    """A measure as the number of ``edges`` that it exceeds, so that its effect may take any shape."""
-    level = " + ".join(f"int({measure} > {float(edge)}D)" for edge in edges)
-    return Factor(measure, level, half_trust=10, bands=len(edges) + 1)
+    Bands are narrowest near zero, where flights are many and where the first drops of rain matter.
+    """
+    level = f"int(width_bucket(cbrt({measure}), cbrt({low}), cbrt({high}), {bands}))"
+    return Factor(measure, level, half_trust=10, bands=bands + 2)
 
 
-ORIGIN_WEATHER = (banded("o_prcp", _RAIN_EDGES), banded("o_wspd", _WIND_EDGES))
-DEST_WEATHER = (banded("d_prcp", _RAIN_EDGES), banded("d_wspd", _WIND_EDGES))
+ORIGIN_WEATHER = (banded("o_prcp", 0.1, 15, 6), banded("o_wspd", 15, 55, 5))
+DEST_WEATHER = (banded("d_prcp", 0.1, 15, 6), banded("d_wspd", 15, 55, 5))
 CALENDAR = (
     Factor("month", "month(flight_date) - 1", half_trust=200, bands=12),
     Factor("weekday", "weekday(flight_date)", half_trust=200, bands=7),

@@ -8,7 +8,7 @@ from airledger.sources.monthly_table import MonthlyTable
 
 
 def new_deliveries(raw: DataFrame, table: MonthlyTable, change: str) -> DataFrame | None:
-    """The rows of the deliveries that ``table`` has not taken in, or None if there are none.
+    """The rows of the deliveries that ``table`` has not taken in, or None if all are replayed.
 
     A delivery is all rows with one ``file_id`` and ``landed_at``, and must be passed whole. The
     new ones count as taken in when, and only when, the table applies ``change``. So batches may be
@@ -19,4 +19,6 @@ def new_deliveries(raw: DataFrame, table: MonthlyTable, change: str) -> DataFram
         table.attach("deliveries", offered, change)
         return raw
     admitted = table.attach("deliveries", offered.join(table.attached("deliveries"), list(DELIVERY), "anti"), change)
-    return None if admitted.isEmpty() else join_groups(raw, admitted, DELIVERY, "semi")
+    if admitted.isEmpty() and not raw.isEmpty():
+        return None
+    return join_groups(raw, admitted, DELIVERY, "semi")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.columns import ROUTE
+from airledger.functions.parsing import empty_as_null
 from airledger.operators.file_lines import split_files_of_any_size
 from airledger.plans.gold import CUSTOMERS, build_customers
 from airledger.quality import air_time, deliveries, files, lookups, records, repeats, weather
@@ -55,7 +56,8 @@ def raw_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screens the flights into two scratch folders, and lists the quarantined ones with reasons."""
     screened = records.quarantine(read_table(spark, data_dir, "flights"), Scratch(spark).child("screened"))
-    return screened.quarantined.select("file_id", "fl_date", "op_carrier", "fl_num", *ROUTE, "reasons")
+    shown = (empty_as_null(name).alias(name) for name in ("fl_date", "op_carrier", "fl_num", *ROUTE))
+    return screened.quarantined.select("file_id", *shown, "reasons")
 
 
 def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:

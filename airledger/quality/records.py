@@ -1,14 +1,13 @@
 """Checks on single records: which break a rule, and how much of each measure is usable."""
 
 import operator
-from collections.abc import Iterable
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.columns import CARRIER_MONTH, CODES, MEASURES, RECORD, WEATHER
+from airledger.columns import CARRIER_MONTH, CODES, MEASURES, WEATHER
 from airledger.functions.dates import utc_day
 from airledger.functions.parsing import empty_as_null, iso_date, number
 from airledger.operators.quantiles import value_counts
@@ -26,28 +25,26 @@ class Screened(NamedTuple):
 
 
 def with_reasons(raw: DataFrame) -> DataFrame:
-    """Raw flights with ``reasons``: the rules that a row breaks, joined by commas, or null."""
-    parsed = {"day": iso_date("fl_date"), **{f"{name}_value": number(name) for name in MEASURES}}
-    rows = raw.withColumns({**{name: empty_as_null(name) for name in RECORD}, **parsed})
+    """Raw flights with ``reasons``: the rules that a row breaks, joined by commas."""
+    day, values = iso_date("fl_date"), {name: number(name) for name in MEASURES}
     rules = {
-        "bad_date": F.isnull("day"),
-        "future_date": F.col("day") > utc_day("landed_at"),
-        "missing_code": _any(F.isnull(name) for name in CODES),
-        "same_airport": F.col("origin") == F.col("dest"),
-        "bad_number": _any(F.expr(f"{name} IS NOT NULL AND {name}_value IS NULL") for name in MEASURES),
-        "negative_value": F.least(*(f"{name}_value" for name in _NEVER_NEGATIVE)) < 0,
-        "zero_air_time": F.col("air_time_value") == 0,
+        "bad_date": day.isNull(),
+        "future_date": day > utc_day("landed_at"),
+        "missing_code": reduce(operator.or_, (empty_as_null(name).isNull() for name in CODES)),
+        "same_airport": empty_as_null("origin") == F.col("dest"),
+        "bad_number": reduce(operator.or_, (value.isNull() & (F.col(name) != "") for name, value in values.items())),
+        "negative_value": F.least(*(values[name] for name in _NEVER_NEGATIVE)) < 0,
+        "zero_air_time": values["air_time"] == 0,
     }
-    reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
-    return rows.withColumn("reasons", reasons).withColumn("reasons", empty_as_null("reasons")).drop(*parsed)
+    return raw.withColumn("reasons", F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items())))
 
 
 def quarantine(raw: DataFrame, location: str) -> Screened:
-    """Writes whole rows to ``verdict=accepted`` or ``verdict=quarantined`` in the new ``location``.
+    """Writes each row, as it came, to ``verdict=accepted`` or ``verdict=quarantined`` in the new ``location``.
 
     Both folders come from one write, without a shuffle, so each row lands in exactly one of them.
     """
-    judged = with_reasons(raw).withColumn("verdict", F.expr("if(reasons IS NULL, 'accepted', 'quarantined')"))
+    judged = with_reasons(raw).withColumn("verdict", F.expr("if(reasons = '', 'accepted', 'quarantined')"))
     # With a file open for each verdict, a task need not sort its rows before it writes them.
     with preferring(raw.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
         stored = write_table(judged, location, ["verdict"])
@@ -76,7 +73,3 @@ def profile_measures(raw: DataFrame) -> DataFrame:
         F.max("value").alias("max_value"),
         F.try_divide(F.expr("sum(value * flights)"), numbers).alias("avg_value"),
     )
-
-
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)

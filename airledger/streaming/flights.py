@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airledger.columns import IDENTITY, RECORD, ROUTE_MONTH
 from airledger.functions.dates import period_of
-from airledger.functions.parsing import empty_as_null
+from airledger.functions.packing import pack, unpack
 from airledger.functions.punctuality import percent, row_count
 from airledger.operators.cleaning import having, type_flights
 from airledger.operators.naming import Lookups, attach_names
@@ -47,11 +47,11 @@ def start_first_sightings(raw: DataFrame, job: StreamJob) -> StreamingQuery:
     """Appends each record to a table when it is first seen, however late it is resent.
 
     ``dropDuplicates`` would send all copies of a record to one task. An aggregate merges them
-    before the shuffle, and a record is new if the first batch to hold it is also the last.
+    before the shuffle, and a record is new if the first batch to hold it is also the last. The
+    state holds every record whole, so no two are ever mistaken for each other.
     """
-    batch_time = F.current_timestamp()
-    records = raw.withColumns({name: empty_as_null(name) for name in RECORD}).withColumn("seen", batch_time)
-    sightings = records.groupBy(*RECORD).agg((F.min("seen") == F.max("seen")).alias("is_new"))
+    records = raw.select(pack(RECORD).alias("record"), F.current_timestamp().alias("batch_time"))
+    sightings = records.groupBy("record").agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     table = BatchFolders(raw.sparkSession, job.table)
 
     def append(batch: DataFrame, batch_id: int) -> None:
@@ -59,7 +59,7 @@ def start_first_sightings(raw: DataFrame, job: StreamJob) -> StreamingQuery:
             # A replayed batch must still be computed, or the stream's state would miss it.
             batch.write.format("noop").mode("append").save()
         else:
-            table.append(batch.where("is_new").drop("is_new"), batch_name(batch_id))
+            table.append(unpack(batch.where("is_new"), "record", RECORD), batch_name(batch_id))
 
     return job.start(raw.sparkSession, sightings.writeStream.outputMode("update").foreachBatch(append))
 

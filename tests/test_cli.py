@@ -77,6 +77,12 @@ def test_commands_on_landed_tables(tmp_path, tables, result_of, arguments, rows)
     assert result_of(*(text.format(tmp_path / "store") for text in arguments), tables).count() == rows
 
 
+def test_a_trained_model_scores_flights(tmp_path, tables, result_of):
+    arguments = ["on-time", tables, f"--store={tmp_path / 'model'}"]
+    cli.main(["train", *arguments])
+    assert result_of("score", *arguments).where("on_time_chance BETWEEN 0.5 AND 0.9").count() == 5
+
+
 def test_absent_input_ends_with_a_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         cli.main(["check-files", f"--raw={tmp_path / 'absent'}"])

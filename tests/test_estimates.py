@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from airledger.estimates import queries
+from airledger.estimates import queries, sketches
 from airledger.estimates.sampling import stratified_sample
 from airledger.sources.tables import read_flights
 from tests.compare import assert_same_rows, typed_rows
@@ -45,6 +45,16 @@ def test_distinct_counts_are_within_five_percent(foreign_spark, data_dir):
         assert abs(row.distinct_flights - exact) <= max(2, 0.05 * exact)
 
 
+@pytest.mark.parametrize(
+    ("sketch", "estimate"),
+    [(sketches.sketch_delays, sketches.delay_quantiles), (sketches.sketch_identities, sketches.distinct_flights)],
+)
+def test_sketches_of_separate_deliveries_combine(spark, small_dir, sketch, estimate):
+    flights = read_flights(spark, small_dir)
+    parts = sketch(flights.where("day(landed_at) < 15")).union(sketch(flights.where("day(landed_at) >= 15")))
+    assert_same_rows(estimate(parts), estimate(sketch(flights)))
+
+
 def test_the_sample_has_exact_sizes_and_real_rows(spark, foreign_spark, data_dir):
     sample, flights = queries.stratified_flight_sample(spark, data_dir), read_flights(spark, data_dir)
     drawn = sample.collect()

@@ -5,10 +5,13 @@ import re
 import pytest
 
 from airledger.cli import named_queries
+from airledger.models.queries import arrival_delay_model, on_time_arrival_model
 from airledger.operators import sizing
 from airledger.operators.joins import BROADCAST_SETTING
-from airledger.plans.queries import airline_table
+from airledger.plans.queries import airline_table, clean_flights
+from airledger.quality.records import with_reasons
 from airledger.reports import queries as reports
+from airledger.sources.tables import read_table
 
 REPORTS = [query for query in named_queries().values() if query.__module__ == reports.__name__]
 
@@ -53,3 +56,17 @@ def test_a_report_scans_once_and_aggregates_before_it_shuffles(spark, small_dir,
 def test_only_the_columns_in_use_are_read(spark, small_dir, plan_of):
     plan = plan_of(reports.route_delay_percentiles(spark, small_dir))
     assert "ReadSchema: struct<op_carrier:string,origin:string,dest:string,arr_delay:string>" in plan
+
+
+def screened_flights(spark, data_dir):
+    return with_reasons(read_table(spark, data_dir, "flights"))
+
+
+@pytest.mark.parametrize(
+    "query", [airline_table, clean_flights, screened_flights, on_time_arrival_model, arrival_delay_model]
+)
+def test_the_code_that_runs_per_flight_is_small_enough_for_the_jvm_to_compile(spark, small_dir, capsys, query):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    query(session, small_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000

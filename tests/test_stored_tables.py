@@ -54,6 +54,7 @@ def test_a_stopped_or_repeated_merge_counts_once(spark, tmp_path):
         figures = merged.summary().select("month", "total_flights", "avg_dep_delay")
         assert sorted(figures.collect()) == [(1, 2, 20), (2, 1, 20)]
         assert sorted(merged.last_added().select("month", "added_flights").collect()) == [(1, 1), (2, 0)]
+    assert add().last_added().where("added_flights > 0").isEmpty()
 
 
 def test_totals_keep_their_rules_but_not_their_weights(spark, tmp_path):
