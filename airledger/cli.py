@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.models import arrival_delay, on_time
@@ -20,7 +21,7 @@ from airledger.plans.publishing import Destination, register_served_pair
 from airledger.quality import files, records
 from airledger.rules import ON_TIME_MINUTES, Rules
 from airledger.session import cluster_session
-from airledger.sources.catalog import DATABASE
+from airledger.sources.catalog import DATABASE, CatalogError
 from airledger.sources.csv_files import InputError, RawFeed, read_file_lines
 from airledger.sources.parquet import write_table
 from airledger.sources.tables import read_flights, read_lookups, read_table
@@ -29,6 +30,9 @@ from airledger.streaming.jobs import StreamJob, watch_table
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+# Where trial runs of the publishing jobs register their tables, so that served ones stay as they are.
+TRIAL_DATABASE = "airledger_trial"
+
 _QUERY_PACKAGES = ("plans", "steps", "quality", "reports", "network", "estimates", "models")
 _MODELS = {"on-time": on_time, "arrival-delay": arrival_delay}
 # Each stream's function to start it and to read its table, and the landed tables that it watches.
@@ -137,7 +141,9 @@ def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run an audit, a report or a model over the landed tables."""
-    return named_queries()[args.name](spark, args.tables)
+    run = named_queries()[args.name]
+    apart = {"database": TRIAL_DATABASE} if "database" in inspect.signature(run).parameters else {}
+    return run(spark, args.tables, **apart)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -148,12 +154,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         result = args.run(cluster_session(), args)
-    except (InputError, FileExistsError, FileNotFoundError) as error:
+        if result is not None and args.out:
+            write_table(result, args.out)
+        elif result is not None:
+            result.show(truncate=False)
+    except (AnalysisException, CatalogError, FileExistsError, FileNotFoundError, InputError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
-    if result is not None and args.out:
-        write_table(result, args.out)
-    elif result is not None:
-        result.show(truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:

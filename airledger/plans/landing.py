@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from airledger.columns import RECORD
 from airledger.operators.file_lines import bind_records
-from airledger.sources.csv_files import RawFeed, read_file_lines
+from airledger.sources.csv_files import InputError, RawFeed, read_file_lines
 from airledger.sources.parquet import write_table
 from airledger.sources.tables import LOOKUP_TABLES, table_path
 
@@ -14,6 +14,9 @@ def land(spark: SparkSession, feed: RawFeed, data_dir: str) -> None:
 
     Records stay text. A file's id is the hash of its path, and it landed when it was last written.
     """
+    if feed.multiline:
+        raise InputError("only files with one record per line can be landed")
+    feed.require_apart(spark, data_dir)
     lookups = feed.lookups(spark)
     records = bind_records(read_file_lines(spark, feed.folder), ("source_file", "landed_at"), RECORD)
     flights = records.selectExpr("xxhash64(source_file) AS file_id", "landed_at", *RECORD)

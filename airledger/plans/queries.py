@@ -1,7 +1,8 @@
-"""The publishing jobs, run end to end over a folder of landed tables.
+"""Trial runs of the publishing jobs, end to end over a folder of landed tables.
 
 Those that write do so in a scratch folder, which lasts as long as the application. Those that
-replay history take the landed flights in the order of their ``landed_at``.
+publish point the tables of ``database`` at that folder, so give them one that nobody relies on. Those
+that replay history take the landed flights in the order of their ``landed_at``.
 """
 
 from datetime import UTC, datetime
@@ -20,7 +21,7 @@ from airledger.plans.drill import rehearse_failure
 from airledger.plans.gold import AIRLINE, CUSTOMERS, build_airline, build_customers
 from airledger.plans.incremental import RouteTotals, merge_deliveries
 from airledger.plans.publishing import Destination, publish
-from airledger.sources.catalog import describe_columns, read_by_name
+from airledger.sources.catalog import DATABASE, describe_columns, read_by_name
 from airledger.sources.scratch import Scratch
 from airledger.sources.tables import read_flights, read_lookups, read_table
 
@@ -45,49 +46,54 @@ def airline_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_airline(read_table(spark, data_dir, "flights"), read_lookups(spark, data_dir))
 
 
-def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_register(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:
     """Publishes both tables, and lists their columns as the catalog reports them."""
-    _publish_all(spark, data_dir)
-    return describe_columns(spark, CUSTOMERS).unionByName(describe_columns(spark, AIRLINE))
+    publish(customers_table(spark, data_dir), _in_scratch(spark, database))
+    return describe_columns(spark, CUSTOMERS, database).unionByName(describe_columns(spark, AIRLINE, database))
 
 
-def catalog_sql_carrier_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_sql_carrier_years(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:
     """Publishes both tables, and asks in SQL for each carrier's yearly volume and health."""
-    _publish_all(spark, data_dir)
-    return serving.ask(spark, serving.CARRIER_YEARS)
+    publish(customers_table(spark, data_dir), _in_scratch(spark, database))
+    return serving.ask(spark, serving.CARRIER_YEARS, database)
 
 
-def customers_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_by_name(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:
     """Publishes both tables, and reads customers in SQL."""
-    _publish_all(spark, data_dir)
-    return serving.ask(spark, "SELECT * FROM IDENTIFIER(:customers)")
+    publish(customers_table(spark, data_dir), _in_scratch(spark, database))
+    return serving.ask(spark, "SELECT * FROM IDENTIFIER(:customers)", database)
 
 
-def dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_extracts(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:
     """Publishes both tables, and derives the operations dashboard's data sets from them."""
-    _publish_all(spark, data_dir)
-    return serving.write_dashboard_extracts(spark, Scratch(spark).child("dashboard"))
+    publish(customers_table(spark, data_dir), _in_scratch(spark, database))
+    return serving.write_dashboard_extracts(spark, Scratch(spark).child("dashboard"), database)
 
 
 def refresh_after_failure(
-    spark: SparkSession, data_dir: str, first_refresh: datetime = datetime(2024, 7, 1, tzinfo=UTC)
+    spark: SparkSession,
+    data_dir: str,
+    database: str = DATABASE,
+    first_refresh: datetime = datetime(2024, 7, 1, tzinfo=UTC),
 ) -> DataFrame:
     """What readers see before a refresh that fails midway, after it, and after its rerun."""
     raw = read_table(spark, data_dir, "flights")
     earlier, _ = _split_at(raw, first_refresh)
-    destination = Destination(Scratch(spark).child("gold"), standby=True)
-    return rehearse_failure(earlier, raw, read_lookups(spark, data_dir), destination)
+    return rehearse_failure(earlier, raw, read_lookups(spark, data_dir), _in_scratch(spark, database))
 
 
 def incremental_refresh(
-    spark: SparkSession, data_dir: str, first_refresh: datetime = datetime(2024, 10, 1, tzinfo=UTC)
+    spark: SparkSession,
+    data_dir: str,
+    database: str = DATABASE,
+    first_refresh: datetime = datetime(2024, 10, 1, tzinfo=UTC),
 ) -> DataFrame:
     """The airline table after later deliveries were merged in, with the flights that they added."""
-    scratch, lookups = Scratch(spark), read_lookups(spark, data_dir)
-    route_totals = RouteTotals(spark, scratch.child("totals"))
+    lookups, destination = read_lookups(spark, data_dir), _in_scratch(spark, database)
+    route_totals = RouteTotals(spark, Scratch(spark).child("totals"))
     for deliveries in _split_at(read_table(spark, data_dir, "flights"), first_refresh):
-        merge_deliveries(deliveries, lookups, route_totals, Destination(scratch.child("gold"), standby=True))
-    return join_groups(read_by_name(spark, AIRLINE), route_totals.last_added(), ROUTE_MONTH)
+        merge_deliveries(deliveries, lookups, route_totals, destination)
+    return join_groups(read_by_name(spark, AIRLINE, database), route_totals.last_added(), ROUTE_MONTH)
 
 
 def refresh_changes(
@@ -124,8 +130,8 @@ def upsert_flight_corrections(
     return current.read()
 
 
-def _publish_all(spark: SparkSession, data_dir: str) -> None:
-    publish(customers_table(spark, data_dir), Destination(Scratch(spark).child("gold"), standby=True))
+def _in_scratch(spark: SparkSession, database: str) -> Destination:
+    return Destination(Scratch(spark).child("gold"), database, standby=True)
 
 
 def _split_at(raw: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:

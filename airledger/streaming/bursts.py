@@ -64,19 +64,11 @@ def start_bursts(events: DataFrame, job: StreamJob, gap: timedelta = BURST_GAP)
 
     def apply(new: DataFrame, batch: str) -> None:
         notices.merge(new, lambda stored, arrived: stored.unionByName(arrived).distinct(), batch)
-        if bursts.has_applied(batch):
-            return
         if bursts.last_change is None:
             bursts.replace(find_bursts(new, gap), [], batch)
-            return
-        with Scratch(spark) as scratch:
-            spans = scratch.snapshot(_affected_spans(new, bursts.read(), gap))
-            first, last = spans.agg(period_of(utc_day(F.min("since"))), period_of(utc_day(F.max("until")))).first()
-            months = periods_between(first, last)
-            inside = join_groups(notices.read(months), spans, ["folder"]).where("event_time BETWEEN since AND until")
-            stored = join_groups(bursts.read(months), spans, ["folder"], "left")
-            outside = stored.where("since IS NULL OR burst_start NOT BETWEEN since AND until").drop("since", "until")
-            bursts.replace(find_bursts(inside, gap).unionByName(outside), months, batch)
+        elif not bursts.has_applied(batch):
+            with Scratch(spark) as scratch:
+                _rebuild(bursts, notices, scratch.snapshot(_affected_spans(new, bursts.read(), gap)), gap, batch)
 
     return job.for_each_batch(events, apply, reduce=flight_file_notices)
 
@@ -92,8 +84,19 @@ def _affected_spans(new: DataFrame, bursts: DataFrame, gap: timedelta) -> DataFr
     distance = F.greatest(
         F.unix_micros("since") - F.unix_micros("burst_end"), F.unix_micros("burst_start") - F.unix_micros("until")
     )
-    reached = bursts.join(arrived, "folder").where(distance <= micros(gap)).select("folder", "burst_start", "burst_end")
-    return arrived.union(reached).groupBy("folder").agg(F.min("since").alias("since"), F.max("until").alias("until"))
+    reached = join_groups(bursts, arrived, ["folder"]).where(distance <= micros(gap))
+    stretches = arrived.union(reached.select("folder", "burst_start", "burst_end"))
+    return stretches.groupBy("folder").agg(F.min("since").alias("since"), F.max("until").alias("until"))
+
+
+def _rebuild(bursts: MonthlyTable, notices: MonthlyTable, spans: DataFrame, gap: timedelta, change: str) -> None:
+    """Replaces the bursts inside each folder's span, touching only the months that the spans cover."""
+    ends = spans.select(period_of(utc_day("since")), period_of(utc_day("until"))).distinct().collect()
+    months = {month for first, last in ends for month in periods_between(first, last)}
+    inside = join_groups(notices.read(months), spans, ["folder"]).where("event_time BETWEEN since AND until")
+    stored = join_groups(bursts.read(months), spans, ["folder"], "left")
+    outside = stored.where("since IS NULL OR burst_start NOT BETWEEN since AND until").drop("since", "until")
+    bursts.replace(find_bursts(inside, gap).unionByName(outside), months, change)
 
 
 def _burst_table(spark: SparkSession, job: StreamJob) -> MonthlyTable:

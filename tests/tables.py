@@ -84,9 +84,9 @@ def write_feed(folder: Path, files: dict[str, str], **layout) -> RawFeed:
     )
 
 
-def write_awkward_tables(folder: Path) -> str:
+def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     """Few codes and values, so that ties, boundaries, repeats and nulls are everywhere."""
-    draw = random.Random(7)
+    draw = random.Random(seed)
     flights = _awkward_flights(draw)
     airports = [
         {"code": code, "airport_name": name}

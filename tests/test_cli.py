@@ -77,6 +77,11 @@ def test_commands_on_landed_tables(tmp_path, tables, result_of, arguments, rows)
     assert result_of(*(text.format(tmp_path / "store") for text in arguments), tables).count() == rows
 
 
+def test_a_trial_run_registers_in_a_database_of_its_own(spark, tables, result_of):
+    assert result_of("query", "catalog_sql_carrier_years", tables).first().flights == 5
+    assert spark.table(f"{cli.TRIAL_DATABASE}.airline").count() == 2
+
+
 def test_a_trained_model_scores_flights(tmp_path, tables, result_of):
     arguments = ["on-time", tables, f"--store={tmp_path / 'model'}"]
     cli.main(["train", *arguments])

@@ -15,6 +15,7 @@ from airledger.rules import Rules, Weights
 from airledger.sources.catalog import CatalogError, read_by_name, register_table
 from airledger.sources.csv_files import InputError
 from airledger.sources.parquet import replace_table
+from airledger.sources.tables import read_table
 from tests.compare import assert_same_rows
 from tests.tables import csv_text, flight, write_feed, write_file
 
@@ -81,6 +82,13 @@ def test_figures_scores_and_names(spark, feed, destination, layout):
     assert_same_rows(spark.read.parquet(f"{destination.folder}/customers"), airline.select(airline.columns[:20]))
 
 
+def test_with_unique_codes_every_flight_is_counted_once(spark, awkward_dir, feed):
+    raw = read_table(spark, awkward_dir, "flights")
+    rows = build_customers(raw, feed.lookups(spark)).collect()
+    assert sum(row.total_flights for row in rows) == raw.count()
+    assert all(0 <= row.on_time_dep_pct <= 100 and 0 <= row.on_time_arr_pct <= 100 for row in rows)
+
+
 def test_rules_change_the_scores(spark, feed, destination):
     rules = Rules(whole_minutes=True, weights=Weights(arrival=0.5, departure=0.5, weather=0))
     undated = refresh(spark, feed, destination, rules).where("year IS NULL").first()
