@@ -33,7 +33,8 @@ def one_stop_options(flights: DataFrame, min_flights: int = 5) -> DataFrame:
     slices = inbound.groupBy(*_HUB).agg(F.ceil(row_count() / _SERVICES_PER_SLICE).alias("slices"))
     sliced = inbound.join(slices, _HUB).withColumn("slice", F.pmod(F.xxhash64("origin"), "slices"))
     copied = outbound.join(slices, _HUB).withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
-    options = spread(sliced, *_HUB, "slice").join(copied, [*_HUB, "slice"]).where("origin != dest")
+    # Spark's estimate of a side's size leaves out its copies, so it is kept from broadcasting them.
+    options = spread(sliced, *_HUB, "slice").join(copied.hint("merge"), [*_HUB, "slice"]).where("origin != dest")
     ranking = F.expr("struct(-(in_on_time * out_on_time) / (in_flights * out_flights) AS loss, via, op_carrier)")
     return (
         options.groupBy(*ROUTE)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airledger.network.kernels import cheapest_journeys
 from airledger.network.legs import TASK_LEGS, between_airports, count_legs
+from airledger.operators.cleaning import keep
 from airledger.operators.sizing import solve_by_size, spread, task_count
 from airledger.sources.scratch import iterate
 
@@ -29,8 +30,7 @@ def fastest(flights: DataFrame, connection_minutes: float = 45, task_legs: int =
     Every leg is charged one connection, and the journey is refunded one at the end.
     """
     legs = (
-        between_airports(flights)
-        .where("taxi_out > 0 AND air_time > 0 AND taxi_in > 0")
+        keep(between_airports(flights), "taxi_out > 0 AND air_time > 0 AND taxi_in > 0")
         .groupBy("origin", "dest")
         .agg((F.expr("avg(taxi_out + air_time + taxi_in)") + connection_minutes).alias("cost"))
         .withColumn("network", F.lit("all airlines"))

@@ -37,6 +37,16 @@ def type_flights(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     )
 
 
-def having(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows in which none of ``columns`` is null."""
-    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+def having(flights: DataFrame, *columns: str) -> DataFrame:
+    """The typed flights in which none of ``columns`` is null."""
+    return keep(flights, " AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+
+
+def keep(flights: DataFrame, condition: str) -> DataFrame:
+    """The typed flights that meet a SQL ``condition``, which most of them do.
+
+    Spark would move a ``where`` beneath the parsing. The scan can make no use of it there, and each
+    value that it tests is then parsed twice, which makes a typical report a quarter slower.
+    Exploding a row into one or none has the same result, and stays where it is put.
+    """
+    return flights.withColumn("_kept", F.expr(f"explode(if({condition}, array(true), NULL))")).drop("_kept")

@@ -21,7 +21,7 @@ def reconcile(raw: DataFrame, files: DataFrame, notices: DataFrame) -> DataFrame
     landed = raw.groupBy("file_id").agg(row_count().alias("flight_rows"))
     listed = files.select("file_id").distinct().withColumn("in_flight_files", F.lit(True))
     announced = (
-        having(notices, "file_id")
+        notices.where("file_id IS NOT NULL")
         .groupBy("file_id")
         .agg(F.count_distinct("event_id").alias("notices"), F.min("event_time").alias("first_notice_at"))
     )

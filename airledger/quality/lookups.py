@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.columns import CARRIER_MONTH, ROUTE_MONTH
-from airledger.functions.parsing import empty_as_null
 from airledger.functions.punctuality import row_count
-from airledger.operators.cleaning import having
 from airledger.operators.naming import Lookups
 from airledger.operators.quantiles import value_counts
 from airledger.operators.summary import add_up
@@ -24,7 +22,8 @@ def coverage(raw: DataFrame, lookups: Lookups) -> DataFrame:
     or outer spaces.
     """
     listed = (
-        having(_entries(lookups), "code")
+        _entries(lookups)
+        .where("code IS NOT NULL")
         .groupBy("lookup", "code")
         .agg(row_count().alias("lookup_rows"), F.count_distinct("name").alias("distinct_names"))
     )
@@ -70,5 +69,5 @@ def _entries(lookups: Lookups) -> DataFrame:
 
 def _flown_codes(raw: DataFrame) -> DataFrame:
     """The ``flights`` per ``lookup`` and ``code``, for all three lookups in one scan."""
-    codes = raw.select(*(empty_as_null(column).alias(label) for column, label in _LABELS.items()))
-    return value_counts(having(codes.unpivot([], codes.columns, "lookup", "code"), "code"), "lookup", "code")
+    codes = raw.select(*(F.col(column).alias(label) for column, label in _LABELS.items()))
+    return value_counts(codes.unpivot([], codes.columns, "lookup", "code").where("code != ''"), "lookup", "code")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.punctuality import on_time_pct, percent, reliability_points, row_count
 from airledger.functions.scores import bottleneck
-from airledger.operators.cleaning import having
+from airledger.operators.cleaning import having, keep
 from airledger.operators.quantiles import value_counts, with_percentiles
 from airledger.operators.ranking import tolerant_rank
 from airledger.operators.runs import group_by_run
@@ -44,7 +44,7 @@ def excess_taxi(flights: DataFrame, unimpeded_percentile: int = 10, long_wait_mi
     They are measured against the unimpeded time: a low percentile of the taxi times of that
     airline at that airport in that year.
     """
-    taxied = having(flights, "flight_date", "origin").where("taxi_out > 0")
+    taxied = keep(having(flights, "flight_date", "origin"), "taxi_out > 0")
     counts = value_counts(taxied, "origin", "op_carrier", "year", "month", "taxi_out")
     excess = F.greatest(F.col("taxi_out") - F.col("unimpeded"), F.lit(0.0))
     return (

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airledger.columns import DELIVERY
 from airledger.functions.dates import micros, period_of, time_slot, utc_day
-from airledger.operators.cleaning import having
 from airledger.operators.summary import add_up
 from airledger.sources.monthly_table import MonthlyTable
 from airledger.streaming.jobs import StreamJob
@@ -42,7 +41,7 @@ def start_unannounced(raw: DataFrame, events: DataFrame, job: StreamJob) -> Stre
         return batch.groupBy(*batch.columns).count().withColumn("slot", time_slot("moment", TOLERANCE))
 
     landed = raw.selectExpr("file_id", "landed_at AS moment", "false AS is_notice")
-    noticed = having(events, "file_id").selectExpr("file_id", "event_time AS moment", "true AS is_notice")
+    noticed = events.where("file_id IS NOT NULL").selectExpr("file_id", "event_time AS moment", "true AS is_notice")
     return job.for_each_batch(landed.unionByName(noticed), apply, reduce=count_moments)
 
 
