@@ -10,6 +10,7 @@ from airledger.columns import CARRIER_MONTH, IDENTITY, MEASURES, RECORD
 from airledger.functions.punctuality import reliability_points, row_count
 from airledger.operators.cleaning import having
 from airledger.operators.joins import join_groups
+from airledger.operators.quantiles import value_counts
 from airledger.sources.scratch import snapshot
 
 # Hashes are summed in three parts of this many bits, so that a trillion records cannot overflow.
@@ -66,13 +67,14 @@ def repeated_flights(flights: DataFrame) -> DataFrame:
     that only their rows go through the two distinct counts. A hash that is shared by chance merely
     lets a row through to the exact grouping.
     """
-    reports = having(flights, *IDENTITY).withColumn("identity_hash", F.xxhash64(*IDENTITY))
-    shared = snapshot(reports.groupBy("identity_hash").count().where("count > 1").drop("count"))
+    hashed = flights.withColumn("identity_hash", F.xxhash64(*IDENTITY))
+    shared = snapshot(hashed.groupBy("identity_hash").count().where("count > 1").drop("count"))
+    suspects = having(join_groups(hashed, shared, ["identity_hash"], "semi"), *IDENTITY)
     return (
-        join_groups(reports, shared, ["identity_hash"], "semi")
+        value_counts(suspects, *IDENTITY, "file_id", *MEASURES, "on_time_arr")
         .groupBy(*IDENTITY)
         .agg(
-            row_count().alias("rows_received"),
+            F.sum("flights").alias("rows_received"),
             F.count_distinct("file_id").alias("files"),
             F.count_distinct(F.struct(*MEASURES)).alias("versions"),
             (F.min("on_time_arr") < F.max("on_time_arr")).alias("verdict_differs"),
@@ -90,7 +92,7 @@ def duplicate_impact(flights: DataFrame) -> DataFrame:
     each_flight = (
         having(flights, *IDENTITY)
         .withColumn("points", reliability_points())
-        .groupBy(F.xxhash64(*IDENTITY), *IDENTITY, "year", "month")
+        .groupBy(*IDENTITY, "year", "month")
         .agg(row_count().alias("rows_received"), F.sum("points").alias("points"), latest.alias("latest_points"))
     )
     return each_flight.groupBy(*CARRIER_MONTH).agg(
