@@ -1,5 +1,6 @@
 """Joining a small table, or one row per key, to rows among which one key may be very frequent."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,6 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     execution splits a hot key over many tasks. It would decline to if an aggregate next to the join
     shared its partitioning, which none can, since a null-safe join is partitioned by derived keys.
     """
-    renamed = {key: f"_other_{key}" for key in keys}
+    renamed = {key: f"{key}_{uuid.uuid4().hex}" for key in keys}
     same_group = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return rows.join(broadcast_if_small(groups).withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())

@@ -37,17 +37,21 @@ class Folder:
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Gives an entry of this folder a name that none has yet."""
+        target = self._new_path(self._path, new_name)
+        if self._files.exists(target) or not self._files.rename(self._new_path(self._path, name), target):
+            raise FileExistsError(self.child(new_name))
+
     def create_text(self, name: str, text: str) -> None:
         """Creates a small file that appears whole or not at all, and fails if it exists."""
-        target = self._new_path(self._path, name)
-        draft = self._new_path(self._path, f".{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f".{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._new_path(self._path, draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(self.child(name))
+        self.rename(draft, name)
 
 
 class OwnFolder(Folder):
