@@ -44,7 +44,7 @@ def test_decoding_ids_that_no_encoding_gives(spark, model, library):
     hello = library.encode("hello")
     lists = [None, [], [1, 2], [1, *hello, 2], [0, None, -5, 99_999], [3 + 0xFF], [3 + 0x20, *hello]]
     decoded = decode(spark.createDataFrame(list(enumerate(lists)), "n INT, token_ids ARRAY<INT>"), model)
-    assert [row.text for row in decoded.orderBy("n").collect()] == ["", "", "", "hello", " ⁇ " * 3, "�", "  hello"]
+    assert [row.text for row in decoded.orderBy("n").collect()] == ["", "", "", "hello", " ⁇ " * 4, "�", "  hello"]
 
 
 def test_repeated_rows_null_ids_and_extra_columns(spark, model, library):
