@@ -16,24 +16,25 @@ from airledger.plans import backfill as backfills
 from airledger.plans import landing, serving
 from airledger.plans import refresh as refreshes
 from airledger.plans.corrections import CurrentFlights
-from airledger.plans.incremental import RouteTotals, merge_deliveries
+from airledger.plans.incremental import RouteTotals
+from airledger.plans.ingestion import Ingestion
 from airledger.plans.publishing import Destination, register_served_pair
+from airledger.plans.queries import TRIAL_DATABASE
 from airledger.quality import files, records
 from airledger.rules import ON_TIME_MINUTES, Rules
 from airledger.session import cluster_session
 from airledger.sources.catalog import DATABASE, CatalogError
-from airledger.sources.csv_files import InputError, RawFeed, read_file_lines
+from airledger.sources.csv_files import RawFeed, delivered_files, read_file_lines
+from airledger.sources.listing import InputError
 from airledger.sources.parquet import write_table
+from airledger.sources.period_table import superseded_folders
 from airledger.sources.tables import read_flights, read_lookups, read_table
 from airledger.streaming import announcements, arrival, bursts, flights
 from airledger.streaming.jobs import StreamJob, watch_table
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-# Where trial runs of the publishing jobs register their tables, so that served ones stay as they are.
-TRIAL_DATABASE = "airledger_trial"
-
-_QUERY_PACKAGES = ("plans", "steps", "quality", "reports", "network", "estimates", "models")
+_QUERY_PACKAGES = ("plans", "steps", "quality", "reports", "network", "timetable", "estimates", "models")
 _MODELS = {"on-time": on_time, "arrival-delay": arrival_delay}
 # Each stream's function to start it and to read its table, and the landed tables that it watches.
 _STREAMS = {
@@ -62,6 +63,11 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     refreshes.refresh(spark, _feed(args), _destination(args), _rules(args))
 
 
+def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take in the CSV files that are new, publish the months that they touch, and report on those."""
+    return Ingestion(spark, args.store, _rules(args)).run(_feed(args), _destination(args))
+
+
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh both tables whenever new CSV files land."""
     start = arrival.rebuild_on_arrival if args.rebuild else arrival.refresh_on_arrival
@@ -70,18 +76,19 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def check_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Report each delivered CSV file's missing columns and ragged records."""
-    return files.validate(read_file_lines(spark, args.raw), "source_file")
+    return files.validate(read_file_lines(spark, delivered_files(spark, args.raw)), "source_file")
 
 
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Turn delivered CSV files into landed tables, for the commands that read those."""
+    """Add new CSV files to the landed tables, for the commands that read those."""
     landing.land(spark, _feed(args), args.tables)
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the landed deliveries that are new to the stored totals, and publish both tables."""
     route_totals = RouteTotals(spark, args.store, _rules(args))
-    merge_deliveries(_raw_flights(spark, args), read_lookups(spark, args.tables), route_totals, _destination(args))
+    route_totals.add_landed(args.tables)
+    route_totals.publish(read_lookups(spark, args.tables), _destination(args))
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -97,10 +104,16 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def upsert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Upsert the landed deliveries that are new into the stored table of current flights."""
     current = CurrentFlights(spark, args.store)
-    current.upsert(_raw_flights(spark, args))
+    current.upsert_landed(args.tables)
     return current.read()
 
 
+def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that a stored table no longer uses, one per line, for a retention job to expire."""
+    for folder in superseded_folders(spark, args.store):
+        print(folder)
+
+
 def quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Split the landed flights into accepted and quarantined rows, in a new store."""
     return records.quarantine(_raw_flights(spark, args), args.store).quarantined
@@ -167,12 +180,10 @@ def _parser() -> argparse.ArgumentParser:
     raw.add_argument("--raw", required=True, help="the folder of delivered CSV files")
     for lookup in ("origin", "dest", "carrier"):
         feed.add_argument(f"--{lookup}-lookup", required=True, help=f"the CSV file that names {lookup} codes")
-    layout = feed.add_mutually_exclusive_group()
-    layout.add_argument("--mixed-layouts", action="store_true", help="the files' headers differ")
-    layout.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
+    feed.add_argument("--uniform", action="store_true", help="all files share a header: a full refresh saves a pass")
     gold.add_argument("--gold", required=True, help="the folder of the published tables")
     gold.add_argument("--database", default=DATABASE, help="their catalog database (default: %(default)s)")
-    gold.add_argument("--standby", action="store_true", help="keep two pairs, and serve one while writing the other")
+    gold.add_argument("--in-place", action="store_true", help="keep no standby pair for readers during the writes")
     gold.add_argument("--partition-by", nargs="+", default=(), metavar="COLUMN", help="partition both folders")
     rules.add_argument("--on-time-minutes", type=float, default=ON_TIME_MINUTES, help="default: %(default)s")
     rules.add_argument("--whole-minutes", action="store_true", help="ignore a delay's fraction when judging it")
@@ -193,12 +204,14 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add(refresh, raw, feed, gold, rules)
+    add(ingest, raw, feed, store, gold, rules, out)
     add(watch, raw, feed, gold, rules, job).add_argument("--rebuild", action="store_true", help="reread all files")
     add(check_files, raw, out)
     add(land, raw, feed, tables)
     add(merge, tables, store, gold, rules)
     add(backfill, tables, store, rules, out).add_argument("--months", nargs=2, type=_month, metavar="YYYY-MM")
     add(upsert, tables, store, out)
+    add(superseded, store)
     add(quarantine, tables, store, out)
     streams = add(stream, tables, job, out)
     streams.add_argument("name", choices=_STREAMS)
@@ -221,11 +234,11 @@ def _month(text: str) -> int:
 
 def _feed(args: argparse.Namespace) -> RawFeed:
     lookups = (args.origin_lookup, args.dest_lookup, args.carrier_lookup)
-    return RawFeed(args.raw, *lookups, args.mixed_layouts, args.multiline)
+    return RawFeed(args.raw, *lookups, args.uniform)
 
 
 def _destination(args: argparse.Namespace) -> Destination:
-    return Destination(args.gold, args.database, args.standby, tuple(args.partition_by))
+    return Destination(args.gold, args.database, not args.in_place, tuple(args.partition_by))
 
 
 def _rules(args: argparse.Namespace) -> Rules:

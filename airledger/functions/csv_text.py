@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # One field and the comma after it. Possessive, so that long fields cause no backtracking.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# Text up to a line break that no pair of quotes encloses, and a record whose quotes all enclose whole fields.
+_BALANCED = r'(?:[^"\n]++|"[^"]*+"|")++'
+_SOUND_RECORD = r'\A(?:(?:"(?:[^"]++|"")*+"|[^",\n]*+),)++\z'
 
 
 def without_final_return(text: Column) -> Column:
@@ -17,11 +20,26 @@ def without_final_return(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
+def quote_count(text: Column) -> Column:
+    """The number of double quotes in ``text``."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+
+
 def text_lines(text: Column) -> Column:
-    """The non-empty lines of a file's text, whether they end in LF or CRLF."""
+    """The non-empty lines of a file's text, whether they end in LF or CRLF. A quoted line break ends none."""
     body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     unified = F.replace(F.concat(body, F.lit("\n")), F.lit("\r\n"), F.lit("\n"))
-    return F.array_remove(F.split(unified, "\n"), "")
+    around_quotes = F.flatten(F.transform(F.regexp_extract_all(unified, F.lit(_BALANCED), 0), checked_lines))
+    return F.when(text.contains('"'), around_quotes).otherwise(F.array_remove(F.split(unified, "\n"), ""))
+
+
+def checked_lines(joined: Column) -> Column:
+    """Lines that were joined because of an open quote: as one if that is sound CSV, and else each on its own.
+
+    So a stray quote never swallows the records after it.
+    """
+    sound = ~joined.contains("\n") | F.concat(joined, F.lit(",")).rlike(_SOUND_RECORD)
+    return F.when(sound, F.array(joined)).otherwise(F.array_remove(F.split(joined, "\n"), ""))
 
 
 def line_values(line: Column) -> Column:

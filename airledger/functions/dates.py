@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNDATED = 0
+# A minute in microseconds.
+MINUTE = 60_000_000
 
 
 def micros(span: timedelta) -> int:
@@ -40,6 +42,16 @@ def period_of(day: Column | str) -> Column:
     return period(F.year(day), F.month(day))
 
 
+def day_period(day: Column | str) -> Column:
+    """A day as the integer ``yyyymmdd``, or null."""
+    return (F.year(day) * 100 + F.month(day)) * 100 + F.day(day)
+
+
+def month_of_slot(slot: Column, width: timedelta) -> Column:
+    """The ``period`` in which a ``time_slot`` begins."""
+    return period_of(utc_day(F.timestamp_micros(slot * micros(width))))
+
+
 def month_label(day: Column | str) -> Column:
     """The month that holds ``day``, as ``yyyy-MM``."""
     return F.date_format(day, "yyyy-MM")
@@ -50,3 +62,8 @@ def periods_between(first: int, last: int) -> list[int]:
     years = range(first // 100, last // 100 + 1)
     months = (year * 100 + month for year in years for month in range(1, 13))
     return [month for month in months if first <= month <= last]
+
+
+def plus_minutes(instant: Column | str, minutes: Column) -> Column:
+    """A timestamp moved by whole minutes, as microseconds since 1970."""
+    return F.unix_micros(instant) + minutes.cast("long") * MINUTE

@@ -41,6 +41,19 @@ def iso_timestamp(name: str) -> Column:
     return F.expr(f"try_cast(trim(`{name}`) || {ending} AS TIMESTAMP)")
 
 
+def may_be_dated(name: str, since: str | None = None, before: str | None = None) -> Column:
+    """A test on the text that a scan can push down, and that every ISO date in the range passes.
+
+    The bounds are ISO days or their beginnings. Padded dates sort before all digits, and always pass.
+    """
+    text, inside = F.col(name), F.lit(True)
+    if since:
+        inside &= text >= since
+    if before:
+        inside &= text < before
+    return inside | (text < "1")
+
+
 def respell_as_iso(name: str, pattern: str) -> Column:
     """Text that fits the datetime ``pattern`` as an ISO day; all other text unchanged."""
     return F.coalesce(F.try_to_date(F.trim(name), pattern).cast("string"), name)

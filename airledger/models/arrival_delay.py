@@ -11,15 +11,15 @@ from airledger.models.additive import AdditiveModel
 from airledger.models.factors import DEST_WEATHER, NETWORK, banded
 from airledger.operators.cleaning import having
 
-# A diversion or a typing error counts as this many minutes at most, so that it can't bend the fit.
-_MAX_CHANGE_MINUTES = 90
-
 _TAKE_OFF = (banded("taxi_out", 8, 85, 18), banded("dep_delay", -15, 15, 2))
 
 
-def train(flights: DataFrame, location: str) -> AdditiveModel:
-    """Fits the model to the flights that have both delays, and stores it."""
-    change = f"least(greatest(arr_delay - dep_delay, -{_MAX_CHANGE_MINUTES}), {_MAX_CHANGE_MINUTES})"
+def train(flights: DataFrame, location: str, max_change_minutes: float = 90) -> AdditiveModel:
+    """Fits the model to the flights that have both delays, and stores it.
+
+    A diversion or a typing error counts as ``max_change_minutes`` at most, so that it can't bend the fit.
+    """
+    change = f"least(greatest(arr_delay - dep_delay, -{max_change_minutes}), {max_change_minutes})"
     stages = [(*_TAKE_OFF, *DEST_WEATHER), NETWORK]
     return AdditiveModel.fit(having(flights, "dep_delay", "arr_delay"), change, stages, location)
 

@@ -4,24 +4,24 @@ from datetime import date
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airledger.columns import IDENTITY
 from airledger.models import arrival_delay, attribution, forecast, on_time, segments, weather_sensitivity
 from airledger.models.additive import AdditiveModel
+from airledger.operators.cleaning import split_by_date
 from airledger.sources.scratch import Scratch
-from airledger.sources.tables import read_flights
+from airledger.sources.tables import read_flights, read_table
 
 
 def on_time_arrival_model(spark: SparkSession, data_dir: str, scored_from: date = date(2024, 7, 1)) -> DataFrame:
     """The later flights, with the chance of arriving on time that the earlier ones predict."""
-    scored = _train_and_score(on_time, read_flights(spark, data_dir), scored_from)
+    scored = _train_and_score(on_time, read_table(spark, data_dir, "flights"), scored_from)
     return scored.select("file_id", *IDENTITY, "on_time_arr", "on_time_chance")
 
 
 def arrival_delay_model(spark: SparkSession, data_dir: str, scored_from: date = date(2024, 7, 1)) -> DataFrame:
     """The later flights, with the arrival delay that the earlier ones predict at take-off."""
-    scored = _train_and_score(arrival_delay, read_flights(spark, data_dir), scored_from)
+    scored = _train_and_score(arrival_delay, read_table(spark, data_dir, "flights"), scored_from)
     return scored.select("file_id", *IDENTITY, "dep_delay", "arr_delay", "predicted_delay")
 
 
@@ -45,8 +45,8 @@ def reliability_forecast(spark: SparkSession, data_dir: str, start: date = date(
     return forecast.forecast_reliability(read_flights(spark, data_dir), start)
 
 
-def _train_and_score(method: ModuleType, flights: DataFrame, scored_from: date) -> DataFrame:
-    spark, earlier = flights.sparkSession, F.col("flight_date") < scored_from
-    location = Scratch(spark).child("model")
-    method.train(flights.where(earlier), location)
-    return method.score(AdditiveModel.load(spark, location), flights.where(~earlier))
+def _train_and_score(method: ModuleType, raw: DataFrame, scored_from: date) -> DataFrame:
+    earlier, later = split_by_date(raw, scored_from)
+    location = Scratch(raw.sparkSession).child("model")
+    method.train(earlier, location)
+    return method.score(AdditiveModel.load(raw.sparkSession, location), later)

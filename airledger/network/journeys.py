@@ -1,84 +1,42 @@
 """The shortest journeys between airports, in legs or in minutes, of any length."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.network.kernels import cheapest_journeys
-from airledger.network.legs import TASK_LEGS, between_airports, count_legs
+from airledger.columns import CODES, ROUTE
+from airledger.network.frontier import search
+from airledger.network.legs import between_airports, count_legs
 from airledger.operators.cleaning import keep
-from airledger.operators.sizing import solve_by_size, spread, task_count
-from airledger.sources.scratch import iterate
-
-# A small network's origins are shared out among several tasks, each with its own copy of the legs.
-_MIN_ORIGINS_PER_SHARD = 32
-
-_PAIR = ["network", "origin", "dest"]
 
 
-def fewest_legs(flights: DataFrame, task_legs: int = TASK_LEGS) -> DataFrame:
+def fewest_legs(flights: DataFrame) -> DataFrame:
     """Per airline, each pair of airports that its flights join, and the fewest flights needed."""
-    legs = count_legs(flights, ["op_carrier"]).selectExpr("op_carrier AS network", "origin", "dest", "1D AS cost")
-    return cheapest(legs, task_legs).selectExpr("network AS op_carrier", "origin", "dest", "CAST(cost AS INT) AS legs")
 
+    def pairs(journeys: DataFrame) -> DataFrame:
+        return journeys.select(*CODES, "slices")
 
-def fastest(flights: DataFrame, connection_minutes: float = 45, task_legs: int = TASK_LEGS) -> DataFrame:
-    """The quickest journey between each two airports, at the routes' mean gate-to-gate times.
-
-    Every leg is charged one connection, and the journey is refunded one at the end.
-    """
-    legs = (
-        keep(between_airports(flights), "taxi_out > 0 AND air_time > 0 AND taxi_in > 0")
-        .groupBy("origin", "dest")
-        .agg((F.expr("avg(taxi_out + air_time + taxi_in)") + connection_minutes).alias("cost"))
-        .withColumn("network", F.lit("all airlines"))
-    )
-    total_minutes = (F.col("cost") - connection_minutes).alias("total_minutes")
-    return cheapest(legs, task_legs).select("origin", "dest", total_minutes, "itinerary")
+    routes = count_legs(flights, ["op_carrier"]).select(*CODES, F.struct("flights").alias("route"))
+    found = search(routes, ["op_carrier"], pairs, lambda offers: pairs(offers).distinct(), beaten="true")
+    return found.select(*CODES, "legs")
 
 
-def cheapest(legs: DataFrame, task_legs: int = TASK_LEGS) -> DataFrame:
-    """The least ``cost`` and an ``itinerary`` for each pair of airports that some journey joins.
+def fastest(flights: DataFrame, connection_minutes: float = 45) -> DataFrame:
+    """The quickest journey between each two airports, at the routes' mean gate-to-gate times.
 
-    ``legs`` has one row, with a positive ``cost``, per ``network``, ``origin`` and ``dest``.
+    Of equally quick journeys, one with the fewest legs is taken, and among those the first by its itinerary.
     """
-    return solve_by_size(legs, ["network"], task_legs, _in_tasks, _by_joins)
-
-
-def _in_tasks(legs: DataFrame) -> DataFrame:
-    def solve(key: tuple[str, int, int], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        network, shard, shards = key
-        for journeys in cheapest_journeys(pd.concat(batches), shard, shards):
-            yield journeys.assign(network=network)
-
-    worthwhile = F.ceil(F.count_distinct("origin") / _MIN_ORIGINS_PER_SHARD)
-    enough = F.lit(2 * task_count(legs.sparkSession))
-    shard_counts = legs.groupBy("network").agg(F.least(worthwhile, enough).alias("shards"))
-    copies = legs.join(shard_counts, "network").withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-    return (
-        spread(copies, "network", "shard", "shards")
-        .groupBy("network", "shard", "shards")
-        .applyInPandas(solve, "network STRING, origin STRING, dest STRING, cost DOUBLE, itinerary STRING")
-    )
 
+    def nonstop(routes: DataFrame) -> DataFrame:
+        return routes.selectExpr(*ROUTE, "slices", "route.minutes AS total_minutes", "origin || '>' || dest AS itinerary")
 
-def _by_joins(legs: DataFrame) -> DataFrame:
-    """Bellman-Ford from all origins at once: only journeys that just improved are extended."""
-    onward = legs.selectExpr("network", "origin AS dest", "dest AS next", "cost AS next_cost")
+    def quickest(journeys: DataFrame) -> DataFrame:
+        best = F.min(F.struct("total_minutes", "itinerary")).alias("best")
+        return journeys.groupBy(*ROUTE, "slices").agg(best).select(*ROUTE, "slices", "best.*")
 
-    def extend(known: DataFrame) -> DataFrame:
-        extended = (
-            known.where("improved")
-            .join(onward, ["network", "dest"])
-            .where("next != origin")
-            .selectExpr("network", "origin", "next", "cost + next_cost", "true", "concat(itinerary, '>', next)")
-        )
-        # At equal cost the known journey sorts first, so it stays and is not extended again.
-        offers = known.withColumn("improved", F.lit(False)).union(extended)
-        winners = offers.groupBy(*_PAIR).agg(F.min(F.struct("cost", "improved", "itinerary")).alias("winner"))
-        return winners.select(*_PAIR, "winner.*")
+    def extend(offers: DataFrame) -> DataFrame:
+        minutes = F.col("total_minutes") + connection_minutes + F.col("route.minutes")
+        return quickest(offers.withColumns({"total_minutes": minutes, "itinerary": F.expr("itinerary || '>' || dest")}))
 
-    nonstop = legs.selectExpr(*_PAIR, "cost", "true AS improved", "concat(origin, '>', dest) AS itinerary")
-    return iterate(nonstop, extend, until=lambda known, _: known.where("improved").isEmpty()).drop("improved")
+    timed = keep(between_airports(flights), "taxi_out > 0 AND air_time > 0 AND taxi_in > 0")
+    routes = timed.groupBy(*ROUTE).agg(F.expr("struct(avg(taxi_out + air_time + taxi_in) AS minutes) AS route"))
+    return quickest(search(routes, [], nonstop, extend, beaten="old.total_minutes <= new.total_minutes")).drop("slices")

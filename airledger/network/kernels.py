@@ -1,17 +1,11 @@
 """What a task does with the legs of one small network."""
 
-import heapq
 import sys
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
-_JOURNEYS_PER_BATCH = 20_000
-
 
 def walk_shares(legs: pd.DataFrame, damping: float, steps: int) -> pd.DataFrame:
     """Each airport's ``departures`` and ``centrality``, by power iteration."""
@@ -45,30 +39,6 @@ def smallest_connected(legs: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def cheapest_journeys(legs: pd.DataFrame, shard: int, shards: int) -> Iterator[pd.DataFrame]:
-    """The journeys from this shard's origins, in batches, so that they are never all in memory."""
-    leaving = defaultdict(list)
-    for origin, dest, cost in zip(legs["origin"], legs["dest"], legs["cost"]):
-        leaving[origin].append((dest, cost))
-    journeys = (journey for start in sorted(leaving)[shard::shards] for journey in _dijkstra(leaving, start))
-    while batch := list(islice(journeys, _JOURNEYS_PER_BATCH)):
-        yield pd.DataFrame(batch, columns=["origin", "dest", "cost", "itinerary"])
-
-
-def _dijkstra(leaving: dict[str, list[tuple[str, float]]], start: str) -> Iterator[tuple[str, str, float, str]]:
-    best, queue = {start: 0.0}, [(0.0, start, start)]
-    while queue:
-        cost, airport, itinerary = heapq.heappop(queue)
-        if cost > best[airport]:
-            continue
-        if airport != start:
-            yield start, airport, cost, itinerary
-        for dest, leg_cost in leaving.get(airport, ()):
-            if dest not in best or cost + leg_cost < best[dest]:
-                best[dest] = cost + leg_cost
-                heapq.heappush(queue, (cost + leg_cost, dest, f"{itinerary}>{dest}"))
-
-
 def _number_airports(legs: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted codes, and each leg's origin and destination as positions among them."""
     numbers, airports = pd.factorize(np.concatenate([legs["origin"], legs["dest"]]), sort=True)

@@ -1,10 +1,12 @@
 """From delivered text to typed flights."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.columns import CODES, MEASURES
-from airledger.functions.parsing import empty_as_null, iso_date, iso_timestamp, number, respell_as_iso
+from airledger.functions.parsing import empty_as_null, iso_date, iso_timestamp, may_be_dated, number, respell_as_iso
 from airledger.functions.punctuality import on_time
 from airledger.rules import STANDARD_RULES, Rules
 
@@ -37,6 +39,13 @@ def type_flights(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     )
 
 
+def split_by_date(raw: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
+    """The typed flights dated before ``day``, and those from it on. Each scan skips most of the other's rows."""
+    earlier = type_flights(raw.where(may_be_dated("fl_date", before=day.isoformat())))
+    later = type_flights(raw.where(may_be_dated("fl_date", since=day.isoformat())))
+    return earlier.where(F.col("flight_date") < day), later.where(F.col("flight_date") >= day)
+
+
 def having(flights: DataFrame, *columns: str) -> DataFrame:
     """The typed flights in which none of ``columns`` is null."""
     return keep(flights, " AND ".join(f"`{name}` IS NOT NULL" for name in columns))

@@ -1,18 +1,20 @@
 """CSV files as a table of lines, each beside the header of its own file.
 
 The table has the columns that name the file, then ``header`` (its lower-case names, empty if it
-has none), ``positions`` (where each required column is, or -1) and ``line``. A file without
-records keeps one row, whose ``line`` is null.
+has none), ``positions`` (where each required column is, or -1) and ``line``: a whole record, with any
+quoted line breaks in it. A row whose ``line`` is null is no record, and keeps a file without any in the table.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.columns import REQUIRED
-from airledger.functions.csv_text import line_values, text_lines
+from airledger.functions.csv_text import checked_lines, line_values, quote_count, text_lines, without_final_return
+from airledger.operators.joins import join_groups
 from airledger.operators.sizing import spread
+from airledger.sources.scratch import Keeper
 
 # The largest file that one task parses alone; it is far below Spark's usual split.
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
@@ -42,6 +44,42 @@ def split_files_of_any_size(
     return small.unionByName(spread(large))
 
 
+def assemble_lines(lines: DataFrame, keys: Sequence[str], keep: Keeper) -> DataFrame:
+    """What ``split_files`` gives, for files that were read as ``line``, in the order of ``split`` and ``line_no``.
+
+    A line continues a record if an odd number of quotes precede it and another follows. Lines are put in
+    order only within their split, and only the records that cross a split's border meet in one task.
+    """
+    lines = keep(lines.withColumns({"line": without_final_return(F.col("line")), "quotes": quote_count(F.col("line"))}))
+    file = Window.partitionBy(*keys)
+    splits = lines.groupBy(*keys, "split").agg(F.sum("quotes").alias("quotes"))
+    earlier = F.sum("quotes").over(file.orderBy("split")) - F.col("quotes")
+    counts = splits.select(*keys, "split", earlier.alias("earlier"), F.sum("quotes").over(file).alias("total"))
+
+    def in_quotes(seen: Column) -> Column:
+        return (seen % 2 == 1) & (seen < F.col("total"))
+
+    def joined(parts: DataFrame, *within: str) -> DataFrame:
+        record = F.count_if(~F.col("continues")).over(Window.partitionBy(*within).orderBy("place"))
+        text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
+        ends = F.min("continues").alias("continues"), F.min("unfinished").alias("unfinished")
+        grouped = parts.withColumn("record", record).groupBy(*within, "record")
+        return grouped.agg(F.min("place").alias("place"), text.alias("line"), *ends).drop("record", "split")
+
+    seen = F.col("earlier") + F.sum("quotes").over(Window.partitionBy(*keys, "split").orderBy("place"))
+    placed = join_groups(lines, keep(counts), [*keys, "split"]).withColumn("place", F.struct("split", "line_no"))
+    marked = placed.withColumns({"continues": in_quotes(seen - F.col("quotes")), "unfinished": in_quotes(seen)})
+    parts = keep(joined(marked, *keys, "split"))
+    crosses = F.col("continues") | F.col("unfinished")
+    whole = parts.where(~crosses).unionByName(joined(parts.where(crosses), *keys))
+    records = whole.select(*keys, "place", F.posexplode(checked_lines(F.col("line"))).alias("part", "line"))
+
+    position = F.when(F.col("line") != "", F.struct("place", "part"))
+    first = records.groupBy(*keys).agg(F.min(position).alias("first"), F.min_by("line", position).alias("header_line"))
+    headed = join_groups(records, keep(with_layout(first, F.col("header_line"))), keys)
+    return headed.select(*keys, "header", "positions", F.when(position != F.col("first"), F.col("line")).alias("line"))
+
+
 def bind_records(lines: DataFrame, keys: Sequence[str], columns: Sequence[str] = REQUIRED) -> DataFrame:
     """One raw flight per line, with each of ``columns`` taken from where its file has it.
 

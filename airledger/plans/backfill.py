@@ -1,26 +1,26 @@
 """A summary stored by month, of which chosen months can be rebuilt to take in late rows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from airledger.functions.dates import period, periods_between
+from airledger.functions.parsing import may_be_dated
 from airledger.operators.cleaning import type_flights
 from airledger.operators.summary import summarize
 from airledger.rules import STANDARD_RULES, Rules
-from airledger.sources.monthly_table import MonthlyTable, new_change
+from airledger.sources.period_table import PeriodTable, new_change
 
 
-def summary_table(spark: SparkSession, location: str) -> MonthlyTable:
+def summary_table(spark: SparkSession, location: str) -> PeriodTable:
     """The stored monthly route summary at ``location``."""
-    return MonthlyTable(spark, location, period("year", "month"))
+    return PeriodTable(spark, location, period("year", "month"))
 
 
-def store_summary(raw: DataFrame, table: MonthlyTable, rules: Rules = STANDARD_RULES) -> None:
+def store_summary(raw: DataFrame, table: PeriodTable, rules: Rules = STANDARD_RULES) -> None:
     """Makes the summary of ``raw`` the whole content of ``table``."""
-    table.replace(summarize(type_flights(raw, rules)), table.months(), new_change())
+    table.replace(summarize(type_flights(raw, rules)), table.periods(), new_change())
 
 
-def backfill(raw: DataFrame, table: MonthlyTable, first: int, last: int, rules: Rules = STANDARD_RULES) -> None:
+def backfill(raw: DataFrame, table: PeriodTable, first: int, last: int, rules: Rules = STANDARD_RULES) -> None:
     """Rebuilds the months ``first`` to ``last``, given as ``yyyymm``, from ``raw``.
 
     A month of the range without flights ends up empty. Other months' files are not touched.
@@ -28,13 +28,7 @@ def backfill(raw: DataFrame, table: MonthlyTable, first: int, last: int, rules:
     months = periods_between(first, last)
     if not months or (months[0], months[-1]) != (first, last):
         raise ValueError(f"{first} to {last} is not a range of months")
-    candidates = raw if rules.date_format else raw.where(_may_be_dated(first, last))
+    bounds = (f"{month // 100:04d}-{month % 100:02d}" for month in (first, last + 1))
+    candidates = raw if rules.date_format else raw.where(may_be_dated("fl_date", *bounds))
     flights = type_flights(candidates, rules).where(period("year", "month").between(first, last))
     table.replace(summarize(flights), months, new_change())
-
-
-def _may_be_dated(first: int, last: int) -> Column:
-    """A test on the date's text, which a scan can push down; padded dates sort before digits."""
-    text = F.col("fl_date")
-    start, after = (f"{month // 100:04d}-{month % 100:02d}" for month in (first, last + 1))
-    return ((text >= start) & (text < after)) | (text < "0")

@@ -1,11 +1,15 @@
 """What a refresh changes in the airline table."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.columns import ROUTE_MONTH
 from airledger.functions.scores import HEALTH
 from airledger.operators.ranking import TIE_TOLERANCE
+from airledger.operators.scoring import add_scores
+from airledger.operators.summary import add_up, summary_from_totals, totals
 
 
 def compare_editions(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -24,6 +28,26 @@ def compare_editions(before: DataFrame, after: DataFrame) -> DataFrame:
         .groupBy(*ROUTE_MONTH)
         .agg(*(F.max(name).alias(name) for name in figures))
     )
+    return _changed(groups)
+
+
+def changes_since(flights: DataFrame, last_refresh: datetime) -> DataFrame:
+    """What ``compare_editions`` will show once the typed flights that landed from ``last_refresh`` on are published.
+
+    Both editions come from one scan: its totals count towards the later one, and those of earlier flights to both.
+    """
+    parts = totals(flights.withColumn("earlier", F.col("landed_at") < last_refresh), (*ROUTE_MONTH, "earlier"))
+    counted = parts.withColumn("earlier", F.expr("explode(array_distinct(array(earlier, false)))"))
+    editions = add_scores(summary_from_totals(add_up(counted, (*ROUTE_MONTH, "earlier")), (*ROUTE_MONTH, "earlier")))
+    figures = (
+        F.max(F.when(F.col("earlier") == (edition == "before"), F.col(column))).alias(f"{name}_{edition}")
+        for name, column in (("flights", "total_flights"), ("health", HEALTH))
+        for edition in ("before", "after")
+    )
+    return _changed(editions.groupBy(*ROUTE_MONTH).agg(*figures))
+
+
+def _changed(groups: DataFrame) -> DataFrame:
     differs = F.expr(
         f"""flights_before != flights_after
             OR (health_before IS NULL) != (health_after IS NULL)

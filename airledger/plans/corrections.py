@@ -4,31 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.columns import IDENTITY, MEASURES
-from airledger.functions.dates import period_of
+from airledger.functions.dates import day_period
 from airledger.functions.parsing import empty_as_null, iso_date
 from airledger.operators.cleaning import having, type_flights
-from airledger.plans.intake import new_deliveries
-from airledger.sources.monthly_table import MonthlyTable, new_change
+from airledger.operators.joins import join_groups
+from airledger.plans.intake import new_deliveries, unread_flights
+from airledger.sources.period_table import PeriodTable, new_change
+from airledger.sources.scratch import Scratch
 
 # A flight's greatest version wins. The order is total, so batching cannot change the winner.
 _VERSION = ("landed_at", "file_id", *MEASURES)
 
 
 class CurrentFlights:
-    """A stored table with one row per flight, and a reject folder for rows that name none."""
+    """A table with one row per flight, stored by day, and a reject folder for rows that name none."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._table = MonthlyTable(spark, location, period_of("flight_date"))
+        self._table = PeriodTable(spark, location, day_period("flight_date"))
 
     def upsert(self, raw: DataFrame) -> None:
-        """Takes in the deliveries among ``raw`` that are new, rewriting only their months."""
+        """Takes in the deliveries among ``raw`` that are new, rewriting only the days that they report on."""
         change = new_change()
-        fresh = new_deliveries(raw, self._table, change)
-        if fresh is None:
-            return
-        self._table.attach("rejects", _without_identity(fresh), change)
-        reports = having(type_flights(fresh), *IDENTITY).selectExpr(*IDENTITY, *_VERSION, "1L AS rows_received")
-        self._table.merge(reports, lambda stored, new: latest_versions(stored.unionByName(new)), change)
+        self._apply(new_deliveries(raw, self._table, change), change)
+
+    def upsert_landed(self, data_dir: str) -> None:
+        """Upserts the landed flights, without opening a file that an earlier call read."""
+        change = new_change()
+        self._apply(unread_flights(data_dir, self._table, change), change)
 
     def read(self) -> DataFrame:
         """Each flight with the file and measures of its winning row, and its ``rows_received``."""
@@ -38,6 +40,19 @@ class CurrentFlights:
         """The rows that were set aside, as they were delivered."""
         return self._table.attached("rejects")
 
+    def _apply(self, fresh: DataFrame | None, change: str) -> None:
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            reported, others = (join_groups(stored, new.select(*IDENTITY), IDENTITY, how) for how in ("semi", "anti"))
+            return latest_versions(reported.unionByName(new)).unionByName(others)
+
+        if fresh is None:
+            return
+        self._table.attach("rejects", _without_identity(fresh), change)
+        reports = having(type_flights(fresh), *IDENTITY).selectExpr(*IDENTITY, *_VERSION, "1L AS rows_received")
+        with Scratch(self._table.spark) as scratch:
+            # Against stored days the reports are read several times, and their true size decides the joins.
+            self._table.merge(scratch.snapshot(reports) if self._table.last_change else reports, combine, change)
+
 
 def latest_versions(reports: DataFrame) -> DataFrame:
     """The winning row of each flight.

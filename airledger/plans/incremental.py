@@ -1,11 +1,13 @@
 """Refreshing the published tables from new deliveries alone.
 
 Means cannot be merged, so the sums and counts behind them are stored. New flights are added to
-those, and the tables are published from them, at a cost that earlier flights no longer add to.
+those, and only the months that they touch are published again, so earlier flights add nothing to the cost.
 """
 
+import hashlib
 import json
 from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +17,10 @@ from airledger.functions.dates import period
 from airledger.operators.cleaning import type_flights
 from airledger.operators.naming import Lookups, attach_names
 from airledger.operators.summary import add_up, summary_from_totals, totals
-from airledger.plans.intake import new_deliveries
-from airledger.plans.publishing import Destination, publish
+from airledger.plans.intake import new_deliveries, unread_flights
+from airledger.plans.publishing import Destination, Progress, log_written, publish_months
 from airledger.rules import STANDARD_RULES, Rules
-from airledger.sources.monthly_table import MonthlyTable, new_change
+from airledger.sources.period_table import PeriodTable, new_change
 from airledger.sources.scratch import Scratch
 from airledger.sources.storage import Folder
 
@@ -31,16 +33,23 @@ class RouteTotals:
     def __init__(self, spark: SparkSession, location: str, rules: Rules = STANDARD_RULES):
         """Opens the totals at ``location``. They keep the ``rules`` that they were started with."""
         _keep_rules(Folder(spark, location), rules)
-        self._table = MonthlyTable(spark, location, period("year", "month"))
+        self.table = PeriodTable(spark, location, period("year", "month"))
         self._rules = rules
 
     def add_deliveries(self, raw: DataFrame) -> None:
         """Adds the deliveries among ``raw`` that were not added before."""
         change = new_change()
-        fresh = new_deliveries(raw, self._table, change)
+        fresh = new_deliveries(raw, self.table, change)
         if fresh is not None:
             self.add_batch(fresh, change)
 
+    def add_landed(self, data_dir: str) -> None:
+        """Adds the new deliveries of the landed flights, without opening a file that an earlier call read."""
+        change = new_change()
+        raw = unread_flights(data_dir, self.table, change)
+        if raw is not None:
+            self.add_batch(raw, change)
+
     def add_batch(self, raw: DataFrame, change: str) -> None:
         """Adds all of ``raw``, unless a batch named ``change`` was added before."""
 
@@ -48,23 +57,31 @@ class RouteTotals:
             earlier = stored.select(*new.columns).withColumn("added_flights", F.lit(0))
             return add_up(earlier.unionByName(new), ROUTE_MONTH).withColumn("added_by", F.lit(change))
 
-        if not self._table.has_applied(change):
+        if not self.table.has_applied(change):
             added = totals(type_flights(raw, self._rules)).withColumn("added_flights", F.col("total_flights"))
-            with Scratch(self._table.spark) as scratch:
-                self._table.merge(scratch.snapshot(added), combine, change)
+            with Scratch(self.table.spark) as scratch:
+                self.table.merge(scratch.snapshot(added), combine, change)
 
-    def summary(self) -> DataFrame:
-        """The monthly route summary of all flights added so far."""
-        return summary_from_totals(self._table.read())
+    def summary(self, months: list[int] | None = None) -> DataFrame:
+        """The monthly route summary of the flights added so far: of some months, as ``yyyymm``, or of all."""
+        return summary_from_totals(self.table.read(months))
 
     def last_added(self) -> DataFrame:
         """Every group, with the ``added_flights`` that the latest addition brought it."""
-        added = F.when(F.col("added_by") == self._table.last_change, F.col("added_flights")).otherwise(0)
-        return self._table.read().select(*ROUTE_MONTH, added.alias("added_flights"))
+        added = F.when(F.col("added_by") == self.table.last_change, F.col("added_flights")).otherwise(0)
+        return self.table.read().select(*ROUTE_MONTH, added.alias("added_flights"))
+
+    def publish(self, lookups: Lookups, destination: Destination, on_written: Progress = log_written) -> None:
+        """Publishes the months whose totals have changed; after a change of a lookup or a weight, all months."""
+        weights = self._rules.weights
+        shared = f"{_digest(lookups)} {weights}"
+        periods = self.table.periods().items()
+        stamps = {month: hashlib.sha256(f"{folder} {shared}".encode()).hexdigest()[:32] for month, folder in periods}
 
-    def publish(self, lookups: Lookups, destination: Destination) -> None:
-        """Publishes both tables from the totals. All months get the names of today's lookups."""
-        publish(attach_names(self.summary(), lookups), destination, self._rules.weights)
+        def customers(months: list[int] | None) -> DataFrame:
+            return attach_names(self.summary(months), lookups)
+
+        publish_months(self.table.spark, customers, stamps, destination, weights, on_written)
 
 
 def merge_deliveries(raw: DataFrame, lookups: Lookups, route_totals: RouteTotals, destination: Destination) -> None:
@@ -76,6 +93,12 @@ def merge_deliveries(raw: DataFrame, lookups: Lookups, route_totals: RouteTotals
     route_totals.publish(lookups, destination)
 
 
+def _digest(lookups: Lookups) -> str:
+    """A text that changes whenever an entry of a lookup does."""
+    entries = (lookup.select(F.to_json(F.struct(F.lit(kind), "*"))) for kind, lookup in lookups._asdict().items())
+    return str(reduce(DataFrame.union, entries).agg(F.sum(F.xxhash64("*").cast("decimal(20)"))).first()[0])
+
+
 def _keep_rules(folder: Folder, rules: Rules) -> None:
     """Counts made under different rules must not be added up. Weights apply later, and may change."""
     counting = {name: value for name, value in asdict(rules).items() if name != "weights"}

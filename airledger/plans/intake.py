@@ -1,24 +1,73 @@
-"""Taking each delivery into a stored table only once."""
+"""Taking each file and each delivery into a stored table only once.
+
+What a table has taken in is listed in its ledgers. New entries count when, and only when, the table applies
+the change that made them. So batches may be repeated or overlap, and a stopped job can simply be run again.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from airledger.columns import DELIVERY
+from airledger.columns import DELIVERY, RECORD
 from airledger.operators.joins import join_groups
-from airledger.sources.monthly_table import MonthlyTable
+from airledger.sources.listing import InputError, ListedFile, as_table, list_files
+from airledger.sources.period_table import PeriodTable
+from airledger.sources.scratch import Scratch
+from airledger.sources.storage import read_parquet
+from airledger.sources.tables import SCHEMAS, table_path
+
+FILE_LEDGER = "files"
+_DELIVERY_LEDGER = "deliveries"
+
+
+def new_files(listed: Sequence[ListedFile], table: PeriodTable, change: str) -> list[ListedFile]:
+    """Those of the listed files that ``table`` has not taken in. No file is opened."""
+    fresh = unknown_files(listed, table.attached(FILE_LEDGER, like=as_table(table.spark, [])))
+    if fresh:
+        table.attach(FILE_LEDGER, as_table(table.spark, fresh), change)
+    return fresh
+
 
+def unknown_files(listed: Sequence[ListedFile], ledger: DataFrame) -> list[ListedFile]:
+    """Those of the listed files that ``ledger`` lacks. Raises if a known one has changed its size."""
+    known = ledger.selectExpr("source_file", "size AS known_size")
+    differing = as_table(ledger.sparkSession, listed).join(known, "source_file", "left").where("NOT size <=> known_size")
+    sizes = dict(differing.select("source_file", "known_size").collect())
+    if changed := next((name for name, size in sizes.items() if size is not None), None):
+        raise InputError(f"{changed} has changed since it was taken in; deliver corrections as new files")
+    return [file for file in listed if file.source_file in sizes]
 
-def new_deliveries(raw: DataFrame, table: MonthlyTable, change: str) -> DataFrame | None:
+
+def unread_flights(data_dir: str, table: PeriodTable, change: str) -> DataFrame | None:
+    """The new deliveries in the files of the landed flights that ``table`` has not read; None if it has read all."""
+    fresh = new_files(list_files(table.spark, table_path(data_dir, "flights")), table, change)
+    if not fresh and table.last_change:
+        return None
+    raw = read_parquet(table.spark, *(file.location for file in fresh), schema=SCHEMAS["flights"])
+    new = new_deliveries(raw, table, change)
+    return raw.limit(0) if new is None else new
+
+
+def new_deliveries(raw: DataFrame, table: PeriodTable, change: str) -> DataFrame | None:
     """The rows of the deliveries that ``table`` has not taken in, or None if all are replayed.
 
-    A delivery is all rows with one ``file_id`` and ``landed_at``, and must be passed whole. The
-    new ones count as taken in when, and only when, the table applies ``change``. So batches may be
-    repeated or overlap, and a job that stopped midway can simply be run again.
+    A delivery is all rows with one ``file_id`` and ``landed_at``, and must be passed whole. The ledger holds
+    the number and a digest of its rows, and a known delivery that comes back with other rows raises.
     """
-    offered = raw.select(*DELIVERY).distinct()
+    # Hashing skips nulls, so they are spelt out to keep each value in its place.
+    row_hash = F.xxhash64(*(F.coalesce(name, F.lit("")) for name in RECORD))
+    digest = F.struct(F.count("*"), F.bit_xor(row_hash), F.sum(F.shiftright(row_hash, 40)))
+    offered = raw.groupBy(*DELIVERY).agg(digest.alias("content"))
     if table.last_change is None:
-        table.attach("deliveries", offered, change)
+        table.attach(_DELIVERY_LEDGER, offered, change)
         return raw
-    admitted = table.attach("deliveries", offered.join(table.attached("deliveries"), list(DELIVERY), "anti"), change)
-    if admitted.isEmpty() and not raw.isEmpty():
-        return None
-    return join_groups(raw, admitted, DELIVERY, "semi")
+    known = table.attached(_DELIVERY_LEDGER, like=offered).withColumnRenamed("content", "known")
+    with Scratch(table.spark) as scratch:
+        compared = scratch.snapshot(offered.join(known, list(DELIVERY), "left"))
+        if changed := compared.where("content != known").first():
+            raise InputError(f"file {changed.file_id} was taken in with other rows; pass each delivery whole")
+        admitted = table.attach(_DELIVERY_LEDGER, compared.where("known IS NULL").drop("known"), change)
+        if compared.where("known IS NOT NULL").isEmpty():
+            return raw
+    return None if admitted.isEmpty() else join_groups(raw, admitted, DELIVERY, "semi")

@@ -1,25 +1,44 @@
 """Turning delivered CSV files into the landed tables that the audits and reports read."""
 
-from pyspark.sql import SparkSession
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from airledger.columns import RECORD
 from airledger.operators.file_lines import bind_records
-from airledger.sources.csv_files import InputError, RawFeed, read_file_lines
-from airledger.sources.parquet import write_table
+from airledger.plans.intake import unknown_files
+from airledger.sources.csv_files import RawFeed, delivered_files, read_file_lines
+from airledger.sources.listing import ListedFile, as_table
+from airledger.sources.parquet import replace_table, write_table
+from airledger.sources.scratch import Scratch
+from airledger.sources.storage import Folder, read_parquet
 from airledger.sources.tables import LOOKUP_TABLES, table_path
 
+# Where a batch lists its CSV files, out of sight of the table's readers.
+_LEDGER = "_ledger/files"
+
 
 def land(spark: SparkSession, feed: RawFeed, data_dir: str) -> None:
-    """Writes the flights and the lookups of ``feed`` as new tables in ``data_dir``.
+    """Adds the files of ``feed`` that were not landed before to the flights in ``data_dir``, and renews the lookups.
 
-    Records stay text. A file's id is the hash of its path, and it landed when it was last written.
+    Each run writes one batch, with the list of its files, under a name that readers skip, and then renames it.
     """
-    if feed.multiline:
-        raise InputError("only files with one record per line can be landed")
     feed.require_apart(spark, data_dir)
-    lookups = feed.lookups(spark)
-    records = bind_records(read_file_lines(spark, feed.folder), ("source_file", "landed_at"), RECORD)
-    flights = records.selectExpr("xxhash64(source_file) AS file_id", "landed_at", *RECORD)
-    write_table(flights, table_path(data_dir, "flights"))
+    lookups, flights = feed.lookups(spark), Folder(spark, table_path(data_dir, "flights"))
+    ledgers = [flights.child(f"{batch}/{_LEDGER}") for batch in flights.names("batch-*")]
+    ledger = read_parquet(spark, *ledgers, schema=as_table(spark, []).schema)
+    if fresh := unknown_files(delivered_files(spark, feed.folder), ledger):
+        draft = f"_draft-{uuid.uuid4().hex}"
+        with Scratch(spark) as scratch:
+            landed_records(spark, fresh, scratch).write.parquet(flights.child(draft))
+        write_table(as_table(spark, fresh), flights.child(f"{draft}/{_LEDGER}"))
+        flights.rename(draft, f"batch-{len(ledgers):010d}")
     for lookup, (table, name_column) in zip(lookups, LOOKUP_TABLES.items()):
-        write_table(lookup.toDF("code", name_column), table_path(data_dir, table))
+        replace_table(lookup.toDF("code", name_column), table_path(data_dir, table))
+
+
+def landed_records(spark: SparkSession, files: Sequence[ListedFile], scratch: Scratch) -> DataFrame:
+    """The records of CSV files, as text. A file's id is the hash of its path, and it landed when last written."""
+    records = bind_records(read_file_lines(spark, files, keep=scratch.snapshot), ("source_file", "landed_at"), RECORD)
+    return records.selectExpr("xxhash64(source_file) AS file_id", "landed_at", *RECORD)

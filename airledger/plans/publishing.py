@@ -1,22 +1,34 @@
-"""Writing the pair of tables and putting it in the catalog."""
+"""Writing the pair of tables and putting it in the catalog.
+
+Two folders cannot be replaced in one step. So a new pair is first written to a standby place, and readers by
+name are sent there while the main folders are brought up to date. Wherever a publication stops, they have a
+complete pair, and the next publication finishes the work.
+"""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from airledger.functions.dates import period
 from airledger.operators.scoring import add_scores
 from airledger.plans.gold import AIRLINE, CUSTOMERS
 from airledger.rules import STANDARD_WEIGHTS, Weights
 from airledger.sources.catalog import DATABASE, create_database, register_table
-from airledger.sources.parquet import replace_table
+from airledger.sources.journal import Journal
+from airledger.sources.parquet import PERIOD, by_period, replace_table
 from airledger.sources.scratch import Scratch
 from airledger.sources.storage import Folder
 
 _log = logging.getLogger(__name__)
 
 Progress = Callable[[str], None]
+# Gives the rows of the customers table for some months, as ``yyyymm``, or for all if passed None.
+MonthlyRows = Callable[[list[int] | None], DataFrame]
+
+_MAIN, _STANDBY = "main", "standby"
 
 
 @dataclass(frozen=True)
@@ -26,14 +38,14 @@ class Destination:
     Attributes:
         folder: Receives the folders ``customers`` and ``airline``.
         database: The catalog database that names them.
-        standby: Keep two pairs, under ``blue`` and ``green``, and rewrite the one that is not being
-            served. Readers by name then keep the earlier pair until the new one is complete.
+        standby: Keep a second pair, which readers by name use while the first is rewritten. Without it,
+            a publication writes half as much, but one that stops midway leaves a broken pair until its rerun.
         partition_by: Columns to partition both folders by, for readers who filter on them.
     """
 
     folder: str
     database: str = DATABASE
-    standby: bool = False
+    standby: bool = True
     partition_by: tuple[str, ...] = ()
 
 
@@ -51,30 +63,32 @@ def publish(
     """Writes customers, then airline, then registers both. A failed step raises and ends it.
 
     The rows are computed once, and before any served folder is touched. ``on_written`` is called
-    with each table's name when its files are complete, and may raise to stop the publication.
+    with a table's name whenever its files are complete, and may raise to stop the publication.
     """
-    spark = customers.sparkSession
+    _Publication(customers.sparkSession, destination, weights, on_written).run(lambda _: customers, {})
 
-    def write(rows: DataFrame, folder: str, table: str) -> DataFrame:
-        if destination.partition_by:
-            rows = rows.hint("rebalance", *destination.partition_by)
-        written = replace_table(rows, f"{folder}/{table}", destination.partition_by)
-        on_written(table)
-        return written
 
-    def write_pair(rows: DataFrame, folder: str) -> None:
-        write(add_scores(write(rows, folder, CUSTOMERS), weights), folder, AIRLINE)
+def publish_months(
+    spark: SparkSession,
+    customers: MonthlyRows,
+    stamps: Mapping[int, str],
+    destination: Destination,
+    weights: Weights = STANDARD_WEIGHTS,
+    on_written: Progress = log_written,
+) -> None:
+    """Like ``publish``, but keeps a folder for each month, and rewrites only the months that have changed.
 
-    if destination.standby:
-        _switch_pairs(spark, destination, lambda folder: write_pair(customers, folder))
-    else:
-        with Scratch(spark) as scratch:
-            write_pair(scratch.snapshot(customers), destination.folder)
-        register_pair(spark, destination.folder, destination.database)
+    ``stamps`` has a text for every month, which differs whenever the month's rows or scores do. A destination
+    with its own ``partition_by`` is rewritten whole.
+    """
+    wanted = {} if destination.partition_by else {str(month): stamp for month, stamp in stamps.items()}
+    _Publication(spark, destination, weights, on_written).run(customers, wanted)
 
 
 def publish_folder(rows: DataFrame, location: str) -> DataFrame:
     """Replaces a single table's folder, once all its input has been read, and reads it back."""
+    if not Folder(rows.sparkSession, location).names():
+        return replace_table(rows, location)
     with Scratch(rows.sparkSession) as scratch:
         return replace_table(scratch.snapshot(rows), location)
 
@@ -87,40 +101,76 @@ def register_pair(spark: SparkSession, folder: str, database: str = DATABASE) ->
 
 
 def served_folder(spark: SparkSession, destination: Destination) -> str | None:
-    """The folder of the pair that readers should use; None before a first standby publication."""
-    if not destination.standby:
-        return destination.folder
-    switches = _switches(spark, destination).names()
-    return f"{destination.folder}/{switches[-1].partition('-')[2]}" if switches else None
+    """The folder of the pair that readers should use; None before a first publication."""
+    if side := _journal(spark, destination).latest.get("served"):
+        return _side_folder(destination, side)
+    return destination.folder if Folder(spark, destination.folder).holds(f"{AIRLINE}/_SUCCESS") else None
 
 
 def register_served_pair(spark: SparkSession, destination: Destination) -> None:
     """Makes what was last published readable by name, in a catalog that may not know it yet."""
     folder = served_folder(spark, destination)
-    if folder is None or not Folder(spark, folder).names(AIRLINE):
+    if folder is None:
         raise FileNotFoundError(f"nothing is published at {destination.folder}")
     register_pair(spark, folder, destination.database)
 
 
-def _switch_pairs(spark: SparkSession, destination: Destination, write_pair: Callable[[str], None]) -> None:
-    served = served_folder(spark, destination)
+class _Publication:
+    """One publication. The journal says which side is served, and the stamps of the months that each side holds."""
+
+    def __init__(self, spark: SparkSession, destination: Destination, weights: Weights, on_written: Progress):
+        self._spark, self._destination, self._weights, self._on_written = spark, destination, weights, on_written
+        self._journal = _journal(spark, destination)
+
+    def run(self, customers: MonthlyRows, stamps: dict[str, str]) -> None:
+        served = served_folder(self._spark, self._destination)
+        serving_main = served == self._destination.folder
+        up_to_date = serving_main and stamps and self._journal.latest.get(_MAIN) == stamps
+        # An application that died between two registrations left one name on the other side.
+        if served and (up_to_date or self._journal.latest.get("unfinished")):
+            register_pair(self._spark, served, self._destination.database)
+        if up_to_date:
+            return
+        with Scratch(self._spark) as scratch:
+            if serving_main and self._destination.standby:
+                self._renew(_MAIN, self._renew(_STANDBY, customers, stamps), stamps)
+            elif serving_main:
+                self._renew(_MAIN, lambda months: scratch.snapshot(customers(months)), stamps)
+            else:
+                self._renew(_MAIN, customers, stamps)
+
+    def _renew(self, side: str, customers: MonthlyRows, stamps: dict[str, str]) -> MonthlyRows:
+        """Brings one side up to date and serves it. Returns a reader of its customers."""
+        folder, held = _side_folder(self._destination, side), self._journal.latest.get(side, {})
+        current = dict(held.items() & stamps.items()) if held.keys() <= stamps.keys() else {}
+        stale = sorted(map(int, stamps.keys() - current.keys())) if current else None
+        rows = customers(stale)
+        self._journal.append(self._journal.latest | {side: current, "unfinished": True})
+        written = self._write(rows, folder, CUSTOMERS, bool(stamps), stale)
+        self._write(add_scores(written(stale), self._weights), folder, AIRLINE, bool(stamps), stale)
+        try:
+            register_pair(self._spark, folder, self._destination.database)
+            self._journal.append(self._journal.latest | {side: stamps, "served": side, "unfinished": False})
+        except Exception:
+            if (earlier := served_folder(self._spark, self._destination)) not in (None, folder):
+                register_pair(self._spark, earlier, self._destination.database)
+            raise
+        return written
+
+    def _write(self, rows: DataFrame, folder: str, table: str, by_month: bool, stale: list[int] | None) -> MonthlyRows:
+        partitions = (PERIOD,) if by_month else self._destination.partition_by
+        if by_month:
+            rows = by_period(rows, period("year", "month"))
+        elif partitions:
+            rows = rows.hint("rebalance", *partitions)
+        written = replace_table(rows, f"{folder}/{table}", partitions, keep_other_partitions=stale is not None)
+        self._on_written(table)
+        return lambda months: (written if months is None else written.where(F.col(PERIOD).isin(months))).drop(PERIOD)
 
-    def serve_earlier_pair() -> None:
-        if served:
-            register_pair(spark, served, destination.database)
 
-    # An application that died between the two registrations left a name on the standby side.
-    serve_earlier_pair()
-    side = "green" if served and served.endswith("blue") else "blue"
-    write_pair(f"{destination.folder}/{side}")
-    try:
-        register_pair(spark, f"{destination.folder}/{side}", destination.database)
-        switches = _switches(spark, destination)
-        switches.create_text(f"{len(switches.names()):010d}-{side}", "")
-    except Exception:
-        serve_earlier_pair()
-        raise
+def _side_folder(destination: Destination, side: str) -> str:
+    return destination.folder if side == _MAIN else f"{destination.folder}/_standby"
 
 
-def _switches(spark: SparkSession, destination: Destination) -> Folder:
-    return Folder(spark, f"{destination.folder}/_switches")
+def _journal(spark: SparkSession, destination: Destination) -> Journal:
+    return Journal(spark, f"{destination.folder}/_journal")

@@ -1,7 +1,8 @@
 """Trial runs of the publishing jobs, end to end over a folder of landed tables.
 
 Those that write do so in a scratch folder, which lasts as long as the application. Those that
-publish point the tables of ``database`` at that folder, so give them one that nobody relies on. Those
+publish point the tables of ``database`` at that folder. By default they never take over served tables: they
+use the usual database only while it serves none, and otherwise ``TRIAL_DATABASE``. Those
 that replay history take the landed flights in the order of their ``landed_at``.
 """
 
@@ -15,16 +16,18 @@ from airledger.operators.joins import join_groups
 from airledger.operators.summary import summarize
 from airledger.plans import serving
 from airledger.plans.backfill import backfill, store_summary, summary_table
-from airledger.plans.changes import compare_editions
+from airledger.plans.changes import changes_since
 from airledger.plans.corrections import CurrentFlights
 from airledger.plans.drill import rehearse_failure
 from airledger.plans.gold import AIRLINE, CUSTOMERS, build_airline, build_customers
 from airledger.plans.incremental import RouteTotals, merge_deliveries
 from airledger.plans.publishing import Destination, publish
-from airledger.sources.catalog import DATABASE, describe_columns, read_by_name
-from airledger.sources.scratch import Scratch
+from airledger.sources.catalog import DATABASE, describe_columns, read_by_name, table_location
+from airledger.sources.scratch import Scratch, is_scratch
 from airledger.sources.tables import read_flights, read_lookups, read_table
 
+TRIAL_DATABASE = "airledger_trial"
+
 
 def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed and flagged flight rows behind the summary."""
@@ -46,34 +49,34 @@ def airline_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_airline(read_table(spark, data_dir, "flights"), read_lookups(spark, data_dir))
 
 
-def catalog_register(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:
+def catalog_register(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Publishes both tables, and lists their columns as the catalog reports them."""
-    publish(customers_table(spark, data_dir), _in_scratch(spark, database))
+    database = _publish_trial(spark, data_dir, database)
     return describe_columns(spark, CUSTOMERS, database).unionByName(describe_columns(spark, AIRLINE, database))
 
 
-def catalog_sql_carrier_years(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:
+def catalog_sql_carrier_years(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Publishes both tables, and asks in SQL for each carrier's yearly volume and health."""
-    publish(customers_table(spark, data_dir), _in_scratch(spark, database))
+    database = _publish_trial(spark, data_dir, database)
     return serving.ask(spark, serving.CARRIER_YEARS, database)
 
 
-def customers_by_name(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:
+def customers_by_name(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Publishes both tables, and reads customers in SQL."""
-    publish(customers_table(spark, data_dir), _in_scratch(spark, database))
+    database = _publish_trial(spark, data_dir, database)
     return serving.ask(spark, "SELECT * FROM IDENTIFIER(:customers)", database)
 
 
-def dashboard_extracts(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:
+def dashboard_extracts(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Publishes both tables, and derives the operations dashboard's data sets from them."""
-    publish(customers_table(spark, data_dir), _in_scratch(spark, database))
+    database = _publish_trial(spark, data_dir, database)
     return serving.write_dashboard_extracts(spark, Scratch(spark).child("dashboard"), database)
 
 
 def refresh_after_failure(
     spark: SparkSession,
     data_dir: str,
-    database: str = DATABASE,
+    database: str | None = None,
     first_refresh: datetime = datetime(2024, 7, 1, tzinfo=UTC),
 ) -> DataFrame:
     """What readers see before a refresh that fails midway, after it, and after its rerun."""
@@ -85,7 +88,7 @@ def refresh_after_failure(
 def incremental_refresh(
     spark: SparkSession,
     data_dir: str,
-    database: str = DATABASE,
+    database: str | None = None,
     first_refresh: datetime = datetime(2024, 10, 1, tzinfo=UTC),
 ) -> DataFrame:
     """The airline table after later deliveries were merged in, with the flights that they added."""
@@ -93,16 +96,14 @@ def incremental_refresh(
     route_totals = RouteTotals(spark, Scratch(spark).child("totals"))
     for deliveries in _split_at(read_table(spark, data_dir, "flights"), first_refresh):
         merge_deliveries(deliveries, lookups, route_totals, destination)
-    return join_groups(read_by_name(spark, AIRLINE, database), route_totals.last_added(), ROUTE_MONTH)
+    return join_groups(read_by_name(spark, AIRLINE, destination.database), route_totals.last_added(), ROUTE_MONTH)
 
 
 def refresh_changes(
     spark: SparkSession, data_dir: str, last_refresh: datetime = datetime(2024, 10, 1, tzinfo=UTC)
 ) -> DataFrame:
     """The groups of the airline table that the deliveries since the last refresh add or restate."""
-    raw, lookups = read_table(spark, data_dir, "flights"), read_lookups(spark, data_dir)
-    earlier, _ = _split_at(raw, last_refresh)
-    return compare_editions(build_airline(earlier, lookups), build_airline(raw, lookups))
+    return changes_since(read_flights(spark, data_dir), last_refresh)
 
 
 def backfill_months(
@@ -130,8 +131,17 @@ def upsert_flight_corrections(
     return current.read()
 
 
-def _in_scratch(spark: SparkSession, database: str) -> Destination:
-    return Destination(Scratch(spark).child("gold"), database, standby=True)
+def _publish_trial(spark: SparkSession, data_dir: str, database: str | None) -> str:
+    destination = _in_scratch(spark, database)
+    publish(customers_table(spark, data_dir), destination)
+    return destination.database
+
+
+def _in_scratch(spark: SparkSession, database: str | None) -> Destination:
+    if database is None:
+        folders = (table_location(spark, table) for table in (AIRLINE, CUSTOMERS))
+        database = DATABASE if all(folder is None or is_scratch(folder) for folder in folders) else TRIAL_DATABASE
+    return Destination(Scratch(spark).child("gold"), database)
 
 
 def _split_at(raw: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.sources.parquet import PERIOD
 from airledger.sources.storage import Folder
 
 DATABASE = "analytics_db"
@@ -28,15 +29,17 @@ def register_table(spark: SparkSession, database: str, name: str, location: str)
     details = _details(spark, table)
     if details and details["Type"] != "EXTERNAL":
         raise CatalogError(f"{table} exists and is not an external table")
+    # Folders by period are a way of storing the table, not one of its columns.
+    partitioned = any(not name.startswith(f"{PERIOD}=") for name in Folder(spark, location).names("*=*"))
     # Unreadable files must fail the job before an existing entry is dropped.
-    schema = spark.read.parquet(location).schema if details else None
-    partitioned = bool(Folder(spark, location).names("*=*"))
-    reusable = details and not partitioned and "Partition Provider" not in details
+    schema = spark.read.parquet(location, recursiveFileLookup=not partitioned).schema if details else None
+    reusable = not partitioned and "recursivefilelookup=true" in details.get("Storage Properties", "").lower()
     if reusable and details.get("Provider") == "parquet" and spark.table(table).schema == schema:
         spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(spark, location)}")
     else:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION {_literal(spark, location)}")
+        options = f"recursiveFileLookup '{str(not partitioned).lower()}'"
+        spark.sql(f"CREATE TABLE {table} USING parquet OPTIONS ({options}) LOCATION {_literal(spark, location)}")
         if partitioned:
             spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
@@ -47,6 +50,12 @@ def read_by_name(spark: SparkSession, name: str, database: str = DATABASE) -> Da
     return spark.table(quoted(database, name))
 
 
+def table_location(spark: SparkSession, name: str, database: str = DATABASE) -> str | None:
+    """The folder behind a name: None if there is no such table, and empty if it has none."""
+    details = _details(spark, quoted(database, name))
+    return details.get("Location", "") if details else None
+
+
 def describe_columns(spark: SparkSession, name: str, database: str = DATABASE) -> DataFrame:
     """One row per column that the catalog lists for a table, with its type and ``filled_rows``."""
     table = read_by_name(spark, name, database)

@@ -3,18 +3,22 @@
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.columns import REQUIRED
-from airledger.functions.csv_text import without_final_return
-from airledger.operators.file_lines import WHOLE_FILE_BYTES, bind_records, split_files, with_layout
+from airledger.functions.csv_text import quote_count, without_final_return
+from airledger.operators.file_lines import WHOLE_FILE_BYTES, assemble_lines, bind_records, split_files, with_layout
 from airledger.operators.joins import join_groups
 from airledger.operators.naming import Lookups, as_lookup
-from airledger.sources.scratch import snapshot
-from airledger.sources.storage import Folder, literal_path
+from airledger.sources.hidden_files import read_hidden_lines
+from airledger.sources.listing import InputError, ListedFile, as_table, list_files
+from airledger.sources.scratch import Keeper, snapshot
+from airledger.sources.storage import Folder, listing_in_bulk, literal_path
 
 # Comma-separated, header first, with a quote doubled inside a quoted field.
 DIALECT = {"header": True, "sep": ",", "quote": '"', "escape": '"'}
@@ -23,54 +27,29 @@ CODE_HEADER = "Code"
 AIRPORT_HEADER = "Airport Name"
 AIRLINE_HEADER = "Airline Name"
 
-# Copies of a line are generated in blocks, so that no array grows with their number.
-_COPIES_PER_BLOCK = 100_000
-_FILE_COLUMNS = {"source_file": "file_path", "landed_at": "file_modification_time"}
-
-
-class InputError(ValueError):
-    """The input is absent, or lacks a required column."""
+_CSV_NAME = r"(?i)\.csv(\.gz|\.bz2|\.zst)?$"
+_FILE = ["source_file", "landed_at"]
 
 
 @dataclass(frozen=True)
 class RawFeed:
-    """Where the delivered files lie, and how they are laid out.
+    """Where the delivered files lie.
 
     Attributes:
-        folder: Holds the flight files, at any depth.
+        folder: Holds the flight files, at any depth. Each is read by its own header.
         origin_lookup, dest_lookup, carrier_lookup: One CSV file each.
-        mixed_layouts: The headers of the flight files differ from one another.
-        multiline: Quoted fields may hold line breaks. Such files cannot be split between tasks.
+        uniform: All flight files have the same header, and none is too large for one task. Saves a pass.
     """
 
     folder: str
     origin_lookup: str
     dest_lookup: str
     carrier_lookup: str
-    mixed_layouts: bool = False
-    multiline: bool = False
-
-    def __post_init__(self):
-        if self.mixed_layouts and self.multiline:
-            raise ValueError("files with mixed layouts must have one record per line")
+    uniform: bool = False
 
     def flights(self, spark: SparkSession) -> DataFrame:
         """The raw flights of all files."""
-        if self.mixed_layouts:
-            return read_mixed_flights(spark, self.folder)
-        return read_uniform_flights(spark, self.folder, multiline=self.multiline)
-
-    def flights_in(self, spark: SparkSession, files: list[str]) -> DataFrame | None:
-        """The raw flights of some of the files, or None if those are all blank.
-
-        With mixed layouts they need not have every required column, since other files may.
-        """
-        paths = [literal_path(file) for file in files]
-        if not paths or spark.read.text(paths).where("trim(value) != ''").isEmpty():
-            return None
-        if self.mixed_layouts:
-            return scan_mixed_flights(spark, paths)
-        return read_uniform_flights(spark, paths, multiline=self.multiline)
+        return (read_uniform_flights if self.uniform else read_mixed_flights)(spark, self.folder)
 
     def require_apart(self, spark: SparkSession, *outputs: str) -> None:
         """Raises if an output lies in the raw folder, where it would be taken for a delivery."""
@@ -87,6 +66,11 @@ class RawFeed:
         )
 
 
+def delivered_files(spark: SparkSession, folder: str) -> list[ListedFile]:
+    """The files under a raw folder. Those with ``_`` or ``.`` in front of a name count if they are named as CSV."""
+    return list_files(spark, folder, _CSV_NAME)
+
+
 def read_lookup(spark: SparkSession, path: str, name_header: str) -> DataFrame:
     """A lookup file as ``code`` and ``name``. Codes stay text, so ``07`` keeps its zero."""
     with _expecting_files(path):
@@ -95,92 +79,115 @@ def read_lookup(spark: SparkSession, path: str, name_header: str) -> DataFrame:
     return as_lookup(table, _as_spelt(CODE_HEADER, table.columns), _as_spelt(name_header, table.columns))
 
 
-def read_uniform_flights(spark: SparkSession, paths: str | list[str], *, multiline: bool = False) -> DataFrame:
+def read_uniform_flights(spark: SparkSession, folder: str) -> DataFrame:
     """``source_file`` and the required columns, as text, of files that share one header.
 
-    This is the fast reader: one pass, in which unused columns are not even parsed. A file that
-    has a required column elsewhere fails the job rather than being misread.
+    This is Spark's own reader, with one task for each file. A file that has a required column
+    elsewhere, or that this reader cannot open, fails the job rather than being misread or skipped.
     """
-    reader = spark.read.options(**DIALECT, recursiveFileLookup=True, enforceSchema=False, multiLine=multiline)
-    with _expecting_files(paths):
-        files = reader.csv(paths)
-    _require_columns(REQUIRED, files.columns, paths)
-    columns = (f"`{_as_spelt(name, files.columns)}` AS {name}" for name in REQUIRED)
-    return files.selectExpr("_metadata.file_path AS source_file", *columns)
-
-
-def read_mixed_flights(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Like ``scan_mixed_flights``, but raises if some required column is in no file at all."""
-    lines = read_file_lines(spark, paths)
+    files = [file for file in delivered_files(spark, folder) if file.size]
+    if hidden := next((file for file in files if file.hidden), None):
+        raise InputError(f"{hidden.location} cannot be read as part of a uniform feed")
+    reader = spark.read.options(**DIALECT, recursiveFileLookup=True, enforceSchema=False, multiLine=True)
+    with _expecting_files(folder), listing_in_bulk(spark):
+        rows = reader.csv([literal_path(file.location) for file in files])
+    _require_columns(REQUIRED, rows.columns, folder)
+    columns = (f"`{_as_spelt(name, rows.columns)}` AS {name}" for name in REQUIRED)
+    return rows.selectExpr("_metadata.file_path AS source_file", *columns)
+
+
+def read_mixed_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``scan_mixed_flights`` of all files, but raises if some required column is in no file at all."""
+    lines = read_file_lines(spark, delivered_files(spark, folder))
     known = F.array_intersect("header", F.lit(list(REQUIRED)))
     # One complete header settles it, and the search for one usually ends in the first task.
     if lines.where(F.size(known) == len(REQUIRED)).isEmpty():
         names = lines.select("header").distinct().select(F.explode(known)).distinct()
-        _require_columns(REQUIRED, [row[0] for row in names.collect()], paths)
+        _require_columns(REQUIRED, [row[0] for row in names.collect()], folder)
     return bind_records(lines, ["source_file"])
 
 
-def scan_mixed_flights(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def scan_mixed_flights(spark: SparkSession, files: Sequence[ListedFile], keep: Keeper = snapshot) -> DataFrame:
     """``source_file`` and the required columns, as text, bound by each file's own header."""
-    return bind_records(read_file_lines(spark, paths), ["source_file"])
+    return bind_records(read_file_lines(spark, files, keep=keep), ["source_file"])
 
 
 def read_file_lines(
-    spark: SparkSession, paths: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, files: Sequence[ListedFile], whole_file_bytes: int = WHOLE_FILE_BYTES, keep: Keeper = snapshot
 ) -> DataFrame:
-    """The files under ``paths`` as lines (see ``operators.file_lines``).
+    """The files as lines (see ``operators.file_lines``), each named by ``source_file`` and ``landed_at``.
 
-    A file is named by ``source_file`` and ``landed_at``. A small one is read once, whole. A large
-    one is read in splits, by many tasks. The choice is made from the file listing, so neither way
-    opens the files of the other.
+    A small file is read once, whole. A large one is read in splits, by many tasks. The rows are the same either
+    way, and every file has one at least. ``keep`` stores the intermediate tables that the result reads.
+    """
+    filled = [file for file in files if file.size]
+    small = [file for file in filled if not file.hidden and file.size <= whole_file_bytes]
+    large = [file for file in filled if not file.hidden and file.size > whole_file_bytes]
+    parts = [split_files(_read_text(spark, small, wholetext=True), _FILE, "value")] if small else []
+    if large:
+        parts += _large_file_lines(spark, large, keep)
+    if hidden := [file for file in filled if file.hidden]:
+        parts.append(assemble_lines(read_hidden_lines(as_table(spark, hidden)), _FILE, keep))
+    if len(filled) < len(files) or not parts:
+        empty = as_table(spark, [file for file in files if not file.size])
+        parts.append(split_files(empty.withColumn("value", F.lit("")), _FILE, "value"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _large_file_lines(spark: SparkSession, files: Sequence[ListedFile], keep: Keeper) -> Iterator[DataFrame]:
+    """A first pass, which parses nothing, finds each file's header and whether the file is plain.
+
+    In a plain file no quote stays open at the end of a line, and no other line can be a copy of the header. Its
+    records are then simply its other lines, and need no shuffle. Other files have their lines put in order.
     """
-    with _expecting_files(paths):
-        whole = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
-        by_line = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    source = {name: F.col(f"_metadata.{field}") for name, field in _FILE_COLUMNS.items()}
-    small_lines = split_files(whole.where(is_small).withColumns(source), list(source), "value")
-    large = by_line.where(~is_small).withColumns({**source, "split_start": F.col("_metadata.file_block_start")})
-    return small_lines if large.isEmpty() else small_lines.unionByName(_large_file_lines(large))
-
 
-def _large_file_lines(text: DataFrame) -> DataFrame:
-    """Finds each file's header and joins it to the lines.
+    def lines_of(some: Sequence[ListedFile]) -> DataFrame:
+        places = {"split": F.col("split_start"), "line_no": F.monotonically_increasing_id(), "line": F.col("value")}
+        return _read_text(spark, some, lineSep="\n").withColumns(places).select(*_FILE, *places)
 
-    Two scans need not cut a file at the same places, so a line cannot be named by its position.
-    The header is therefore removed by its text, and all its copies but one are put back.
-    """
-    lines = text.withColumn("line", without_final_return(F.col("value"))).where("line != ''")
-    numbered = lines.withColumn("order", F.struct("split_start", F.monotonically_increasing_id()))
-    headers = numbered.groupBy("source_file").agg(F.min_by("line", "order").alias("header_line"))
-    placed = join_groups(lines, snapshot(with_layout(headers, F.col("header_line"))), ["source_file"])
-    columns = (*_FILE_COLUMNS, "header", "positions", "line")
-    is_header = F.col("line") == F.col("header_line")
-    header_copies = (
-        placed.where(is_header)
-        .groupBy(*columns)
-        .count()
-        .withColumn("block", F.expr(f"explode(sequence(1L, count, {_COPIES_PER_BLOCK}L))"))
-        .withColumn("copy", F.expr(f"explode(sequence(block, least(count, block + {_COPIES_PER_BLOCK - 1})))"))
-        .withColumn("line", F.when(F.col("copy") > 1, F.col("line")))
+    line = without_final_return(F.col("line"))
+    surveyed = lines_of(files).groupBy(*_FILE).agg(
+        F.min_by(line, F.when(line != "", F.struct("split", "line_no"))).alias("header_line"),
+        F.count_if(F.lower("line").contains(REQUIRED[0])).alias("header_like"),
+        F.count_if(quote_count(F.col("line")) % 2 == 1).alias("unbalanced"),
+    )
+    is_plain = F.expr(f"contains(lower(header_line), '{REQUIRED[0]}') AND header_like = 1 AND unbalanced = 0")
+    headers = keep(with_layout(surveyed.where(is_plain), F.col("header_line")))
+    plain = {unquote(row.source_file) for row in headers.select("source_file").collect()}
+    if plain:
+        columns = (*_FILE, "header", "positions")
+        lines = lines_of([file for file in files if file.location in plain])
+        yield join_groups(lines, headers, _FILE).where(line != F.col("header_line")).select(*columns, line.alias("line"))
+        yield headers.select(*columns, F.lit(None).cast("string").alias("line"))
+    if others := [file for file in files if file.location not in plain]:
+        yield assemble_lines(lines_of(others), _FILE, keep)
+
+
+def _read_text(spark: SparkSession, files: Sequence[ListedFile], **options) -> DataFrame:
+    with listing_in_bulk(spark):
+        text = spark.read.text([literal_path(file.location) for file in files], recursiveFileLookup=True, **options)
+    return text.selectExpr(
+        "_metadata.file_path AS source_file",
+        "_metadata.file_modification_time AS landed_at",
+        "_metadata.file_block_start AS split_start",
+        "value",
     )
-    return placed.where(~is_header).select(*columns).unionByName(header_copies.select(*columns))
 
 
 @contextmanager
-def _expecting_files(paths: str | list[str]) -> Iterator[None]:
+def _expecting_files(path: str) -> Iterator[None]:
     try:
         yield
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise InputError(f"no input at {paths}") from error
+            raise InputError(f"no input at {path}") from error
         raise
 
 
-def _require_columns(required: Iterable[str], header: Sequence[str], paths: str | list[str]) -> None:
+def _require_columns(required: Iterable[str], header: Sequence[str], path: str) -> None:
     missing = [name for name in required if _as_spelt(name, header) is None]
     if missing:
-        raise InputError(f"{paths} lacks the columns {', '.join(missing)}")
+        raise InputError(f"{path} lacks the columns {', '.join(missing)}")
 
 
 def _as_spelt(name: str, header: Sequence[str]) -> str | None:

@@ -1,12 +1,14 @@
 """Writing Parquet folders. Missing parent folders are created."""
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from airledger.sources.storage import Folder, read_parquet
 
+# The partition column of the tables that are kept by month or by day.
+PERIOD = "period"
+
 
 def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Writes ``rows`` to the new folder ``location``, and returns them read back."""
@@ -14,45 +16,31 @@ def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()
     return read_parquet(rows.sparkSession, location, schema=rows.schema)
 
 
-def replace_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def replace_table(
+    rows: DataFrame, location: str, partition_by: Sequence[str] = (), *, keep_other_partitions: bool = False
+) -> DataFrame:
     """Like ``write_table``, for a published table, whose earlier rows Spark overwrites.
 
     A folder that holds anything but a table written by Spark is refused, so that a mistyped
     location cannot cost anyone their files.
     """
     names = Folder(rows.sparkSession, location).names()
-    foreign = [name for name in names if not _is_table_part(name, rows.columns)]
+    foreign = [name for name in names if not _is_table_part(name, [*rows.columns, PERIOD])]
     if foreign:
         raise FileExistsError(f"{location} is not a Parquet table: it holds {foreign[0]!r}")
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(location)
+    mode = "dynamic" if keep_other_partitions else "static"
+    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*partition_by).parquet(location)
     return read_parquet(rows.sparkSession, location, schema=rows.schema)
 
 
-class BatchFolders:
-    """A table that grows by one folder per named batch, however often a batch is attempted.
-
-    Each attempt writes a folder of its own, which counts once a marker says that it is complete.
-    """
-
-    def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        self._folder = Folder(spark, location)
-        self._markers = Folder(spark, self._folder.child("_complete"))
-
-    def holds(self, batch: str) -> bool:
-        """Whether ``batch`` has been appended."""
-        return bool(self._markers.names(f"{batch}-*"))
+def by_period(rows: DataFrame, period: Column) -> DataFrame:
+    """Appends ``PERIOD``, and arranges that a small period gets one file and a large one many tasks."""
+    return rows.withColumn(PERIOD, period).hint("rebalance", PERIOD)
 
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Adds ``rows`` as ``batch``, which the table must not hold yet."""
-        attempt = f"{batch}-{uuid.uuid4().hex}"
-        rows.write.parquet(self._folder.child(attempt))
-        self._markers.create_text(attempt, "")
 
-    def read(self) -> DataFrame:
-        """The rows of all appended batches."""
-        return read_parquet(self._spark, *map(self._folder.child, self._markers.names()))
+def period_folders(spark: SparkSession, location: str) -> dict[int, str]:
+    """The name of each period's folder in ``location``."""
+    return {int(name.partition("=")[2]): name for name in Folder(spark, location).names(f"{PERIOD}=*")}
 
 
 def _is_table_part(name: str, columns: Sequence[str]) -> bool:

@@ -1,6 +1,7 @@
 """Intermediate tables, kept in the cluster's shared folder so that they outlive any executor."""
 
 import itertools
+import re
 import tempfile
 from collections.abc import Callable
 
@@ -10,11 +11,14 @@ from airledger.sources.storage import OwnFolder, read_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Stores rows and returns them read back: ``snapshot``, or that of a ``Scratch``.
+Keeper = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
-    Only a session on a single machine may leave it unset, and then gets a temporary one.
+    Only a session on a single machine may leave it unset, and then uses that machine's temporary folder.
     """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
@@ -22,8 +26,12 @@ def shared_folder(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="airledger-"))
-    return spark.sparkContext.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
+
+
+def is_scratch(location: str) -> bool:
+    """Whether ``location`` lies in the ``Scratch`` of some application."""
+    return bool(re.search(r"/airledger-\w+-[0-9a-f]{32}(/|$)", location))
 
 
 class Scratch(OwnFolder):

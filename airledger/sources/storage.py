@@ -3,11 +3,16 @@
 They go through the session's Hadoop settings, so they reach every store that Spark can read.
 """
 
+import copy
 import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from airledger.session import preferring
+
 
 class Folder:
     """A folder, which need not exist yet, on any file system or object store."""
@@ -23,6 +28,23 @@ class Folder:
         """The location of ``name`` in this folder."""
         return f"{self.location}/{name}"
 
+    def subfolder(self, name: str) -> "Folder":
+        """The folder ``name`` in this one."""
+        inner = copy.copy(self)
+        inner.location, inner._path = self.child(name), self._new_path(self.child(name))
+        return inner
+
+    def holds(self, name: str) -> bool:
+        """Whether there is an entry at this relative path."""
+        return self._files.exists(self._new_path(self._path, name))
+
+    def entries(self) -> Iterator[tuple[str, bool, int, int]]:
+        """Of every entry its URI, whether it is a folder, its bytes, and the millisecond it was last written."""
+        for status in self._files.listStatus(self._path):
+            # Spelt as in Spark's ``_metadata.file_path``, which drops an empty authority.
+            uri = status.getPath().toUri().toString().replace(":///", ":/", 1)
+            yield uri, status.isDirectory(), status.getLen(), status.getModificationTime()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match the glob ``pattern``, hidden ones aside."""
         found = self._files.globStatus(self._new_path(literal_path(self.location), pattern))
@@ -71,10 +93,18 @@ class OwnFolder(Folder):
         self._files.delete(self._path, True)
 
 
-def read_parquet(spark: SparkSession, *locations: str, schema: StructType | None = None) -> DataFrame:
+def read_parquet(spark: SparkSession, *locations: str, schema: StructType | str | None = None) -> DataFrame:
     """The Parquet files in exactly these folders. A known ``schema`` saves the job that infers one."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(*map(literal_path, locations))
+    with listing_in_bulk(spark):
+        rows = reader.parquet(*map(literal_path, locations))
+    return rows if locations else rows.limit(0)
+
+
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, a reader of many paths lists them with one task per core instead of one per path."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
 def literal_path(location: str) -> str:

@@ -2,13 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.columns import RECORD
+from airledger.columns import CODES, RECORD
+from airledger.functions.parsing import empty_as_null
 from airledger.operators.cleaning import type_flights
 from airledger.operators.naming import Lookups, as_lookup
 
 SCHEMAS = {
     "flights": "file_id BIGINT, landed_at TIMESTAMP, " + ", ".join(f"{name} STRING" for name in RECORD),
     "flight_files": "file_id BIGINT, file_path STRING, landed_at TIMESTAMP, csv_text STRING",
+    "flight_legs": (
+        "leg_id BIGINT, aircraft_id BIGINT, flight_date DATE, op_carrier STRING, fl_num STRING, origin STRING, "
+        "dest STRING, sched_dep TIMESTAMP, sched_arr TIMESTAMP, dep_delay INT, arr_delay INT, taxi_out INT, taxi_in INT"
+    ),
     "upload_events": (
         "event_id BIGINT, event_time TIMESTAMP, event_name STRING, "
         "object_key STRING, object_size BIGINT, file_id BIGINT"
@@ -22,13 +27,13 @@ LOOKUP_TABLES = {"origin_airports": "airport_name", "dest_airports": "airport_na
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where the landed table ``name`` lies; it may be a file or a folder of files."""
+    """Where the landed table ``name`` lies; it may be a file or a folder of files at any depth."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The landed table ``name``, as it is stored."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name), recursiveFileLookup=True)
 
 
 def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +41,11 @@ def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_flights(read_table(spark, data_dir, "flights"))
 
 
+def read_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planned legs with their aircraft and times. Empty text is null."""
+    return read_table(spark, data_dir, "flight_legs").withColumns({name: empty_as_null(name) for name in (*CODES, "fl_num")})
+
+
 def read_lookups(spark: SparkSession, data_dir: str) -> Lookups:
     """The three landed lookups."""
     lookups = (as_lookup(read_table(spark, data_dir, table), "code", name) for table, name in LOOKUP_TABLES.items())

@@ -20,6 +20,7 @@ _SHARED = (
     "plans/airline_table",
     "plans/route_scores",
     "reports/carrier_month_scores",
+    "timetable/planned_legs",
 )
 
 

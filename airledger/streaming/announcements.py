@@ -6,14 +6,14 @@ read late. Here a delivery stays flagged only until its notice turns up, however
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger.columns import DELIVERY
-from airledger.functions.dates import micros, period_of, time_slot, utc_day
+from airledger.functions.dates import micros, month_of_slot, time_slot
 from airledger.operators.summary import add_up
-from airledger.sources.monthly_table import MonthlyTable
+from airledger.sources.period_table import PeriodTable
 from airledger.streaming.jobs import StreamJob
 
 # How long before or after a landing its notice may be issued.
@@ -25,7 +25,7 @@ _SLOT = ["file_id", "slot"]
 def start_unannounced(raw: DataFrame, events: DataFrame, job: StreamJob) -> StreamingQuery:
     """Keeps the table of unannounced deliveries current, from the streams of flights and notices."""
     spark = raw.sparkSession
-    nearest = MonthlyTable(spark, f"{job.folder}/notices", _month_of_slot())
+    nearest = PeriodTable(spark, f"{job.folder}/notices", month_of_slot(F.col("slot"), TOLERANCE))
     flagged = _flagged_table(spark, job)
 
     def apply(moments: DataFrame, batch: str) -> None:
@@ -33,7 +33,7 @@ def start_unannounced(raw: DataFrame, events: DataFrame, job: StreamJob) -> Stre
         notices = _within_reach(moments.where("is_notice"))
         nearest.merge(notices, lambda stored, new: _nearest(stored.unionByName(new)), batch)
         if not flagged.has_applied(batch):
-            months = flagged.months_of(landings.select("slot").union(notices.select("slot")))
+            months = flagged.periods_of(landings.select("slot").union(notices.select("slot")))
             waiting = add_up(flagged.read(months, like=landings).unionByName(landings), (*_SLOT, "landed_at"))
             flagged.replace(_unannounced(waiting, nearest.read(months)), months, batch)
 
@@ -71,9 +71,5 @@ def _unannounced(landings: DataFrame, nearest: DataFrame) -> DataFrame:
     return landings.join(nearest, _SLOT, "left").where(out_of_reach).select(*landings.columns)
 
 
-def _month_of_slot() -> Column:
-    return period_of(utc_day(F.timestamp_micros(F.col("slot") * micros(TOLERANCE))))
-
-
-def _flagged_table(spark: SparkSession, job: StreamJob) -> MonthlyTable:
-    return MonthlyTable(spark, job.table, _month_of_slot())
+def _flagged_table(spark: SparkSession, job: StreamJob) -> PeriodTable:
+    return PeriodTable(spark, job.table, month_of_slot(F.col("slot"), TOLERANCE))

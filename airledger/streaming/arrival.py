@@ -1,19 +1,22 @@
-"""Refreshing the published tables whenever raw files land."""
+"""Refreshing the published tables whenever raw files land.
 
-from urllib.parse import unquote
+A stream of file names is the signal. Spark's stream does not notice names that start with ``_`` or ``.``, so
+such files set off no refresh of their own; they are read with the next arrival.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger.plans.incremental import RouteTotals
+from airledger.plans.intake import new_files
 from airledger.plans.publishing import Destination
 from airledger.plans.refresh import refresh
 from airledger.rules import STANDARD_RULES, Rules
-from airledger.sources.csv_files import RawFeed
-from airledger.streaming.jobs import StreamJob, batch_name, watch_files
-
-# The most file names that one batch handles; further files wait for the next.
-FILES_PER_BATCH = 10_000
+from airledger.sources.csv_files import RawFeed, delivered_files, scan_mixed_flights
+from airledger.sources.listing import list_files
+from airledger.sources.period_table import new_change
+from airledger.sources.scratch import Scratch
+from airledger.streaming.jobs import StreamJob, watch_files
 
 _LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
@@ -23,20 +26,24 @@ def refresh_on_arrival(
 ) -> StreamingQuery:
     """Brings both tables up to date with all files so far, each time new ones land.
 
-    Only the new files are read, and added to stored totals, so a late row corrects its month
-    however old that is. Batches run one at a time, none runs without a new file, and a replayed one
-    is not added again. Files must not change once landed; where they do, use ``rebuild_on_arrival``.
+    Only the files that the ledger lacks are read, each by its own header, and added to stored totals. Only
+    their months are published again, so a late row corrects its month however old that is. Batches run one at
+    a time, none runs without a new file, and a replayed one changes nothing. Files that the stream cannot notice
+    are also taken in at every start. Files must not change once landed; where they do, use ``rebuild_on_arrival``.
     """
     feed.require_apart(spark, destination.folder, job.folder)
     route_totals = RouteTotals(spark, job.table, rules)
 
-    def on_batch(files: DataFrame, batch_id: int) -> None:
-        raw = feed.flights_in(spark, [unquote(row.path) for row in files.collect()])
-        if raw is not None:
-            route_totals.add_batch(raw, batch_name(batch_id))
-            route_totals.publish(feed.lookups(spark), destination)
+    def catch_up() -> None:
+        change = new_change()
+        if fresh := new_files(delivered_files(spark, feed.folder), route_totals.table, change):
+            with Scratch(spark) as scratch:
+                route_totals.add_batch(scan_mixed_flights(spark, fresh, scratch.snapshot), change)
+        route_totals.publish(feed.lookups(spark), destination)
 
-    return job.start(spark, _new_files(spark, feed, FILES_PER_BATCH).writeStream.foreachBatch(on_batch))
+    if len(delivered_files(spark, feed.folder)) > len(list_files(spark, feed.folder)):
+        catch_up()
+    return job.start(spark, _arrivals(spark, feed).writeStream.foreachBatch(lambda files, batch_id: catch_up()))
 
 
 def rebuild_on_arrival(
@@ -48,10 +55,9 @@ def rebuild_on_arrival(
     def on_batch(files: DataFrame, batch_id: int) -> None:
         refresh(spark, feed, destination, rules)
 
-    return job.start(spark, _new_files(spark, feed, None).writeStream.foreachBatch(on_batch))
+    return job.start(spark, _arrivals(spark, feed).writeStream.foreachBatch(on_batch))
 
 
-def _new_files(spark: SparkSession, feed: RawFeed, files_per_batch: int | None) -> DataFrame:
-    """The paths of new files, as URIs. Their content is not selected, and so is not read."""
-    listing = watch_files(spark, files_per_batch).format("binaryFile").schema(_LISTING_SCHEMA).load(feed.folder)
-    return listing.selectExpr("_metadata.file_path AS path")
+def _arrivals(spark: SparkSession, feed: RawFeed) -> DataFrame:
+    """The paths of new files. Their content is not selected, and so is not read."""
+    return watch_files(spark).format("binaryFile").schema(_LISTING_SCHEMA).load(feed.folder).select("path")

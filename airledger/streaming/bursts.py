@@ -1,24 +1,26 @@
 """Bursts of uploads to a folder, each of which could share one refresh.
 
 Spark's session windows need a watermark to update a table, and would drop late notices. So the
-notices are stored, and each batch works out again only the stretch of time that it affects.
+notices are stored, and each batch works out again only the bursts that it touches.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airledger.functions.dates import micros, period_of, periods_between, time_slot, utc_day
+from airledger.functions.dates import micros, month_of_slot, time_slot
 from airledger.functions.punctuality import row_count
 from airledger.operators.joins import join_groups
-from airledger.sources.monthly_table import MonthlyTable
+from airledger.sources.period_table import PeriodTable
 from airledger.sources.scratch import Scratch
 from airledger.streaming.jobs import StreamJob
 
 BURST_GAP = timedelta(minutes=15)
 
+_SLOT = ["folder", "slot"]
+
 
 def flight_file_notices(events: DataFrame) -> DataFrame:
     """The notices of raw CSV files, each once, with the ``folder`` of its file."""
@@ -59,45 +61,52 @@ def find_bursts(notices: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
 def start_bursts(events: DataFrame, job: StreamJob, gap: timedelta = BURST_GAP) -> StreamingQuery:
     """Keeps the table of bursts current, the still open ones included."""
     spark = events.sparkSession
-    notices = MonthlyTable(spark, f"{job.folder}/notices", period_of(utc_day("event_time")))
+    notices = PeriodTable(spark, f"{job.folder}/notices", month_of_slot(time_slot("event_time", gap), gap))
     bursts = _burst_table(spark, job)
 
     def apply(new: DataFrame, batch: str) -> None:
         notices.merge(new, lambda stored, arrived: stored.unionByName(arrived).distinct(), batch)
         if bursts.last_change is None:
-            bursts.replace(find_bursts(new, gap), [], batch)
+            bursts.replace(_by_month(find_bursts(new, gap), gap), [], batch)
         elif not bursts.has_applied(batch):
-            with Scratch(spark) as scratch:
-                _rebuild(bursts, notices, scratch.snapshot(_affected_spans(new, bursts.read(), gap)), gap, batch)
+            _rebuild(bursts, notices, new, gap, batch)
 
     return job.for_each_batch(events, apply, reduce=flight_file_notices)
 
 
 def read_bursts(spark: SparkSession, job: StreamJob) -> DataFrame:
     """The bursts among all notices read so far."""
-    return _burst_table(spark, job).read()
+    return _burst_table(spark, job).read().where("month_no = 0").drop("month_no", "month")
 
 
-def _affected_spans(new: DataFrame, bursts: DataFrame, gap: timedelta) -> DataFrame:
-    """Per folder, the time that the new notices cover, widened to the bursts within their reach."""
-    arrived = new.groupBy("folder").agg(F.min("event_time").alias("since"), F.max("event_time").alias("until"))
-    distance = F.greatest(
-        F.unix_micros("since") - F.unix_micros("burst_end"), F.unix_micros("burst_start") - F.unix_micros("until")
-    )
-    reached = join_groups(bursts, arrived, ["folder"]).where(distance <= micros(gap))
-    stretches = arrived.union(reached.select("folder", "burst_start", "burst_end"))
-    return stretches.groupBy("folder").agg(F.min("since").alias("since"), F.max("until").alias("until"))
+def _slots(gap: timedelta, margin: int = 0) -> Column:
+    """The slots that a burst covers, and so many more on either side."""
+    return F.sequence(time_slot("burst_start", gap) - margin, time_slot("burst_end", gap) + margin)
+
+
+def _by_month(bursts: DataFrame, gap: timedelta) -> DataFrame:
+    """Lists each burst under every month that it covers, so that a notice finds it without looking back."""
+    months = F.array_distinct(F.transform(_slots(gap), lambda slot: month_of_slot(slot, gap)))
+    return bursts.select("*", F.posexplode(months).alias("month_no", "month"))
+
+
+def _rebuild(bursts: PeriodTable, notices: PeriodTable, new: DataFrame, gap: timedelta, change: str) -> None:
+    """Works out again the bursts that lie in or next to a slot with a new notice, and reads only their months."""
 
+    def months_of(slots: DataFrame) -> list[int]:
+        return [row[0] for row in slots.select(month_of_slot(F.col("slot"), gap)).distinct().collect()]
 
-def _rebuild(bursts: MonthlyTable, notices: MonthlyTable, spans: DataFrame, gap: timedelta, change: str) -> None:
-    """Replaces the bursts inside each folder's span, touching only the months that the spans cover."""
-    ends = spans.select(period_of(utc_day("since")), period_of(utc_day("until"))).distinct().collect()
-    months = {month for first, last in ends for month in periods_between(first, last)}
-    inside = join_groups(notices.read(months), spans, ["folder"]).where("event_time BETWEEN since AND until")
-    stored = join_groups(bursts.read(months), spans, ["folder"], "left")
-    outside = stored.where("since IS NULL OR burst_start NOT BETWEEN since AND until").drop("since", "until")
-    bursts.replace(find_bursts(inside, gap).unionByName(outside), months, change)
+    arrived = new.select("folder", time_slot("event_time", gap).alias("slot")).distinct()
+    nearby = bursts.read(months_of(arrived.selectExpr("explode(sequence(slot - 1, slot + 1)) AS slot")))
+    reached = join_groups(nearby.withColumn("slot", F.explode(_slots(gap, margin=1))), arrived, _SLOT, "semi")
+    covered = reached.select("folder", "burst_start", "burst_end").distinct().select("folder", F.explode(_slots(gap)))
+    with Scratch(bursts.spark) as scratch:
+        affected = scratch.snapshot(arrived.union(covered).distinct())
+        months = months_of(affected)
+        inside = join_groups(notices.read(months).withColumn("slot", time_slot("event_time", gap)), affected, _SLOT, "semi")
+        others = join_groups(bursts.read(months).withColumn("slot", time_slot("burst_start", gap)), affected, _SLOT, "anti")
+        bursts.replace(_by_month(find_bursts(inside, gap), gap).unionByName(others.drop("slot")), months, change)
 
 
-def _burst_table(spark: SparkSession, job: StreamJob) -> MonthlyTable:
-    return MonthlyTable(spark, job.table, period_of(utc_day("burst_start")))
+def _burst_table(spark: SparkSession, job: StreamJob) -> PeriodTable:
+    return PeriodTable(spark, job.table, F.col("month"))

@@ -5,18 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger.columns import IDENTITY, RECORD, ROUTE_MONTH
-from airledger.functions.dates import period_of
-from airledger.functions.packing import pack, unpack
+from airledger.functions.dates import day_period, period_of
+from airledger.functions.parsing import empty_as_null, iso_date
 from airledger.functions.punctuality import percent, row_count
 from airledger.operators.cleaning import having, type_flights
+from airledger.operators.joins import join_groups
 from airledger.operators.naming import Lookups, attach_names
 from airledger.operators.summary import summarize
 from airledger.plans.backfill import summary_table
-from airledger.sources.monthly_table import MonthlyTable
-from airledger.sources.parquet import BatchFolders
-from airledger.streaming.jobs import StreamJob, batch_name
+from airledger.sources.parquet import PERIOD, by_period, period_folders
+from airledger.sources.period_table import PeriodTable
+from airledger.sources.storage import read_parquet
+from airledger.streaming.jobs import StreamJob
 
 _WINDOW = ("origin", "window_start")
+# Records without a date are stored in so many folders, by their hash.
+_UNDATED_BUCKETS = 16
 
 
 def start_route_summary(raw: DataFrame, job: StreamJob) -> StreamingQuery:
@@ -46,27 +50,29 @@ def read_named_flights(spark: SparkSession, job: StreamJob) -> DataFrame:
 def start_first_sightings(raw: DataFrame, job: StreamJob) -> StreamingQuery:
     """Appends each record to a table when it is first seen, however late it is resent.
 
-    ``dropDuplicates`` would send all copies of a record to one task. An aggregate merges them
-    before the shuffle, and a record is new if the first batch to hold it is also the last. The
-    state holds every record whole, so no two are ever mistaken for each other.
+    The stream keeps no state: a batch's distinct records are held against the stored ones of their own
+    days. A replayed batch, even one that was half written, therefore adds exactly what is still missing.
     """
-    records = raw.select(pack(RECORD).alias("record"), F.current_timestamp().alias("batch_time"))
-    sightings = records.groupBy("record").agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    table = BatchFolders(raw.sparkSession, job.table)
+    spark = raw.sparkSession
+    undated = -1 - F.pmod(F.hash(*RECORD), F.lit(_UNDATED_BUCKETS))
+    day = F.coalesce(day_period(iso_date("fl_date")), undated)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        if table.holds(batch_name(batch_id)):
-            # A replayed batch must still be computed, or the stream's state would miss it.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.append(unpack(batch.where("is_new"), "record", RECORD), batch_name(batch_id))
+    def distinct_records(batch: DataFrame) -> DataFrame:
+        return batch.select(*(empty_as_null(name).alias(name) for name in RECORD)).distinct()
 
-    return job.start(raw.sparkSession, sightings.writeStream.outputMode("update").foreachBatch(append))
+    def append(records: DataFrame, batch: str) -> None:
+        folders = period_folders(spark, job.table)
+        days = {row[0] for row in records.select(day).distinct().collect()} if folders else set()
+        known = (f"{job.table}/{folders[period]}" for period in sorted(days & folders.keys()))
+        new = join_groups(records, read_parquet(spark, *known, schema=records.schema), RECORD, "anti")
+        by_period(new, day).write.mode("append").partitionBy(PERIOD).parquet(job.table)
+
+    return job.for_each_batch(raw, append, reduce=distinct_records)
 
 
 def read_first_sightings(spark: SparkSession, job: StreamJob) -> DataFrame:
     """The distinct records read so far."""
-    return BatchFolders(spark, job.table).read()
+    return read_parquet(spark, job.table, schema=", ".join(f"{name} STRING" for name in RECORD)).select(*RECORD)
 
 
 def start_airport_alerts(
@@ -93,5 +99,5 @@ def read_airport_alerts(spark: SparkSession, job: StreamJob) -> DataFrame:
     return _alert_table(spark, job).read().withColumn("on_time_dep_pct", percent("on_time", "flights")).drop("on_time")
 
 
-def _alert_table(spark: SparkSession, job: StreamJob) -> MonthlyTable:
-    return MonthlyTable(spark, job.table, period_of("window_start"))
+def _alert_table(spark: SparkSession, job: StreamJob) -> PeriodTable:
+    return PeriodTable(spark, job.table, period_of("window_start"))

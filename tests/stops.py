@@ -33,3 +33,15 @@ def stop_before_commit():
 def stop_after_commit():
     """The job in the block dies with its first table updated, before it could note that."""
     return _stop_at_commit(committed=True)
+
+
+@contextmanager
+def unreadable(files):
+    """Within the block the files are overwritten with made-up bytes, so a job that reads one fails or miscounts."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(b"?\n" * (len(content) // 2) + b"?" * (len(content) % 2))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)

@@ -15,7 +15,13 @@ from airledger.operators.cleaning import type_flights
 from airledger.sources.csv_files import RawFeed
 from airledger.sources.tables import SCHEMAS
 
-_TYPES = {"BIGINT": pa.int64(), "STRING": pa.string(), "TIMESTAMP": pa.timestamp("us", "UTC")}
+_TYPES = {
+    "BIGINT": pa.int64(),
+    "INT": pa.int32(),
+    "STRING": pa.string(),
+    "DATE": pa.date32(),
+    "TIMESTAMP": pa.timestamp("us", "UTC"),
+}
 
 
 def at(text: str) -> datetime:
@@ -29,6 +35,14 @@ def flight(**changes) -> dict:
     return {name: str(value) if name in RECORD and value is not None else value for name, value in row.items()}
 
 
+def leg(leg_id: int, route: str, leaves: int, arrives: int, day: str = "2024-01-05", **changes) -> dict:
+    """A punctual leg between the two airports that ``route`` spells, at so many minutes after midnight."""
+    times = {"sched_dep": at(day) + timedelta(minutes=leaves), "sched_arr": at(day) + timedelta(minutes=arrives)}
+    names = {"leg_id": leg_id, "aircraft_id": 1, "op_carrier": "C1", "fl_num": "1", "origin": route[0], "dest": route[1]}
+    measures = {"dep_delay": 0, "arr_delay": 0, "taxi_out": 10, "taxi_in": 5}
+    return {**names, "flight_date": at(day).date(), **times, **measures, **changes}
+
+
 def notice(event_id: int, time: str, key: str = "raw/a/x.csv", file_id: int | None = 1) -> dict:
     row = (event_id, at(time), "put", key, 10, file_id)
     return dict(zip(("event_id", "event_time", "event_name", "object_key", "object_size", "file_id"), row))
@@ -48,7 +62,7 @@ def typed_flights(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """Writes all six tables; those that are not given are empty."""
+    """Writes all tables; those that are not given are empty."""
     folder.mkdir(exist_ok=True)
     for name in SCHEMAS:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
@@ -102,6 +116,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         flights=flights,
         flight_files=_awkward_files(flights),
         upload_events=_awkward_notices(draw, flights),
+        flight_legs=_awkward_legs(draw),
         origin_airports=airports,
         dest_airports=airports[1:],
         carriers=[{"code": code, "airline_name": name} for code, name in carriers],
@@ -163,6 +178,8 @@ def _awkward_flights(draw: random.Random) -> list[dict]:
 
 def _awkward_files(flights: list[dict]) -> list[dict]:
     remarks = [row | {"remarks": 'gate "B", bags\\cargo, 270°' * 200, "row_no": 2023} for row in flights[:20]]
+    lines = {"remarks": 'one,\n\n"two"\r\n' * 300, "remarks 2": "\n", "dest": "B\nB"}
+    broken_remarks = [row | lines if number % 3 else row for number, row in enumerate(flights[:9])]
     plain = csv_text(flights[:50])
     header = plain.partition("\n")[0]
     texts = [
@@ -176,14 +193,34 @@ def _awkward_files(flights: list[dict]) -> list[dict]:
         csv_text(flights[100:120], REQUIRED[:6]),
         f'{plain}\n{header}\n2024-01-01,C1\n \n{"1," * 20}\n,,,\n{header}\r\n',
         "just some words\nand more\n",
+        *[csv_text(broken_remarks, ("remarks", *REQUIRED, "remarks 2"), lineterminator="\r\n")] * 2,
     ]
-    landed = at("2024-01-01")
+    paths = "raw/_x.csv", "raw/a b/x.csv", "raw/.a b/_c/x.csv"
+    landings = [at(day) for day in ("2024-06-30 23:59:59", "2024-07-01", "2024-12-01", "2025-01-01")]
     return [
-        {"file_id": number, "file_path": f"raw/{'a b/' * (number % 3)}_x.csv", "landed_at": landed, "csv_text": text}
+        {"file_id": number, "file_path": paths[number % 3], "landed_at": landings[number % 4], "csv_text": text}
         for number, text in enumerate(texts)
     ]
 
 
+def _awkward_legs(draw: random.Random) -> list[dict]:
+    """Three crowded days around a year end, on a grid of quarter hours, and a daily flight that is often late."""
+    rows = []
+    for number in range(500):
+        leaves, day = 15 * draw.randrange(110), draw.choice(["2023-12-30", "2023-12-31", "2024-01-01"])
+        row = leg(number, "".join(draw.choices("AAAABBCDEFGa", k=2)), leaves, leaves + 15 * draw.randrange(9), day)
+        row |= {name: draw.choice([-15, 0, 0, 15, 16, 45, 1500]) for name in ("dep_delay", "arr_delay", "taxi_out")}
+        row["aircraft_id"] = draw.randrange(6)
+        if draw.random() < 0.3:
+            name = draw.choice(list(row)[1:])
+            row[name] = draw.choice(["", None]) if isinstance(row[name], str) else None
+        rows.append(row)
+    for number in range(400):
+        day = f"{date(2023, 8, 1) + timedelta(draw.randrange(540))}"
+        rows.append(leg(500 + number, "XY", 600, 660, day, arr_delay=draw.choice([30, 31, None])))
+    return rows + [row | {"leg_id": -1 - row["leg_id"]} for row in rows[::20]]
+
+
 def _awkward_notices(draw: random.Random, flights: list[dict]) -> list[dict]:
     quarter, tick = timedelta(minutes=15), timedelta(microseconds=1)
     offsets = [timedelta(0), quarter, -quarter, quarter + tick, -quarter - tick, 2 * quarter]

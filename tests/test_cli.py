@@ -18,7 +18,7 @@ def feed_options(tmp_path_factory):
     }
     feed = write_feed(tmp_path_factory.mktemp("feed"), files)
     lookups = {"origin": feed.origin_lookup, "dest": feed.dest_lookup, "carrier": feed.carrier_lookup}
-    return [f"--raw={feed.folder}", "--mixed-layouts", *(f"--{kind}-lookup={path}" for kind, path in lookups.items())]
+    return [f"--raw={feed.folder}", *(f"--{kind}-lookup={path}" for kind, path in lookups.items())]
 
 
 @pytest.fixture(scope="module")
@@ -37,14 +37,15 @@ def result_of(spark, tmp_path):
     return run
 
 
-@pytest.mark.parametrize("command", ["refresh", "watch", "merge"])
+@pytest.mark.parametrize("command", ["refresh", "ingest", "watch", "merge"])
 def test_published_tables_can_be_read_from_a_new_catalog(tmp_path, database, feed_options, tables, result_of, command):
     inputs = {
         "refresh": feed_options,
+        "ingest": [*feed_options, f"--store={tmp_path / 'store'}"],
         "watch": [*feed_options, f"--job={tmp_path / 'job'}"],
         "merge": [tables, f"--store={tmp_path / 'totals'}"],
     }
-    gold = [f"--gold={tmp_path / 'gold'}", "--standby"]
+    gold = [f"--gold={tmp_path / 'gold'}"]
     cli.main([command, *inputs[command], *gold, f"--database={database}", "--on-time-minutes=45"])
     question = f"SELECT total_flights, on_time_dep_pct FROM new_{database}.airline WHERE month = 1"
     assert result_of("sql", question, *gold, f"--database=new_{database}").collect() == [(4, 100)]

@@ -1,6 +1,8 @@
 """Reading CSV files of mixed layouts. The damaged files are made up."""
 
 import gzip
+import random
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +11,14 @@ from pyspark.sql import functions as F
 from airledger.columns import REQUIRED
 from airledger.operators.file_lines import bind_records, split_files_of_any_size
 from airledger.quality.files import validate
-from airledger.sources.csv_files import read_file_lines, read_lookup, read_mixed_flights, read_uniform_flights
+from airledger.sources.csv_files import (
+    delivered_files,
+    read_file_lines,
+    read_lookup,
+    read_mixed_flights,
+    read_uniform_flights,
+)
+from airledger.sources.listing import InputError
 from airledger.sources.tables import read_table
 from airledger.statements import statement
 from tests.compare import assert_same_rows, run_sql
@@ -25,10 +34,38 @@ def test_whole_and_split_files_read_alike(spark, tmp_path, request, tables, whol
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
     file_id = F.regexp_extract("source_file", r"/(\d+)\.csv$", 1).cast("bigint")
-    lines = read_file_lines(session, str(tmp_path), whole_file_bytes).withColumn("file_id", file_id)
+    files = delivered_files(session, str(tmp_path))
+    lines = read_file_lines(session, files, whole_file_bytes).withColumn("file_id", file_id)
     assert_same_rows(bind_records(lines, ["file_id"]), run_sql(statement("sources/file_records"), data_dir))
-    verdicts = run_sql(f"FROM ({statement('quality/validate_flight_files')}) WHERE header_fields > 0", data_dir)
-    assert_same_rows(validate(lines, "file_id").where("header_fields > 0"), verdicts)
+    assert_same_rows(validate(lines, "file_id"), run_sql(statement("quality/validate_flight_files"), data_dir))
+
+
+def test_even_broken_quoting_reads_alike_at_every_size(spark, tmp_path):
+    draw = random.Random(5)
+    for number in range(12):
+        text = "".join(draw.choices(["a", ",", '"', '"x\ny"', "\n", "\r\n"], [9, 6, number % 3, 1, 4, 1], k=150))
+        write_file(tmp_path / f"{number}.csv", f"FL_DATE,DEST\n{text}")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "70")
+    files = delivered_files(session, str(tmp_path))
+    assert_same_rows(*(bind_records(read_file_lines(session, files, limit), ["source_file"]) for limit in (0, 10**9)))
+
+
+def test_a_stray_quote_swallows_no_record(spark, tmp_path):
+    write_file(tmp_path / "a.csv", csv_text([]) + '2024-01-01,5" nail\n2024-01-02,C1\n2024-01-03,"open\n2024-01-04,"\n')
+    assert [row.fl_date[-1] for row in read_mixed_flights(spark, str(tmp_path)).collect()] == list("1234")
+
+
+def test_names_with_a_leading_underscore_or_dot_are_read_and_markers_are_not(spark, tmp_path):
+    text = csv_text([flight()])
+    delivered = ["a.csv", "_late/b.csv", ".old/c.csv", "x [1]/_d 5%.csv", "x/.e.CSV"]
+    for name in [*delivered, "_SUCCESS", ".z.csv.crc", "_temporary/0/f.csv", ".git/config"]:
+        write_file(tmp_path / name, text)
+    (tmp_path / "_g.csv.gz").write_bytes(gzip.compress(text.encode()))
+    found = [unquote(row.source_file) for row in read_mixed_flights(spark, str(tmp_path)).where("dest = 'BBB'").collect()]
+    assert sorted(found) == sorted(f"file:{tmp_path}/{name}" for name in [*delivered, "_g.csv.gz"])
+    with pytest.raises(InputError, match="_g.csv.gz cannot be read"):
+        read_uniform_flights(spark, str(tmp_path))
 
 
 def test_dealing_out_the_lines_of_large_texts_changes_no_record(spark, awkward_dir):
@@ -38,7 +75,7 @@ def test_dealing_out_the_lines_of_large_texts_changes_no_record(spark, awkward_d
 
 @pytest.mark.parametrize("read", [read_uniform_flights, read_mixed_flights])
 def test_values_come_back_as_written(spark, tmp_path, read):
-    rows = [flight(op_carrier="07", origin=" A ", dest='B,"B"\\', dep_delay=None, fl_date="#1", note="x, y")]
+    rows = [flight(op_carrier="07", origin=" A ", dest='B,"B"\\', dep_delay=None, fl_date="#1", note="x,\ny")]
     text = csv_text(rows, (*REQUIRED[:3], "note", *REQUIRED[3:]))
     write_file(tmp_path / "x" / "y" / "plain.csv", text)
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(text.encode()))

@@ -9,11 +9,12 @@ import pytest
 from airledger.network import queries
 from airledger.network.centrality import airport_centrality
 from airledger.network.components import carrier_components
+from airledger.network.frontier import ROUTES_PER_SLICE
 from airledger.network.journeys import fastest, fewest_legs
 from airledger.sources.tables import read_flights
 from airledger.statements import statement
 from tests.compare import assert_same_rows, run_sql, typed_rows
-from tests.tables import flight, write_tables
+from tests.tables import flight, typed_flights, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -86,9 +87,19 @@ class TestBothWaysOfSolving:
         result = carrier_components(read_flights(spark, small_dir), task_legs)
         assert_same_rows(result, run_sql(statement("network/carrier_network_components"), small_dir))
 
-    def test_fewest_legs(self, spark, chain_dir, task_legs):
-        result = fewest_legs(read_flights(spark, chain_dir), task_legs)
-        assert_same_rows(result, run_sql(statement("network/fewest_legs"), chain_dir))
 
-    def test_fastest(self, spark, chain_dir, task_legs):
-        assert_quickest(fastest(read_flights(spark, chain_dir), task_legs=task_legs), chain_dir)
+def test_journeys_through_a_large_hub_and_along_a_long_chain(foreign_spark, tmp_path):
+    spokes, chain = [f"S{number}" for number in range(3 * ROUTES_PER_SLICE)], [f"X{number}" for number in range(12)]
+    routes = [*((spoke, "HUB") for spoke in spokes), *(("HUB", spoke) for spoke in spokes), *pairwise(["S0", *chain])]
+    rows = [flight(origin=origin, dest=dest, air_time=30 + index) for index, (origin, dest) in enumerate(routes)]
+    data_dir = write_tables(tmp_path, flights=[*rows, flight(origin="X0", dest="X5", air_time=5000)])
+    flights = read_flights(foreign_spark, data_dir)
+    assert_same_rows(fewest_legs(flights), run_sql(statement("network/fewest_legs"), data_dir))
+    assert_quickest(fastest(flights), data_dir)
+
+
+def test_ties_go_to_fewer_legs_and_then_to_the_first_itinerary(spark):
+    minutes = {"AB": 200, "BD": 100, "AC": 100, "CD": 200, "DE": 100, "CE": 360}
+    rows = [flight(origin=route[0], dest=route[1], air_time=air_time) for route, air_time in minutes.items()]
+    found = {row.origin + row.dest: row[2:] for row in fastest(typed_flights(spark, rows)).collect()}
+    assert (found["AD"], found["CE"]) == ((375, "A>B>D"), (375, "C>E"))

@@ -1,17 +1,21 @@
 """The plans have the shapes that keep them cheap at any size."""
 
 import re
+from datetime import date
 
 import pytest
 
 from airledger.cli import named_queries
 from airledger.models.queries import arrival_delay_model, on_time_arrival_model
 from airledger.operators import sizing
+from airledger.operators.cleaning import split_by_date
 from airledger.operators.joins import BROADCAST_SETTING
-from airledger.plans.queries import airline_table, clean_flights
+from airledger.plans.queries import airline_table, clean_flights, refresh_changes
 from airledger.quality.records import with_reasons
 from airledger.reports import queries as reports
 from airledger.sources.tables import read_table
+from airledger.timetable.queries import delay_propagation
+from tests.compare import typed_rows
 
 REPORTS = [query for query in named_queries().values() if query.__module__ == reports.__name__]
 
@@ -58,6 +62,22 @@ def test_only_the_columns_in_use_are_read(spark, small_dir, plan_of):
     assert "ReadSchema: struct<op_carrier:string,origin:string,dest:string,arr_delay:string>" in plan
 
 
+def test_the_changes_of_a_refresh_take_one_scan(spark, small_dir, plan_of):
+    assert nodes(plan_of(refresh_changes(spark, small_dir))).count("Scan") == 1
+
+
+def test_the_date_cut_of_the_models_reaches_the_scan_and_loses_no_row(spark, awkward_dir, plan_of):
+    earlier, later = split_by_date(read_table(spark, awkward_dir, "flights"), date(2024, 7, 1))
+    assert "LessThan(fl_date,2024-07-01)" in plan_of(earlier)
+    assert "GreaterThanOrEqual(fl_date,2024-07-01)" in plan_of(later)
+    assert earlier.count() == len(typed_rows(awkward_dir, "flight_date < '2024-07-01'"))
+    assert later.count() == len(typed_rows(awkward_dir, "flight_date >= '2024-07-01'"))
+
+
+def test_delays_are_traced_with_one_shuffle(spark, small_dir, plan_of):
+    assert nodes(plan_of(delay_propagation(spark, small_dir))).count("Exchange") == 1
+
+
 def screened_flights(spark, data_dir):
     return with_reasons(read_table(spark, data_dir, "flights"))
 

@@ -9,7 +9,6 @@ import pyarrow as pa
 import pytest
 
 from airledger.columns import REQUIRED
-from airledger.functions.packing import pack, unpack
 from airledger.functions.parsing import iso_date, number
 from airledger.sources.csv_files import read_mixed_flights, read_uniform_flights
 from tests.compare import assert_same_rows
@@ -52,12 +51,6 @@ def test_exactly_iso_text_is_a_date(spark):
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 @pytest.mark.parametrize("read", [read_uniform_flights, read_mixed_flights])
 def test_any_fields_survive_a_csv_file(spark, tmp_path, read, quoting):
-    table = pa.table({name: random_texts("\"\",, \\a'é#\t", 2000, name) for name in REQUIRED})
+    table = pa.table({name: random_texts("\"\",, \\a'é#\t\n", 2000, name) for name in REQUIRED})
     write_file(tmp_path / "a.csv", csv_text(table.to_pylist(), quoting=quoting))
     assert_same_rows(read(spark, str(tmp_path)).drop("source_file"), table)
-
-
-def test_any_fields_survive_packing(spark):
-    table = pa.table({name: random_texts("~~,,tc é\n", 5000, name) for name in "abc"})
-    packed = spark.createDataFrame(table).select(pack(table.column_names).alias("packed"))
-    assert_same_rows(unpack(packed, "packed", table.column_names), table)

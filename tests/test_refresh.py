@@ -13,7 +13,7 @@ from airledger.plans.publishing import Destination, publish, register_pair, serv
 from airledger.plans.refresh import refresh, refresh_folder
 from airledger.rules import Rules, Weights
 from airledger.sources.catalog import CatalogError, read_by_name, register_table
-from airledger.sources.csv_files import InputError
+from airledger.sources.listing import InputError
 from airledger.sources.parquet import replace_table
 from airledger.sources.tables import read_table
 from tests.compare import assert_same_rows
@@ -68,7 +68,7 @@ def land_one_more(feed, name="more.csv"):
     write_file(Path(feed.folder, name), csv_text([flight()]))
 
 
-@pytest.mark.parametrize("layout", [{}, {"mixed_layouts": True}, {"multiline": True}])
+@pytest.mark.parametrize("layout", [{}, {"uniform": True}])
 def test_figures_scores_and_names(spark, feed, destination, layout):
     airline = refresh(spark, replace(feed, **layout), destination)
     rows = {(row.month, row.origin, row.dest): row for row in airline.collect()}
@@ -100,7 +100,7 @@ def test_a_code_listed_twice_doubles_its_rows(spark, feed, destination):
     assert refresh_folder(spark, feed, destination.folder, "customers").count() == 10
 
 
-@pytest.mark.parametrize("options", [{}, {"standby": True}, {"partition_by": ("year", "month")}])
+@pytest.mark.parametrize("options", [{}, {"standby": False}, {"partition_by": ("year", "month")}])
 def test_a_rerun_replaces_and_sees_new_files(spark, feed, destination, options):
     destination = replace(destination, **options)
     first = refresh(spark, feed, destination).toArrow()
@@ -110,14 +110,14 @@ def test_a_rerun_replaces_and_sees_new_files(spark, feed, destination, options):
     assert flights_by_name(spark, destination) == [9, 9]
 
 
-@pytest.mark.parametrize("mixed_layouts", [False, True])
+@pytest.mark.parametrize("uniform", [False, True])
 @pytest.mark.parametrize("files", [None, {}, {"a.csv": ""}, {"a.csv": csv_text([flight()], REQUIRED[:-1])}])
-def test_bad_input_leaves_the_output_alone(spark, tmp_path, feed, destination, files, mixed_layouts):
+def test_bad_input_leaves_the_output_alone(spark, tmp_path, feed, destination, files, uniform):
     replace_table(spark.range(3), f"{destination.folder}/customers")
     before = files_in(destination.folder)
     bad = replace(feed, folder=str(tmp_path / "absent")) if files is None else write_feed(tmp_path / "bad", files)
     with pytest.raises(InputError):
-        refresh(spark, replace(bad, mixed_layouts=mixed_layouts), destination)
+        refresh(spark, replace(bad, uniform=uniform), destination)
     assert files_in(destination.folder) == before
 
 
@@ -134,14 +134,15 @@ def test_a_lookup_without_its_name_column_is_refused(spark, feed, destination):
     assert not Path(destination.folder).exists()
 
 
-def test_a_reordered_file_fails_rather_than_being_misread(spark, feed, destination):
+def test_a_reordered_file_is_read_by_its_header_or_fails_a_uniform_feed(spark, feed, destination):
     refresh(spark, feed, destination)
     before = files_in(destination.folder)
     write_file(Path(feed.folder, "z.csv"), csv_text([flight()], REQUIRED[::-1]))
     with pytest.raises(Exception, match="header does not conform"):
-        refresh(spark, feed, destination)
-    assert files_in(destination.folder) == before
-    added = refresh(spark, replace(feed, mixed_layouts=True), destination).where("year = 2024").first()
+        refresh(spark, replace(feed, uniform=True), destination)
+    assert before.items() <= files_in(destination.folder).items()
+    assert flights_by_name(spark, destination) == [8, 8]
+    added = refresh(spark, feed, destination).where("year = 2024").first()
     assert (added.origin, added.avg_air_time) == ("AAA", 100)
 
 
@@ -159,25 +160,43 @@ def test_readers_keep_the_earlier_pair_through_failures(spark, feed, destination
         if table == last_written:
             raise TimeoutError
 
-    destination = replace(destination, standby=True)
     refresh(spark, feed, destination)
     land_one_more(feed)
     for _ in range(2):
         with pytest.raises(TimeoutError):
             publish(build_customers(feed.flights(spark), feed.lookups(spark)), destination, on_written=stop)
         assert flights_by_name(spark, destination) == [8, 8]
+        assert spark.read.parquet(f"{destination.folder}/customers").count() == 6
     refresh(spark, feed, destination)
     assert flights_by_name(spark, destination) == [9, 9]
-    assert spark.read.parquet(f"{served_folder(spark, destination)}/airline").count() == 7
+    assert spark.read.parquet(f"{destination.folder}/airline").count() == 7
+
+
+def test_readers_have_the_standby_pair_while_the_main_one_is_broken(spark, feed, destination):
+    written = []
+
+    def stop(table):
+        written.append(table)
+        if len(written) >= 3:
+            raise TimeoutError
+
+    refresh(spark, feed, destination)
+    land_one_more(feed)
+    for _ in range(2):
+        with pytest.raises(TimeoutError):
+            publish(build_customers(feed.flights(spark), feed.lookups(spark)), destination, on_written=stop)
+        assert flights_by_name(spark, destination) == [9, 9]
+        land_one_more(feed, "tenth.csv")
+    refresh(spark, feed, destination)
+    assert (flights_by_name(spark, destination), served_folder(spark, destination)) == ([10, 10], destination.folder)
 
 
 def test_a_half_registered_pair_is_taken_back(spark, feed, destination, monkeypatch):
     def register(session, database, name, location):
-        if location.endswith("green/customers"):
+        if location.endswith("_standby/customers"):
             raise TimeoutError
         register_table(session, database, name, location)
 
-    destination = replace(destination, standby=True)
     refresh(spark, feed, destination)
     land_one_more(feed)
     monkeypatch.setattr(publishing, "register_table", register)

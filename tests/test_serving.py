@@ -4,9 +4,11 @@ import pytest
 
 from airledger.operators.summary import summarize
 from airledger.plans.changes import compare_editions
-from airledger.plans.gold import build_airline
-from airledger.plans.queries import dashboard_extracts
+from airledger.plans.gold import build_airline, build_customers
+from airledger.plans.publishing import Destination, publish
+from airledger.plans.queries import TRIAL_DATABASE, catalog_sql_carrier_years, dashboard_extracts
 from airledger.plans.serving import EXTRACTS
+from airledger.sources.catalog import DATABASE, read_by_name
 from airledger.sources.tables import read_flights, read_lookups
 from airledger.statements import with_shared_tables
 from tests.compare import assert_same_rows, run_sql
@@ -47,3 +49,13 @@ def test_editions_differ_by_added_removed_and_restated_groups(spark, awkward_dir
     after = edition(flight(dest="NEW"), flight(dest="SLOW", dep_delay=1), flight(dest="ZERO", air_time=0))
     changes = compare_editions(before, after).select("dest", "change").collect()
     assert sorted(changes) == [("GONE", "removed"), ("NEW", "added"), ("SLOW", "restated"), ("ZERO", "restated")]
+
+
+def test_a_trial_run_leaves_served_tables_alone(spark, tmp_path, small_dir):
+    publish(build_customers(raw_flights(spark, [flight()]), read_lookups(spark, small_dir)), Destination(str(tmp_path)))
+    try:
+        assert catalog_sql_carrier_years(spark, small_dir).count() > 1
+        assert read_by_name(spark, "airline").count() == 1 < read_by_name(spark, "airline", TRIAL_DATABASE).count()
+    finally:
+        for table in ("airline", "customers"):
+            spark.sql(f"DROP TABLE {DATABASE}.{table}")

@@ -11,11 +11,13 @@ from airledger.plans.incremental import RouteTotals, merge_deliveries
 from airledger.plans.publishing import Destination
 from airledger.rules import Rules, Weights
 from airledger.sources.catalog import read_by_name
+from airledger.sources.listing import InputError
+from airledger.sources.period_table import superseded_folders
 from airledger.sources.scratch import Scratch
 from airledger.sources.tables import read_lookups, read_table
 from airledger.statements import statement
 from tests.compare import assert_same_rows, run_sql
-from tests.stops import stop_before_commit
+from tests.stops import stop_before_commit, unreadable
 from tests.tables import at, flight, raw_flights
 
 JANUARY = flight(file_id=1, fl_date="2024-01-05", dep_delay=10)
@@ -77,28 +79,45 @@ def test_upserting_in_any_order_gives_the_same_flights_and_rejects(spark, tmp_pa
     assert current.rejects().exceptAll(raw).isEmpty()
 
 
+def test_a_late_row_reads_and_rewrites_only_its_day(spark, tmp_path):
+    current = CurrentFlights(spark, str(tmp_path))
+    current.upsert(raw_flights(spark, [JANUARY, flight(fl_num=2), flight(fl_date="2024-01-06")]))
+    with unreadable(tmp_path.glob("data/*/period=20240106/*.parquet")):
+        current.upsert(raw_flights(spark, [LATE_JANUARY]))
+    assert [Path(folder).name for folder in superseded_folders(spark, str(tmp_path))] == ["period=20240105"]
+    assert sorted(current.read().select("dep_delay", "rows_received").collect()) == [(0, 1), (0, 1), (30, 2)]
+
+
+def test_a_delivery_that_comes_back_with_other_rows_is_refused(spark, tmp_path):
+    current = CurrentFlights(spark, str(tmp_path))
+    current.upsert(raw_flights(spark, [flight(dep_delay=None, arr_delay=5)]))
+    with pytest.raises(InputError, match="pass each delivery whole"):
+        current.upsert(raw_flights(spark, [flight(dep_delay=5, arr_delay=None), FEBRUARY]))
+    assert current.read().count() == 1
+
+
 def test_a_backfill_touches_only_its_months(spark, tmp_path):
     table = summary_table(spark, str(tmp_path))
     december, undated = flight(fl_date="2023-12-31"), flight(fl_date="soon")
     store_summary(raw_flights(spark, [JANUARY, flight(fl_date="2024-03-01"), december, undated]), table)
-    before = table.months()
+    before = table.periods()
     files = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
     later = raw_flights(spark, [JANUARY, LATE_JANUARY, FEBRUARY, december, december, undated, undated])
     for _ in range(2):
         backfill(later, table, 202401, 202403)
         stored = summary_table(spark, str(tmp_path))
         assert dict(stored.read().select("month", "total_flights").collect()) == {12: 1, 1: 2, 2: 1, None: 1}
-    assert stored.months()[202312] == before[202312]
+    assert stored.periods()[202312] == before[202312]
     assert all(path.stat().st_mtime_ns == written for path, written in files.items())
-    assert {before[202401], before[202403]} < set(stored.superseded())
-    assert not set(stored.superseded()) & set(stored.months().values())
+    assert {before[202401], before[202403]} < set(superseded_folders(spark, str(tmp_path)))
+    assert not set(superseded_folders(spark, str(tmp_path))) & set(stored.periods().values())
 
 
 def test_a_backfill_crosses_year_ends(spark, tmp_path):
     table = summary_table(spark, str(tmp_path))
     days = ("2022-11-30", "2022-12-01", "2023-12-31T23:59:59", "2024-01-01")
     backfill(raw_flights(spark, [flight(fl_date=day) for day in days]), table, 202212, 202312)
-    assert list(table.months()) == [202212, 202312]
+    assert list(table.periods()) == [202212, 202312]
 
 
 @pytest.mark.parametrize("months", [(202403, 202401), (202401, 202413), (2024, 202401)])
@@ -112,7 +131,7 @@ def test_a_second_writer_cannot_undo_the_first(spark, tmp_path):
     store_summary(raw_flights(spark, [JANUARY]), one)
     with pytest.raises(FileExistsError):
         store_summary(raw_flights(spark, [FEBRUARY]), other)
-    assert list(summary_table(spark, str(tmp_path)).months()) == [202401]
+    assert list(summary_table(spark, str(tmp_path)).periods()) == [202401]
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, tmp_path):

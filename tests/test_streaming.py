@@ -18,7 +18,7 @@ from airledger.streaming import announcements, bursts, flights
 from airledger.streaming.arrival import rebuild_on_arrival, refresh_on_arrival
 from airledger.streaming.jobs import StreamJob, watch_table
 from tests.compare import assert_same_rows, run_sql
-from tests.stops import stop_after_commit, stop_before_commit
+from tests.stops import stop_after_commit, stop_before_commit, unreadable
 from tests.tables import arrow_table, at, csv_text, flight, notice, write_feed, write_file
 
 JOBS = {
@@ -108,6 +108,26 @@ def test_a_late_notice_joins_two_bursts_across_a_month_end(spark, tmp_path, stop
     ]
 
 
+def test_a_batch_of_notices_reads_only_the_months_that_it_touches(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "streaming/upload_bursts")
+    landing.after("upload_events", [notice(month, f"2024-0{month}-15") for month in (1, 2, 3)])
+    with unreadable(tmp_path.glob("job/**/period=202402/*.parquet")):
+        landing.land("upload_events", [notice(4, "2024-01-15 00:15"), notice(5, "2024-03-15 00:16")])
+        landing.drain()
+    assert [row[3] for row in landing.after("upload_events", [])] == [2, 1, 1, 1]
+
+
+def test_resends_are_dropped_without_state_by_reading_only_their_days(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "streaming/distinct_records")
+    first = [flight(fl_date=day) for day in ("2024-01-05", "2024-01-06", "soon")]
+    landing.after("flights", first)
+    with unreadable(tmp_path.glob("job/table/period=20240106/*.parquet")):
+        landing.land("flights", [first[0], first[2], flight(dep_delay="0.0")])
+        landing.drain()
+    assert len(landing.after("flights", first)) == 4
+    assert not (tmp_path / "job" / "checkpoint" / "state").exists()
+
+
 @pytest.mark.parametrize("stop", [stop_before_commit, stop_after_commit])
 def test_a_notice_counts_however_early_or_late_it_is_read(spark, tmp_path, stop):
     landing = Landing(spark, tmp_path, "streaming/unannounced_deliveries")
@@ -120,31 +140,33 @@ def test_a_notice_counts_however_early_or_late_it_is_read(spark, tmp_path, stop)
     assert landing.after("upload_events", notices) == [(2, landed, 2)]
 
 
-@pytest.mark.parametrize("mixed_layouts", [False, True])
 @pytest.mark.parametrize("start", [refresh_on_arrival, rebuild_on_arrival])
-def test_each_arrival_refreshes_both_tables(spark, tmp_path, database, start, mixed_layouts):
-    feed = write_feed(tmp_path, {"a.csv": csv_text([flight(dep_delay=10)])}, mixed_layouts=mixed_layouts)
-    destination, job = Destination(str(tmp_path / "gold"), database, standby=True), StreamJob(str(tmp_path / "job"))
+def test_each_arrival_refreshes_both_tables(spark, tmp_path, database, start):
+    feed = write_feed(tmp_path, {"a.csv": csv_text([flight(dep_delay=10)])})
+    destination, job = Destination(str(tmp_path / "gold"), database), StreamJob(str(tmp_path / "job"))
 
     def drain():
         start(spark, feed, destination, job).awaitTermination()
         tables = (read_by_name(spark, name, database) for name in ("customers", "airline"))
         (figures,) = {row for table in tables for row in table.select("total_flights", "avg_dep_delay").collect()}
-        return figures, len(list((tmp_path / "gold" / "_switches").glob("[0-9]*")))
+        return figures
 
-    assert drain() == ((1, 10), 1)
-    assert drain() == ((1, 10), 1)
-    header = REQUIRED[::-1] if mixed_layouts else REQUIRED
+    assert drain() == (1, 10)
+    published = set(tmp_path.glob("gold/**/*"))
+    assert drain() == (1, 10)
+    assert set(tmp_path.glob("gold/**/*")) == published
+    header = REQUIRED[::-1]
     copied = write_file(tmp_path / "raw" / "old [1] 5%+é" / "x" / "b c.csv", csv_text([flight(dep_delay=30)], header))
     os.utime(copied, (0, 10**6))
-    assert drain() == ((2, 20), 2)
+    write_file(tmp_path / "raw" / "_late" / "c.csv", csv_text([flight(dep_delay=20)]))
+    assert drain() == (3, 20)
     forget_last_batch(job)
-    assert drain()[0] == (2, 20)
+    assert drain() == (3, 20)
 
 
 def test_a_running_job_picks_up_files(spark, tmp_path, database):
     feed = write_feed(tmp_path, {"empty.csv": "", "blank.csv": "\r\n"})
-    destination = Destination(str(tmp_path / "gold"), database, standby=True)
+    destination = Destination(str(tmp_path / "gold"), database)
     query = refresh_on_arrival(spark, feed, destination, StreamJob(str(tmp_path / "job"), "200 milliseconds"))
     try:
         query.processAllAvailable()
