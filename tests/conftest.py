@@ -61,3 +61,9 @@ def setting(request):
 def database():
     """The name of a catalog database that no other test uses."""
     return f"db_{uuid.uuid4().hex}"
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a query on the given flights, and on any other tables passed by name."""
+    return lambda query, flights=(), **tables: query(spark, write_tables(tmp_path, flights=flights, **tables))
