@@ -3,4 +3,4 @@
 Raw flight records go in; monthly route summaries, scores, audits and reports come out.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

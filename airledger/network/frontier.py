@@ -40,7 +40,9 @@ def search(
         routes = _with_slices(scratch.snapshot(routes), network)
         hub = [*network, "via", "slice"]
         copies = F.expr("explode(sequence(0, origin_slices - 1)) AS slice")
-        onward = scratch.snapshot(routes.select(*network, F.col("origin").alias("via"), copies, "dest", "slices", "route"))
+        onward = scratch.snapshot(
+            routes.select(*network, F.col("origin").alias("via"), copies, "dest", "slices", "route")
+        )
         offers = start(routes.drop("origin_slices"))
         for legs in count(1):
             frontier = write_table(offers, rounds.child(f"legs={legs}"))

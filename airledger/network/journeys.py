@@ -27,7 +27,9 @@ def fastest(flights: DataFrame, connection_minutes: float = 45) -> DataFrame:
     """
 
     def nonstop(routes: DataFrame) -> DataFrame:
-        return routes.selectExpr(*ROUTE, "slices", "route.minutes AS total_minutes", "origin || '>' || dest AS itinerary")
+        return routes.selectExpr(
+            *ROUTE, "slices", "route.minutes AS total_minutes", "origin || '>' || dest AS itinerary"
+        )
 
     def quickest(journeys: DataFrame) -> DataFrame:
         best = F.min(F.struct("total_minutes", "itinerary")).alias("best")

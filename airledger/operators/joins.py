@@ -22,12 +22,16 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``join_null_safe``, with ``groups`` broadcast if it is small."""
+    return join_null_safe(rows, broadcast_if_small(groups), keys, how)
+
+
+def join_null_safe(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null keys match, as they do in ``groupBy``.
 
-    ``groups`` is broadcast if it is small. Otherwise both sides are shuffled, and adaptive
-    execution splits a hot key over many tasks. It would decline to if an aggregate next to the join
-    shared its partitioning, which none can, since a null-safe join is partitioned by derived keys.
+    Where both sides are shuffled, adaptive execution splits a hot key over many tasks. It would decline to if an
+    aggregate next to the join shared its partitioning, which none can, since this join is partitioned by derived keys.
     """
     renamed = {key: f"{key}_{uuid.uuid4().hex}" for key in keys}
     same_group = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
-    return rows.join(broadcast_if_small(groups).withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+    return rows.join(others.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())

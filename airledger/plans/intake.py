@@ -32,7 +32,9 @@ def new_files(listed: Sequence[ListedFile], table: PeriodTable, change: str) ->
 def unknown_files(listed: Sequence[ListedFile], ledger: DataFrame) -> list[ListedFile]:
     """Those of the listed files that ``ledger`` lacks. Raises if a known one has changed its size."""
     known = ledger.selectExpr("source_file", "size AS known_size")
-    differing = as_table(ledger.sparkSession, listed).join(known, "source_file", "left").where("NOT size <=> known_size")
+    differing = as_table(ledger.sparkSession, listed).join(known, "source_file", "left").where(
+        "NOT size <=> known_size"
+    )
     sizes = dict(differing.select("source_file", "known_size").collect())
     if changed := next((name for name, size in sizes.items() if size is not None), None):
         raise InputError(f"{changed} has changed since it was taken in; deliver corrections as new files")

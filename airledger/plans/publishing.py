@@ -18,7 +18,7 @@ from airledger.plans.gold import AIRLINE, CUSTOMERS
 from airledger.rules import STANDARD_WEIGHTS, Weights
 from airledger.sources.catalog import DATABASE, create_database, register_table
 from airledger.sources.journal import Journal
-from airledger.sources.parquet import PERIOD, by_period, replace_table
+from airledger.sources.parquet import PERIOD, replace_table
 from airledger.sources.scratch import Scratch
 from airledger.sources.storage import Folder
 
@@ -159,10 +159,7 @@ class _Publication:
 
     def _write(self, rows: DataFrame, folder: str, table: str, by_month: bool, stale: list[int] | None) -> MonthlyRows:
         partitions = (PERIOD,) if by_month else self._destination.partition_by
-        if by_month:
-            rows = by_period(rows, period("year", "month"))
-        elif partitions:
-            rows = rows.hint("rebalance", *partitions)
+        rows = rows.withColumn(PERIOD, period("year", "month")) if by_month else rows
         written = replace_table(rows, f"{folder}/{table}", partitions, keep_other_partitions=stale is not None)
         self._on_written(table)
         return lambda months: (written if months is None else written.where(F.col(PERIOD).isin(months))).drop(PERIOD)

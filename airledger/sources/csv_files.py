@@ -157,7 +157,9 @@ def _large_file_lines(spark: SparkSession, files: Sequence[ListedFile], keep: Ke
     if plain:
         columns = (*_FILE, "header", "positions")
         lines = lines_of([file for file in files if file.location in plain])
-        yield join_groups(lines, headers, _FILE).where(line != F.col("header_line")).select(*columns, line.alias("line"))
+        yield join_groups(lines, headers, _FILE).where(line != F.col("header_line")).select(
+            *columns, line.alias("line")
+        )
         yield headers.select(*columns, F.lit(None).cast("string").alias("line"))
     if others := [file for file in files if file.location not in plain]:
         yield assemble_lines(lines_of(others), _FILE, keep)

@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from airledger.session import preferring
 from airledger.sources.storage import Folder, read_parquet
 
 # The partition column of the tables that are kept by month or by day.
 PERIOD = "period"
 
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+
 
 def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Writes ``rows`` to the new folder ``location``, and returns them read back."""
@@ -29,13 +32,20 @@ def replace_table(
     if foreign:
         raise FileExistsError(f"{location} is not a Parquet table: it holds {foreign[0]!r}")
     mode = "dynamic" if keep_other_partitions else "static"
-    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*partition_by).parquet(location)
+    write_partitions(rows, location, partition_by, "overwrite", partitionOverwriteMode=mode)
     return read_parquet(rows.sparkSession, location, schema=rows.schema)
 
 
-def by_period(rows: DataFrame, period: Column) -> DataFrame:
-    """Appends ``PERIOD``, and arranges that a small period gets one file and a large one many tasks."""
-    return rows.withColumn(PERIOD, period).hint("rebalance", PERIOD)
+def write_partitions(
+    rows: DataFrame, location: str, partition_by: Sequence[str], mode: str = "error", **options
+) -> None:
+    """Writes so that a small partition gets one file and a large one many tasks.
+
+    Each file takes its time however few rows it has, so even tiny partitions are shared out over all cores.
+    """
+    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+    with preferring(rows.sparkSession, _SMALL_TASKS if partition_by else {}):
+        arranged.write.mode(mode).options(**options).partitionBy(*partition_by).parquet(location)
 
 
 def period_folders(spark: SparkSession, location: str) -> dict[int, str]:

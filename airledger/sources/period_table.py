@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from airledger.operators.joins import join_groups
 from airledger.sources.journal import Journal
-from airledger.sources.parquet import PERIOD, by_period, period_folders, write_table
+from airledger.sources.parquet import PERIOD, period_folders, write_partitions, write_table
 from airledger.sources.storage import Folder, literal_path, read_parquet
 
 
@@ -69,7 +69,7 @@ class PeriodTable:
     def replace(self, rows: DataFrame, periods: Iterable[int], change: str) -> None:
         """Empties ``periods``, and makes ``rows`` the whole content of the periods they belong to."""
         version = f"data/{self._journal.length:010d}-{uuid.uuid4().hex}"
-        by_period(rows, self._period).write.partitionBy(PERIOD).parquet(self._folder.child(version))
+        write_partitions(rows.withColumn(PERIOD, self._period), self._folder.child(version), [PERIOD])
         emptied = set(periods)
         current = {period: folder for period, folder in self._folders().items() if period not in emptied}
         written = period_folders(self.spark, self._folder.child(version))

@@ -43,7 +43,9 @@ def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned legs with their aircraft and times. Empty text is null."""
-    return read_table(spark, data_dir, "flight_legs").withColumns({name: empty_as_null(name) for name in (*CODES, "fl_num")})
+    return read_table(spark, data_dir, "flight_legs").withColumns(
+        {name: empty_as_null(name) for name in (*CODES, "fl_num")}
+    )
 
 
 def read_lookups(spark: SparkSession, data_dir: str) -> Lookups:

@@ -103,8 +103,12 @@ def _rebuild(bursts: PeriodTable, notices: PeriodTable, new: DataFrame, gap: tim
     with Scratch(bursts.spark) as scratch:
         affected = scratch.snapshot(arrived.union(covered).distinct())
         months = months_of(affected)
-        inside = join_groups(notices.read(months).withColumn("slot", time_slot("event_time", gap)), affected, _SLOT, "semi")
-        others = join_groups(bursts.read(months).withColumn("slot", time_slot("burst_start", gap)), affected, _SLOT, "anti")
+        inside = join_groups(
+            notices.read(months).withColumn("slot", time_slot("event_time", gap)), affected, _SLOT, "semi"
+        )
+        others = join_groups(
+            bursts.read(months).withColumn("slot", time_slot("burst_start", gap)), affected, _SLOT, "anti"
+        )
         bursts.replace(_by_month(find_bursts(inside, gap), gap).unionByName(others.drop("slot")), months, change)
 
 

@@ -13,7 +13,7 @@ from airledger.operators.joins import join_groups
 from airledger.operators.naming import Lookups, attach_names
 from airledger.operators.summary import summarize
 from airledger.plans.backfill import summary_table
-from airledger.sources.parquet import PERIOD, by_period, period_folders
+from airledger.sources.parquet import PERIOD, period_folders, write_partitions
 from airledger.sources.period_table import PeriodTable
 from airledger.sources.storage import read_parquet
 from airledger.streaming.jobs import StreamJob
@@ -65,7 +65,7 @@ def start_first_sightings(raw: DataFrame, job: StreamJob) -> StreamingQuery:
         days = {row[0] for row in records.select(day).distinct().collect()} if folders else set()
         known = (f"{job.table}/{folders[period]}" for period in sorted(days & folders.keys()))
         new = join_groups(records, read_parquet(spark, *known, schema=records.schema), RECORD, "anti")
-        by_period(new, day).write.mode("append").partitionBy(PERIOD).parquet(job.table)
+        write_partitions(new.withColumn(PERIOD, day), job.table, [PERIOD], "append")
 
     return job.for_each_batch(raw, append, reduce=distinct_records)
 

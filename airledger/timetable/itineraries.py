@@ -29,19 +29,25 @@ def earliest_arrivals(legs: DataFrame, connection_minutes: int = 45) -> DataFram
         return _unbeaten(taken.withColumns({"arrive_at": F.col("leg.arrive_at"), "itinerary": itinerary}), "slices")
 
     planned = between_airports(legs).where("flight_date IS NOT NULL AND sched_arr > sched_dep")
-    single = planned.selectExpr(*_PAIR, "sched_dep AS depart_at", "sched_arr AS arrive_at", "string(leg_id) AS itinerary")
+    single = planned.selectExpr(
+        *_PAIR, "sched_dep AS depart_at", "sched_arr AS arrive_at", "string(leg_id) AS itinerary"
+    )
     services = F.sort_array(F.collect_list(F.struct("arrive_at", "depart_at", "itinerary"))).alias("services")
     routes = _unbeaten(single).groupBy(_PAIR).agg(F.struct(services).alias("route"))
     beaten = "old.depart_at >= new.depart_at AND old.arrive_at <= new.arrive_at"
     found = search(routes, ["flight_date"], nonstop, extend, beaten)
 
     best = F.min(F.struct("arrive_at", -F.unix_micros("depart_at"), "legs", "depart_at", "itinerary")).alias("best")
-    return found.groupBy(_PAIR).agg(best).select(*_PAIR, "best.depart_at", "best.arrive_at", "best.legs", "best.itinerary")
+    return found.groupBy(_PAIR).agg(best).select(
+        *_PAIR, "best.depart_at", "best.arrive_at", "best.legs", "best.itinerary"
+    )
 
 
 def _unbeaten(journeys: DataFrame, *carried: str) -> DataFrame:
     """Per pair and time of arrival the journey that leaves last, if it leaves later than all that arrive sooner."""
-    latest = journeys.groupBy(*_PAIR, *carried, "arrive_at").agg(F.max(F.struct("depart_at", "itinerary")).alias("last"))
+    latest = journeys.groupBy(*_PAIR, *carried, "arrive_at").agg(
+        F.max(F.struct("depart_at", "itinerary")).alias("last")
+    )
     sooner = Window.partitionBy(_PAIR).orderBy("arrive_at").rowsBetween(Window.unboundedPreceding, -1)
     compared = latest.withColumn("to_beat", F.max("last.depart_at").over(sooner))
     return compared.where("to_beat IS NULL OR last.depart_at > to_beat").select(*_PAIR, *carried, "arrive_at", "last.*")

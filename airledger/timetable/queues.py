@@ -20,7 +20,9 @@ def taxi_time_by_queue(legs: DataFrame) -> DataFrame:
         legs.dropna(subset=["origin", "sched_dep", "dep_delay"])
         .where(taxi > 0)
         .withColumns({"gate": plus_minutes("sched_dep", delay), "take_off": plus_minutes("sched_dep", delay + taxi)})
-        .selectExpr("origin", "stack(2, gate, 1, 1, taxi_out, take_off, -1, 0, 0) AS (moment, change, departures, minutes)")
+        .selectExpr(
+            "origin", "stack(2, gate, 1, 1, taxi_out, take_off, -1, 0, 0) AS (moment, change, departures, minutes)"
+        )
         .withColumn("day", utc_day(F.timestamp_micros("moment")))
     )
     days = add_up(events.select("origin", "day", "change"), ["origin", "day"])

@@ -38,7 +38,9 @@ def flight(**changes) -> dict:
 def leg(leg_id: int, route: str, leaves: int, arrives: int, day: str = "2024-01-05", **changes) -> dict:
     """A punctual leg between the two airports that ``route`` spells, at so many minutes after midnight."""
     times = {"sched_dep": at(day) + timedelta(minutes=leaves), "sched_arr": at(day) + timedelta(minutes=arrives)}
-    names = {"leg_id": leg_id, "aircraft_id": 1, "op_carrier": "C1", "fl_num": "1", "origin": route[0], "dest": route[1]}
+    names = {
+        "leg_id": leg_id, "aircraft_id": 1, "op_carrier": "C1", "fl_num": "1", "origin": route[0], "dest": route[1]
+    }
     measures = {"dep_delay": 0, "arr_delay": 0, "taxi_out": 10, "taxi_in": 5}
     return {**names, "flight_date": at(day).date(), **times, **measures, **changes}
 

@@ -33,7 +33,9 @@ def test_a_redelivered_notice_is_no_rewrite(run):
     notices = [*[notice(1, first)] * 2, notice(2, "2024-01-02", file_id=0), notice(3, first, file_id=0)]
     notices += [notice(4, first, file_id=9), notice(5, first, file_id=None)]
     assert_rows(
-        run(queries.delivery_reconciliation, flights("file_id", 1, 1, 2), upload_events=notices, flight_files=files("")),
+        run(
+            queries.delivery_reconciliation, flights("file_id", 1, 1, 2), upload_events=notices, flight_files=files("")
+        ),
         (0, 0, True, 2, at(first), "rewritten"),
         (1, 2, False, 1, at(first), "ok"),
         (2, 1, False, 0, None, "unannounced"),
@@ -59,7 +61,9 @@ def test_versions_of_a_flight_compare_as_numbers(run):
 
 
 def test_a_file_gets_the_first_verdict_that_applies(run):
-    texts = csv_text([]), csv_text([], REQUIRED[2:]) + "x", csv_text([]) + "x\n" + "," * 13, csv_text([flight(dest="a,b")])
+    texts = csv_text([]), csv_text([], REQUIRED[2:]) + "x", csv_text([]) + "x\n" + "," * 13, csv_text(
+        [flight(dest="a,b")]
+    )
     assert_rows(
         run(queries.validate_flight_files, flight_files=files(*texts)),
         (0, 13, 0, 0, 0, None, "empty"),
@@ -93,7 +97,9 @@ def test_spellings_of_a_number_are_one_value(run):
 def test_each_status_of_a_lookup_code(run):
     lookup = airports(("A", "Alpha"), ("B", "Beta"), ("B", "Beta"), ("C", ""), ("d ", "Delta"), (None, "None"))
     assert_rows(
-        run(queries.lookup_coverage, flights("origin", *"ABD", None), origin_airports=lookup).where("lookup = 'origin'"),
+        run(
+            queries.lookup_coverage, flights("origin", *"ABD", None), origin_airports=lookup
+        ).where("lookup = 'origin'"),
         ("origin", "A", 1, 1, 1, "ok", None),
         ("origin", "B", 1, 2, 1, "repeated", None),
         ("origin", "C", 0, 1, 0, "unnamed", None),

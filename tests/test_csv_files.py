@@ -62,7 +62,9 @@ def test_names_with_a_leading_underscore_or_dot_are_read_and_markers_are_not(spa
     for name in [*delivered, "_SUCCESS", ".z.csv.crc", "_temporary/0/f.csv", ".git/config"]:
         write_file(tmp_path / name, text)
     (tmp_path / "_g.csv.gz").write_bytes(gzip.compress(text.encode()))
-    found = [unquote(row.source_file) for row in read_mixed_flights(spark, str(tmp_path)).where("dest = 'BBB'").collect()]
+    found = [
+        unquote(row.source_file) for row in read_mixed_flights(spark, str(tmp_path)).where("dest = 'BBB'").collect()
+    ]
     assert sorted(found) == sorted(f"file:{tmp_path}/{name}" for name in [*delivered, "_g.csv.gz"])
     with pytest.raises(InputError, match="_g.csv.gz cannot be read"):
         read_uniform_flights(spark, str(tmp_path))

@@ -132,7 +132,11 @@ def test_a_day_that_is_half_on_time_ends_a_spell(run):
 
 def test_an_anomaly_needs_seven_days_within_28_and_more_than_three_deviations(run):
     baseline = list(enumerate([8, 8, 8, 10, 12, 12, 12], 1))
-    rows = [flight(origin=code, fl_date=f"2024-01-0{number}", dep_delay=delay) for code in "ABC" for number, delay in baseline]
+    rows = [
+        flight(origin=code, fl_date=f"2024-01-0{number}", dep_delay=delay)
+        for code in "ABC"
+        for number, delay in baseline
+    ]
     jumps = ("A", "2024-01-29", 16.5), ("B", "2024-01-29", 16), ("C", "2024-01-30", 99)
     rows += [flight(origin=code, fl_date=date, dep_delay=delay) for code, date, delay in jumps]
     assert_rows(run(queries.airport_delay_anomalies, rows), ("A", day("2024-01-29"), 1, 16.5, 7, 10, 2))

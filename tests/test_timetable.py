@@ -49,7 +49,9 @@ def test_chronic_months_need_ten_days_and_more_than_half_of_them_late(spark, tmp
 
 def test_queues_count_simultaneous_legs_carry_over_the_year_end_and_end_at_take_off(spark, tmp_path):
     gates = [(-5, 20), (-5, 5), (0, 12), (15, 8)]
-    legs = [leg(number, "AB", 0, 60, "2024-01-01", dep_delay=at, taxi_out=taxi) for number, (at, taxi) in enumerate(gates)]
+    legs = [
+        leg(number, "AB", 0, 60, "2024-01-01", dep_delay=at, taxi_out=taxi) for number, (at, taxi) in enumerate(gates)
+    ]
     assert rows_of(queries.departure_queues, spark, tmp_path, legs) == [
         ("A", 2023, 1, 2, 12.5, None),
         ("A", 2024, 0, 1, 8, 8),
@@ -76,9 +78,13 @@ def best_journeys(legs):
         while level:
             seen, count, reached = seen | level, count + 1, [legs[leg_id] for leg_id in level]
             for last in reached:
-                key, rank = (day, first["origin"], last["dest"]), (last["sched_arr"], -first["sched_dep"].timestamp(), count)
+                key, rank = (day, first["origin"], last["dest"]), (
+                    last["sched_arr"], -first["sched_dep"].timestamp(), count
+                )
                 best[key] = min(best.get(key, rank), rank)
-            level = {row["leg_id"] for last in reached for row in leaving[day, last["dest"]] if connects(last, row)} - seen
+            level = {
+                row["leg_id"] for last in reached for row in leaving[day, last["dest"]] if connects(last, row)
+            } - seen
     return {key: rank for key, rank in best.items() if key[1] != key[2]}
 
 
