@@ -9,6 +9,8 @@ is the only path on which every two neighbours stay apart when they are merged o
 therefore relaxed by that test, and the ids are exactly those of the SentencePiece library.
 """
 
+import functools
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -24,8 +26,11 @@ from airledger.llm.suffix_arrays import SuffixArray
 from airledger.sources.storage import literal_path
 
 # Words are made distinct over so many bytes of text, and indexed so many bytes at a time.
-_BLOCK_BYTES = 12 << 20
+_BLOCK_BYTES = 4 << 20
 _INDEX_BYTES = 1 << 18
+_DECODED_IDS = 1 << 18
+# Positions up to so many bytes after a cut are relaxed by array operations.
+_LEVELS = 64
 
 
 def load_model(spark: SparkSession, path: str) -> PieceModel:
@@ -35,15 +40,24 @@ def load_model(spark: SparkSession, path: str) -> PieceModel:
     return PieceModel(bytes(spark.read.format("binaryFile").load(literal_path(path)).first().content))
 
 
-def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
+def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
     """Replaces ``text`` by its ``token_ids``, without marks for its start and end.
 
-    Rows are encoded one by one, whole and without a shuffle. Null and empty texts give no ids.
+    Rows are encoded one by one, whole and without a shuffle. Null and empty texts give no ids. With ``verify``,
+    the ids are decoded again in the same pass, and ``round_trip`` says whether that restores the text.
     """
+
+    def coded(texts: pa.Array) -> Iterator[pa.Array]:
+        ids = _encode(texts, model)
+        yield ids
+        if verify:
+            parts = portions(pc.list_value_length(ids).to_numpy(), _DECODED_IDS)
+            yield pc.equal(pa.concat_arrays([_decode(ids[part], model) for part in parts]), texts)
+
+    # Named as the result, the text is replaced by it instead of being carried through Python.
     texts = docs.withColumn("token_ids", text_or_empty()).drop("text")
-    return append_computed(
-        texts, [F.col("token_ids")], "token_ids ARRAY<INT>", lambda block: [_encode(block, model)], _BLOCK_BYTES
-    )
+    schema = "token_ids ARRAY<INT>" + (", round_trip BOOLEAN" if verify else "")
+    return append_computed(texts, [F.col("token_ids")], schema, coded, _BLOCK_BYTES)
 
 
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -54,7 +68,7 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     and bytes that are not UTF-8 as U+FFFD.
     """
     ids = F.col("token_ids").cast("array<int>")
-    return append_computed(rows, [ids], "text STRING", lambda block: [_decode(block, model)])
+    return append_computed(rows, [ids], "text STRING", lambda block: [_decode(block, model)], _DECODED_IDS)
 
 
 def _encode(texts: pa.Array, model: PieceModel) -> pa.Array:
@@ -81,25 +95,61 @@ def _encode(texts: pa.Array, model: PieceModel) -> pa.Array:
 
 def _encode_words(words: pa.Array, model: PieceModel, memo: PairMemo) -> pa.Array:
     data, offsets = flat_bytes(words)
-    ends, pieces = _edges(data, model)
-    longest = np.flatnonzero(changes(ends))
-    ends = ends[longest]
-    cuts = _unbridged(ends, model.lengths[pieces[longest]], offsets)
-
-    arriving = np.append(0, model.byte_ids[data])
-    depths = ranges(np.ones(len(cuts) - 1, np.int64), np.diff(cuts))[ends - 1]
-    by_depth = stable_order(depths)
-    for level in np.split(by_depth, np.flatnonzero(changes(depths[by_depth])))[1:]:
-        _relax(arriving, ends[level], longest[level], depths[level[0]], pieces, model, memo)
-
-    on_path = np.zeros(len(data) + 1, bool)
-    place, start = cuts[1:], cuts[:-1]
-    while len(place):
-        on_path[place] = True
-        place = place - model.lengths[arriving[place]]
-        place, start = place[place > start], start[place > start]
-    path = np.flatnonzero(on_path)
-    return list_array(arriving[path].astype(np.int32), np.searchsorted(path, offsets, side="right"))
+    lattice = _Lattice(data, offsets, model, memo)
+    lattice.relax()
+    path = lattice.path()
+    return list_array(lattice.arriving[path].astype(np.int32), np.searchsorted(path, offsets, side="right"))
+
+
+class _Lattice:
+    """The edges over some words, and for each position the piece by which the path is ``arriving`` there."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, model: PieceModel, memo: PairMemo):
+        self._lengths, self._memo = model.lengths, memo
+        ends, self._pieces = _edges(data, model)
+        self._longest = np.flatnonzero(changes(ends))
+        self._ends = ends[self._longest]
+        self._cuts = _unbridged(self._ends, self._lengths[self._pieces[self._longest]], offsets)
+        self.arriving = np.append(0, model.byte_ids[data])
+
+    def relax(self) -> None:
+        """Tries each end's edges from long to short; exactly one fits. Ends equally far from a cut go together."""
+        depths = ranges(np.ones(len(self._cuts) - 1, np.int64), np.diff(self._cuts))[self._ends - 1]
+        levels = np.minimum(depths, _LEVELS + 1)
+        *shallow, deep = np.split(stable_order(levels), np.cumsum(np.bincount(levels, minlength=_LEVELS + 2))[:-1])
+        for depth, level in enumerate(shallow):
+            self._relax_together(self._ends[level], self._longest[level], depth)
+        self._relax_in_turn(self._ends[deep], self._longest[deep], depths[deep])
+
+    def path(self) -> np.ndarray:
+        """The ends of the path's pieces, found by walking back from every cut."""
+        on_path = np.zeros(len(self.arriving), bool)
+        place, start = self._cuts[1:], self._cuts[:-1]
+        while len(place):
+            on_path[place] = True
+            place = place - self._lengths[self.arriving[place]]
+            place, start = place[place > start], start[place > start]
+        return np.flatnonzero(on_path)
+
+    def _relax_together(self, ends: np.ndarray, edges: np.ndarray, depth: int) -> None:
+        while len(ends):
+            self.arriving[ends] = tried = self._pieces[edges]
+            lengths = self._lengths[tried]
+            fits = lengths == depth
+            inner = np.flatnonzero(lengths < depth)
+            fits[inner] = self._memo.stay_apart(self.arriving[(ends - lengths)[inner]], tried[inner])
+            unfit = np.flatnonzero(~fits)
+            ends, edges = ends[unfit], edges[unfit] + 1
+
+    def _relax_in_turn(self, ends: np.ndarray, edges: np.ndarray, depths: np.ndarray) -> None:
+        """The same for the rare long stretches without a cut, where arrays of one element would cost far more."""
+        stay_apart = functools.cache(lambda *pair: self._memo.stay_apart(*np.array(pair)[:, None])[0])
+        for end, edge, depth in zip(ends, edges, depths):
+            for piece in self._pieces[edge:]:
+                length = self._lengths[piece]
+                if length == depth or (length < depth and stay_apart(self.arriving[end - length], piece)):
+                    self.arriving[end] = piece
+                    break
 
 
 def _edges(data: np.ndarray, model: PieceModel) -> tuple[np.ndarray, np.ndarray]:
@@ -125,23 +175,6 @@ def _unbridged(ends: np.ndarray, lengths: np.ndarray, offsets: np.ndarray) -> np
     return np.flatnonzero(visited)
 
 
-def _relax(
-    arriving: np.ndarray, ends: np.ndarray, edges: np.ndarray, depth: int, pieces: np.ndarray, model: PieceModel, memo: PairMemo
-) -> None:
-    """Sets the piece by which the path arrives at ``ends``, which all lie ``depth`` bytes after a cut.
-
-    ``edges`` are the longest that end there. Exactly one edge fits each end, so shorter ones are tried until it does.
-    """
-    while len(ends):
-        arriving[ends] = tried = pieces[edges]
-        lengths = model.lengths[tried]
-        fits = lengths == depth
-        inner = np.flatnonzero(lengths < depth)
-        fits[inner] = memo.stay_apart(arriving[(ends - lengths)[inner]], tried[inner])
-        unfit = np.flatnonzero(~fits)
-        ends, edges = ends[unfit], edges[unfit] + 1
-
-
 def _decode(lists: pa.Array, model: PieceModel) -> pa.Array:
     ids = lists.flatten().fill_null(-1).to_numpy()
     ids = np.where((ids >= 0) & (ids < len(model.lengths)), ids, model.unknown_id)

@@ -92,12 +92,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them restores its text."""
-    model = production_model(spark)
-    digest = F.sha2(text_or_empty(), 256)
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", digest.alias("digest"))
-    decoded = pieces.decode(pieces.encode(docs, model), model)
-    restored = (digest == F.col("digest")).alias("round_trip")
-    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", restored)
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    coded = pieces.encode(docs, production_model(spark), verify=True)
+    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "round_trip")
 
 
 def source_weights(docs: DataFrame) -> DataFrame:

@@ -91,13 +91,14 @@ def _induce(data: np.ndarray, rising: np.ndarray) -> np.ndarray:
     order = np.empty(len(data), np.int64)
     order[ranges(bounds[1:] - sorted_counts, sorted_counts)] = rising
     free = bounds[:-1].copy()
-    preceding = np.roll(data, 1)
+    preceding, run_starts = np.roll(data, 1), np.flatnonzero(changes(data))
     for byte in np.flatnonzero(np.diff(bounds)).tolist():
-        # A run of this byte extends the bucket that is being scanned.
+        # Runs of this byte extend the bucket that is being scanned: all by one step, then all by two, and so on.
         placed = order[bounds[byte] : free[byte]]
-        while len(placed := placed[preceding[placed] == byte] - 1):
-            order[free[byte] : free[byte] + len(placed)] = placed
-            free[byte] += len(placed)
+        run_ends = placed[preceding[placed] == byte]
+        lengths = run_ends - run_starts[np.searchsorted(run_starts, run_ends) - 1]
+        steps = ranges(np.ones_like(lengths), lengths)
+        order[free[byte] : free[byte] + len(steps)] = (np.repeat(run_ends, lengths) - steps)[stable_order(steps)]
         bucket = order[bounds[byte] : bounds[byte + 1]]
         falling = bucket[preceding[bucket] > byte] - 1
         leading = data[falling]

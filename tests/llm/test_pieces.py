@@ -35,9 +35,10 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, model, library):
     texts = [*ODD_TEXTS, "<s></s><unk><0x41>", "▁a▁", "a" * 3000, "=" * 200, prose(1, 50_000)]
     texts += [" " * count + "the" + " " * count for count in range(70)]
     texts += ["".join(rng.choices(vocabulary[: rng.choice([50, 2000, None])], k=12)) for _ in range(3000)]
-    coded = decode(encode(documents(spark, enumerate(texts)), model), model).orderBy("doc_id").collect()
+    coded = decode(encode(documents(spark, enumerate(texts)), model, verify=True), model).orderBy("doc_id").collect()
     assert [row.token_ids for row in coded] == library.encode([text or "" for text in texts])
     assert [row.text for row in coded] == [(text or "").replace("▁", " ") for text in texts]
+    assert [row.round_trip for row in coded] == ["▁" not in (text or "") for text in texts]
 
 
 def test_decoding_ids_that_no_encoding_gives(spark, model, library):
