@@ -60,7 +60,8 @@ class RouteTotals:
         if not self.table.has_applied(change):
             added = totals(type_flights(raw, self._rules)).withColumn("added_flights", F.col("total_flights"))
             with Scratch(self.table.spark) as scratch:
-                self.table.merge(scratch.snapshot(added), combine, change)
+                # Against stored months the new totals are read twice: to find their months, and to be added.
+                self.table.merge(scratch.snapshot(added) if self.table.last_change else added, combine, change)
 
     def summary(self, months: list[int] | None = None) -> DataFrame:
         """The monthly route summary of the flights added so far: of some months, as ``yyyymm``, or of all."""
@@ -71,8 +72,8 @@ class RouteTotals:
         added = F.when(F.col("added_by") == self.table.last_change, F.col("added_flights")).otherwise(0)
         return self.table.read().select(*ROUTE_MONTH, added.alias("added_flights"))
 
-    def publish(self, lookups: Lookups, destination: Destination, on_written: Progress = log_written) -> None:
-        """Publishes the months whose totals have changed; after a change of a lookup or a weight, all months."""
+    def publish(self, lookups: Lookups, destination: Destination, on_written: Progress = log_written) -> bool:
+        """Publishes the months whose totals have changed, or all if a lookup or weight has. False if none has."""
         weights = self._rules.weights
         shared = f"{_digest(lookups)} {weights}"
         periods = self.table.periods().items()
@@ -81,7 +82,7 @@ class RouteTotals:
         def customers(months: list[int] | None) -> DataFrame:
             return attach_names(self.summary(months), lookups)
 
-        publish_months(self.table.spark, customers, stamps, destination, weights, on_written)
+        return publish_months(self.table.spark, customers, stamps, destination, weights, on_written)
 
 
 def merge_deliveries(raw: DataFrame, lookups: Lookups, route_totals: RouteTotals, destination: Destination) -> None:

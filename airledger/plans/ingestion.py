@@ -33,7 +33,7 @@ class Ingestion:
         """Takes in the files that no earlier round did, and replaces the months that they touch in both tables.
 
         The ledger, the records and the totals change in one step, and the published pair in another. A rerun
-        completes a stopped round. Without new files it changes nothing, and reports the last round again.
+        completes a stopped round. Repeating a finished one changes nothing, and has nothing to report.
 
         The report has one row per month among the round's records: its ``new_files`` and ``new_flights``, and the
         ``published_rows``, ``published_flights`` and ``avg_health`` that readers of the airline table now see.
@@ -45,8 +45,8 @@ class Ingestion:
             with Scratch(self._spark) as scratch:
                 landed = table.attach(_LANDED, landed_records(self._spark, fresh, scratch), change)
             self._totals.add_batch(landed, change)
-        self._totals.publish(lookups, destination, on_written)
-        return snapshot(self._report(table.last_attached(_LANDED), destination))
+        published = self._totals.publish(lookups, destination, on_written)
+        return snapshot(self._report(table.last_attached(_LANDED).where(F.lit(published)), destination))
 
     def ledger(self) -> DataFrame:
         """``source_file``, ``size`` and ``landed_at`` of every file taken in, blank and empty ones too."""

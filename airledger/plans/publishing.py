@@ -75,14 +75,14 @@ def publish_months(
     destination: Destination,
     weights: Weights = STANDARD_WEIGHTS,
     on_written: Progress = log_written,
-) -> None:
+) -> bool:
     """Like ``publish``, but keeps a folder for each month, and rewrites only the months that have changed.
 
     ``stamps`` has a text for every month, which differs whenever the month's rows or scores do. A destination
-    with its own ``partition_by`` is rewritten whole.
+    with its own ``partition_by`` is rewritten whole. Returns whether there was anything to write.
     """
     wanted = {} if destination.partition_by else {str(month): stamp for month, stamp in stamps.items()}
-    _Publication(spark, destination, weights, on_written).run(customers, wanted)
+    return _Publication(spark, destination, weights, on_written).run(customers, wanted)
 
 
 def publish_folder(rows: DataFrame, location: str) -> DataFrame:
@@ -122,7 +122,7 @@ class _Publication:
         self._spark, self._destination, self._weights, self._on_written = spark, destination, weights, on_written
         self._journal = _journal(spark, destination)
 
-    def run(self, customers: MonthlyRows, stamps: dict[str, str]) -> None:
+    def run(self, customers: MonthlyRows, stamps: dict[str, str]) -> bool:
         served = served_folder(self._spark, self._destination)
         serving_main = served == self._destination.folder
         up_to_date = serving_main and stamps and self._journal.latest.get(_MAIN) == stamps
@@ -130,7 +130,7 @@ class _Publication:
         if served and (up_to_date or self._journal.latest.get("unfinished")):
             register_pair(self._spark, served, self._destination.database)
         if up_to_date:
-            return
+            return False
         with Scratch(self._spark) as scratch:
             if serving_main and self._destination.standby:
                 self._renew(_MAIN, self._renew(_STANDBY, customers, stamps), stamps)
@@ -138,6 +138,7 @@ class _Publication:
                 self._renew(_MAIN, lambda months: scratch.snapshot(customers(months)), stamps)
             else:
                 self._renew(_MAIN, customers, stamps)
+        return True
 
     def _renew(self, side: str, customers: MonthlyRows, stamps: dict[str, str]) -> MonthlyRows:
         """Brings one side up to date and serves it. Returns a reader of its customers."""

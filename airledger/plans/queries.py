@@ -2,8 +2,8 @@
 
 Those that write do so in a scratch folder, which lasts as long as the application. Those that
 publish point the tables of ``database`` at that folder. By default they never take over served tables: they
-use the usual database only while it serves none, and otherwise ``TRIAL_DATABASE``. Those
-that replay history take the landed flights in the order of their ``landed_at``.
+use the usual database only while it serves none, and otherwise ``TRIAL_DATABASE``. Those that replay history
+take the landed flights in the order of their ``landed_at``.
 """
 
 from datetime import UTC, datetime

@@ -98,10 +98,12 @@ def read_uniform_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_mixed_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Like ``scan_mixed_flights`` of all files, but raises if some required column is in no file at all."""
-    lines = read_file_lines(spark, delivered_files(spark, folder))
+    files = delivered_files(spark, folder)
+    lines = read_file_lines(spark, files)
     known = F.array_intersect("header", F.lit(list(REQUIRED)))
-    # One complete header settles it, and the search for one usually ends in the first task.
-    if lines.where(F.size(known) == len(REQUIRED)).isEmpty():
+    # One complete header settles it, and the first line of any file usually is one.
+    first_line = _read_text(spark, [file for file in files if file.size and not file.hidden][:1]).limit(1)
+    if with_layout(first_line, F.col("value")).where(F.size(known) == len(REQUIRED)).isEmpty():
         names = lines.select("header").distinct().select(F.explode(known)).distinct()
         _require_columns(REQUIRED, [row[0] for row in names.collect()], folder)
     return bind_records(lines, ["source_file"])
@@ -146,20 +148,18 @@ def _large_file_lines(spark: SparkSession, files: Sequence[ListedFile], keep: Ke
         return _read_text(spark, some, lineSep="\n").withColumns(places).select(*_FILE, *places)
 
     line = without_final_return(F.col("line"))
-    surveyed = lines_of(files).groupBy(*_FILE).agg(
+    inspected = lines_of(files).groupBy(*_FILE).agg(
         F.min_by(line, F.when(line != "", F.struct("split", "line_no"))).alias("header_line"),
         F.count_if(F.lower("line").contains(REQUIRED[0])).alias("header_like"),
         F.count_if(quote_count(F.col("line")) % 2 == 1).alias("unbalanced"),
     )
     is_plain = F.expr(f"contains(lower(header_line), '{REQUIRED[0]}') AND header_like = 1 AND unbalanced = 0")
-    headers = keep(with_layout(surveyed.where(is_plain), F.col("header_line")))
+    headers = keep(with_layout(inspected.where(is_plain), F.col("header_line")))
     plain = {unquote(row.source_file) for row in headers.select("source_file").collect()}
     if plain:
         columns = (*_FILE, "header", "positions")
-        lines = lines_of([file for file in files if file.location in plain])
-        yield join_groups(lines, headers, _FILE).where(line != F.col("header_line")).select(
-            *columns, line.alias("line")
-        )
+        lines = lines_of([file for file in files if file.location in plain]).withColumn("line", line)
+        yield join_groups(lines, headers, _FILE).where("line NOT IN ('', header_line)").select(*columns, "line")
         yield headers.select(*columns, F.lit(None).cast("string").alias("line"))
     if others := [file for file in files if file.location not in plain]:
         yield assemble_lines(lines_of(others), _FILE, keep)

@@ -17,6 +17,8 @@ class Journal:
         while self._holds(bound - 1):
             bound *= 2
         self.length = bisect.bisect_left(range(bound), True, key=lambda number: not self._holds(number))
+        if not self.length and self.folder.names("*.json"):
+            raise FileExistsError(f"{location} holds entries but no first one, so its table cannot be continued")
         self.latest: dict = json.loads(self.folder.read_text(_name(self.length - 1))) if self.length else {}
 
     def append(self, entry: dict) -> None:

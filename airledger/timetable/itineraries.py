@@ -38,9 +38,8 @@ def earliest_arrivals(legs: DataFrame, connection_minutes: int = 45) -> DataFram
     found = search(routes, ["flight_date"], nonstop, extend, beaten)
 
     best = F.min(F.struct("arrive_at", -F.unix_micros("depart_at"), "legs", "depart_at", "itinerary")).alias("best")
-    return found.groupBy(_PAIR).agg(best).select(
-        *_PAIR, "best.depart_at", "best.arrive_at", "best.legs", "best.itinerary"
-    )
+    chosen = found.groupBy(_PAIR).agg(best)
+    return chosen.select(*_PAIR, "best.depart_at", "best.arrive_at", "best.legs", "best.itinerary")
 
 
 def _unbeaten(journeys: DataFrame, *carried: str) -> DataFrame:

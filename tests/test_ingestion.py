@@ -62,7 +62,8 @@ def test_a_round_takes_new_files_in_once_and_survives_stops(spark, tmp_path, fee
         assert published_flights(spark, destination) == [2, 2]
         second = run()
         published = set(tmp_path.glob("gold/**/*"))
-        assert run() == second == {1: (1, 1, 1, 2, 128.5), None: (1, 1, 1, 1, 163.5)}
+        assert run() == {}
+    assert second == {1: (1, 1, 1, 2, 128.5), None: (1, 1, 1, 1, 163.5)}
     assert set(tmp_path.glob("gold/**/*")) == published > february != set()
     assert_equals_a_rebuild(spark, feed, destination)
     ingestion = Ingestion(spark, str(tmp_path / "store"))
