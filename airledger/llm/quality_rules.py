@@ -6,13 +6,14 @@ corpus, and a document is rejected if its own are too far from them, by Jensen-S
 """
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.llm.frames import BLANKS, let, stored, text_or_empty, unused_name, words_of
+from airledger.llm.frames import BLANKS, blanks_as_spaces, let, stored, text_or_empty, unused_name, words_of
 from airledger.sources.scratch import Scratch
 
 # The character classes besides small or caseless letters, blanks, and all other characters:
@@ -70,7 +71,8 @@ def learn_references(docs: DataFrame, rules: QualityRules = STANDARD_QUALITY_RUL
     """
     texts = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     with Scratch(docs.sparkSession) as scratch:
-        counted = texts.where("text != ''").select("lang", F.explode(F.array(_class_counts(F.col("text")))).alias("counts"))
+        classes = _class_counts(F.col("text"), F.length(F.replace(blanks_as_spaces(F.col("text")), F.lit(" "))))
+        counted = texts.where("text != ''").select("lang", F.explode(F.array(classes)).alias("counts"))
         sized = counted.withColumn("chars", _total(F.col("counts"), F.lit(0)))
         # Rounded shares take few values, which bounds the state of their exact median.
         rounded = (F.round(F.col("counts")[kind] / F.col("chars"), 4) for kind in range(len(_RARER_CLASSES) + 3))
@@ -114,7 +116,7 @@ def judge_quality(
         word_distance = F.when(F.size(words) >= rules.word_guard_words, _word_distance(words, known))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
-            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            (F.length(text) - classes[1]).cast("long").alias("word_chars"),
             F.regexp_count(text, F.lit(f"[{_SYMBOLS}]")).cast("long").alias("n_symbols"),
             _duplicate_lines(text).cast("long").alias("n_dup_lines"),
             _repeated_words(words).cast("long").alias("n_repeat_words"),
@@ -122,7 +124,10 @@ def judge_quality(
             word_distance.alias("word_distance"),
         )
 
-    measured = let(words_of(text), lambda words: let(_class_counts(text), lambda classes: measures(words, classes)))
+    def from_words(words: Column) -> Column:
+        return let(_class_counts(text, F.length(F.concat_ws("", words))), lambda classes: measures(words, classes))
+
+    measured = let(words_of(text), from_words)
     # As the output of a generator, the measures are computed once however often later filters use them.
     found = F.col(name := unused_name())
     rows = docs.withColumn(name, F.explode(F.array(measured)))
@@ -139,19 +144,18 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = STANDARD_QUALITY_RUL
     return judge_quality(packed, rules=rules).where("kept").select("row.*")
 
 
-def _class_counts(text: Column) -> Column:
+def _class_counts(text: Column, word_chars: Column) -> Column:
     """The numbers of small or caseless letters, of blanks, of each rarer class, and of all other characters."""
 
-    def counted(rare: Column, blanks: Column) -> Column:
+    def counted(rare: Column, in_words: Column) -> Column:
         def with_others(listed: Column) -> Column:
-            frequent = F.array(F.length(text) - blanks - F.length(rare), blanks)
+            frequent = F.array(in_words - F.length(rare), F.length(text) - in_words)
             return F.concat(frequent, listed, F.array(F.length(rare) - _total(listed, F.lit(0))))
 
         return let(F.array(*(F.length(F.regexp_replace(rare, f"[^[{kind}]]+", "")) for kind in _RARER_CLASSES)), with_others)
 
     rare = F.regexp_replace(text, rf"[a-z{BLANKS}\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}]+", "")
-    blanks = sum(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(blank))) for blank in " \t\n\v\f\r")
-    return let(rare, lambda left: let(blanks, lambda count: counted(left, count)))
+    return let(rare, lambda left: let(word_chars, lambda count: counted(left, count)))
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -160,26 +164,45 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """The words in windows that occur twice. Hashes clear most texts; only the others have their windows sorted."""
-    starts = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS)
-    hashes = F.transform(starts, lambda start: F.xxhash64(*(words[start + skip] for skip in range(_WINDOW_WORDS))))
+    """The words in windows that occur twice. Hashes clear most windows; only the others are compared as text."""
 
-    def window(start: Column) -> Column:
-        return F.struct(F.array_join(F.slice(words, start + 1, _WINDOW_WORDS), " ").alias("words"), start.alias("start"))
+    def twinned(entries: Column, content: Callable[[Column], Column]) -> Column:
+        def in_order(ordered: Column) -> Column:
+            def has_twin(entry: Column, index: Column) -> Column:
+                before, after = (content(F.get(ordered, index + step)) for step in (-1, 1))
+                return (content(entry) == before) | (content(entry) == after)
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(this: Column, index: Column) -> Column:
-            return (this.words == F.get(windows, index - 1).words) | (this.words == F.get(windows, index + 1).words)
+            return F.filter(ordered, has_twin)
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+        return let(F.sort_array(entries), in_order)
 
-    def covered(places: Column) -> Column:
-        gains = F.transform(places, lambda start, index: F.least(F.lit(_WINDOW_WORDS), start - F.get(places, index - 1)))
+    def window(tag: Column) -> Column:
+        start = tag.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.array_join(F.slice(words, start + 1, _WINDOW_WORDS), " ").alias("words"), start.alias("start"))
+
+    def covered(starts: Column) -> Column:
+        gains = F.transform(starts, lambda start, index: F.least(F.lit(_WINDOW_WORDS), start - F.get(starts, index - 1)))
         return _total(gains, F.lit(0))
 
-    exact = let(let(F.sort_array(F.transform(starts, window)), repeated_starts), covered)
-    all_differ = F.size(F.array_distinct(hashes)) > F.size(words) - _WINDOW_WORDS
-    return F.when(F.size(words) <= _WINDOW_WORDS, 0).when(all_differ, 0).otherwise(exact)
+    def counted(hashes: Column) -> Column:
+        # A tag holds a window's hash above its start, since numbers sort far faster than pairs.
+        tags = F.transform(hashes, lambda value, start: F.shiftleft(value, 31) + start)
+        suspects = twinned(tags, lambda tag: F.shiftright(tag, 31))
+        repeated = twinned(F.transform(suspects, window), lambda entry: entry.words)
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(F.sort_array(repeated["start"]), covered))
+
+    return F.coalesce(F.when(F.size(words) > _WINDOW_WORDS, let(_window_hashes(words), counted)), F.lit(0))
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of every five consecutive words, by way of those of two and of four."""
+
+    def widened(values: Column, by: int, combine: Callable[[Column, Column], Column]) -> Column:
+        return let(values, lambda known: F.zip_with(*(F.slice(known, at, F.size(known) - by) for at in (1, by + 1)), combine))
+
+    twos = widened(words, 1, lambda left, right: F.xxhash64(left, right))
+    fours = widened(twos, 2, lambda left, right: left.bitwiseXOR(F.shiftleft(right, 1)))
+    return widened(fours, 1, lambda left, right: left.bitwiseXOR(F.shiftleft(right, 2)))
 
 
 def _class_distance(counts: Column, references: list[Reference]) -> Column:
