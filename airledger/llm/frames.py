@@ -19,7 +19,13 @@ BLOCK_BYTES = 1 << 20
 # What separates words: space, tab, line feed, vertical tab, form feed and carriage return.
 BLANKS = r"\x20\x09-\x0D"
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over on its way to Python and back.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # A task that is repeated after its executor was lost may pack its rows differently. All readers then start over.
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
 
 
 def text_or_empty() -> Column:
@@ -54,7 +60,7 @@ def stored(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
 
     The shuffle files behind it are freed at once, so a job needs disk for its largest step, not for their sum.
     """
-    with preferring(rows.sparkSession, _FREE_SHUFFLES):
+    with preferring(rows.sparkSession, _STEP_SETTINGS):
         return (scratch or Scratch(rows.sparkSession)).snapshot(rows)
 
 
@@ -79,7 +85,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: int | str, limit: int = BL
 
 
 def append_computed(
-    rows: DataFrame, inputs: Sequence[Column], schema: str, compute: Callable[..., Sequence], limit: int = BLOCK_BYTES
+    rows: DataFrame, inputs: Sequence[Column], schema: str, compute: Callable[..., Iterable], limit: int = BLOCK_BYTES
 ) -> DataFrame:
     """Appends the columns ``schema``, which ``compute`` makes from Arrow arrays of the ``inputs``.
 

@@ -23,7 +23,7 @@ from airledger.llm.components import smallest_reachable
 from airledger.llm.frames import append_computed, blocks, stored, text_or_empty
 from airledger.llm.repeats import repeated_records
 from airledger.llm.words import distinct_per_text, is_blank, lower_ascii, runs, shingle_hashes, span_hashes
-from airledger.operators.joins import join_groups
+from airledger.operators.joins import join_groups, join_null_safe
 from airledger.operators.sizing import spread
 from airledger.sources.scratch import Scratch
 
@@ -97,7 +97,7 @@ class _PrefixJoin:
         postings = self._postings(self.groups.where("set_id = group_id"))
         # The fewer rarer shingles a set has, the more of the others it can be similar to.
         promise = F.struct((F.col("size") - F.col("rest")).alias("rarer"), "size", "rest", "group_id")
-        led = join_groups(postings, postings.groupBy("key").agg(F.min(promise).alias("other")), ["key"])
+        led = join_null_safe(postings, postings.groupBy("key").agg(F.min(promise).alias("other")), ["key"])
         leaders = led.where(self._may_link()).select(F.col("group_id").alias("a"), F.col("other.group_id").alias("b"))
         return self._verified(leaders.union(self.groups.select("set_id", "group_id")))
 
@@ -127,7 +127,7 @@ class _PrefixJoin:
     def _prefixes(self) -> DataFrame:
         """Each set's prefix without the shingles that no other set has, and the number of its ``common`` ones."""
         shingles = self._sets.select("set_id", "size", F.explode("shared").alias("key"))
-        counted = join_groups(shingles, shingles.groupBy("key").count().where("count > 1"), ["key"])
+        counted = join_null_safe(shingles, shingles.groupBy("key").count().where("count > 1"), ["key"])
         by_rarity = F.sort_array(F.collect_list(F.struct("count", "key")))["key"]
         ordered = counted.repartition("set_id").groupBy("set_id", "size").agg(by_rarity.alias("keys"))
         common = F.size("keys")
@@ -170,14 +170,14 @@ class _PrefixJoin:
             F.pmod(F.xxhash64("group_id"), "tiles").alias("tile"),
             F.struct("group_id", "class_id", "size", "rest").alias("other"),
         )
-        pairs = join_groups(probes, tiled, ["key", "cell", "tile"]).where(fits)
+        pairs = join_null_safe(probes, tiled, ["key", "cell", "tile"]).where(fits)
         sides = F.struct("group_id", "class_id").alias("a"), F.struct("other.group_id", "other.class_id").alias("b")
         return pairs.select(*sides).distinct()
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         pairs = candidates.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         for side in ("a", "b"):
-            pairs = join_groups(pairs, self._sets.toDF(side, f"size_{side}", f"shared_{side}"), [side])
+            pairs = join_null_safe(pairs, self._sets.toDF(side, f"size_{side}", f"shared_{side}"), [side])
         # As the output of a generator, the overlap is computed once rather than wherever it is used.
         counted = pairs.withColumn("overlap", F.explode(F.array(F.size(F.array_intersect("shared_a", "shared_b")))))
         overlap, union = F.col("overlap"), F.col("size_a") + F.col("size_b") - F.col("overlap")
