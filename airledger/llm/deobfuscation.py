@@ -6,6 +6,8 @@ that of the restored text under a character language model. Text outside such sp
 """
 
 import functools
+import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -92,9 +94,13 @@ def symbol_of(character: str) -> int:
     return ord(character) if character.isalpha() and ord(character) < len(LETTERS) else GAP
 
 
-def readings(span: str) -> list[list[tuple[str, float]]]:
-    """The lattice: for each character, what it may stand for and the channel's cost of that."""
-    lattice, closing_from = [], len(span.rstrip(_CLOSING))
+def readings(span: str) -> Iterator[list[tuple[str, float]]]:
+    """The lattice: for each character, what it may stand for and the channel's cost of that.
+
+    No word has a character four times in a row, so the rest of a longer run stands for nothing.
+    """
+    span = re.sub(r"(.)\1{3,}", r"\1\1\1", span)
+    closing_from = len(span.rstrip(_CLOSING))
     for place, character in enumerate(span):
         lookalikes = _LOOKALIKES.get(character, "") if place < closing_from else ""
         options = [(character, _LITERAL_SIGN if lookalikes else 0.0), *((letter, _SUBSTITUTION) for letter in lookalikes)]
@@ -104,8 +110,7 @@ def readings(span: str) -> list[list[tuple[str, float]]]:
             options.append(("", _SPACING))
         elif 0 < place < closing_from and character == span[place - 1]:
             options.append(("", 0.0 if span.endswith(2 * character, 0, place) else _REPETITION))
-        lattice.append(options)
-    return lattice
+        yield options
 
 
 def _suspect_spans(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

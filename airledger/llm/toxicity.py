@@ -1,7 +1,7 @@
 """Toxicity scores that disguised spelling does not evade.
 
-Each text is first restored by ``deobfuscation``. The restored text is scored by a noisy-OR model: each *cue* that
-it holds, a word or the beginning of one, makes it toxic with a learned chance. So a few slurs in a long text
+Each text is first restored by ``deobfuscation``. The restored text is scored by a noisy-OR model: each word makes
+it toxic with the learned chance of its strongest *cue*, the word or a beginning of it. So slurs in a long text
 count as much as in a short one, and harmless words add nothing however many there are.
 """
 
@@ -21,14 +21,15 @@ from airledger.llm.frames import append_computed, stored, text_or_empty
 from airledger.llm.words import distinct_per_text, runs, shingle_hashes, span_hashes
 from airledger.sources.scratch import Scratch
 
-# A word's first four and first five letters are cues too, so that its other inflections are recognised.
-_STEM_LETTERS = (4, 5)
+# A word's beginnings of so many letters are cues too, so that its other inflections are recognised.
+_STEM_LETTERS = (4, 5, 6, 8)
 _CUES_PER_WORD = 1 + len(_STEM_LETTERS)
 # The odds that any one cue is really a sign of toxicity, and the toxic share of the documents that hold such a cue.
 _PRIOR_LOG_ODDS, _REAL_PRECISION = -5.0, 0.95
+# A cue's chance counts so many more clean documents, so that one sighting of a rare cue is not enough.
+_CAUTION = 4.0
 # In sharing out blame, every cue counts as seen in so many more clean documents, so one that explains nothing fades.
 _DOUBT, _UNEXPLAINED, _MIN_BLAME, _ITERATIONS = 1.0, 1e-3, 0.02, 30
-_BLOCK_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -77,10 +78,11 @@ class ToxicityClassifier:
             cues, offsets = _cues(decoder.restore(texts))
             numbers = pc.index_in(pa.array(cues), pa.array(known)).fill_null(-1).to_numpy()
             hits = np.flatnonzero(numbers >= 0)
-            numbers, offsets = distinct_per_text(numbers[hits], np.searchsorted(hits, offsets))
-            return [1 - np.exp(np.bincount(owners_of(offsets), log_misses[numbers], len(texts)))]
+            words = np.flatnonzero(changes(hits // _CUES_PER_WORD))
+            strongest = np.minimum.reduceat(log_misses[numbers[hits]], words)
+            return [1 - np.exp(np.bincount(owners_of(np.searchsorted(hits[words], offsets)), strongest, len(texts)))]
 
-        return append_computed(docs, [F.make_valid_utf8(text_or_empty())], "score DOUBLE", predict, _BLOCK_BYTES)
+        return append_computed(docs, [F.make_valid_utf8(text_or_empty())], "score DOUBLE", predict)
 
 
 def _cues(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +117,7 @@ def _weigh_cues(evidence: pa.Table, toxic_share: float) -> tuple[np.ndarray, np.
     seen = evidence["seen"].to_numpy()[firsts]
     for_it, against_it = np.log(_REAL_PRECISION / toxic_share), np.log((1 - toxic_share) / (1 - _REAL_PRECISION))
     belief = logistic(_PRIOR_LOG_ODDS + toxic * for_it - (seen - toxic) * against_it)
-    blame = chances = belief * toxic / (seen + 0.5)
+    blame = chances = belief * toxic / (seen + _CAUTION)
     for _ in range(_ITERATIONS):
         explained = 1 - (1 - _UNEXPLAINED) * np.exp(np.bincount(document_of, np.log1p(-blame)[cue_of]))
         blame = blame * np.bincount(cue_of, 1 / explained[document_of]) / (seen + _DOUBT)
