@@ -10,7 +10,8 @@ WITH legs AS (
      AND onward.sched_dep BETWEEN inbound.sched_arr + INTERVAL 45 MINUTE AND inbound.sched_arr + INTERVAL 180 MINUTE
     QUALIFY row_number() OVER (PARTITION BY inbound.leg_id, onward.dest ORDER BY onward.sched_dep, onward.leg_id) = 1
 ), waits AS (
-    SELECT planned.*, if(broken AND legs.left_at <= landed + INTERVAL 1440 MINUTE, epoch(legs.left_at - landed) / 60, NULL) AS wait
+    SELECT planned.*,
+           if(broken AND legs.left_at <= landed + INTERVAL 1440 MINUTE, epoch(legs.left_at - landed) / 60, NULL) AS wait
     FROM planned ASOF LEFT JOIN legs
       ON legs.op_carrier = planned.op_carrier AND legs.origin = airport AND legs.dest = target
      AND legs.left_at >= landed + INTERVAL 30 MINUTE
