@@ -5,7 +5,7 @@ Menus, shouting, symbol spam and keyword lists don't. Each language's reference
 corpus, and a document is rejected if its own are too far from them, by Jensen-Shannon distance.
 """
 
-import json
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -154,7 +154,9 @@ def _class_counts(text: Column, word_chars: Column) -> Column:
 
         return let(F.array(*(F.length(F.regexp_replace(rare, f"[^[{kind}]]+", "")) for kind in _RARER_CLASSES)), with_others)
 
-    rare = F.regexp_replace(text, rf"[a-z{BLANKS}\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}]+", "")
+    # A class that lists its characters one by one is tested by a table, and clears most of a text at half the cost.
+    not_plain = F.regexp_replace(text, f"[{string.ascii_lowercase} ]+", "")
+    rare = F.regexp_replace(not_plain, rf"[{BLANKS}\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}]+", "")
     return let(rare, lambda left: let(word_chars, lambda count: counted(left, count)))
 
 
@@ -195,14 +197,8 @@ def _repeated_words(words: Column) -> Column:
 
 
 def _window_hashes(words: Column) -> Column:
-    """A hash of every five consecutive words, by way of those of two and of four."""
-
-    def widened(values: Column, by: int, combine: Callable[[Column, Column], Column]) -> Column:
-        return let(values, lambda known: F.zip_with(*(F.slice(known, at, F.size(known) - by) for at in (1, by + 1)), combine))
-
-    twos = widened(words, 1, lambda left, right: F.xxhash64(left, right))
-    fours = widened(twos, 2, lambda left, right: left.bitwiseXOR(F.shiftleft(right, 1)))
-    return widened(fours, 1, lambda left, right: left.bitwiseXOR(F.shiftleft(right, 2)))
+    starts = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS)
+    return F.transform(starts, lambda start: F.xxhash64(*(words[start + skip] for skip in range(_WINDOW_WORDS))))
 
 
 def _class_distance(counts: Column, references: list[Reference]) -> Column:
@@ -218,7 +214,8 @@ def _word_distance(words: Column, references: list[Reference]) -> Column:
     vocabulary = sorted({word for reference in references for word in reference.words})
     if not vocabulary:
         return F.lit(None).cast("double")
-    known = F.from_json(F.lit(json.dumps([reference.words for reference in references])), "array<map<string,double>>")
+    tables = (F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values()))) for _, shares in references)
+    known = F.array(*(table.cast("map<string,double>") for table in tables))
     short = F.filter(words, lambda word: F.length(word) <= max(map(len, vocabulary)))
     common = F.filter(F.transform(short, lambda word: F.lower(word)), lambda word: word.isin(vocabulary))
 
@@ -230,10 +227,12 @@ def _word_distance(words: Column, references: list[Reference]) -> Column:
         return F.transform(F.array_distinct(found), entry)
 
     def distance(own: Column, other: Column) -> Column:
-        both = F.filter(own, lambda entry: F.map_contains_key(other, entry.word))
-        rests = (1 - _total(shares, F.lit(0.0)) for shares in (both["share"], F.map_values(other)))
-        terms = F.transform(both, lambda entry: _shared_information(entry.share, other[entry.word]))
-        return _distance(F.array_append(terms, _shared_information(*rests)))
+        def over(both: Column) -> Column:
+            rests = (1 - _total(shares, F.lit(0.0)) for shares in (both["share"], F.map_values(other)))
+            terms = F.transform(both, lambda entry: _shared_information(entry.share, other[entry.word]))
+            return _distance(F.array_append(terms, _shared_information(*rests)))
+
+        return let(F.filter(own, lambda entry: other[entry.word].isNotNull()), over)
 
     return let(let(common, histogram), lambda own: F.array_min(F.transform(known, lambda other: distance(own, other))))
 
