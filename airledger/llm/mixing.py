@@ -17,8 +17,8 @@ from airledger.sources.scratch import Scratch
 
 _KEYS = ["doc_id", "source", "size"]
 _NEWTON_STEPS = 200
-# A source's documents queue for an extra copy in so many bins, of which only one has to be sorted.
-_BINS = 4096
+# A source's documents queue for an extra copy in so many bins. One is binned again, and one of those is sorted.
+_BINS, _LEVELS = 256, 2
 
 
 def word_count() -> Column:
@@ -130,17 +130,24 @@ def _round(rated: DataFrame, seed: int) -> DataFrame:
     fraction = F.col("rate") - whole
     luck = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_KEYS), 12) + 0.5) / 2.0**52
     turn = F.when(fraction > 0, luck * (1 - fraction) / (luck * (1 - fraction) + fraction * (1 - luck)))
-    queued = rated.withColumn("turn", turn).withColumn("bin", F.floor(F.col("turn") * _BINS))
+    queued, source = rated.withColumn("turn", turn), Window.partitionBy("source")
 
-    bins = queued.groupBy("source", "target", "bin").agg(F.sum(size).alias("queued"), F.sum(whole * size).alias("sure"))
-    source = Window.partitionBy("source")
-    ahead = F.sum("queued").over(source.orderBy(F.asc_nulls_last("bin"))) - F.col("queued")
-    roomy = bins.withColumn("room", F.col("target") - F.sum("sure").over(source) - ahead).where("room > 0 AND bin >= 0")
-    last_bins = stored(roomy.groupBy("source").agg(F.max("bin").alias("last_bin"), F.min("room").alias("room")))
+    def bin_at(level: int) -> Column:
+        return F.floor(F.col("turn") * _BINS**level)
+
+    # The last bin of each source in which a copy is still to be had, and the words left when its turn comes.
+    room = (F.max("target") - F.sum(whole * size)).alias("room")
+    last_bins = stored(rated.groupBy("source").agg(F.lit(0).alias("last_bin"), room))
+    for level in range(1, _LEVELS + 1):
+        inside = join_groups(queued, last_bins, ["source"]).where(bin_at(level - 1) == F.col("last_bin"))
+        bins = inside.groupBy("source", "room", bin_at(level).alias("bin")).agg(F.sum(size).alias("size"))
+        roomy = bins.withColumn("room", F.col("room") - (F.sum(size).over(source.orderBy("bin")) - size))
+        reached = F.max("bin").alias("last_bin"), F.min("room").alias("room")
+        last_bins = stored(roomy.where("room > 0").groupBy("source").agg(*reached))
 
     placed = join_groups(queued, last_bins, ["source"], "left")
-    in_last = F.coalesce(F.col("bin") == F.col("last_bin"), F.lit(False))
+    in_last = F.coalesce(bin_at(_LEVELS) == F.col("last_bin"), F.lit(False))
     half_way = F.sum(size).over(source.orderBy("turn", "doc_id", "size")) - size / 2
     last = placed.where(in_last).withColumn("extra", half_way <= F.col("room"))
-    others = placed.where(~in_last).withColumn("extra", F.col("bin") < F.col("last_bin"))
+    others = placed.where(~in_last).withColumn("extra", bin_at(_LEVELS) < F.col("last_bin"))
     return others.union(last).withColumn("copies", (whole + F.when(F.col("extra"), 1).otherwise(0)).cast("int"))
