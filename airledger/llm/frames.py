@@ -19,10 +19,11 @@ BLOCK_BYTES = 1 << 20
 # What separates words: space, tab, line feed, vertical tab, form feed and carriage return.
 BLANKS = r"\x20\x09-\x0D"
 
+# A batch of texts is held several times over on its way to Python and back.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 _STEP_SETTINGS = {
+    _BATCH_SETTING: _BATCH_BYTES,
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A batch of texts is held several times over on its way to Python and back.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # A task that is repeated after its executor was lost may pack its rows differently. All readers then start over.
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
 }
@@ -89,8 +90,11 @@ def append_computed(
 ) -> DataFrame:
     """Appends the columns ``schema``, which ``compute`` makes from Arrow arrays of the ``inputs``.
 
-    It is called on blocks sized by the first input, which bounds a task's memory by its longest row.
+    It is called on blocks sized by the first input, which bounds a task's memory by its longest row. Spark reads its
+    limit on Arrow batches only when the result is computed, so a session that has none is given a small one for good.
     """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, None) or _BATCH_BYTES)
     added = StructType.fromDDL(schema)
     names = rows.drop(*added.names).columns
     fed = rows.select(*map(quoted, names), *inputs).toDF(*(f"c{i}" for i in range(len(names) + len(inputs))))
@@ -102,5 +106,7 @@ def append_computed(
         for block in blocks(batches, carried, limit):
             made = [pc.cast(column, kind) for column, kind in zip(compute(*block.columns[carried:]), types)]
             yield pa.record_batch([*block.columns[:carried], *made], names=result.names)
+        # The worker outlives its task.
+        pa.default_memory_pool().release_unused()
 
     return fed.mapInArrow(extend, result).toDF(*names, *added.names)
