@@ -103,7 +103,9 @@ def readings(span: str) -> Iterator[list[tuple[str, float]]]:
     closing_from = len(span.rstrip(_CLOSING))
     for place, character in enumerate(span):
         lookalikes = _LOOKALIKES.get(character, "") if place < closing_from else ""
-        options = [(character, _LITERAL_SIGN if lookalikes else 0.0), *((letter, _SUBSTITUTION) for letter in lookalikes)]
+        options = [
+            (character, _LITERAL_SIGN if lookalikes else 0.0), *((letter, _SUBSTITUTION) for letter in lookalikes)
+        ]
         if character in _INVISIBLE:
             options = [("", 0.0)]
         elif place < closing_from and character in _SPACERS:

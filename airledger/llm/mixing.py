@@ -27,7 +27,12 @@ def word_count() -> Column:
 
 
 def plan_mix(
-    docs: DataFrame, weights: DataFrame, volume: float = 1.0, max_copies: int = 2, size: Column | None = None, seed: int = 0
+    docs: DataFrame,
+    weights: DataFrame,
+    volume: float = 1.0,
+    max_copies: int = 2,
+    size: Column | None = None,
+    seed: int = 0,
 ) -> DataFrame:
     """How often the mix takes each document.
 
@@ -53,7 +58,12 @@ def plan_mix(
 
 
 def mix(
-    docs: DataFrame, weights: DataFrame, volume: float = 1.0, max_copies: int = 2, size: Column | None = None, seed: int = 0
+    docs: DataFrame,
+    weights: DataFrame,
+    volume: float = 1.0,
+    max_copies: int = 2,
+    size: Column | None = None,
+    seed: int = 0,
 ) -> DataFrame:
     """The rows of ``docs``, each as often as ``plan_mix`` takes its document."""
     measured, copies = unused_name(), unused_name()
@@ -78,10 +88,14 @@ def _targets(cells: DataFrame, weights: DataFrame, volume: float, cap: int, scra
     while True:
         full = (weight > 0) & (level * weight >= limit)
         total, count, used, open_weight = sources.agg(
-            F.sum("source_size"), F.count_if(full), F.sum(F.when(full, limit).otherwise(0)), F.sum(F.when(~full, weight))
+            F.sum("source_size"), F.count_if(full), F.sum(F.when(full, limit).otherwise(0)), F.sum(
+                F.when(~full, weight)
+            )
         ).first()
         if count == limited or not open_weight:
-            return sources.select("source", "source_size", F.least(level * weight, limit.cast("double")).alias("target"))
+            return sources.select(
+                "source", "source_size", F.least(level * weight, limit.cast("double")).alias("target")
+            )
         level, limited = max(level, (volume * total - used) / open_weight), count
 
 

@@ -79,7 +79,9 @@ class QualityClassifier:
         if len(examples):
             features, values = (examples[name].combine_chunks() for name in ("features", "values"))
             rows = SparseRows(features.values.to_numpy(), values.values.to_numpy(), features.offsets.to_numpy())
-            machine.fit(rows, examples["label"].to_numpy(), training.steps, training.batch, training.pace, training.decay)
+            machine.fit(
+                rows, examples["label"].to_numpy(), training.steps, training.batch, training.pace, training.decay
+            )
         return cls(machine, buckets, metadata)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -93,7 +95,9 @@ class QualityClassifier:
 
 
 def _categories(metadata: Sequence[Column]) -> Column:
-    hashed = (F.pmod(F.xxhash64(F.lit(number), column), F.lit(_METADATA_BUCKETS)) for number, column in enumerate(metadata))
+    hashed = (
+        F.pmod(F.xxhash64(F.lit(number), column), F.lit(_METADATA_BUCKETS)) for number, column in enumerate(metadata)
+    )
     return F.array(*hashed).cast("array<int>")
 
 

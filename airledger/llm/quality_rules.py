@@ -76,7 +76,9 @@ def learn_references(docs: DataFrame, rules: QualityRules = STANDARD_QUALITY_RUL
         sized = counted.withColumn("chars", _total(F.col("counts"), F.lit(0)))
         # Rounded shares take few values, which bounds the state of their exact median.
         rounded = (F.round(F.col("counts")[kind] / F.col("chars"), 4) for kind in range(len(_RARER_CLASSES) + 3))
-        typical = sized.groupBy("lang").agg(F.array(*map(F.median, rounded)).alias("classes"), F.sum("chars").alias("chars"))
+        typical = sized.groupBy("lang").agg(
+            F.array(*map(F.median, rounded)).alias("classes"), F.sum("chars").alias("chars")
+        )
         languages = typical.orderBy(F.desc("chars"), "lang").limit(rules.languages).collect()
 
         word = F.col("word")
@@ -86,7 +88,9 @@ def learn_references(docs: DataFrame, rules: QualityRules = STANDARD_QUALITY_RUL
         counts = counts.where(F.col("lang").isin([row.lang for row in languages]) | F.col("lang").isNull())
         word_totals = dict(counts.groupBy("lang").sum("count").collect())
         place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-        common = counts.where(word.rlike(r"^\p{L}+$")).withColumn("place", place).where(F.col("place") <= rules.common_words)
+        common = counts.where(word.rlike(r"^\p{L}+$")).withColumn("place", place).where(
+            F.col("place") <= rules.common_words
+        )
         shares = {lang: {} for lang in word_totals}
         for lang, text, count in common.select("lang", "word", "count").collect():
             shares[lang][text] = count / word_totals[lang]
@@ -131,7 +135,9 @@ def judge_quality(
     # As the output of a generator, the measures are computed once however often later filters use them.
     found = F.col(name := unused_name())
     rows = docs.withColumn(name, F.explode(F.array(measured)))
-    base_failed = (found.n_words < rules.min_words) | (100 * found.n_repeat_words > rules.max_repeat_percent * found.n_words)
+    base_failed = (found.n_words < rules.min_words) | (
+        100 * found.n_repeat_words > rules.max_repeat_percent * found.n_words
+    )
     odd_classes = (found.class_distance**2 - rules.max_class_distance**2) * F.length(text) > rules.class_noise_bits
     odd_words = (found.word_distance**2 - rules.max_word_distance**2) * found.n_words > rules.word_noise_bits
     verdict = {"base_failed": base_failed, "kept": ~base_failed & ~F.coalesce(odd_classes | odd_words, F.lit(False))}
@@ -152,7 +158,9 @@ def _class_counts(text: Column, word_chars: Column) -> Column:
             frequent = F.array(in_words - F.length(rare), F.length(text) - in_words)
             return F.concat(frequent, listed, F.array(F.length(rare) - _total(listed, F.lit(0))))
 
-        return let(F.array(*(F.length(F.regexp_replace(rare, f"[^[{kind}]]+", "")) for kind in _RARER_CLASSES)), with_others)
+        return let(
+            F.array(*(F.length(F.regexp_replace(rare, f"[^[{kind}]]+", "")) for kind in _RARER_CLASSES)), with_others
+        )
 
     # A class that lists its characters one by one is tested by a table, and clears most of a text at half the cost.
     not_plain = F.regexp_replace(text, f"[{string.ascii_lowercase} ]+", "")
@@ -180,10 +188,14 @@ def _repeated_words(words: Column) -> Column:
 
     def window(tag: Column) -> Column:
         start = tag.bitwiseAND(2**31 - 1).cast("int")
-        return F.struct(F.array_join(F.slice(words, start + 1, _WINDOW_WORDS), " ").alias("words"), start.alias("start"))
+        return F.struct(
+            F.array_join(F.slice(words, start + 1, _WINDOW_WORDS), " ").alias("words"), start.alias("start")
+        )
 
     def covered(starts: Column) -> Column:
-        gains = F.transform(starts, lambda start, index: F.least(F.lit(_WINDOW_WORDS), start - F.get(starts, index - 1)))
+        gains = F.transform(
+            starts, lambda start, index: F.least(F.lit(_WINDOW_WORDS), start - F.get(starts, index - 1))
+        )
         return _total(gains, F.lit(0))
 
     def counted(hashes: Column) -> Column:

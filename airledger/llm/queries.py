@@ -98,7 +98,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_weights(docs: DataFrame) -> DataFrame:
-    """Gives the sources the ``SOURCE_WEIGHTS`` in turn, by code point and with null last. Only their names are sorted."""
+    """Gives the sources the ``SOURCE_WEIGHTS`` in turn, by code point and with null last."""
     turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(SOURCE_WEIGHTS)
     return docs.select("source").distinct().withColumn("weight", F.lit(list(SOURCE_WEIGHTS))[turn])
 
@@ -109,7 +109,9 @@ def production_model(spark: SparkSession, tokenizer_dir: str | None = None) -> P
 
 
 def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    return read_corpus_table(spark, data_dir, "labels").where(~held_out()).select("doc_id", F.col(column).alias("label"))
+    return read_corpus_table(spark, data_dir, "labels").where(~held_out()).select(
+        "doc_id", F.col(column).alias("label")
+    )
 
 
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:

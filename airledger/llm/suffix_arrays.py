@@ -30,7 +30,9 @@ class SuffixArray:
             equal_so_far = equal_so_far[difference == 0]
         return np.minimum(lengths, self._depth)
 
-    def occurrences(self, lowest: np.ndarray, highest: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def occurrences(
+        self, lowest: np.ndarray, highest: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """For each pattern, the start and end of the part of ``order`` that begins with it, by binary search.
 
         A pattern is a row of 8-byte words: filled up with zeros in ``lowest``, and with ones in ``highest``.

@@ -57,8 +57,12 @@ def judge_captures(captures: DataFrame, entries: DataFrame, slice_days: int = SL
     last_change = F.max(_slice(F.coalesce("valid_to", "valid_from"), slice_days))
     listed = stored(intervals.groupBy("pattern").agg(last_change.alias("last_slice")))
     # Nothing changes after a pattern's last slice, which therefore stands for all later ones.
-    slices = F.sequence(_slice(F.col("valid_from"), slice_days), F.least(_slice(F.col("valid_to"), slice_days), "last_slice"))
-    sliced = stored(join_groups(intervals, listed, ["pattern"]).withColumn("slice", F.explode(slices)).drop("last_slice"))
+    slices = F.sequence(
+        _slice(F.col("valid_from"), slice_days), F.least(_slice(F.col("valid_to"), slice_days), "last_slice")
+    )
+    sliced = stored(
+        join_groups(intervals, listed, ["pattern"]).withColumn("slice", F.explode(slices)).drop("last_slice")
+    )
 
     # A URL is looked up no deeper than any pattern goes, however long it is.
     depth = _located(F.col("pattern"), lambda labels, folders: F.array(F.size(labels), F.size(folders)))
@@ -70,7 +74,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame, slice_days: int = SL
 
     fetched = F.col("fetched_at").cast("timestamp")
     probes = captures.where(fetched.isNotNull()).select("url", "fetched_at", F.inline(_located(F.col("url"), lookups)))
-    probes = join_groups(probes, listed, ["pattern"]).withColumn("slice", F.least(_slice(fetched, slice_days), "last_slice"))
+    probes = join_groups(probes, listed, ["pattern"]).withColumn(
+        "slice", F.least(_slice(fetched, slice_days), "last_slice")
+    )
     valid = (F.col("valid_from") <= fetched) & (F.col("valid_to").isNull() | (fetched < F.col("valid_to")))
     matches = join_groups(probes, sliced, ["pattern", "slice"]).where(valid)
     decisive = F.max(F.struct("depth", (F.col("action") == "block").alias("blocked"), *_ENTRY, "valid_from"))

@@ -57,7 +57,9 @@ def write_archives(captures: DataFrame, location: str, min_bytes: int = 0, archi
         records = _records(attach(described, revisits, ["record_id"]))
         archives = records.mapInArrow(lambda batches: _archives(batches, archive_bytes), "archive BINARY")
         # The text writer passes bytes on as they are, and brings Spark's commit protocol on every store.
-        archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1).text(location, lineSep="\0")
+        archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1).text(
+            location, lineSep="\0"
+        )
     folder = Folder(captures.sparkSession, location)
     for name in folder.names("part-*.txt"):
         folder.rename(name, f"{name.removesuffix('.txt')}.warc.gz")
@@ -116,7 +118,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     wanted = join_groups(responses, stored(revisits.select("payload_digest").distinct()), ["payload_digest"], "semi")
     payloads = wanted.select("payload_digest", "payload").dropDuplicates(["payload_digest"])
     missing = F.raise_error(F.format_string("no response for the revisit %s", "record_id"))
-    filled = join_groups(revisits, payloads, ["payload_digest"], "left").withColumn("payload", F.coalesce("payload", missing))
+    filled = join_groups(revisits, payloads, ["payload_digest"], "left").withColumn(
+        "payload", F.coalesce("payload", missing)
+    )
     return responses.unionByName(filled)
 
 
@@ -186,7 +190,9 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for headers, block in parse_records(content.as_py()):
                     if (kind := headers.get("warc-type")) in ("response", "revisit"):
                         head, payload = split_response(headers, block)
-                        rows.append({"headers": headers, "http_head": head, "payload": payload if kind == "response" else None})
+                        rows.append(
+                            {"headers": headers, "http_head": head, "payload": payload if kind == "response" else None}
+                        )
                         size += len(block) + sum(map(len, headers.values()))
                     if size >= BLOCK_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, _RECORDS)

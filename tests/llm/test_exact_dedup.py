@@ -39,7 +39,9 @@ def test_an_insertion_changes_only_the_chunks_around_it(spark):
 @pytest.mark.parametrize("chunking", [Chunking(), Chunking(4, 20, fingerprint_bits=1)], ids=["standard", "colliding"])
 def test_only_identical_texts_are_grouped(spark, chunking):
     long = prose(3, 20_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "a b", "a  b", "a b ", "A b", "b a", "y", "z", long, long, long + ".", *["hot"] * 50]
+    texts = [
+        *ODD_TEXTS, *ODD_TEXTS, "a b", "a  b", "a b ", "A b", "b a", "y", "z", long, long, long + ".", *["hot"] * 50
+    ]
     groups = {}
     for doc_id, text in enumerate(texts):
         groups.setdefault(text or "", []).append(doc_id)

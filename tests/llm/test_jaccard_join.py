@@ -44,7 +44,9 @@ def dense_corpus(seed):
 def test_the_threshold_odd_texts_families_and_chains(spark):
     rng, base, long, drifting = random.Random(0), words(1, 150), words(2, 40_000), words(3, 400)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "One Two", "one\ttwo", "ÄB", "äb", " ".join(long), " ".join(long[4000:])]
-    texts += [" ".join(words(4, 104)[:count]) for count in (104, 79)] + [" ".join(words(5, 104)[:count]) for count in (104, 78)]
+    texts += [" ".join(words(4, 104)[:count]) for count in (104, 79)] + [
+        " ".join(words(5, 104)[:count]) for count in (104, 78)
+    ]
     texts += [" ".join(f"edit{copy}" if rng.random() < 0.015 else word for word in base) for copy in range(80)]
     texts += [" ".join(drifting[start : start + 104]) for start in range(0, 290, 12)]
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
@@ -83,7 +85,9 @@ def test_an_empty_table(spark):
 
 def test_components_of_a_shuffled_chain_and_a_hub(spark):
     chain = random.Random(1).sample(range(200), 200)
-    links = spark.createDataFrame([*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 900))], "a LONG, b LONG")
+    links = spark.createDataFrame(
+        [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 900))], "a LONG, b LONG"
+    )
     with Scratch(spark) as scratch:
         roots = dict(smallest_reachable(links, scratch).collect())
     assert roots == dict.fromkeys(range(1, 200), 0) | dict.fromkeys([*range(501, 900), 999], 500)

@@ -64,6 +64,8 @@ def test_a_model_of_another_kind_is_refused():
 
 
 def test_the_query_on_sample_documents(spark, small_dir, library):
-    rows = encoded_documents(spark, small_dir).join(read_corpus_table(spark, small_dir, "documents"), "doc_id").collect()
+    rows = encoded_documents(spark, small_dir).join(
+        read_corpus_table(spark, small_dir, "documents"), "doc_id"
+    ).collect()
     assert len(rows) == 200 and all(row.round_trip and row.n_tokens == len(row.token_ids) for row in rows)
     assert [row.token_ids for row in rows] == library.encode([row.text for row in rows])

@@ -36,7 +36,9 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
 
 
 def test_an_interaction_of_a_word_with_metadata_is_learned(spark):
-    docs = documents(spark, [(n, ["left", "rite"][n % 2]) for n in range(40)]).withColumn("kind", F.col("doc_id") % 4 > 1)
+    docs = documents(
+        spark, [(n, ["left", "rite"][n % 2]) for n in range(40)]
+    ).withColumn("kind", F.col("doc_id") % 4 > 1)
     labels = {n: int(n % 4 in (1, 2)) for n in range(40)}
     classifier = QualityClassifier.fit(docs, labels_of(spark, labels.items()), [F.col("kind")], SMALL)
     assert {row.doc_id: round(row.score) for row in classifier.score(docs).collect()} == labels
@@ -60,7 +62,9 @@ def test_without_examples_every_score_is_a_half(spark):
 
 
 def test_the_sample_is_bounded_and_holds_only_documents_that_exist(spark):
-    sample = labelled_sample(documents(spark, [(n, "a") for n in range(9)]), labels_of(spark, ((n, 1) for n in range(99))), 5)
+    sample = labelled_sample(
+        documents(spark, [(n, "a") for n in range(9)]), labels_of(spark, ((n, 1) for n in range(99))), 5
+    )
     assert sample.count() == 5
 
 

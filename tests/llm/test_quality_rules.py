@@ -43,7 +43,9 @@ def test_base_measures_match_brute_force(spark):
     rng, twice = random.Random(1), "a b c d e x a b c d e "
     texts = [*ODD_TEXTS, "a " * 5, "a " * 6, "x\r\nx\nx\n \n \n", prose(1, 30_000) + " " + prose(1, 100)]
     texts += [twice + " ".join(map(str, range(count))) for count in (38, 39)]
-    texts += ["".join(rng.choices(["a ", "b ", "\n", "#", "\xa0", "\t", "🙂"], [9, 9, 4, 1, 1, 1, 1], k=n)) for n in range(90)]
+    texts += [
+        "".join(rng.choices(["a ", "b ", "\n", "#", "\xa0", "\t", "🙂"], [9, 9, 4, 1, 1, 1, 1], k=n)) for n in range(90)
+    ]
     judged = judge_quality(documents(spark, enumerate(texts)), references={})
     assert list(map(tuple, judged.orderBy("doc_id").select(*BASE).collect())) == [base_measures(t or "") for t in texts]
 

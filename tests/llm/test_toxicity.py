@@ -28,7 +28,9 @@ DISGUISES = {
 
 @pytest.fixture(scope="module")
 def corpus(spark):
-    return documents(spark, [(n, f"{prose(n)} {INSULTS[n % 3] if n < 30 else ''} {prose(-n - 999)}") for n in range(150)])
+    return documents(
+        spark, [(n, f"{prose(n)} {INSULTS[n % 3] if n < 30 else ''} {prose(-n - 999)}") for n in range(150)]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -38,14 +40,20 @@ def characters(corpus):
 
 @pytest.fixture(scope="module")
 def classifier(spark, corpus):
-    labels = spark.createDataFrame([*((n, int(n < 30)) for n in range(150)), (None, 1), (7, None)], "doc_id LONG, label INT")
-    return ToxicityClassifier.fit(with_clashing_columns(corpus.union(documents(spark, enumerate(ODD_TEXTS, 100)))), labels)
+    labels = spark.createDataFrame(
+        [*((n, int(n < 30)) for n in range(150)), (None, 1), (7, None)], "doc_id LONG, label INT"
+    )
+    return ToxicityClassifier.fit(
+        with_clashing_columns(corpus.union(documents(spark, enumerate(ODD_TEXTS, 100)))), labels
+    )
 
 
 def test_disguises_are_undone_and_plain_text_is_left_alone(spark, characters):
     plain = [prose(500), "In 2024, 15 of 30 paid $5!!!", "the fool", ""]
     texts = [*plain, *(f"the {disguise}, of" for disguise in DISGUISES)]
-    restored = [row.restored for row in deobfuscate(documents(spark, enumerate(texts)), characters).orderBy("doc_id").collect()]
+    restored = [
+        row.restored for row in deobfuscate(documents(spark, enumerate(texts)), characters).orderBy("doc_id").collect()
+    ]
     assert restored == [*map(str.lower, plain), *(f"the {word}, of" for word in DISGUISES.values())]
 
 

@@ -25,7 +25,16 @@ def judged(spark, captures, entries, **options):
 
 
 def test_entries_become_intervals(spark):
-    rows = [("block", 0), ("block", 0), ("remove", 5), ("allow", 100), ("remove", 100), ("BLOCK", 400), ("?", 7), ("block", None)]
+    rows = [
+        ("block", 0),
+        ("block", 0),
+        ("remove", 5),
+        ("allow", 100),
+        ("remove", 100),
+        ("BLOCK", 400),
+        ("?", 7),
+        ("block", None),
+    ]
     intervals = validity_intervals(entries_of(spark, [("spam", "A.example.", *row) for row in rows]))
     assert [tuple(row)[1:] for row in intervals.orderBy("valid_from").collect()] == [
         ("a.example", "block", day(0), day(5)),
@@ -35,7 +44,11 @@ def test_entries_become_intervals(spark):
 
 
 def test_boundaries_spellings_and_missing_values(spark):
-    entries = [("spam", "bad.example", "block", 10), ("spam", "bad.example", "remove", 50), (None, "bad.example/ok", "allow", 20)]
+    entries = [
+        ("spam", "bad.example", "block", 10),
+        ("spam", "bad.example", "remove", 50),
+        (None, "bad.example/ok", "allow", 20),
+    ]
     cases = [
         ("http://bad.example/", 9, False),
         ("http://bad.example/", 10, True),
@@ -52,7 +65,9 @@ def test_boundaries_spellings_and_missing_values(spark):
         (None, 30, False),
         ("", 30, False),
     ]
-    found = judged(spark, [case[:2] for case in cases], [*entries, ("spam", None, "block", 0), ("spam", "", "block", 0)])
+    found = judged(
+        spark, [case[:2] for case in cases], [*entries, ("spam", None, "block", 0), ("spam", "", "block", 0)]
+    )
     assert [row.blocked for row in found] == [case[2] for case in cases]
     assert all(carries_clashing_columns(row, "pattern") for row in found)
 
@@ -68,7 +83,9 @@ def test_verdicts_match_a_replay_of_the_lists(spark, slice_days):
         in_order = sorted(entries, key=lambda entry: (entry[3], actions.index(entry[2])))
         state = {(name, pattern): action for name, pattern, action, since in in_order if since <= time}
         active = [key for key, action in state.items() if action != "remove" and f".{key[1]}/" in f".{url}"]
-        return max(((patterns.index(key[1]), state[key] == "block", *key) for key in active), default=(0, False, None, None))[1:]
+        return max(
+            ((patterns.index(key[1]), state[key] == "block", *key) for key in active), default=(0, False, None, None)
+        )[1:]
 
     found = judged(spark, captures, entries, slice_days=slice_days)
     assert [(row.blocked, row.list_name, row.pattern) for row in found] == [replay(*capture) for capture in captures]

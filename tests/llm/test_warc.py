@@ -37,15 +37,21 @@ def members(folder):
 
 
 def test_equal_payloads_are_stored_once_and_all_come_back(spark, tmp_path):
-    payloads = [(1, TRAP), (3, TRAP), (2, TRAP), (4, None), (5, b""), (6, b"x" * (17 << 20)), (7, b"y"), (7, b"y"), (None, b"y")]
+    payloads = [
+        (1, TRAP), (3, TRAP), (2, TRAP), (4, None), (5, b""), (6, b"x" * (17 << 20)), (7, b"y"), (7, b"y"), (None, b"y")
+    ]
     records = archive(spark, tmp_path / "out", payloads, archive_bytes=500)
     index = index_records(records).orderBy("page_id").collect()
-    assert [(row.page_id, row.refers_to) for row in index if row.record_type == "revisit"] == [(None, 7), (1, 3), (2, 3), (4, 5)]
+    assert [
+        (row.page_id, row.refers_to) for row in index if row.record_type == "revisit"
+    ] == [(None, 7), (1, 3), (2, 3), (4, 5)]
     expected = {page_id: payload or b"" for page_id, payload in payloads}
     assert len(index) == len(payloads)
     for row in index:
         payload = expected[row.page_id]
-        assert (row.payload_bytes, row.payload_digest) == (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
+        assert (row.payload_bytes, row.payload_digest) == (
+            len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        )
     assert sum(TRAP in member for member in members(tmp_path / "out")) == 1
     assert {row.page_id: bytes(row.payload) for row in resolve_revisits(records).collect()} == expected
 
