@@ -87,9 +87,8 @@ class _PrefixJoin:
         sizes = stored(_set_sizes(texts, width), scratch)
         linkable = stored(self._linkable(_shared_shingles(texts, width, sizes, scratch), sizes), scratch)
         copies = stored(_smallest_per(linkable.select("doc_id", "digest"), "digest", "doc_id", "set_id"), scratch)
-        self.members = join_groups(sizes, copies, ["doc_id"], "left").withColumn(
-            "set_id", F.coalesce("set_id", "doc_id")
-        )
+        placed = join_groups(sizes, copies, ["doc_id"], "left")
+        self.members = placed.withColumn("set_id", F.coalesce("set_id", "doc_id"))
         distinct = join_groups(linkable, copies.where("doc_id = set_id"), ["doc_id"])
         self._sets = distinct.select("set_id", F.col("n_shingles").alias("size"), "shared")
         self.groups = stored(_smallest_per(stored(self._prefixes(), scratch), "digest", "set_id", "group_id"), scratch)
@@ -177,9 +176,8 @@ class _PrefixJoin:
         return pairs.select(*sides).distinct()
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        pairs = candidates.where("a != b").select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        ).distinct()
+        ordered = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+        pairs = candidates.where("a != b").select(*ordered).distinct()
         for side in ("a", "b"):
             pairs = join_null_safe(pairs, self._sets.toDF(side, f"size_{side}", f"shared_{side}"), [side])
         # As the output of a generator, the overlap is computed once rather than wherever it is used.

@@ -87,11 +87,9 @@ def _targets(cells: DataFrame, weights: DataFrame, volume: float, cap: int, scra
     level, limited = 0.0, -1
     while True:
         full = (weight > 0) & (level * weight >= limit)
-        total, count, used, open_weight = sources.agg(
-            F.sum("source_size"), F.count_if(full), F.sum(F.when(full, limit).otherwise(0)), F.sum(
-                F.when(~full, weight)
-            )
-        ).first()
+        of_full = F.count_if(full), F.sum(F.when(full, limit).otherwise(0))
+        sums = sources.agg(F.sum("source_size"), *of_full, F.sum(F.when(~full, weight)))
+        total, count, used, open_weight = sums.first()
         if count == limited or not open_weight:
             return sources.select(
                 "source", "source_size", F.least(level * weight, limit.cast("double")).alias("target")

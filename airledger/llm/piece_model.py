@@ -44,9 +44,8 @@ class PieceModel:
         ids = {text: number for number, text in enumerate(texts) if kinds[number] == _NORMAL}
         if trainer.get(_MODEL_KIND) != _BYTE_PAIR or not trainer.get(_BYTE_FALLBACK):
             raise ValueError("only byte-pair models with byte fallback are supported")
-        if normalizer.get(_CHARACTER_MAP) or normalizer.get(_SQUEEZE_SPACES, 1) or not normalizer.get(
-            _LEADING_SPACE, 1
-        ):
+        normalises = normalizer.get(_CHARACTER_MAP) or normalizer.get(_SQUEEZE_SPACES, 1)
+        if normalises or not normalizer.get(_LEADING_SPACE, 1):
             raise ValueError("only models that add a leading space and normalise nothing else are supported")
         if set(kinds) - {_NORMAL, _UNKNOWN, _CONTROL, _BYTE} or any(" " in text.lstrip(" ") for text in ids):
             raise ValueError("user-defined pieces and pieces that span words are not supported")
@@ -87,9 +86,8 @@ class PieceModel:
             joined = (across < on_left) & (across <= on_right)
             apart[pending[joined]] = False
             going = ~joined & (np.minimum(on_left, on_right) < _NEVER)
-            pending, left, right = pending[going], (
-                left + (on_left <= on_right)
-            )[going], (right + (on_left > on_right))[going]
+            left, right = left + (on_left <= on_right), right + (on_left > on_right)
+            pending, left, right = pending[going], left[going], right[going]
         return apart
 
     def _index_merges(self, ids: dict[str, int], ranks: list[int]) -> None:

@@ -19,7 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.llm.arrays import binary_array, changes, flat_bytes, list_array, offsets_of, portions, ranges, stable_order
+from airledger.llm.arrays import (
+    binary_array,
+    changes,
+    flat_bytes,
+    list_array,
+    offsets_of,
+    portions,
+    ranges,
+    stable_order,
+)
 from airledger.llm.frames import append_computed, text_or_empty
 from airledger.llm.piece_model import SPACE_MARK, PairMemo, PieceModel
 from airledger.llm.suffix_arrays import SuffixArray

@@ -88,9 +88,8 @@ def learn_references(docs: DataFrame, rules: QualityRules = STANDARD_QUALITY_RUL
         counts = counts.where(F.col("lang").isin([row.lang for row in languages]) | F.col("lang").isNull())
         word_totals = dict(counts.groupBy("lang").sum("count").collect())
         place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-        common = counts.where(word.rlike(r"^\p{L}+$")).withColumn("place", place).where(
-            F.col("place") <= rules.common_words
-        )
+        ranked = counts.where(word.rlike(r"^\p{L}+$")).withColumn("place", place)
+        common = ranked.where(F.col("place") <= rules.common_words)
         shares = {lang: {} for lang in word_totals}
         for lang, text, count in common.select("lang", "word", "count").collect():
             shares[lang][text] = count / word_totals[lang]
@@ -135,9 +134,8 @@ def judge_quality(
     # As the output of a generator, the measures are computed once however often later filters use them.
     found = F.col(name := unused_name())
     rows = docs.withColumn(name, F.explode(F.array(measured)))
-    base_failed = (found.n_words < rules.min_words) | (
-        100 * found.n_repeat_words > rules.max_repeat_percent * found.n_words
-    )
+    repetitive = 100 * found.n_repeat_words > rules.max_repeat_percent * found.n_words
+    base_failed = (found.n_words < rules.min_words) | repetitive
     odd_classes = (found.class_distance**2 - rules.max_class_distance**2) * F.length(text) > rules.class_noise_bits
     odd_words = (found.word_distance**2 - rules.max_word_distance**2) * found.n_words > rules.word_noise_bits
     verdict = {"base_failed": base_failed, "kept": ~base_failed & ~F.coalesce(odd_classes | odd_words, F.lit(False))}

@@ -109,9 +109,8 @@ def production_model(spark: SparkSession, tokenizer_dir: str | None = None) -> P
 
 
 def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    return read_corpus_table(spark, data_dir, "labels").where(~held_out()).select(
-        "doc_id", F.col(column).alias("label")
-    )
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.where(~held_out()).select("doc_id", F.col(column).alias("label"))
 
 
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:

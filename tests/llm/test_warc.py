@@ -84,7 +84,8 @@ def test_small_payloads_stay_until_the_archives_are_deduplicated_again(spark, tm
 
 def test_foreign_archives_are_read_and_damaged_ones_are_named(spark, tmp_path):
     info = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
-    response = b"WARC/1.0\r\nwarc-type: response\r\nWARC-Target-URI: dns:a\r\n b\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    response = b"WARC/1.0\r\nwarc-type: response\r\nWARC-Target-URI: dns:a\r\n b\r\n"
+    response += b"Content-Length: 3\r\n\r\nabc\r\n\r\n"
     (tmp_path / "plain.warc").write_bytes(info + response)
     assert [(row.url, row.payload) for row in read_archives(spark, str(tmp_path)).collect()] == [("dns:a b", b"abc")]
     # Cut short on purpose.
