@@ -30,6 +30,8 @@ from airledger.sources.scratch import Scratch
 
 # Long texts are read in stretches of so many windows, which bounds every row and array made from them.
 _STRETCH = 1 << 16
+# An anchor is crowded if its pieces would fill more than one part in so many of a bucket.
+_ANCHORS_PER_BUCKET = 8
 _ANCHORED = np.dtype([("key", np.int64), ("doc_id", np.int64), ("start", np.int32), ("windows", np.int32)])
 _PIECES = "key BIGINT, bytes BINARY, doc_id BIGINT, start INT"
 
@@ -52,7 +54,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100, bucket_piece
     with Scratch(docs.sparkSession) as scratch:
         suspects = stored(_suspects(stretches, min_bytes, anchor_sizes[0]), scratch)
         pieces = stored(_earliest_copies(_cut_out(stretches, suspects, min_bytes)), scratch)
-        pieces = _thin_out(pieces, min_bytes, anchor_sizes[1:], bucket_pieces, scratch)
+        pieces = _thin_out(pieces, min_bytes, anchor_sizes[1:], -(-bucket_pieces // _ANCHORS_PER_BUCKET), scratch)
         originals = _original_windows(pieces, min_bytes, bucket_pieces)
         spans = stored(_removed_spans(suspects.select("doc_id", F.inline("pieces")), originals, min_bytes))
     marked = attach(docs, spans, ["doc_id"]).withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
@@ -192,7 +194,9 @@ def _recut(batches: Iterable[pa.RecordBatch], window: int, anchor: int) -> Itera
         records, starts = _split_by_anchor(block, window, anchor)
         sizes = records["windows"] + window - 1
         cut = binary_array(flat_bytes(block["bytes"])[0][ranges(starts, sizes)], offsets_of(sizes)).cast(pa.binary())
-        yield pa.record_batch({"key": records["key"], "bytes": cut, "doc_id": records["doc_id"], "start": records["start"]})
+        yield pa.record_batch(
+            {"key": records["key"], "bytes": cut, "doc_id": records["doc_id"], "start": records["start"]}
+        )
 
 
 def _first_occurrences(pieces: pa.Table, window: int) -> pa.Table:
