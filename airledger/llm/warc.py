@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.llm.frames import BLOCK_BYTES, attach, blocks, let, stored, unused_name
-from airledger.llm.warc_format import compressed_record, parse_records, split_response
+from airledger.llm.warc_format import compressed_record, join_response, parse_records, split_response
 from airledger.operators.joins import join_groups
 from airledger.sources.scratch import Scratch
 from airledger.sources.storage import Folder, literal_path
@@ -43,7 +43,8 @@ def write_archives(captures: DataFrame, location: str, min_bytes: int = 0, archi
     Among equal payloads of at least ``min_bytes``, the capture with the largest ``page_id`` is the response; a null
     id is the smallest. Smaller payloads are all responses, and so are different ones whose SHA-1 collides.
     A null payload is empty, a null time is the start of 1970, and a null URL or id leaves its header out.
-    Characters that a header cannot hold are %-escaped. Identical rows give identical records.
+    Characters that a header cannot hold are %-escaped, and an HTTP head is made to end at its only blank line.
+    Identical rows give identical records.
     """
     described = _described(captures)
     with Scratch(captures.sparkSession) as scratch:
@@ -160,8 +161,8 @@ def _records(planned: DataFrame) -> DataFrame:
         "Page-ID": F.col("page_id").cast("string"),
         "Content-Type": F.lit("application/http;msgtype=response"),
     }
-    block = F.when(revisit, F.col("http_head")).otherwise(F.concat("http_head", "payload"))
-    return planned.select(*(value.alias(name) for name, value in headers.items()), block.alias("block"))
+    payload = F.when(revisit, F.lit(b"")).otherwise(F.col("payload")).alias("payload")
+    return planned.select(*(value.alias(name) for name, value in headers.items()), "http_head", payload)
 
 
 def _archives(batches: Iterable[pa.RecordBatch], archive_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -171,9 +172,9 @@ def _archives(batches: Iterable[pa.RecordBatch], archive_bytes: int) -> Iterator
         return pa.record_batch({"archive": pa.array([bytes(ended[:-1])], pa.binary())})
 
     archive = bytearray()
-    for rows in blocks(batches, "block"):
+    for rows in blocks(batches, "payload"):
         for headers in rows.to_pylist():
-            block = headers.pop("block")
+            block = join_response(headers.pop("http_head"), headers.pop("payload"))
             archive += compressed_record(headers, block)
             if len(archive) >= archive_bytes:
                 yield finished(archive)

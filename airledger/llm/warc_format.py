@@ -2,10 +2,13 @@
 
 import gzip
 import io
+import re
 from collections.abc import Iterator
 from urllib.parse import quote
 
 _END_OF_HEADERS = b"\r\n\r\n"
+# Some servers end their lines with a bare line feed.
+_END_OF_HTTP_HEAD = re.compile(rb"\n\r?\n")
 # What may stand in a header as it is: all visible ASCII characters. Others, line breaks above all, are %-escaped.
 _VISIBLE = "".join(map(chr, range(0x21, 0x7F)))
 
@@ -48,5 +51,20 @@ def split_response(headers: dict[str, str], block: bytes) -> tuple[bytes | None,
     """The HTTP head of a record, with its closing blank line, and the payload. Other blocks are all payload."""
     if not headers.get("content-type", "").startswith("application/http"):
         return None, block
-    head, blank_line, payload = block.partition(_END_OF_HEADERS)
-    return head + blank_line, payload
+    end = _head_length(block) or len(block)
+    return block[:end], block[end:]
+
+
+def join_response(head: bytes, payload: bytes) -> bytes:
+    """The block of a record, from which ``split_response`` gets the same payload back.
+
+    For that, a head must end at its first blank line. Any other head is rewritten to, and keeps all its other lines.
+    """
+    if _head_length(head) != len(head):
+        head = b"\r\n".join(filter(None, head.splitlines())) + _END_OF_HEADERS
+    return head + payload
+
+
+def _head_length(block: bytes) -> int | None:
+    blank_line = _END_OF_HTTP_HEAD.search(block)
+    return blank_line and blank_line.end()

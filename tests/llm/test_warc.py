@@ -7,7 +7,9 @@ import zlib
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from airledger.llm import warc
 from airledger.llm.queries import archived_pages
 from airledger.llm.warc import index_records, read_archives, resolve_revisits, write_archives
 from airledger.statements import statement
@@ -94,6 +96,30 @@ def test_foreign_archives_are_read_and_damaged_ones_are_named(spark, tmp_path):
         read_archives(spark, str(tmp_path)).collect()
 
 
+def test_payloads_come_back_whole_whatever_their_http_head(spark, tmp_path):
+    status, payload = b"HTTP/1.1 200 OK", b"\nfirst\r\n\r\nsecond\n\nthird"
+    # Heads made up to be malformed, and how each is stored.
+    heads = {
+        status: status + b"\r\n\r\n",
+        status + b"\r\n": status + b"\r\n\r\n",
+        status + b"\nA: b\n\n": status + b"\nA: b\n\n",
+        status + b"\r\n\r\nA: b\r\n\r\n": status + b"\r\nA: b\r\n\r\n",
+        b"": b"\r\n\r\n",
+    }
+    rows = [(page_id, None, NOON, head, payload) for page_id, head in enumerate(heads)]
+    write_archives(spark.createDataFrame(rows, CAPTURES), str(tmp_path / "out"), min_bytes=1000)
+    records = read_archives(spark, str(tmp_path / "out")).orderBy("page_id").collect()
+    assert [(row.http_head, row.payload) for row in records] == [(head, payload) for head in heads.values()]
+
+
+def test_different_payloads_with_one_digest_all_stay_responses(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "payload_digest", lambda payload: F.length(payload).cast("string"))
+    payloads = [(1, b"ab"), (2, b"cd"), (3, b"efg"), (4, b"efg")]
+    records = resolve_revisits(archive(spark, tmp_path / "out", payloads)).orderBy("page_id").collect()
+    assert [(row.page_id, row.payload) for row in records] == payloads
+    assert [row.page_id for row in records if row.record_type == "revisit"] == [3]
+
+
 def test_an_empty_table(spark, tmp_path):
     assert index_records(archive(spark, tmp_path / "out", [])).isEmpty()
 
