@@ -1,11 +1,12 @@
 """DataFrame helpers that the corpus operators share."""
 
+import itertools
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -76,6 +77,16 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return carried.join(facts.withColumnsRenamed(names).hint("shuffle_hash"), same_key, "left").drop(*names.values())
 
 
+def numbered(rows: DataFrame, order: Column, name: str) -> DataFrame:
+    """Appends each row's place in ``order``, from 0. Ranges of rows are counted, and then numbered side by side."""
+    part = unused_name()
+    ranged = stored(rows.repartitionByRange(order).withColumn(part, F.spark_partition_id()))
+    sizes = dict(ranged.groupBy(part).count().collect())
+    firsts = itertools.accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    within = F.row_number().over(Window.partitionBy(part).orderBy(order)).cast("long") - 1
+    return ranged.withColumn(name, F.lit(list(firsts))[F.col(part)] + within).drop(part)
+
+
 def blocks(batches: Iterable[pa.RecordBatch], column: int | str, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cuts batches into blocks whose ``column`` holds about ``limit`` bytes or list elements. Rows stay whole."""
     for batch in batches:

@@ -2,13 +2,13 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.llm import pieces, warc
 from airledger.llm.exact_dedup import exact_duplicates
 from airledger.llm.examples import held_out
-from airledger.llm.frames import text_or_empty
+from airledger.llm.frames import numbered, text_or_empty
 from airledger.llm.jaccard_join import near_duplicate_classes
 from airledger.llm.mixing import plan_mix
 from airledger.llm.passage_dedup import remove_repeated_passages
@@ -99,8 +99,9 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_weights(docs: DataFrame) -> DataFrame:
     """Gives the sources the ``SOURCE_WEIGHTS`` in turn, by code point and with null last."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(SOURCE_WEIGHTS)
-    return docs.select("source").distinct().withColumn("weight", F.lit(list(SOURCE_WEIGHTS))[turn])
+    sources = numbered(docs.select("source").distinct(), F.asc_nulls_last("source"), "place")
+    weight = F.lit(list(SOURCE_WEIGHTS))[(F.col("place") % len(SOURCE_WEIGHTS)).cast("int")]
+    return sources.select("source", weight.alias("weight"))
 
 
 def production_model(spark: SparkSession, tokenizer_dir: str | None = None) -> PieceModel:

@@ -36,6 +36,14 @@ def test_excess_is_shared_again_until_no_target_is_above_its_limit(spark):
     assert_near_targets(plan, 2)
 
 
+def test_weights_go_round_across_many_ranges_of_sources(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    names = [*sorted(f"site{number}" for number in range(500)), None]
+    weights = source_weights(corpus(session, dict.fromkeys(reversed(names), [1, 1])))
+    assert dict(weights.collect()) == {name: (3, 1, 2)[place % 3] for place, name in enumerate(names)}
+
+
 def test_rates_are_exponential_in_size_and_meet_the_targets_however_the_rows_lie(spark, foreign_spark):
     rng = random.Random(1)
     sizes = {source: [int(rng.lognormvariate(3, 1.2)) + 1 for _ in range(300)] for source in ("down", "up", "none")}
