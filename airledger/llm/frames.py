@@ -37,14 +37,9 @@ def text_or_empty() -> Column:
 
 def words_of(text: Column) -> Column:
     """The runs of characters other than blanks. Splitting at one character takes half the time of a pattern."""
-    return F.array_remove(F.split(blanks_as_spaces(text), " "), "")
-
-
-def blanks_as_spaces(text: Column) -> Column:
-    """``text`` with a space in place of every other blank."""
     for blank in "\t\n\v\f\r":
         text = F.replace(text, F.lit(blank), F.lit(" "))
-    return text
+    return F.array_remove(F.split(text, " "), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -5,7 +5,6 @@ Menus, shouting, symbol spam and keyword lists don't. Each language's reference
 corpus, and a document is rejected if its own are too far from them, by Jensen-Shannon distance.
 """
 
-import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -13,12 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.llm.frames import BLANKS, blanks_as_spaces, let, stored, text_or_empty, unused_name, words_of
+from airledger.llm.frames import BLANKS, let, stored, text_or_empty, unused_name, words_of
 from airledger.sources.scratch import Scratch
 
-# The character classes besides small or caseless letters, blanks, and all other characters:
-# capitals, digits, the marks that end clauses, and other punctuation.
-_RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", ".,。、，", r"\p{P}&&[^.,。、，]")
+# The character classes besides small or caseless letters, and all other characters:
+# blanks, capitals, digits, the marks that end clauses, and other punctuation.
+_RARER_CLASSES = (BLANKS, r"\p{Lu}\p{Lt}", r"\p{N}", ".,。、，", r"\p{P}&&[^.,。、，]")
+_SMALL_LATIN = "".join(filter(str.islower, map(chr, range(256))))
 _SYMBOLS = "#*$%&|<>"
 _WINDOW_WORDS = 5
 
@@ -71,11 +71,11 @@ def learn_references(docs: DataFrame, rules: QualityRules = STANDARD_QUALITY_RUL
     """
     texts = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     with Scratch(docs.sparkSession) as scratch:
-        classes = _class_counts(F.col("text"), F.length(F.replace(blanks_as_spaces(F.col("text")), F.lit(" "))))
+        classes = let(_rare_characters(F.col("text")), lambda rare: _class_counts(F.col("text"), rare))
         counted = texts.where("text != ''").select("lang", F.explode(F.array(classes)).alias("counts"))
         sized = counted.withColumn("chars", _total(F.col("counts"), F.lit(0)))
         # Rounded shares take few values, which bounds the state of their exact median.
-        rounded = (F.round(F.col("counts")[kind] / F.col("chars"), 4) for kind in range(len(_RARER_CLASSES) + 3))
+        rounded = (F.round(F.col("counts")[kind] / F.col("chars"), 4) for kind in range(len(_RARER_CLASSES) + 2))
         typical = sized.groupBy("lang").agg(
             F.array(*map(F.median, rounded)).alias("classes"), F.sum("chars").alias("chars")
         )
@@ -114,23 +114,23 @@ def judge_quality(
     known = list((learn_references(docs, rules) if references is None else references).values())
     text = text_or_empty()
 
-    def measures(words: Column, classes: Column) -> Column:
+    def measures(words: Column, rare: Column, classes: Column) -> Column:
         class_distance = F.when(F.length(text) >= rules.class_guard_chars, _class_distance(classes, known))
         word_distance = F.when(F.size(words) >= rules.word_guard_words, _word_distance(words, known))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             (F.length(text) - classes[1]).cast("long").alias("word_chars"),
-            F.regexp_count(text, F.lit(f"[{_SYMBOLS}]")).cast("long").alias("n_symbols"),
+            F.regexp_count(rare, F.lit(f"[{_SYMBOLS}]")).cast("long").alias("n_symbols"),
             _duplicate_lines(text).cast("long").alias("n_dup_lines"),
             _repeated_words(words).cast("long").alias("n_repeat_words"),
             class_distance.alias("class_distance"),
             word_distance.alias("word_distance"),
         )
 
-    def from_words(words: Column) -> Column:
-        return let(_class_counts(text, F.length(F.concat_ws("", words))), lambda classes: measures(words, classes))
+    def from_parts(words: Column, rare: Column) -> Column:
+        return let(_class_counts(text, rare), lambda classes: measures(words, rare, classes))
 
-    measured = let(words_of(text), from_words)
+    measured = let(words_of(text), lambda words: let(_rare_characters(text), lambda rare: from_parts(words, rare)))
     # As the output of a generator, the measures are computed once however often later filters use them.
     found = F.col(name := unused_name())
     rows = docs.withColumn(name, F.explode(F.array(measured)))
@@ -148,22 +148,32 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = STANDARD_QUALITY_RUL
     return judge_quality(packed, rules=rules).where("kept").select("row.*")
 
 
-def _class_counts(text: Column, word_chars: Column) -> Column:
-    """The numbers of small or caseless letters, of blanks, of each rarer class, and of all other characters."""
+def _rare_characters(text: Column) -> Column:
+    """``text`` without small or caseless letters, spaces, full stops and commas: a few percent of prose."""
+    # A class that lists its characters one by one is tested by a table, and clears most of a text cheaply.
+    not_plain = F.regexp_replace(text, f"[{_SMALL_LATIN} .,]+", "")
+    return F.regexp_replace(not_plain, r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "")
 
-    def counted(rare: Column, in_words: Column) -> Column:
-        def with_others(listed: Column) -> Column:
-            frequent = F.array(in_words - F.length(rare), F.length(text) - in_words)
-            return F.concat(frequent, listed, F.array(F.length(rare) - _total(listed, F.lit(0))))
 
-        return let(
-            F.array(*(F.length(F.regexp_replace(rare, f"[^[{kind}]]+", "")) for kind in _RARER_CLASSES)), with_others
-        )
+def _class_counts(text: Column, rare: Column) -> Column:
+    """The numbers of small or caseless letters, of each rarer class, and of all other characters.
+
+    Patterns are matched against the text's ``rare`` characters only.
+    """
+
+    def occurrences(character: str) -> Column:
+        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+    def besides_letters(in_rare: Column) -> Column:
+        blanks, capitals, digits, marks, punctuation = (in_rare[kind] for kind in range(len(_RARER_CLASSES)))
+        blanks, marks = blanks + occurrences(" "), marks + occurrences(".") + occurrences(",")
+        return F.array(blanks, capitals, digits, marks, punctuation, F.length(rare) - _total(in_rare, F.lit(0)))
+
+    def with_letters(counts: Column) -> Column:
+        return F.array_prepend(counts, F.length(text) - _total(counts, F.lit(0)))
 
-    # A class that lists its characters one by one is tested by a table, and clears most of a text at half the cost.
-    not_plain = F.regexp_replace(text, f"[{string.ascii_lowercase} ]+", "")
-    rare = F.regexp_replace(not_plain, rf"[{BLANKS}\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}]+", "")
-    return let(rare, lambda left: let(word_chars, lambda count: counted(left, count)))
+    listed = F.array(*(F.length(F.regexp_replace(rare, f"[^[{kind}]]+", "")) for kind in _RARER_CLASSES))
+    return let(let(listed, besides_letters), with_letters)
 
 
 def _duplicate_lines(text: Column) -> Column:

@@ -68,6 +68,13 @@ def test_references_ignore_a_minority_of_junk_and_include_the_null_language(spar
     assert (references["en"].words, references[None].words) == ({"ab": 4 / 7}, {"zu": 1.0})
 
 
+def test_characters_of_any_script_fall_into_their_classes(spark):
+    classes = ["aéßµªжλ日\u0301", " \t\n\r", "AÉЖǅ", "1²٣", ".,。、，", "!¿«-", "$×\xa0🙂"]
+    text = "".join(classes)
+    shares = learn_references(documents(spark, [(1, text)]))["en"].classes
+    assert shares == pytest.approx([len(members) / len(text) for members in classes], abs=1e-4)
+
+
 def test_junk_that_passes_the_base_rules_is_dropped_and_prose_is_kept(spark):
     keywords = " ".join(word for word in words(52, 900) if len(word) > 4)
     junk = [prose(50).upper(), " | ".join(words(51, 120)), keywords, " ".join(map(str, range(200))), None]
