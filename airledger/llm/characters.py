@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import flat_bytes, offsets_of
-from airledger.llm.frames import blocks, text_or_empty
+from airledger.llm.frames import blocks, stored, text_or_empty
+from airledger.sources.scratch import Scratch
 
 GAP = ord(" ")
 # Whether each code point of the basic plane is a letter. Others are looked up as its last, which is none.
@@ -24,6 +25,7 @@ LETTERS = np.strings.isalpha(np.arange(0x10000, dtype=np.uint32).view("U1"))
 _ORDER = 4
 _BITS = 16
 _CONTEXT = (1 << _BITS * (_ORDER - 1)) - 1
+_BASE_CHANCE = 1 / 256
 
 
 def lower_code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,22 +50,58 @@ class CharacterModel:
                 followers[gram >> _BITS] += 1
 
     @classmethod
-    def count(cls, docs: DataFrame, max_grams: int = 300_000) -> "CharacterModel":
-        """Counts the grams of every text, and keeps the ``max_grams`` most frequent, which bounds the model."""
+    def count(cls, docs: DataFrame, max_grams: int = 300_000) -> "CharacterModel | CharacterTable":
+        """Counts the grams of every text. More than ``max_grams`` are too many for a task, and stay in a table.
+
+        No gram is dropped, and both forms give the same chances.
+        """
         counts = docs.select(F.make_valid_utf8(text_or_empty())).mapInArrow(_gram_counts, "gram BIGINT, count BIGINT")
-        totals = counts.groupBy("gram").agg(F.sum("count").alias("count"))
-        return cls(dict(totals.orderBy(F.desc("count"), "gram").limit(max_grams).collect()))
+        scratch = Scratch(docs.sparkSession)
+        totals = stored(counts.groupBy("gram").agg(F.sum("count").alias("count")), scratch)
+        if totals.count() > max_grams:
+            return CharacterTable(totals)
+        with scratch:
+            return cls(dict(totals.collect()))
 
     def step(self, context: int, symbol: int) -> tuple[int, float]:
         """The context after ``symbol``, and the symbol's cost in nats. A gap after a gap is free."""
-        if symbol == GAP == context & (1 << _BITS) - 1:
-            return context, 0.0
-        gram, chance = context << _BITS | symbol, 1 / 256
+        after, gram = advance(context, symbol)
+        if gram is None:
+            return after, 0.0
+        chance = _BASE_CHANCE
         for length, (level, totals, followers) in enumerate(zip(self._counts, self._totals, self._followers), 1):
             ending = gram & (1 << _BITS * length) - 1
             if kinds := followers[ending >> _BITS]:
                 chance = (level[ending] + kinds * chance) / (totals[ending >> _BITS] + kinds)
-        return gram & _CONTEXT, -math.log(chance)
+        return after, -math.log(chance)
+
+
+class CharacterTable:
+    """The same model as a table of ``gram`` and ``count``, which may have any size and is asked by joins."""
+
+    def __init__(self, counts: DataFrame):
+        self._counts = counts
+
+    def chances(self, grams: DataFrame) -> DataFrame:
+        """Each ``gram`` with the ``chance`` of its last symbol after the others, whether it was counted or not."""
+        rated = grams.select("gram", F.lit(_BASE_CHANCE).alias("chance"))
+        context = F.shiftrightunsigned("ending", _BITS).alias("context")
+        smoothed = F.expr("coalesce((coalesce(seen, 0) + kinds * chance) / (total + kinds), chance) AS chance")
+        for length in range(1, _ORDER + 1):
+            ending = F.col("gram").bitwiseAND((1 << _BITS * length) - 1 if length < _ORDER else -1).alias("ending")
+            level = self._counts.groupBy(ending).agg(F.sum("count").alias("seen"))
+            totals = level.groupBy(context).agg(F.sum("seen").alias("total"), F.count("*").alias("kinds"))
+            keyed = rated.select("*", ending).select("*", context)
+            rated = keyed.join(level, "ending", "left").join(totals, "context", "left").select("gram", smoothed)
+        return rated
+
+
+def advance(context: int, symbol: int) -> tuple[int, int | None]:
+    """The context after ``symbol``, and the gram that it ends. A gap after a gap ends none."""
+    if symbol == GAP == context & (1 << _BITS) - 1:
+        return context, None
+    gram = context << _BITS | symbol
+    return gram & _CONTEXT, gram
 
 
 def _gram_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

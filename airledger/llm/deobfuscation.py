@@ -6,17 +6,20 @@ that of the restored text under a character language model. Text outside such sp
 """
 
 import functools
+import itertools
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.characters import GAP, LETTERS, CharacterModel, lower_code_points
-from airledger.llm.frames import append_computed, text_or_empty
+from airledger.llm.characters import GAP, LETTERS, CharacterModel, CharacterTable, advance, lower_code_points
+from airledger.llm.frames import append_computed, attach, stored, text_or_empty, unused_name
 from airledger.llm.words import runs
+from airledger.sources.scratch import Scratch
 
 # The letters that a sign is commonly written for. An asterisk masks a vowel.
 _LOOKALIKES = {
@@ -35,6 +38,8 @@ _INVISIBLE = "­​‌‍⁠"
 _SUBSTITUTION, _LITERAL_SIGN, _SPACING, _REPETITION = 1.0, 8.0, 0.5, 2.0
 # Paths that are this much worse than the best are given up.
 _BEAM = 25.0
+# A span has many more grams than bytes, so spans are listed and rated in small blocks.
+_SPAN_BLOCK_BYTES = 1 << 15
 
 
 class Deobfuscator:
@@ -42,51 +47,45 @@ class Deobfuscator:
 
     def __init__(self, model: CharacterModel):
         self._model = model
-        self._step = functools.lru_cache(1 << 17)(model.step)
-        self.decode = functools.lru_cache(1 << 16)(self._viterbi)
+        step = functools.lru_cache(1 << 17)(model.step)
+        self.decode = functools.lru_cache(1 << 16)(functools.partial(_viterbi, step))
 
     def __reduce__(self) -> tuple:
         return type(self), (self._model,)
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case, with each suspect span replaced by its likeliest reading."""
-        points, offsets = lower_code_points(texts)
-        whole = points.tobytes().decode("utf-32-le")
-        starts, ends = _suspect_spans(points, offsets)
-        spans, firsts = list(zip(starts.tolist(), ends.tolist())), np.searchsorted(starts, offsets).tolist()
-        restored = []
-        for place, text_end, first, last in zip(offsets.tolist(), offsets[1:].tolist(), firsts, firsts[1:]):
-            parts = []
-            for start, end in spans[first:last]:
-                parts += whole[place:start], self.decode(whole[start:end])
-                place = end
-            restored.append("".join([*parts, whole[place : text_end - 1]]))
-        return pa.array(restored, pa.string())
-
-    def _viterbi(self, span: str) -> str:
-        """Keeps the cheapest path for each context of the language model. A path is a linked list of outputs."""
-        paths = {GAP: (0.0, None)}
-        for options in readings(span):
-            limit, following = min(cost for cost, _ in paths.values()) + _BEAM, {}
-            for context, (cost, path) in paths.items():
-                for output, channel_cost in options if cost <= limit else ():
-                    after, model_cost = self._step(context, symbol_of(output)) if output else (context, 0.0)
-                    total = cost + channel_cost + model_cost
-                    if after not in following or total < following[after][0]:
-                        following[after] = total, (path, output)
-            paths = following
-        _, path = paths[min(paths, key=lambda context: paths[context][0] + self._step(context, GAP)[1])]
-        outputs = []
-        while path:
-            path, output = path
-            outputs.append(output)
-        return "".join(reversed(outputs))
-
-
-def deobfuscate(docs: DataFrame, model: CharacterModel) -> DataFrame:
+        return _restore(texts, itertools.repeat(self.decode))
+
+
+def deobfuscate(docs: DataFrame, model: CharacterModel | CharacterTable) -> DataFrame:
     """Appends each row's ``restored`` text, in lower case. Null text counts as empty."""
-    decoder, text = Deobfuscator(model), F.make_valid_utf8(text_or_empty())
-    return append_computed(docs, [text], "restored STRING", lambda block: [decoder.restore(block)])
+    return append_from_restored(docs, text_or_empty(), model, "restored STRING", lambda restored: [restored])
+
+
+def append_from_restored(
+    rows: DataFrame, text: Column, model: CharacterModel | CharacterTable, schema: str, compute: Callable[..., Iterable]
+) -> DataFrame:
+    """Appends the columns ``schema``, which ``compute`` makes from blocks of the restored ``text``.
+
+    A model that fits in a task needs no shuffle. With a table, each distinct span is decoded once, from the grams
+    that its lattice needs, and the readings are joined back to the rows.
+    """
+    text = F.make_valid_utf8(text)
+    if isinstance(model, CharacterModel):
+        decoder = Deobfuscator(model)
+        return append_computed(rows, [text], schema, lambda texts: compute(decoder.restore(texts)))
+
+    def from_corrections(texts: pa.Array, corrections: pa.Array) -> Iterable:
+        def decoder_of(changed: dict[str, str]) -> Callable[[str], str]:
+            return lambda span: changed.get(span, span)
+
+        return compute(_restore(texts, (decoder_of(dict(pairs or ())) for pairs in corrections.to_pylist())))
+
+    key, found, digest = unused_name(), unused_name(), F.unhex(F.sha2(text, 256))
+    corrections = _corrections(rows.select(digest.alias("digest"), text.alias("text")), model).toDF(key, found)
+    joined = attach(rows.withColumn(key, digest), corrections, [key])
+    return append_computed(joined, [text, F.col(found)], schema, from_corrections).drop(key, found)
 
 
 def symbol_of(character: str) -> int:
@@ -115,6 +114,96 @@ def readings(span: str) -> Iterator[list[tuple[str, float]]]:
         yield options
 
 
+def _viterbi(step: Callable[[int, int], tuple[int, float]], span: str) -> str:
+    """Keeps the cheapest path for each context of the language model. A path is a linked list of outputs."""
+    paths = {GAP: (0.0, None)}
+    for options in readings(span):
+        limit, following = min(cost for cost, _ in paths.values()) + _BEAM, {}
+        for context, (cost, path) in paths.items():
+            for output, channel_cost in options if cost <= limit else ():
+                after, model_cost = step(context, symbol_of(output)) if output else (context, 0.0)
+                total = cost + channel_cost + model_cost
+                if after not in following or total < following[after][0]:
+                    following[after] = total, (path, output)
+        paths = following
+    _, path = paths[min(paths, key=lambda context: paths[context][0] + step(context, GAP)[1])]
+    outputs = []
+    while path:
+        path, output = path
+        outputs.append(output)
+    return "".join(reversed(outputs))
+
+
+def _lattice_grams(span: str) -> np.ndarray:
+    """The grams on all paths through a span's lattice, up to the gap after it."""
+    contexts, grams = {GAP}, set()
+    for options in itertools.chain(readings(span), [[(" ", 0.0)]]):
+        steps = {
+            advance(context, symbol_of(output)) if output else (context, None)
+            for context in contexts
+            for output, _ in options
+        }
+        contexts = {after for after, _ in steps}
+        grams.update(gram for _, gram in steps if gram is not None)
+    return np.fromiter(grams, np.uint64).view(np.int64)
+
+
+def _corrections(texts: DataFrame, model: CharacterTable) -> DataFrame:
+    """For the ``digest`` of each ``text`` that needs restoring, a map from its disguised spans to their readings."""
+
+    def find(block: pa.Array) -> list[pa.Array]:
+        return [pa.array([sorted(set(parts[1::2])) for parts in _cut_at_spans(block)], pa.list_(pa.string()))]
+
+    def list_grams(spans: pa.Array) -> list[pa.Array]:
+        return [pa.array(list(map(_lattice_grams, spans.to_pylist())), pa.list_(pa.int64()))]
+
+    def decode(span: str, chances: list[tuple[int, float]]) -> str:
+        costs = {None: 0.0} | {gram % (1 << 64): -math.log(chance) for gram, chance in chances}
+
+        def step(context: int, symbol: int) -> tuple[int, float]:
+            after, gram = advance(context, symbol)
+            return after, costs[gram]
+
+        return _viterbi(step, span)
+
+    def read(spans: pa.Array, chances: pa.Array) -> list[pa.Array]:
+        return [pa.array(list(map(decode, spans.to_pylist(), chances.to_pylist())), pa.string())]
+
+    def as_map(key: str, value: str) -> Column:
+        return F.map_from_entries(F.collect_set(F.struct(key, value)))
+
+    with Scratch(texts.sparkSession) as scratch:
+        listed = append_computed(texts.toDF("digest", "spans"), [F.col("spans")], "spans ARRAY<STRING>", find)
+        held = stored(listed, scratch).select("digest", F.explode("spans").alias("span"))
+        span, distinct = F.col("span"), held.select("span").distinct()
+        lattices = append_computed(distinct, [span], "grams ARRAY<BIGINT>", list_grams, _SPAN_BLOCK_BYTES)
+        needed = stored(lattices, scratch).select("span", F.explode("grams").alias("gram"))
+        chances = stored(model.chances(needed.select("gram").distinct()), scratch)
+        rated = needed.join(chances, "gram").groupBy("span").agg(as_map("gram", "chance").alias("reading"))
+        decoded = append_computed(rated, [span, F.col("reading")], "reading STRING", read, _SPAN_BLOCK_BYTES)
+        changed = stored(decoded.where("reading != span"), scratch)
+        return stored(held.join(changed, "span").groupBy("digest").agg(as_map("span", "reading").alias("readings")))
+
+
+def _restore(texts: pa.Array, decoders: Iterable[Callable[[str], str]]) -> pa.Array:
+    """The texts in lower case, with the suspect spans of each replaced by its own decoder."""
+    restored = []
+    for parts, decode in zip(_cut_at_spans(texts), decoders):
+        parts[1::2] = map(decode, parts[1::2])
+        restored.append("".join(parts))
+    return pa.array(restored, pa.string())
+
+
+def _cut_at_spans(texts: pa.Array) -> Iterator[list[str]]:
+    """Each text in lower case, as parts of which every second is a suspect span."""
+    points, offsets = lower_code_points(texts)
+    whole = points.tobytes().decode("utf-32-le")
+    starts, ends = _suspect_spans(points, offsets)
+    cuts, firsts = np.column_stack([starts, ends]).ravel().tolist(), (2 * np.searchsorted(starts, offsets)).tolist()
+    for place, text_end, first, last in zip(offsets.tolist(), offsets[1:].tolist(), firsts, firsts[1:]):
+        yield [whole[start:end] for start, end in itertools.pairwise([place, *cuts[first:last], text_end - 1])]
+
+
 def _suspect_spans(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words that mix letters with lookalikes or have a letter thrice in a row, and runs of spaced characters."""
     flags = LETTERS.astype(np.uint8)

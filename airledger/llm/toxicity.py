@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import changes, list_array, logistic, owners_of
-from airledger.llm.characters import LETTERS, CharacterModel, lower_code_points
-from airledger.llm.deobfuscation import Deobfuscator
+from airledger.llm.characters import LETTERS, CharacterModel, CharacterTable, lower_code_points
+from airledger.llm.deobfuscation import append_from_restored
 from airledger.llm.examples import labelled_sample
-from airledger.llm.frames import append_computed, stored, text_or_empty
+from airledger.llm.frames import stored, text_or_empty
 from airledger.llm.words import distinct_per_text, runs, shingle_hashes, span_hashes
 from airledger.sources.scratch import Scratch
 
@@ -34,9 +34,9 @@ _DOUBT, _UNEXPLAINED, _MIN_BLAME, _ITERATIONS = 1.0, 1e-3, 0.02, 30
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """A decoder to restore texts with, and the chance that each cue makes a text toxic."""
+    """A language model to restore texts with, and the chance that each cue makes a text toxic."""
 
-    decoder: Deobfuscator
+    characters: CharacterModel | CharacterTable
     cues: np.ndarray
     chances: np.ndarray
 
@@ -49,15 +49,16 @@ class ToxicityClassifier:
         At most ``max_examples`` labelled documents are used, and copies among them count once. The ``max_cues``
         cues that lean most to the toxic ones are weighed. Without toxic examples, every score is 0.
         """
-        decoder = Deobfuscator(CharacterModel.count(docs))
+        characters = CharacterModel.count(docs)
 
         def describe(texts: pa.Array) -> list[pa.Array | np.ndarray]:
-            cues, offsets = _cues(decoder.restore(texts))
+            cues, offsets = _cues(texts)
             return [list_array(*distinct_per_text(cues, offsets)), _families(cues, offsets)]
 
-        texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("cues"))
+        texts = docs.select("doc_id", text_or_empty().alias("cues"))
         sample = labelled_sample(texts, labels, max_examples)
-        described = append_computed(sample, [F.col("cues")], "cues ARRAY<BIGINT>, family BIGINT", describe)
+        schema = "cues ARRAY<BIGINT>, family BIGINT"
+        described = append_from_restored(sample, F.col("cues"), characters, schema, describe)
         first = F.min(F.struct("doc_id", "cues")).alias("first")
         with Scratch(docs.sparkSession) as scratch:
             examples = stored(described.groupBy("family", "label").agg(first).select("label", "first.*"), scratch)
@@ -68,21 +69,24 @@ class ToxicityClassifier:
             evidence = held.where("label = 1").join(candidates, "cue").select("doc_id", "cue", "seen").toArrow()
             total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         ordered = evidence.sort_by([("doc_id", "ascending"), ("cue", "ascending")])
-        return cls(decoder, *_weigh_cues(ordered, toxic_share=(toxic + 1) / (total + 2)))
+        return cls(characters, *_weigh_cues(ordered, toxic_share=(toxic + 1) / (total + 2)))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Appends ``score``, the chance that a row's whole text is toxic, without a shuffle. Null counts as empty."""
-        decoder, known, log_misses = self.decoder, self.cues, np.log1p(-self.chances)
+        """Appends ``score``, the chance that a row's whole text is toxic. Null counts as empty.
+
+        The rows are shuffled only if the language model is too large for a task.
+        """
+        known, log_misses = self.cues, np.log1p(-self.chances)
 
         def predict(texts: pa.Array) -> list[np.ndarray]:
-            cues, offsets = _cues(decoder.restore(texts))
+            cues, offsets = _cues(texts)
             numbers = pc.index_in(pa.array(cues), pa.array(known)).fill_null(-1).to_numpy()
             hits = np.flatnonzero(numbers >= 0)
             words = np.flatnonzero(changes(hits // _CUES_PER_WORD))
             strongest = np.minimum.reduceat(log_misses[numbers[hits]], words)
             return [1 - np.exp(np.bincount(owners_of(np.searchsorted(hits[words], offsets)), strongest, len(texts)))]
 
-        return append_computed(docs, [F.make_valid_utf8(text_or_empty())], "score DOUBLE", predict)
+        return append_from_restored(docs, text_or_empty(), self.characters, "score DOUBLE", predict)
 
 
 def _cues(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -84,6 +84,18 @@ def test_disguised_insults_are_caught_at_the_end_of_any_text(spark, classifier):
     assert all(0.7 <= row.score <= 1 if row.text in toxic else 0 <= row.score < 0.3 for row in scored)
 
 
+def test_a_small_language_is_restored_when_the_model_outgrows_a_task(spark, corpus):
+    mixed = corpus.union(documents(spark, [(200, "ты дурак и 멍청이들아 바보 " * 5)]))
+    texts = ["д.у.р.а.к", "멍.청.이.들.아", "д.у.р.а.к", prose(500), *DISGUISES, *ODD_TEXTS]
+    docs = with_clashing_columns(documents(spark, enumerate(texts)))
+    joined, in_task = (
+        sorted(deobfuscate(docs, model).collect())
+        for model in (CharacterModel.count(mixed, max_grams=20), CharacterModel.count(mixed))
+    )
+    assert [row.restored for row in joined[:2]] == ["дурак", "멍청이들아"]
+    assert joined == in_task
+
+
 def test_without_examples_nothing_is_toxic(spark):
     classifier = ToxicityClassifier.fit(documents(spark, []), spark.createDataFrame([], "doc_id LONG, label INT"))
     assert classifier.score(documents(spark, [])).isEmpty()
