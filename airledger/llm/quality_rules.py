@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.llm.frames import BLANKS, let, stored, text_or_empty, unused_name, words_of
+from airledger.operators.joins import join_groups
 from airledger.sources.scratch import Scratch
 
 # The character classes besides small or caseless letters, and all other characters:
@@ -21,6 +22,7 @@ _RARER_CLASSES = (BLANKS, r"\p{Lu}\p{Lt}", r"\p{N}", ".,。、，", r"\p{P}&&[^.
 _SMALL_LATIN = "".join(filter(str.islower, map(chr, range(256))))
 _SYMBOLS = "#*$%&|<>"
 _WINDOW_WORDS = 5
+_REFERENCES = "lang STRING, classes ARRAY<DOUBLE>, words MAP<STRING, DOUBLE>, shared BOOLEAN"
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,8 @@ class QualityRules:
             since chance alone, or a single address or number, moves a short text's histogram that far.
         common_words: The number of a language's most frequent short words that count as common.
         common_word_chars: The greatest length of such a word.
-        languages: References are kept for so many languages, those with the most text.
+        languages: So many references, those with the most text, also serve documents of other ``lang`` values.
+            Every language has a reference for its own documents.
     """
 
     min_words: int = 10
@@ -58,13 +61,22 @@ STANDARD_QUALITY_RULES = QualityRules()
 
 
 class Reference(NamedTuple):
-    """A language's shares of the character classes, and of its common words among all words."""
+    """A language's shares of the character classes, and of its common words among all words.
+
+    A ``shared`` reference serves all documents, and any other only those of its language.
+    """
 
     classes: list[float]
     words: dict[str, float]
+    shared: bool = True
 
 
 def learn_references(docs: DataFrame, rules: QualityRules = STANDARD_QUALITY_RULES) -> dict[str | None, Reference]:
+    """All of ``reference_table``, collected by language."""
+    return _collected(reference_table(docs, rules))
+
+
+def reference_table(docs: DataFrame, rules: QualityRules = STANDARD_QUALITY_RULES) -> DataFrame:
     """The reference of each ``lang`` that has words, null included, counted over all of its documents.
 
     A class's share is its median over the documents, so that the junk among them does not shift it.
@@ -79,44 +91,61 @@ def learn_references(docs: DataFrame, rules: QualityRules = STANDARD_QUALITY_RUL
         typical = sized.groupBy("lang").agg(
             F.array(*map(F.median, rounded)).alias("classes"), F.sum("chars").alias("chars")
         )
-        languages = typical.orderBy(F.desc("chars"), "lang").limit(rules.languages).collect()
 
         word = F.col("word")
         words = texts.select("lang", F.explode(words_of(F.col("text"))).alias("word"))
         short = words.withColumn("word", F.when(F.length(word) <= rules.common_word_chars, F.lower(word)))
         counts = stored(short.groupBy("lang", "word").count(), scratch)
-        counts = counts.where(F.col("lang").isin([row.lang for row in languages]) | F.col("lang").isNull())
-        word_totals = dict(counts.groupBy("lang").sum("count").collect())
         place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
         ranked = counts.where(word.rlike(r"^\p{L}+$")).withColumn("place", place)
         common = ranked.where(F.col("place") <= rules.common_words)
-        shares = {lang: {} for lang in word_totals}
-        for lang, text, count in common.select("lang", "word", "count").collect():
-            shares[lang][text] = count / word_totals[lang]
-    return {
-        row.lang: Reference([share / (sum(row.classes) or 1) for share in row.classes], shares[row.lang])
-        for row in languages
-        if row.lang in shares
-    }
+        entries = common.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("word", "count"))).alias("entries"))
+        word_totals = counts.groupBy("lang").agg(F.sum("count").alias("n_words"))
+
+        parts = typical.unionByName(entries, allowMissingColumns=True)
+        parts = parts.unionByName(word_totals, allowMissingColumns=True)
+        merged = parts.groupBy("lang").agg(*(F.first(name, ignorenulls=True).alias(name) for name in parts.columns[1:]))
+        languages = stored(merged.where("n_words > 0"), scratch)
+        largest = languages.orderBy(F.desc("chars"), "lang").limit(rules.languages)
+        shared = [row.lang for row in largest.select("lang").collect()]
+        whole = F.coalesce(F.nullifzero(_total(F.col("classes"), F.lit(0.0))), F.lit(1.0))
+        word_counts = F.map_from_entries(F.coalesce("entries", F.array()))
+        table = languages.select(
+            "lang",
+            F.transform("classes", lambda share: share / whole).alias("classes"),
+            F.transform_values(word_counts, lambda _, count: count / F.col("n_words")).alias("words"),
+            F.exists(F.lit(shared).cast("array<string>"), lambda lang: lang.eqNullSafe(F.col("lang"))).alias("shared"),
+        )
+        return stored(table)
 
 
 def judge_quality(
     docs: DataFrame, references: dict[str | None, Reference] | None = None, rules: QualityRules = STANDARD_QUALITY_RULES
 ) -> DataFrame:
-    """Appends each row's measures and verdict, without a shuffle. ``references`` default to those of ``docs``.
+    """Appends each row's measures and verdict. ``references`` default to those of ``docs``.
 
     The measures are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an
     earlier line) and ``n_repeat_words``; ``base_failed`` applies the base rules to them. ``class_distance`` and
-    ``word_distance`` are taken to the nearest language, so a wrong or missing ``lang`` costs no document. They
-    are null below their guard or without references, and then reject nothing. ``kept`` is the verdict.
-    Null text counts as empty, and fails the base rules. Repeated rows are judged one by one.
+    ``word_distance`` are taken to the nearest among the row's own reference and the shared ones, which stand in
+    for a wrong or missing ``lang``. They are null below their guard or without references, and then reject nothing.
+    ``kept`` is the verdict. Null text counts as empty, and fails the base rules. Repeated rows are judged one by one.
+    The rows are shuffled only if the references are too many to broadcast.
     """
-    known = list((learn_references(docs, rules) if references is None else references).values())
-    text = text_or_empty()
+    if references is None:
+        table = reference_table(docs, rules)
+        references = _collected(table.where("shared"))
+    else:
+        listed = [(lang, *reference) for lang, reference in references.items()]
+        table = F.broadcast(docs.sparkSession.createDataFrame(listed, _REFERENCES))
+    known = [reference for reference in references.values() if reference.shared]
+    text, key, own = text_or_empty(), unused_name(), F.col(own_name := unused_name())
+    lang = F.col("lang") if "lang" in map(str.lower, docs.columns) else F.lit(None)
+    packed = table.select(F.col("lang").alias(key), F.struct(*Reference._fields).alias(own_name))
+    joined = join_groups(docs.withColumn(key, lang.cast("string")), packed, [key], "left")
 
     def measures(words: Column, rare: Column, classes: Column) -> Column:
-        class_distance = F.when(F.length(text) >= rules.class_guard_chars, _class_distance(classes, known))
-        word_distance = F.when(F.size(words) >= rules.word_guard_words, _word_distance(words, known))
+        class_distance = F.when(F.length(text) >= rules.class_guard_chars, _class_distance(classes, known, own))
+        word_distance = F.when(F.size(words) >= rules.word_guard_words, _word_distance(words, known, own))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             (F.length(text) - classes[1]).cast("long").alias("word_chars"),
@@ -133,7 +162,7 @@ def judge_quality(
     measured = let(words_of(text), lambda words: let(_rare_characters(text), lambda rare: from_parts(words, rare)))
     # As the output of a generator, the measures are computed once however often later filters use them.
     found = F.col(name := unused_name())
-    rows = docs.withColumn(name, F.explode(F.array(measured)))
+    rows = joined.withColumn(name, F.explode(F.array(measured))).drop(key, own_name)
     repetitive = 100 * found.n_repeat_words > rules.max_repeat_percent * found.n_words
     base_failed = (found.n_words < rules.min_words) | repetitive
     odd_classes = (found.class_distance**2 - rules.max_class_distance**2) * F.length(text) > rules.class_noise_bits
@@ -148,6 +177,10 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = STANDARD_QUALITY_RUL
     return judge_quality(packed, rules=rules).where("kept").select("row.*")
 
 
+def _collected(table: DataFrame) -> dict[str | None, Reference]:
+    return {lang: Reference(*fields) for lang, *fields in table.collect()}
+
+
 def _rare_characters(text: Column) -> Column:
     """``text`` without small or caseless letters, spaces, full stops and commas: a few percent of prose."""
     # A class that lists its characters one by one is tested by a table, and clears most of a text cheaply.
@@ -221,8 +254,9 @@ def _window_hashes(words: Column) -> Column:
     return F.transform(starts, lambda start: F.xxhash64(*(words[start + skip] for skip in range(_WINDOW_WORDS))))
 
 
-def _class_distance(counts: Column, references: list[Reference]) -> Column:
-    known = F.lit([reference.classes for reference in references]).cast("array<array<double>>")
+def _class_distance(counts: Column, shared: list[Reference], own: Column) -> Column:
+    known = F.lit([reference.classes for reference in shared]).cast("array<array<double>>")
+    known = F.when(~own.shared, F.array_append(known, own.classes)).otherwise(known)
 
     def nearest(shares: Column) -> Column:
         return F.array_min(F.transform(known, lambda other: _distance(F.zip_with(shares, other, _shared_information))))
@@ -230,14 +264,22 @@ def _class_distance(counts: Column, references: list[Reference]) -> Column:
     return let(F.transform(counts, lambda count: F.try_divide(count, _total(counts, F.lit(0)))), nearest)
 
 
-def _word_distance(words: Column, references: list[Reference]) -> Column:
-    vocabulary = sorted({word for reference in references for word in reference.words})
+def _word_distance(words: Column, shared: list[Reference], own: Column) -> Column:
+    lowered = F.transform(words, lambda word: F.lower(word))
+    in_own = F.filter(lowered, lambda word: own.words[word].isNotNull())
+    to_own = F.when(~own.shared, _nearest_words(words, in_own, F.array(own.words)))
+    vocabulary = sorted({word for reference in shared for word in reference.words})
     if not vocabulary:
-        return F.lit(None).cast("double")
-    tables = (F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values()))) for _, shares in references)
+        return to_own
+    tables = (F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values()))) for _, shares, _ in shared)
     known = F.array(*(table.cast("map<string,double>") for table in tables))
     short = F.filter(words, lambda word: F.length(word) <= max(map(len, vocabulary)))
     common = F.filter(F.transform(short, lambda word: F.lower(word)), lambda word: word.isin(vocabulary))
+    return F.least(to_own, _nearest_words(words, common, known))
+
+
+def _nearest_words(words: Column, common: Column, known: Column) -> Column:
+    """The least distance of ``words`` from the ``known`` shares. ``common`` holds those of them that have one."""
 
     def histogram(found: Column) -> Column:
         def entry(word: Column) -> Column:

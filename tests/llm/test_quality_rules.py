@@ -86,6 +86,15 @@ def test_junk_that_passes_the_base_rules_is_dropped_and_prose_is_kept(spark):
     assert all(map(carries_clashing_columns, found))
 
 
+def test_a_language_beyond_the_shared_ones_is_judged_by_its_own_reference(spark):
+    greek = str.maketrans("abdefghiklmnoprstuvw", "αβδεφγηικλμνοπρστυψω")
+    rows = [(n, prose(n, 400), f"lang{n}") for n in range(200)]
+    rows += [(200, prose(200, 300).lower().translate(greek), "el"), (201, prose(201, 300).upper(), None)]
+    docs = spark.createDataFrame([(*row, None, None) for row in rows], DOCUMENTS)
+    judged = judge_quality(docs).select("doc_id", "kept").collect()
+    assert sorted(map(tuple, judged)) == [(n, True) for n in range(202)]
+
+
 def test_an_empty_table(spark):
     assert judge_quality(with_clashing_columns(documents(spark, []))).isEmpty()
 
