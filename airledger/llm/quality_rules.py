@@ -35,13 +35,17 @@ class QualityRules:
         max_class_distance: The limit for the histogram of character classes.
         class_guard_chars: Shorter texts are too noisy to be judged by that histogram.
         max_word_distance: The limit for the histogram of common words, in which all other words share one bin.
+            It shrinks, along with its allowance for noise, in step with the share that a reference's common words
+            cover, so that a text without any of them is rejected from the guard on.
         word_guard_words: Shorter texts are too noisy to be judged by that one.
+        min_expected_common: So are those in which their own language expects fewer common words than this.
         class_noise_bits, word_noise_bits: A text of n characters or words may diverge by so many bits over n more,
             since chance alone, or a single address or number, moves a short text's histogram that far.
         common_words: The number of a language's most frequent short words that count as common.
         common_word_chars: The greatest length of such a word.
         languages: So many references, those with the most text, also serve documents of other ``lang`` values.
             Every language has a reference for its own documents.
+        min_shared_words: A reference that was counted from fewer words serves only its own documents.
     """
 
     min_words: int = 10
@@ -55,6 +59,8 @@ class QualityRules:
     common_words: int = 24
     common_word_chars: int = 5
     languages: int = 200
+    min_shared_words: int = 5_000
+    min_expected_common: float = 5.0
 
 
 STANDARD_QUALITY_RULES = QualityRules()
@@ -106,8 +112,8 @@ def reference_table(docs: DataFrame, rules: QualityRules = STANDARD_QUALITY_RULE
         parts = parts.unionByName(word_totals, allowMissingColumns=True)
         merged = parts.groupBy("lang").agg(*(F.first(name, ignorenulls=True).alias(name) for name in parts.columns[1:]))
         languages = stored(merged.where("n_words > 0"), scratch)
-        largest = languages.orderBy(F.desc("chars"), "lang").limit(rules.languages)
-        shared = [row.lang for row in largest.select("lang").collect()]
+        largest = languages.where(F.col("n_words") >= rules.min_shared_words).orderBy(F.desc("chars"), "lang")
+        shared = [row.lang for row in largest.limit(rules.languages).select("lang").collect()]
         whole = F.coalesce(F.nullifzero(_total(F.col("classes"), F.lit(0.0))), F.lit(1.0))
         word_counts = F.map_from_entries(F.coalesce("entries", F.array()))
         table = languages.select(
@@ -145,7 +151,7 @@ def judge_quality(
 
     def measures(words: Column, rare: Column, classes: Column) -> Column:
         class_distance = F.when(F.length(text) >= rules.class_guard_chars, _class_distance(classes, known, own))
-        word_distance = F.when(F.size(words) >= rules.word_guard_words, _word_distance(words, known, own))
+        word_fits = F.when(F.size(words) >= rules.word_guard_words, _word_fits(words, known, own))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             (F.length(text) - classes[1]).cast("long").alias("word_chars"),
@@ -153,7 +159,7 @@ def judge_quality(
             _duplicate_lines(text).cast("long").alias("n_dup_lines"),
             _repeated_words(words).cast("long").alias("n_repeat_words"),
             class_distance.alias("class_distance"),
-            word_distance.alias("word_distance"),
+            word_fits.alias("word_fits"),
         )
 
     def from_parts(words: Column, rare: Column) -> Column:
@@ -162,13 +168,15 @@ def judge_quality(
     measured = let(words_of(text), lambda words: let(_rare_characters(text), lambda rare: from_parts(words, rare)))
     # As the output of a generator, the measures are computed once however often later filters use them.
     found = F.col(name := unused_name())
-    rows = joined.withColumn(name, F.explode(F.array(measured))).drop(key, own_name)
+    rows = joined.withColumn(name, F.explode(F.array(measured)))
     repetitive = 100 * found.n_repeat_words > rules.max_repeat_percent * found.n_words
     base_failed = (found.n_words < rules.min_words) | repetitive
     odd_classes = (found.class_distance**2 - rules.max_class_distance**2) * F.length(text) > rules.class_noise_bits
-    odd_words = (found.word_distance**2 - rules.max_word_distance**2) * found.n_words > rules.word_noise_bits
+    odd_words = _odd_words(found.word_fits, found.n_words, own, rules)
     verdict = {"base_failed": base_failed, "kept": ~base_failed & ~F.coalesce(odd_classes | odd_words, F.lit(False))}
-    return rows.withColumns({field: found[field] for field in rows.schema[name].dataType.names} | verdict).drop(name)
+    columns = {field: found[field] for field in rows.schema[name].dataType.names}
+    columns["word_distance"] = F.array_min(columns.pop("word_fits")["distance"])
+    return rows.withColumns(columns | verdict).drop(name, key, own_name)
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = STANDARD_QUALITY_RULES) -> DataFrame:
@@ -264,10 +272,26 @@ def _class_distance(counts: Column, shared: list[Reference], own: Column) -> Col
     return let(F.transform(counts, lambda count: F.try_divide(count, _total(counts, F.lit(0)))), nearest)
 
 
-def _word_distance(words: Column, shared: list[Reference], own: Column) -> Column:
+def _odd_words(fits: Column, n_words: Column, own: Column, rules: QualityRules) -> Column:
+    """Whether a text's words are too far from every reference, each with a limit of its own."""
+
+    def limit(count: Column) -> Column:
+        return rules.max_word_distance**2 + rules.word_noise_bits / F.greatest(count, F.lit(1))
+
+    def too_far(fit: Column) -> Column:
+        # A text without any common word diverges by just over half the share that they cover.
+        scale = F.least(F.lit(1.0), F.try_divide(fit.covered / 2, limit(F.lit(rules.word_guard_words))))
+        return (fit.covered == 0) | (fit.distance**2 > scale * limit(n_words))
+
+    too_noisy = n_words * _covered(own.words) < rules.min_expected_common
+    return (F.size(fits) > 0) & F.forall(fits, too_far) & ~F.coalesce(too_noisy, F.lit(False))
+
+
+def _word_fits(words: Column, shared: list[Reference], own: Column) -> Column:
+    """For each reference that serves a text, its ``distance`` and the share ``covered`` by its common words."""
     lowered = F.transform(words, lambda word: F.lower(word))
     in_own = F.filter(lowered, lambda word: own.words[word].isNotNull())
-    to_own = F.when(~own.shared, _nearest_words(words, in_own, F.array(own.words)))
+    to_own = F.when(~own.shared, _fits_to(words, in_own, F.array(own.words))).otherwise(F.array())
     vocabulary = sorted({word for reference in shared for word in reference.words})
     if not vocabulary:
         return to_own
@@ -275,11 +299,11 @@ def _word_distance(words: Column, shared: list[Reference], own: Column) -> Colum
     known = F.array(*(table.cast("map<string,double>") for table in tables))
     short = F.filter(words, lambda word: F.length(word) <= max(map(len, vocabulary)))
     common = F.filter(F.transform(short, lambda word: F.lower(word)), lambda word: word.isin(vocabulary))
-    return F.least(to_own, _nearest_words(words, common, known))
+    return F.concat(to_own, _fits_to(words, common, known))
 
 
-def _nearest_words(words: Column, common: Column, known: Column) -> Column:
-    """The least distance of ``words`` from the ``known`` shares. ``common`` holds those of them that have one."""
+def _fits_to(words: Column, common: Column, known: Column) -> Column:
+    """The fits of ``words`` to each of the ``known`` shares. ``common`` holds the words that have a share."""
 
     def histogram(found: Column) -> Column:
         def entry(word: Column) -> Column:
@@ -288,15 +312,20 @@ def _nearest_words(words: Column, common: Column, known: Column) -> Column:
 
         return F.transform(F.array_distinct(found), entry)
 
-    def distance(own: Column, other: Column) -> Column:
+    def fit(own: Column, other: Column) -> Column:
         def over(both: Column) -> Column:
-            rests = (1 - _total(shares, F.lit(0.0)) for shares in (both["share"], F.map_values(other)))
+            rests = 1 - _total(both["share"], F.lit(0.0)), 1 - _covered(other)
             terms = F.transform(both, lambda entry: _shared_information(entry.share, other[entry.word]))
-            return _distance(F.array_append(terms, _shared_information(*rests)))
+            distance = _distance(F.array_append(terms, _shared_information(*rests)))
+            return F.struct(distance.alias("distance"), _covered(other).alias("covered"))
 
         return let(F.filter(own, lambda entry: other[entry.word].isNotNull()), over)
 
-    return let(let(common, histogram), lambda own: F.array_min(F.transform(known, lambda other: distance(own, other))))
+    return let(let(common, histogram), lambda own: F.transform(known, lambda other: fit(own, other)))
+
+
+def _covered(shares: Column) -> Column:
+    return _total(F.map_values(shares), F.lit(0.0))
 
 
 def _shared_information(p: Column, q: Column) -> Column:

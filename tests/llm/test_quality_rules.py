@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from airledger.llm.quality_rules import Reference, drop_low_quality, judge_quality, learn_references
+from airledger.llm.quality_rules import QualityRules, Reference, drop_low_quality, judge_quality, learn_references
 from airledger.llm.queries import quality_verdicts
 from airledger.llm.tables import read_corpus_table
 from tests.llm.corpus import (
@@ -95,6 +95,25 @@ def test_a_language_beyond_the_shared_ones_is_judged_by_its_own_reference(spark)
     assert sorted(map(tuple, judged)) == [(n, True) for n in range(202)]
 
 
+def keyword_list(seed, count):
+    return " ".join([word for word in words(seed, 9 * count) if len(word) == 6][:count])
+
+
+@pytest.mark.parametrize("other", [prose(70), keyword_list(70, 20), keyword_list(70, 6000)], ids=len)
+def test_keyword_lists_fail_from_the_guard_on_whatever_other_languages_hold(spark, other):
+    rows = [(n, prose(n, 50 + 10 * n), "en") for n in range(30)]
+    rows += [(30, other, "xx"), (31, keyword_list(71, 50), "en"), (32, keyword_list(72, 400), "en")]
+    docs = spark.createDataFrame([(*row, None, None) for row in rows], DOCUMENTS)
+    by_words_alone = judge_quality(docs, rules=QualityRules(max_class_distance=1.0))
+    assert {row.doc_id for row in by_words_alone.collect() if not row.kept} == {31, 32}
+
+
+def test_only_references_with_enough_text_serve_other_languages(spark):
+    rows = [(1, prose(1, 5000), "en", None, None), (2, prose(2, 4999), "xx", None, None)]
+    references = learn_references(spark.createDataFrame(rows, DOCUMENTS))
+    assert {lang: reference.shared for lang, reference in references.items()} == {"en": True, "xx": False}
+
+
 def test_an_empty_table(spark):
     assert judge_quality(with_clashing_columns(documents(spark, []))).isEmpty()
 
