@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,12 +31,22 @@ _LOOKALIKES = {
 _CLOSING = "!|*"
 # What is put between letters to space a word out.
 _SPACERS = " .-_*/~·"
+_SPACER_RUN = re.compile(f"[{re.escape(_SPACERS)}]+")
+_LONG_RUN = re.compile(r"(.)\1{3,}")
+# A whole word of letters, none of them thrice in a row, or else any one character.
+_PART = re.compile(rf"(?<![^ ])(?:([^\W\d_])(?!\1\1))++(?=\.? |[{_CLOSING}]*$)|.")
+# Such words alone, each after a space or a full stop and a space.
+_PLAIN_WORDS = re.compile(r"(?:([^\W\d_])(?!\1\1)|\.? (?![ .]))+")
+# Neighbours of up to so many characters each may be the fragments of one word.
+_FRAGMENT = 4
 # Characters without width: the soft hyphen, zero-width space, non-joiner and joiner, and the word joiner.
 _INVISIBLE = "­​‌‍⁠"
 
 # The channel's costs in nats: for reading a sign as a letter, for leaving one inside a word as it is,
 # for dropping a spacer, and for dropping the second of two equal characters. Further repeats are dropped freely.
 _SUBSTITUTION, _LITERAL_SIGN, _SPACING, _REPETITION = 1.0, 8.0, 0.5, 2.0
+# The cost of dropping a space beside a fragment of several characters, where most spaces are meant.
+_SPLITTING = 6.0
 # Paths that are this much worse than the best are given up.
 _BEAM = 25.0
 # A span has many more grams than bytes, so spans are listed and rated in small blocks.
@@ -47,15 +58,46 @@ class Deobfuscator:
 
     def __init__(self, model: CharacterModel):
         self._model = model
-        step = functools.lru_cache(1 << 17)(model.step)
-        self.decode = functools.lru_cache(1 << 16)(functools.partial(_viterbi, step))
+        self._step = functools.lru_cache(1 << 17)(model.step)
+        walk = functools.lru_cache(1 << 15)(functools.partial(_walk, self._step))
+        self.decode = functools.lru_cache(1 << 16)(functools.partial(_viterbi, walk))
 
     def __reduce__(self) -> tuple:
         return type(self), (self._model,)
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case, with each suspect span replaced by its likeliest reading."""
-        return _restore(texts, itertools.repeat(self.decode))
+        cut = list(_cut_at_spans(texts))
+        spans = {span for parts in cut for span in parts[1::2]}
+        undecided = spans.difference(self._surely_apart(list(filter(_PLAIN_WORDS.fullmatch, spans))))
+        return _corrected(cut, itertools.repeat({span: self.decode(span) for span in undecided}))
+
+    def _surely_apart(self, spans: list[str]) -> Iterator[str]:
+        """Those spans of plain words that are their own cheapest path, found for all at once.
+
+        That is so if dropping any one space costs more than it saves, whichever are dropped before it.
+        """
+        padded = "".join(f"\0\0 {span} " for span in spans).replace(".", "") + "\0"
+        symbols = np.frombuffer(padded.encode("utf-16-be"), ">u2")
+        inner = (symbols == GAP) & (np.roll(symbols, 1) > 0) & (np.roll(symbols, -1) > 0)
+        gaps = np.flatnonzero(inner)
+        cases = []
+        for second, possible in ((gaps - 2, inner[gaps]), (gaps - 3, inner[gaps - 2])):
+            for first, chosen in ((second - 1, possible), (second - 2, possible & inner[second - 1])):
+                cases.append(np.column_stack([first, second, *(gaps + shift for shift in range(-1, 4))])[chosen])
+        places = np.concatenate(cases)
+        # Three symbols on each side of a gap make four grams with it, and three without.
+        around, spaces = symbols[places], places[:, 3]
+        windows = [sliding_window_view(reading, 4, axis=1) for reading in (around, np.delete(around, 3, axis=1))]
+        packed = np.ascontiguousarray(np.concatenate(windows, axis=1), ">u2").view(">u8").ravel()
+        grams, numbers = np.unique_inverse(packed.astype(np.uint64))
+        pairs = zip(*(part.tolist() for part in np.divmod(grams, len(LETTERS))))
+        costs = np.array([self._step(context, symbol)[1] if symbol else 0.0 for context, symbol in pairs])
+        saved = (costs[numbers].reshape(-1, 7) * [1, 1, 1, 1, -1, -1, -1]).sum(axis=1)
+        price = np.where((symbols[spaces - 2] == GAP) & (symbols[spaces + 2] == GAP), _SPACING, _SPLITTING)
+        apart = np.ones(len(spans), bool)
+        apart[np.searchsorted(np.flatnonzero(symbols == 0)[::2], spaces[saved > price - 1e-6]) - 1] = False
+        return itertools.compress(spans, apart.tolist())
 
 
 def deobfuscate(docs: DataFrame, model: CharacterModel | CharacterTable) -> DataFrame:
@@ -77,10 +119,7 @@ def append_from_restored(
         return append_computed(rows, [text], schema, lambda texts: compute(decoder.restore(texts)))
 
     def from_corrections(texts: pa.Array, corrections: pa.Array) -> Iterable:
-        def decoder_of(changed: dict[str, str]) -> Callable[[str], str]:
-            return lambda span: changed.get(span, span)
-
-        return compute(_restore(texts, (decoder_of(dict(pairs or ())) for pairs in corrections.to_pylist())))
+        return compute(_corrected(_cut_at_spans(texts), (dict(pairs or ()) for pairs in corrections.to_pylist())))
 
     key, found, digest = unused_name(), unused_name(), F.unhex(F.sha2(text, 256))
     corrections = _corrections(rows.select(digest.alias("digest"), text.alias("text")), model).toDF(key, found)
@@ -88,19 +127,33 @@ def append_from_restored(
     return append_computed(joined, [text, F.col(found)], schema, from_corrections).drop(key, found)
 
 
+@functools.lru_cache(1 << 16)
 def symbol_of(character: str) -> int:
     """The language model's symbol for a character."""
     return ord(character) if character.isalpha() and ord(character) < len(LETTERS) else GAP
 
 
 def readings(span: str) -> Iterator[list[tuple[str, float]]]:
-    """The lattice: for each character, what it may stand for and the channel's cost of that.
+    """The lattice: for each character or plain word, what it may stand for and the channel's cost of that.
 
     No word has a character four times in a row, so the rest of a longer run stands for nothing.
     """
-    span = re.sub(r"(.)\1{3,}", r"\1\1\1", span)
+    span = _LONG_RUN.sub(r"\1\1\1", span)
     closing_from = len(span.rstrip(_CLOSING))
-    for place, character in enumerate(span):
+    splits = {
+        span.find(" ", *run.span())
+        for run in _SPACER_RUN.finditer(span)
+        if (run.start() > 1 and span[run.start() - 2] not in _SPACERS)
+        or (run.end() + 1 < closing_from and span[run.end() + 1] not in _SPACERS)
+    }
+    for part in _PART.finditer(span):
+        place, character = part.start(), part[0]
+        if len(character) > 1:
+            yield [(character, 0.0)]
+            continue
+        if place in splits:
+            yield [(character, 0.0), ("", _SPLITTING)]
+            continue
         lookalikes = _LOOKALIKES.get(character, "") if place < closing_from else ""
         options = [
             (character, _LITERAL_SIGN if lookalikes else 0.0), *((letter, _SUBSTITUTION) for letter in lookalikes)
@@ -114,19 +167,28 @@ def readings(span: str) -> Iterator[list[tuple[str, float]]]:
         yield options
 
 
-def _viterbi(step: Callable[[int, int], tuple[int, float]], span: str) -> str:
+def _walk(step: Callable[[int, int], tuple[int, float]], context: int, output: str) -> tuple[int, float]:
+    total = 0.0
+    for character in output:
+        context, cost = step(context, symbol_of(character))
+        total += cost
+    return context, total
+
+
+def _viterbi(walk: Callable[[int, str], tuple[int, float]], span: str) -> str:
     """Keeps the cheapest path for each context of the language model. A path is a linked list of outputs."""
-    paths = {GAP: (0.0, None)}
+    paths, best = {GAP: (0.0, None)}, 0.0
     for options in readings(span):
-        limit, following = min(cost for cost, _ in paths.values()) + _BEAM, {}
+        limit, best, following = best + _BEAM, math.inf, {}
         for context, (cost, path) in paths.items():
             for output, channel_cost in options if cost <= limit else ():
-                after, model_cost = step(context, symbol_of(output)) if output else (context, 0.0)
+                after, model_cost = walk(context, output)
                 total = cost + channel_cost + model_cost
                 if after not in following or total < following[after][0]:
                     following[after] = total, (path, output)
+                    best = total if total < best else best
         paths = following
-    _, path = paths[min(paths, key=lambda context: paths[context][0] + step(context, GAP)[1])]
+    _, path = paths[min(paths, key=lambda context: paths[context][0] + walk(context, " ")[1])]
     outputs = []
     while path:
         path, output = path
@@ -137,15 +199,15 @@ def _viterbi(step: Callable[[int, int], tuple[int, float]], span: str) -> str:
 def _lattice_grams(span: str) -> np.ndarray:
     """The grams on all paths through a span's lattice, up to the gap after it."""
     contexts, grams = {GAP}, set()
+
+    def step(context: int, symbol: int) -> tuple[int, float]:
+        after, gram = advance(context, symbol)
+        grams.add(gram)
+        return after, 0.0
+
     for options in itertools.chain(readings(span), [[(" ", 0.0)]]):
-        steps = {
-            advance(context, symbol_of(output)) if output else (context, None)
-            for context in contexts
-            for output, _ in options
-        }
-        contexts = {after for after, _ in steps}
-        grams.update(gram for _, gram in steps if gram is not None)
-    return np.fromiter(grams, np.uint64).view(np.int64)
+        contexts = {_walk(step, context, output)[0] for context in contexts for output, _ in options}
+    return np.fromiter(grams - {None}, np.uint64).view(np.int64)
 
 
 def _corrections(texts: DataFrame, model: CharacterTable) -> DataFrame:
@@ -164,7 +226,7 @@ def _corrections(texts: DataFrame, model: CharacterTable) -> DataFrame:
             after, gram = advance(context, symbol)
             return after, costs[gram]
 
-        return _viterbi(step, span)
+        return _viterbi(functools.partial(_walk, step), span)
 
     def read(spans: pa.Array, chances: pa.Array) -> list[pa.Array]:
         return [pa.array(list(map(decode, spans.to_pylist(), chances.to_pylist())), pa.string())]
@@ -185,11 +247,11 @@ def _corrections(texts: DataFrame, model: CharacterTable) -> DataFrame:
         return stored(held.join(changed, "span").groupBy("digest").agg(as_map("span", "reading").alias("readings")))
 
 
-def _restore(texts: pa.Array, decoders: Iterable[Callable[[str], str]]) -> pa.Array:
-    """The texts in lower case, with the suspect spans of each replaced by its own decoder."""
+def _corrected(cut: Iterable[list[str]], corrections: Iterable[dict[str, str]]) -> pa.Array:
+    """Puts texts that were cut at their spans together again, each with its corrections."""
     restored = []
-    for parts, decode in zip(_cut_at_spans(texts), decoders):
-        parts[1::2] = map(decode, parts[1::2])
+    for parts, changed in zip(cut, corrections):
+        parts[1::2] = [changed.get(span, span) for span in parts[1::2]]
         restored.append("".join(parts))
     return pa.array(restored, pa.string())
 
@@ -205,7 +267,7 @@ def _cut_at_spans(texts: pa.Array) -> Iterator[list[str]]:
 
 
 def _suspect_spans(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Words that mix letters with lookalikes or have a letter thrice in a row, and runs of spaced characters."""
+    """Words that mix letters with lookalikes or have a letter thrice in a row, and runs of spaced fragments."""
     flags = LETTERS.astype(np.uint8)
     for bit, members in ((2, [*_LOOKALIKES, *_INVISIBLE]), (4, _CLOSING), (8, _SPACERS)):
         flags[list(map(ord, members))] |= bit
@@ -215,15 +277,29 @@ def _suspect_spans(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     def at(marks: np.ndarray, distance: int) -> np.ndarray:
         return np.roll(marks, -distance)
 
+    def ends_fragment(direction: int) -> np.ndarray:
+        within, lettered = core, letter
+        for distance in range(direction, direction * (_FRAGMENT + 1), direction):
+            within = within & at(core, distance)
+            lettered = lettered | (within & at(letter, distance))
+        return lettered & ~within
+
     solid = letter | (sign & ~spacer)
-    single = solid & ~at(solid, -1) & ~at(solid & ~closing, 1)
-    between_singles = spacer & at(single, -1) & at(single, 1)
-    inside_word = spacer & (points != GAP) & at(letter, -1) & at(letter, 1)
-    spaced = between_singles & at(between_singles, 2) & (at(letter, -1) | at(letter, 1) | at(letter, 3))
+    core = solid & ~closing
+    single = solid & ~at(solid, -1) & ~at(core, 1)
+    gaps = runs(spacer, offsets)
+    before, after = gaps.starts - 1, gaps.starts + gaps.lengths
+    between_singles, by_letter = single[before] & single[after], letter[before] | letter[after]
+    three_singles = between_singles & at(between_singles, 1) & (after == at(before, 1))
+    inside_word = ~np.logical_or.reduceat(points == GAP, gaps.starts) & letter[before] & letter[after]
+    splitting = inside_word | (ends_fragment(-1)[before] & ends_fragment(1)[after])
+    spaced, bridged = np.zeros_like(spacer), np.zeros_like(spacer)
+    spaced[gaps.starts] = splitting | (three_singles & (by_letter | at(by_letter, 1)))
+    bridged[spacer] = np.repeat(splitting | three_singles | at(three_singles, -1), gaps.lengths)
     mixed = sign & (at(letter, 1) | (at(letter, -1) & ~closing))
     doubled = letter & (points == at(points, 1))
-    signs_of_disguise = np.flatnonzero(spaced | mixed | inside_word | (doubled & at(doubled, 1)))
+    signs_of_disguise = np.flatnonzero(spaced | mixed | (doubled & at(doubled, 1)))
 
-    words = runs(letter | sign | between_singles | inside_word, offsets)
+    words = runs(letter | sign | bridged, offsets)
     suspect = np.unique(np.searchsorted(words.starts, signs_of_disguise, side="right") - 1)
     return words.starts[suspect], words.starts[suspect] + words.lengths[suspect]

@@ -3,6 +3,7 @@
 import itertools
 import math
 
+import pyarrow as pa
 import pytest
 
 from airledger.llm.characters import GAP, CharacterModel
@@ -18,6 +19,14 @@ DISGUISES = {
     "1o$3r": "loser",
     "L O S E R": "loser",
     "i.d.i.o.t": "idiot",
+    "i d i o t": "idiot",
+    "i  d  i  o  t": "idiot",
+    "i. d. i. o. t": "idiot",
+    "i--d--i--o--t": "idiot",
+    "1 - d - 1 - 0 - t": "idiot",
+    "id--iot": "idiot",
+    "idi ot": "idiot",
+    "los er": "loser",
     "l 0 s 3 r": "loser",
     "idiiiiiot": "idiot",
     "foooooool": "fool",
@@ -57,7 +66,13 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, characters):
     assert restored == [*map(str.lower, plain), *(f"the {word}, of" for word in DISGUISES.values())]
 
 
-@pytest.mark.parametrize("span", ["1d10t", "f 0 0 1", "b*d3eee"])
+def test_the_language_model_decides_whether_fragments_are_one_word(spark, corpus):
+    model = CharacterModel.count(corpus.union(documents(spark, [(200, "it is the stupid fool " * 10)])))
+    restored = deobfuscate(documents(spark, [(1, "It is a stu pid fool, in a 5 to 1")]), model).first().restored
+    assert restored == "it is a stupid fool, in a 5 to 1"
+
+
+@pytest.mark.parametrize("span", ["1d10t", "f 0 0 1", "b*d3eee", "a idi ot", "f. 0--0  l"])
 def test_viterbi_finds_the_cheapest_of_all_paths(characters, span):
     def cost(path):
         context, total = GAP, sum(channel_cost for _, channel_cost in path)
@@ -70,6 +85,13 @@ def test_viterbi_finds_the_cheapest_of_all_paths(characters, span):
     assert Deobfuscator(characters).decode(span) == "".join(output for output, _ in best)
 
 
+def test_plain_words_are_passed_over_only_where_viterbi_would_leave_them(characters):
+    fragments = "a", "i", "t", "he", "of", "the", "idi", "ot", "fool"
+    spans = [" ".join(chosen) for count in (2, 4) for chosen in itertools.product(fragments, repeat=count)]
+    decoder = Deobfuscator(characters)
+    assert decoder.restore(pa.array(spans)).to_pylist() == list(map(decoder.decode, spans))
+
+
 def test_the_chances_after_a_context_add_up_to_one(characters):
     context, _ = characters.step(GAP, ord("t"))
     assert sum(math.exp(-characters.step(context, symbol)[1]) for symbol in range(256)) == pytest.approx(1)
