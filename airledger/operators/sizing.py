@@ -1,5 +1,6 @@
 """Choosing a method by the measured size of its input. Either choice gives the same result."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,9 @@ from airledger.sources.scratch import snapshot
 
 Solver = Callable[[DataFrame], DataFrame]
 
+# The rows that one task is meant to sort or group: a few hundred megabytes of flights.
+TASK_ROWS = 500_000
+
 
 def solve_by_size(
     rows: DataFrame, keys: Sequence[str], task_rows: int, in_tasks: Solver, by_joins: Solver
@@ -38,3 +42,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that keeps all cores busy."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The number of tasks that gives each ``TASK_ROWS`` of so many ``rows`` at most, and every core a task."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS))

@@ -1,18 +1,52 @@
 """Journeys that keep to the timetable."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.dates import MINUTE
 from airledger.network.frontier import search
-from airledger.network.legs import between_airports
+from airledger.network.legs import TASK_LEGS, between_airports
+from airledger.operators.sizing import solve_by_size, tasks_for
+from airledger.timetable.sweep import MAX_LEGS, best_journeys
 
 _PAIR = ["flight_date", "origin", "dest"]
+_TIMES = ["depart_at", "arrive_at"]
 
 
-def earliest_arrivals(legs: DataFrame, connection_minutes: int = 45) -> DataFrame:
+def earliest_arrivals(legs: DataFrame, connection_minutes: int = 45, task_legs: int = TASK_LEGS) -> DataFrame:
     """Per day and pair of airports, the journey that arrives first, then leaves last, then has the fewest legs.
 
+    No journey leaves its day, so the days are solved side by side, each of up to ``task_legs`` legs inside a task.
+    Only the legs are shuffled then, and none of the far more numerous journeys that are tried. Larger days are
+    searched by joins.
+    """
+    planned = between_airports(legs).where("flight_date IS NOT NULL AND sched_arr > sched_dep")
+    single = planned.selectExpr(
+        *_PAIR, "sched_dep AS depart_at", "sched_arr AS arrive_at", "string(leg_id) AS itinerary"
+    )
+    # A sweep through time cannot connect to a leg that has already left.
+    limit = min(task_legs, MAX_LEGS) if connection_minutes >= 0 else 0
+    solvers = (partial(solver, connection=connection_minutes * MINUTE) for solver in (_in_tasks, _by_joins))
+    return solve_by_size(single, ["flight_date"], limit, *solvers)
+
+
+def _in_tasks(single: DataFrame, connection: int) -> DataFrame:
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return best_journeys(pa.Table.from_batches(batches), connection)
+
+    legs = single.withColumns({name: F.unix_micros(name) for name in _TIMES})
+    days = legs.repartition(tasks_for(legs.sparkSession, legs.count()), "flight_date").groupBy("flight_date")
+    journeys = days.applyInArrow(solve, legs.selectExpr(*_PAIR, *_TIMES, "int(NULL) AS legs", "itinerary").schema)
+    return journeys.withColumns({name: F.timestamp_micros(name) for name in _TIMES})
+
+
+def _by_joins(single: DataFrame, connection: int) -> DataFrame:
+    """Extends all journeys one leg at a time.
+
     The search keeps a journey only while no other, of as few legs, leaves as late and arrives as early: any
     continuation would do as well after that other. Along each onward route it takes just the leg that arrives first.
     """
@@ -22,16 +56,12 @@ def earliest_arrivals(legs: DataFrame, connection_minutes: int = 45) -> DataFram
 
     def extend(offers: DataFrame) -> DataFrame:
         def can_catch(leg: Column) -> Column:
-            return F.unix_micros(leg.depart_at) >= F.unix_micros("arrive_at") + connection_minutes * MINUTE
+            return F.unix_micros(leg.depart_at) >= F.unix_micros("arrive_at") + connection
 
         taken = offers.withColumn("leg", F.explode(F.slice(F.filter("route.services", can_catch), 1, 1)))
         itinerary = F.concat_ws(">", "itinerary", "leg.itinerary")
         return _unbeaten(taken.withColumns({"arrive_at": F.col("leg.arrive_at"), "itinerary": itinerary}), "slices")
 
-    planned = between_airports(legs).where("flight_date IS NOT NULL AND sched_arr > sched_dep")
-    single = planned.selectExpr(
-        *_PAIR, "sched_dep AS depart_at", "sched_arr AS arrive_at", "string(leg_id) AS itinerary"
-    )
     services = F.sort_array(F.collect_list(F.struct("arrive_at", "depart_at", "itinerary"))).alias("services")
     routes = _unbeaten(single).groupBy(_PAIR).agg(F.struct(services).alias("route"))
     beaten = "old.depart_at >= new.depart_at AND old.arrive_at <= new.arrive_at"

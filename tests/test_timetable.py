@@ -1,12 +1,14 @@
 """The analyses of aircraft and timetables, on made-up legs whose results were worked out by hand."""
 
+import random
 from collections import defaultdict
 from datetime import date, timedelta
 from itertools import pairwise
 
+from airledger.sources.tables import read_legs
 from airledger.statements import statement
-from airledger.timetable import queries
-from tests.compare import run_sql
+from airledger.timetable import itineraries, queries, sweep
+from tests.compare import assert_same_rows, run_sql
 from tests.tables import leg, write_tables
 
 
@@ -104,3 +106,25 @@ def test_itineraries_are_real_and_the_best_of_all(setting):
         assert ends == (origin, dest, depart_at.replace(tzinfo=None), arrive_at.replace(tzinfo=None), count)
         assert all(connects(*pair) for pair in pairwise(taken)) and {row["flight_date"] for row in taken} == {day}
         assert expected.pop((day, origin, dest)) == (ends[3], -ends[2].timestamp(), count)
+
+
+def test_a_long_journey_is_found_without_storing_the_journeys_that_were_tried(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("airledger.sources.scratch.shared_folder", lambda spark: str(tmp_path / "shared"))
+    legs = [leg(n, route, n * 100, n * 100 + 55) for n, route in enumerate(pairwise("ABCDEFG"))]
+    found = rows_of(queries.timetable_itineraries, spark, tmp_path / "tables", legs)
+    assert len(found) == 21 and found[5][5:] == (6, "0>1>2>3>4>5")
+    assert spark.read.parquet(str(tmp_path / "shared"), recursiveFileLookup=True).count() == len(legs)
+
+
+def test_several_sweeps_and_joins_share_the_days_of_a_timetable(spark, tmp_path, monkeypatch):
+    draw, legs = random.Random(3), []
+    for number in range(70):
+        route, leaves, day = draw.sample("ABCDEFG", 2), draw.randrange(0, 300, 15), f"2024-01-0{1 + (number < 40)}"
+        legs.append(leg(number, route, leaves, leaves + draw.choice([15, 30, 90]), day))
+    planned = read_legs(spark, write_tables(tmp_path, flight_legs=legs))
+    monkeypatch.setattr(sweep, "SWEEP_JOURNEYS", 90)
+    swept, shared = (itineraries.earliest_arrivals(planned, task_legs=limit) for limit in (40, 30))
+    assert_same_rows(swept.drop("itinerary"), shared.drop("itinerary"))
+    journeys = map(dict.values, swept.toArrow().to_pylist())
+    found = {tuple(pair): (arrives, -leaves.timestamp(), count) for *pair, leaves, arrives, count, _ in journeys}
+    assert found == best_journeys(dict(enumerate(legs)))
