@@ -11,6 +11,8 @@ from airledger.sources.storage import Folder, read_parquet
 PERIOD = "period"
 
 _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+# A task buffers the rows that it shuffles, at some twenty times their size in Parquet.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
 
 def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -48,6 +50,12 @@ def write_partitions(
         arranged.write.mode(mode).options(**options).partitionBy(*partition_by).parquet(location)
 
 
+def write_arranged(rows: DataFrame, location: str, mode: str = "error") -> None:
+    """Writes a folder for each ``PERIOD``, of rows whose tasks already hold only a few periods each."""
+    with preferring(rows.sparkSession, _SMALL_SPLITS):
+        rows.write.mode(mode).partitionBy(PERIOD).parquet(location)
+
+
 def period_folders(spark: SparkSession, location: str) -> dict[int, str]:
     """The name of each period's folder in ``location``."""
     return {int(name.partition("=")[2]): name for name in Folder(spark, location).names(f"{PERIOD}=*")}

@@ -42,14 +42,14 @@ class Scratch(OwnFolder):
         self._spark = spark
         self._numbers = itertools.count()
 
-    def snapshot(self, rows: DataFrame) -> DataFrame:
-        """Computes ``rows`` once and returns them as a written table.
+    def snapshot(self, rows: DataFrame, **options) -> DataFrame:
+        """Computes ``rows`` once and returns them as a table, written with the Parquet writer's ``options``.
 
         That cuts their lineage, and it makes their true size known, so that a later join
         broadcasts them exactly when they are small enough.
         """
         location = self.child(f"snapshot-{next(self._numbers)}")
-        rows.write.parquet(location)
+        rows.write.options(**options).parquet(location)
         return read_parquet(self._spark, location, schema=rows.schema)
 
     def __enter__(self) -> "Scratch":

@@ -9,11 +9,11 @@ from airledger.functions.dates import day_period, period_of
 from airledger.functions.parsing import empty_as_null, iso_date
 from airledger.functions.punctuality import percent, row_count
 from airledger.operators.cleaning import having, type_flights
-from airledger.operators.joins import join_groups
 from airledger.operators.naming import Lookups, attach_names
+from airledger.operators.periods import reduce_by_period
 from airledger.operators.summary import summarize
 from airledger.plans.backfill import summary_table
-from airledger.sources.parquet import PERIOD, period_folders, write_partitions
+from airledger.sources.parquet import PERIOD, period_folders, write_arranged
 from airledger.sources.period_table import PeriodTable
 from airledger.sources.storage import read_parquet
 from airledger.streaming.jobs import StreamJob
@@ -50,24 +50,26 @@ def read_named_flights(spark: SparkSession, job: StreamJob) -> DataFrame:
 def start_first_sightings(raw: DataFrame, job: StreamJob) -> StreamingQuery:
     """Appends each record to a table when it is first seen, however late it is resent.
 
-    The stream keeps no state: a batch's distinct records are held against the stored ones of their own
-    days. A replayed batch, even one that was half written, therefore adds exactly what is still missing.
+    The stream keeps no state: a batch's records are grouped with the stored ones of their own days, in tasks of
+    bounded size. A replayed batch, even one that was half written, therefore adds exactly what is still missing.
     """
     spark = raw.sparkSession
     undated = -1 - F.pmod(F.hash(*RECORD), F.lit(_UNDATED_BUCKETS))
     day = F.coalesce(day_period(iso_date("fl_date")), undated)
 
-    def distinct_records(batch: DataFrame) -> DataFrame:
-        return batch.select(*(empty_as_null(name).alias(name) for name in RECORD)).distinct()
+    def records_of(batch: DataFrame) -> DataFrame:
+        return batch.select(*(empty_as_null(name).alias(name) for name in RECORD))
 
     def append(records: DataFrame, batch: str) -> None:
         folders = period_folders(spark, job.table)
         days = {row[0] for row in records.select(day).distinct().collect()} if folders else set()
         known = (f"{job.table}/{folders[period]}" for period in sorted(days & folders.keys()))
-        new = join_groups(records, read_parquet(spark, *known, schema=records.schema), RECORD, "anti")
-        write_partitions(new.withColumn(PERIOD, day), job.table, [PERIOD], "append")
+        stored = read_parquet(spark, *known, schema=records.schema).withColumn("stored", F.lit(True))
+        both = records.withColumn("stored", F.lit(False)).unionByName(stored).withColumn(PERIOD, day)
+        distinct = reduce_by_period(both, RECORD, F.max("stored").alias("stored"))
+        write_arranged(distinct.where("NOT stored").drop("stored"), job.table, "append")
 
-    return job.for_each_batch(raw, append, reduce=distinct_records)
+    return job.for_each_batch(raw, append, reduce=records_of)
 
 
 def read_first_sightings(spark: SparkSession, job: StreamJob) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from airledger.operators.sizing import TASK_ROWS
 from airledger.session import preferring
 from airledger.sources.scratch import Scratch
 from airledger.sources.tables import SCHEMAS, table_path
@@ -74,7 +75,7 @@ class StreamJob:
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             with Scratch(rows.sparkSession) as scratch:
-                apply(scratch.snapshot(reduce(batch)), batch_name(batch_id))
+                apply(scratch.snapshot(reduce(batch), maxRecordsPerFile=TASK_ROWS), batch_name(batch_id))
 
         return self.start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(on_batch))
 
