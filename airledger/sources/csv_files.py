@@ -148,13 +148,7 @@ def _large_file_lines(spark: SparkSession, files: Sequence[ListedFile], keep: Ke
         return _read_text(spark, some, lineSep="\n").withColumns(places).select(*_FILE, *places)
 
     line = without_final_return(F.col("line"))
-    inspected = lines_of(files).groupBy(*_FILE).agg(
-        F.min_by(line, F.when(line != "", F.struct("split", "line_no"))).alias("header_line"),
-        F.count_if(F.lower("line").contains(REQUIRED[0])).alias("header_like"),
-        F.count_if(quote_count(F.col("line")) % 2 == 1).alias("unbalanced"),
-    )
-    is_plain = F.expr(f"contains(lower(header_line), '{REQUIRED[0]}') AND header_like = 1 AND unbalanced = 0")
-    headers = keep(with_layout(inspected.where(is_plain), F.col("header_line")))
+    headers = keep(_plain_headers(lines_of(files)))
     plain = {unquote(row.source_file) for row in headers.select("source_file").collect()}
     if plain:
         columns = (*_FILE, "header", "positions")
@@ -165,6 +159,28 @@ def _large_file_lines(spark: SparkSession, files: Sequence[ListedFile], keep: Ke
         yield assemble_lines(lines_of(others), _FILE, keep)
 
 
+def _plain_headers(lines: DataFrame) -> DataFrame:
+    """The ``header_line`` and layout of each plain file.
+
+    Only numbers are aggregated over all lines: to keep a text or a struct, Spark would first sort them.
+    """
+    text = F.col("line")
+    # Few records hold an underscore, and the others need not be lower-cased.
+    is_header_like = text.contains("_") & F.lower(text).contains(REQUIRED[0])
+    kinds = lines.groupBy(*_FILE, "split", F.when(is_header_like, without_final_return(text)).alias("header_line")).agg(
+        F.min(F.when(~text.isin("", "\r"), F.col("line_no"))).alias("line_no"),
+        F.count("*").alias("lines"),
+        F.count_if(quote_count(text) % 2 == 1).alias("unbalanced"),
+    )
+    files = kinds.groupBy(*_FILE).agg(
+        F.expr("min_by(header_line, if(line_no IS NULL, NULL, struct(split, line_no))) AS header_line"),
+        F.expr("sum(if(header_line IS NULL, 0, lines)) AS header_like"),
+        F.sum("unbalanced").alias("unbalanced"),
+    )
+    plain = files.where("header_line IS NOT NULL AND header_like = 1 AND unbalanced = 0")
+    return with_layout(plain.select(*_FILE, "header_line"), F.col("header_line"))
+
+
 def _read_text(spark: SparkSession, files: Sequence[ListedFile], **options) -> DataFrame:
     with listing_in_bulk(spark):
         text = spark.read.text([literal_path(file.location) for file in files], recursiveFileLookup=True, **options)

@@ -51,6 +51,17 @@ def test_even_broken_quoting_reads_alike_at_every_size(spark, tmp_path):
     assert_same_rows(*(bind_records(read_file_lines(session, files, limit), ["source_file"]) for limit in (0, 10**9)))
 
 
+def test_a_large_plain_file_is_not_sorted_to_find_its_header(spark, tmp_path, capsys):
+    def explained(rows):
+        rows.explain()
+        return rows
+
+    write_file(tmp_path / "a.csv", "\r\n" + csv_text([flight(), flight(dest='B,"B"')]))
+    lines = read_file_lines(spark, delivered_files(spark, str(tmp_path)), 0, explained)
+    assert "Sort" not in capsys.readouterr().out.rpartition("Exchange")[2]
+    assert sorted(row.dest for row in bind_records(lines, []).collect()) == ['B,"B"', "BBB"]
+
+
 def test_a_stray_quote_swallows_no_record(spark, tmp_path):
     write_file(tmp_path / "a.csv", csv_text([]) + '2024-01-01,5" nail\n2024-01-02,C1\n2024-01-03,"open\n2024-01-04,"\n')
     assert [row.fl_date[-1] for row in read_mixed_flights(spark, str(tmp_path)).collect()] == list("1234")
