@@ -1,6 +1,7 @@
 """Finding the files under a folder, those too that Spark's own listing passes over."""
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -46,18 +47,20 @@ def list_files(spark: SparkSession, location: str, hidden_names: str | None = No
     root = Folder(spark, location)
     if not root.holds("."):
         raise InputError(f"no input at {location}")
-    found, pending = [], [(root, False)]
+    found, pending = [], [([root.location], False)]
     while pending:
-        folder, concealed = pending.pop()
-        for uri, is_folder, size, written in folder.entries():
+        folders, concealed = pending.pop()
+        below = defaultdict(list)
+        for uri, is_folder, size, written in root.entries(folders):
             name = unquote(uri.rpartition("/")[2])
             hidden = concealed or name.startswith(_HIDING)
             if hidden and not hidden_names:
                 continue
             if is_folder and not _WORKING_FOLDER.match(name):
-                pending.append((folder.subfolder(name), hidden))
+                below[hidden].append(unquote(uri))
             elif not is_folder and (not hidden or re.search(hidden_names, name)):
                 found.append(ListedFile(uri, size, written))
+        pending += [(locations, hidden) for hidden, locations in below.items()]
     return sorted(found)
 
 

@@ -3,22 +3,26 @@
 They go through the session's Hadoop settings, so they reach every store that Spark can read.
 """
 
-import copy
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from airledger.session import preferring
 
+_FOLDERS_PER_CALL = 100
+
 
 class Folder:
     """A folder, which need not exist yet, on any file system or object store."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         path = self._new_path(location)
         self._files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._files.makeQualified(path)
@@ -28,22 +32,27 @@ class Folder:
         """The location of ``name`` in this folder."""
         return f"{self.location}/{name}"
 
-    def subfolder(self, name: str) -> "Folder":
-        """The folder ``name`` in this one."""
-        inner = copy.copy(self)
-        inner.location, inner._path = self.child(name), self._new_path(self.child(name))
-        return inner
-
     def holds(self, name: str) -> bool:
         """Whether there is an entry at this relative path."""
         return self._files.exists(self._new_path(self._path, name))
 
-    def entries(self) -> Iterator[tuple[str, bool, int, int]]:
-        """Of every entry its URI, whether it is a folder, its bytes, and the millisecond it was last written."""
-        for status in self._files.listStatus(self._path):
-            # Spelt as in Spark's ``_metadata.file_path``, which drops an empty authority.
-            uri = status.getPath().toUri().toString().replace(":///", ":/", 1)
-            yield uri, status.isDirectory(), status.getLen(), status.getModificationTime()
+    def entries(self, folders: Sequence[str]) -> Iterator[tuple[str, bool, int, int]]:
+        """Of every entry its URI, whether it is a folder, its bytes, and the millisecond it was last written.
+
+        ``folders`` are the locations to list: this folder's, or any below it.
+        """
+        split = getattr(self._jvm, "java.util.regex.Pattern").compile("\0").split
+        as_paths = getattr(self._jvm, "org.apache.hadoop.util.StringUtils").stringToPath
+        for start in range(0, len(folders), _FOLDERS_PER_CALL):
+            statuses = self._files.listStatus(as_paths(split("\0".join(folders[start : start + _FOLDERS_PER_CALL]))))
+            for uri, is_folder, size, written in zip(*(read(statuses) for read in self._status_readers)):
+                # Spelt as in Spark's ``_metadata.file_path``, which drops an empty authority.
+                yield uri.replace(":///", ":/", 1), is_folder == "true", int(size), int(written)
+
+    @cached_property
+    def _status_readers(self) -> list[Callable]:
+        getters = ("FileStatus.getPath Path.toUri", "FileStatus.isDirectory", "FileStatus.getLen")
+        return [_bulk_reader(self._jvm, chain.split()) for chain in (*getters, "FileStatus.getModificationTime")]
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match the glob ``pattern``, hidden ones aside."""
@@ -109,4 +118,25 @@ def listing_in_bulk(spark: SparkSession) -> AbstractContextManager:
 
 def literal_path(location: str) -> str:
     """``location`` with its glob characters escaped, so that a reader takes it as it is."""
-    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in location)
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
+def _bulk_reader(jvm, getters: Sequence[str]) -> Callable:
+    """A function that applies a chain of Hadoop's getters to a whole Java array, and returns the results as text.
+
+    A call from Python into the JVM takes longer than listing a file does, so none is made for a single element.
+    """
+    find_class = getattr(jvm, "org.apache.commons.lang3.ClassUtils").getClass
+    handles = getattr(jvm, "java.lang.invoke.MethodHandles").publicLookup()
+    implement = getattr(jvm, "java.lang.invoke.MethodHandleProxies").asInterfaceInstance
+    elements = getattr(jvm, "org.apache.commons.collections4.IteratorUtils").getIterator
+    transform = getattr(jvm, "org.apache.commons.collections4.CollectionUtils").collect
+    join = getattr(jvm, "org.apache.hadoop.util.StringUtils").join
+
+    def as_function(getter: str):
+        owner, name = getter.split(".")
+        method = find_class(f"org.apache.hadoop.fs.{owner}").getMethod(name, None)
+        return implement(find_class("org.apache.commons.collections4.Transformer"), handles.unreflect(method))
+
+    functions = [as_function(getter) for getter in getters]
+    return lambda array: join("\n", reduce(transform, functions, elements(array))).splitlines()
