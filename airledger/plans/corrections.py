@@ -1,16 +1,13 @@
 """The current version of every flight, kept up to date as resends and corrections land."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airledger.columns import IDENTITY, MEASURES
 from airledger.functions.dates import day_period
 from airledger.functions.parsing import empty_as_null, iso_date
 from airledger.operators.cleaning import having, type_flights
-from airledger.operators.joins import join_groups
 from airledger.plans.intake import new_deliveries, unread_flights
 from airledger.sources.period_table import PeriodTable, new_change
-from airledger.sources.scratch import Scratch
 
 # A flight's greatest version wins. The order is total, so batching cannot change the winner.
 _VERSION = ("landed_at", "file_id", *MEASURES)
@@ -41,29 +38,11 @@ class CurrentFlights:
         return self._table.attached("rejects")
 
     def _apply(self, fresh: DataFrame | None, change: str) -> None:
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            reported, others = (join_groups(stored, new.select(*IDENTITY), IDENTITY, how) for how in ("semi", "anti"))
-            return latest_versions(reported.unionByName(new)).unionByName(others)
-
         if fresh is None:
             return
         self._table.attach("rejects", _without_identity(fresh), change)
         reports = having(type_flights(fresh), *IDENTITY).selectExpr(*IDENTITY, *_VERSION, "1L AS rows_received")
-        with Scratch(self._table.spark) as scratch:
-            # Against stored days the reports are read several times, and their true size decides the joins.
-            self._table.merge(scratch.snapshot(reports) if self._table.last_change else reports, combine, change)
-
-
-def latest_versions(reports: DataFrame) -> DataFrame:
-    """The winning row of each flight.
-
-    An aggregate rather than a window, so that a flight resent a billion times is reduced inside
-    each task instead of being sent whole to one.
-    """
-    winners = reports.groupBy(*IDENTITY).agg(
-        F.max(F.struct(*_VERSION)).alias("version"), F.sum("rows_received").alias("rows_received")
-    )
-    return winners.select(*IDENTITY, "version.*", "rows_received")
+        self._table.keep_greatest(reports, IDENTITY, "rows_received", change)
 
 
 def _without_identity(raw: DataFrame) -> DataFrame:

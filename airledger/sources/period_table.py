@@ -4,11 +4,13 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger.operators.joins import join_groups
+from airledger.operators.periods import reduce_by_period
 from airledger.sources.journal import Journal
-from airledger.sources.parquet import PERIOD, period_folders, write_partitions, write_table
+from airledger.sources.parquet import PERIOD, period_folders, write_arranged, write_partitions, write_table
 from airledger.sources.storage import Folder, literal_path, read_parquet
 
 
@@ -68,13 +70,26 @@ class PeriodTable:
 
     def replace(self, rows: DataFrame, periods: Iterable[int], change: str) -> None:
         """Empties ``periods``, and makes ``rows`` the whole content of the periods they belong to."""
-        version = f"data/{self._journal.length:010d}-{uuid.uuid4().hex}"
+        version = self._new_version()
         write_partitions(rows.withColumn(PERIOD, self._period), self._folder.child(version), [PERIOD])
-        emptied = set(periods)
-        current = {period: folder for period, folder in self._folders().items() if period not in emptied}
-        written = period_folders(self.spark, self._folder.child(version))
-        current |= {period: f"{version}/{name}" for period, name in written.items()}
-        self._journal.append({"change": change, "schema": rows.schema.jsonValue(), "periods": current})
+        self._commit(version, rows.schema, periods, change)
+
+    def keep_greatest(self, rows: DataFrame, keys: Sequence[str], counter: str, change: str) -> None:
+        """Merges ``rows`` in with one shuffle, once per change. The ``keys`` must determine the period.
+
+        Of the stored and new rows of a key, the one stays whose other columns, in their order, are the greatest.
+        Its ``counter`` becomes the sum of them all.
+        """
+        if self.has_applied(change):
+            return
+        touched = self.periods_of(rows) if self._folders() else []
+        values = F.struct(*rows.drop(*keys, counter).columns).alias("values")
+        both = self.read(touched, like=rows).unionByName(rows)
+        packed = both.select(self._period.alias(PERIOD), *keys, values, counter)
+        reduced = reduce_by_period(packed, keys, F.max("values").alias("values"), F.sum(counter).alias(counter))
+        kept, version = reduced.select(*keys, "values.*", counter, PERIOD), self._new_version()
+        write_arranged(kept, self._folder.child(version))
+        self._commit(version, kept.drop(PERIOD).schema, touched, change)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], change: str) -> None:
         """Rewrites the periods that ``rows`` touch as ``combine(stored rows, rows)``, once per change."""
@@ -102,6 +117,16 @@ class PeriodTable:
         """The rows that the latest change added to the side table ``name``."""
         return read_parquet(self.spark, self._folder.child(f"{name}/change={self.last_change}"))
 
+    def _new_version(self) -> str:
+        return f"data/{self._journal.length:010d}-{uuid.uuid4().hex}"
+
+    def _commit(self, version: str, schema: StructType, periods: Iterable[int], change: str) -> None:
+        emptied = set(periods)
+        current = {period: folder for period, folder in self._folders().items() if period not in emptied}
+        written = period_folders(self.spark, self._folder.child(version))
+        current |= {period: f"{version}/{name}" for period, name in written.items()}
+        self._journal.append({"change": change, "schema": schema.jsonValue(), "periods": current})
+
     def _folders(self) -> dict[int, str]:
         return {int(period): folder for period, folder in self._journal.latest.get("periods", {}).items()}
 

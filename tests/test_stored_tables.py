@@ -88,6 +88,23 @@ def test_a_late_row_reads_and_rewrites_only_its_day(spark, tmp_path):
     assert sorted(current.read().select("dep_delay", "rows_received").collect()) == [(0, 1), (0, 1), (30, 2)]
 
 
+def test_an_upsert_shuffles_stored_and_new_flights_once(foreign_spark, tmp_path, monkeypatch, capsys):
+    current, late = CurrentFlights(foreign_spark, str(tmp_path)), raw_flights(foreign_spark, [LATE_JANUARY])
+    current.upsert(raw_flights(foreign_spark, [JANUARY, flight(fl_num=2)]))
+    writer_of = type(late).write.fget
+
+    def explaining(rows):
+        if "rows_received" in rows.columns:
+            rows.explain()
+        return writer_of(rows)
+
+    monkeypatch.setattr(type(late), "write", property(explaining))
+    current.upsert(late)
+    plans = capsys.readouterr().out
+    assert (plans.count("Physical Plan"), plans.count("- Exchange")) == (1, 1)
+    assert sorted(current.read().select("dep_delay", "rows_received").collect()) == [(0, 1), (30, 2)]
+
+
 def test_a_delivery_that_comes_back_with_other_rows_is_refused(spark, tmp_path):
     current = CurrentFlights(spark, str(tmp_path))
     current.upsert(raw_flights(spark, [flight(dep_delay=None, arr_delay=5)]))
