@@ -15,6 +15,8 @@ from airledger.sources.scratch import snapshot
 
 # Hashes are summed in three parts of this many bits, so that a trillion records cannot overflow.
 _PART_BITS = 21
+# The 64-bit words of the Bloom filter of repeated flights. So many rows at most are broadcast, at any size.
+_FILTER_WORDS = 2**20
 
 
 def record_hash(seed: int) -> Column:
@@ -63,13 +65,13 @@ def _hold_equal_records(records: DataFrame, matches: DataFrame) -> bool:
 def repeated_flights(flights: DataFrame) -> DataFrame:
     """Each flight with several rows, with how many files and different versions they come in.
 
-    Few flights repeat. A first pass finds them by shuffling nothing but a hash of the identity, so
-    that only their rows go through the two distinct counts. A hash that is shared by chance merely
-    lets a row through to the exact grouping.
+    Few flights repeat. A first pass finds them by shuffling nothing but a hash of the identity, and a
+    Bloom filter of those hashes picks their rows where they are read, so that only they are shuffled for
+    the two distinct counts. A row that passes by chance is dropped by the exact grouping.
     """
     hashed = flights.withColumn("identity_hash", F.xxhash64(*IDENTITY))
-    shared = snapshot(hashed.groupBy("identity_hash").count().where("count > 1").drop("count"))
-    suspects = having(join_groups(hashed, shared, ["identity_hash"], "semi"), *IDENTITY)
+    shared = hashed.groupBy("identity_hash").count().where("count > 1")
+    suspects = having(_possibly_among(hashed, shared, "identity_hash"), *IDENTITY)
     return (
         value_counts(suspects, *IDENTITY, "file_id", *MEASURES, "on_time_arr")
         .groupBy(*IDENTITY)
@@ -83,6 +85,14 @@ def repeated_flights(flights: DataFrame) -> DataFrame:
     )
 
 
+def _possibly_among(rows: DataFrame, wanted: DataFrame, hash_column: str) -> DataFrame:
+    """All ``rows`` whose hash is in ``wanted``, and a few others. Unlike a semi join, it never shuffles them."""
+    word = F.expr(f"{hash_column} & {_FILTER_WORDS - 1}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hash_column}, {at}) & 63))" for at in (40, 46, 52, 58)))
+    words = snapshot(wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+    return rows.join(F.broadcast(words), (word == F.col("word")) & (bits.bitwiseAND(F.col("bits")) == bits), "semi")
+
+
 def duplicate_impact(flights: DataFrame) -> DataFrame:
     """Each carrier's monthly reliability over all rows, and over each flight's latest version only.
 

@@ -1,10 +1,11 @@
-"""Finding files that were uploaded again."""
+"""Finding files and flights that were uploaded again."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from airledger.quality.repeats import record_hash, resent_files
-from tests.tables import at, flight, raw_flights
+from airledger.quality import repeats
+from airledger.quality.repeats import record_hash, repeated_flights, resent_files
+from tests.tables import at, flight, raw_flights, typed_flights
 
 
 def colliding_at_first(seed):
@@ -28,3 +29,17 @@ def test_files_are_equal_as_bags_of_records_even_if_hashes_collide(spark, hash_r
         for row in records
     ]
     assert sorted(resent_files(raw_flights(spark, rows), hash_record).collect()) == [(1, 2, 3), (3, 2, 3)]
+
+
+def test_flights_are_not_shuffled_to_meet_repeats_that_are_too_many_to_broadcast(foreign_spark, capsys):
+    found = repeated_flights(typed_flights(foreign_spark, [flight(), flight(arr_delay=16), flight(fl_num=2)]))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [row[5:] for row in found.collect()] == [(2, 1, 2, True)]
+
+
+def test_a_full_filter_changes_no_repeated_flight(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_FILTER_WORDS", 1)
+    found = repeated_flights(typed_flights(spark, [flight(fl_num=number % 200) for number in range(300)]))
+    assert sorted((int(row.fl_num), row.rows_received) for row in found.collect()) == [(n, 2) for n in range(100)]
