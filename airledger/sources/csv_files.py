@@ -1,5 +1,6 @@
 """Reading delivered CSV files: flights at any depth under a folder, and the lookups."""
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -29,6 +30,9 @@ AIRLINE_HEADER = "Airline Name"
 
 _CSV_NAME = r"(?i)\.csv(\.gz|\.bz2|\.zst)?$"
 _FILE = ["source_file", "landed_at"]
+# The bytes of small files that make one task, and the bytes that take about as long to parse as a file to open.
+_TASK_BYTES = 32 * 1024 * 1024
+_OPENING_BYTES = 16 * 1024
 
 
 @dataclass(frozen=True)
@@ -125,7 +129,7 @@ def read_file_lines(
     filled = [file for file in files if file.size]
     small = [file for file in filled if not file.hidden and file.size <= whole_file_bytes]
     large = [file for file in filled if not file.hidden and file.size > whole_file_bytes]
-    parts = [split_files(_read_text(spark, small, wholetext=True), _FILE, "value")] if small else []
+    parts = [split_files(_read_whole(spark, small), _FILE, "value")] if small else []
     if large:
         parts += _large_file_lines(spark, large, keep)
     if hidden := [file for file in filled if file.hidden]:
@@ -136,6 +140,12 @@ def read_file_lines(
     return reduce(DataFrame.unionByName, parts)
 
 
+def _read_whole(spark: SparkSession, files: Sequence[ListedFile]) -> DataFrame:
+    """One row per file. Spark counts 4 MB for opening one, and would start a task and an output file for every 32."""
+    tasks = math.ceil(sum(file.size + _OPENING_BYTES for file in files) / _TASK_BYTES)
+    return _read_text(spark, files, wholetext=True).coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+
+
 def _large_file_lines(spark: SparkSession, files: Sequence[ListedFile], keep: Keeper) -> Iterator[DataFrame]:
     """A first pass, which parses nothing, finds each file's header and whether the file is plain.
 
