@@ -77,6 +77,12 @@ def changes(values: np.ndarray) -> np.ndarray:
     return first
 
 
+def numbered_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in the order in which they appear, and each value's number among them. Nothing is sorted."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+
+
 def stable_order(values: np.ndarray) -> np.ndarray:
     """A stable ``argsort`` of 32-bit integers. Sorting them along with their index is several times faster."""
     packed = (values.astype(np.int64) << 32) | np.arange(len(values))

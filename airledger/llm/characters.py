@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.arrays import flat_bytes, offsets_of
+from airledger.llm.arrays import GOLDEN, flat_bytes, offsets_of
 from airledger.llm.frames import blocks, stored, text_or_empty
 from airledger.sources.scratch import Scratch
 
@@ -24,8 +24,13 @@ LETTERS = np.strings.isalpha(np.arange(0x10000, dtype=np.uint32).view("U1"))
 
 _ORDER = 4
 _BITS = 16
-_CONTEXT = (1 << _BITS * (_ORDER - 1)) - 1
+CONTEXT_BITS = _BITS * (_ORDER - 1)
+_CONTEXT = (1 << CONTEXT_BITS) - 1
 _BASE_CHANCE = 1 / 256
+# A number above all grams.
+_NO_GRAM = (1 << _BITS * _ORDER) - 1
+# So many bits of a gram's hash pick the slot where its cost is remembered. All slots together take 8 MB.
+_SLOT_BITS = 19
 
 
 def lower_code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,6 +80,64 @@ class CharacterModel:
                 chance = (level[ending] + kinds * chance) / (totals[ending >> _BITS] + kinds)
         return after, -math.log(chance)
 
+    def as_arrays(self) -> "CharacterArrays":
+        """A copy that rates whole arrays of grams."""
+        return CharacterArrays(self._counts, self._totals, self._followers)
+
+
+class CharacterArrays:
+    """The same model in sorted arrays, with the same costs to the last bit. It remembers the grams rated lately."""
+
+    def __init__(self, counts: list[Counter], totals: list[Counter], followers: list[Counter]):
+        self._levels = list(zip(map(_SortedCounts, counts), map(_SortedCounts, totals, followers)))
+        self._grams, self._costs = np.full(1 << _SLOT_BITS, _NO_GRAM, np.uint64), np.zeros(1 << _SLOT_BITS)
+
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        """The cost of each gram's last symbol after the others, in nats. A gap after a gap is free."""
+        slots = _slots(grams)
+        costs, missing = self._costs[slots], np.flatnonzero(self._grams[slots] != grams)
+        if len(missing):
+            new, numbers = np.unique_inverse(grams[missing])
+            rated = self._rate(new)
+            costs[missing] = rated[numbers]
+            slots, firsts = np.unique(_slots(new), return_index=True)
+            self._grams[slots], self._costs[slots] = new[firsts], rated[firsts]
+        return costs
+
+    def walk(
+        self, contexts: np.ndarray, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each context and its stretch of ``symbols``, the context after that stretch and the stretch's cost."""
+        contexts, totals, going = contexts.copy(), np.zeros(len(contexts)), np.arange(len(contexts))
+        for done in range(lengths.max(initial=0)):
+            going = going[lengths[going] > done]
+            grams = contexts[going] << _BITS | symbols[starts[going] + done]
+            totals[going] += self.costs(grams)
+            contexts[going] = np.where(_ends_in_two_gaps(grams), grams >> _BITS, grams & _CONTEXT)
+        return contexts, totals
+
+    def _rate(self, grams: np.ndarray) -> np.ndarray:
+        chances = np.full(len(grams), _BASE_CHANCE)
+        for length, (by_ending, by_context) in enumerate(self._levels, 1):
+            endings = grams & (1 << _BITS * length) - 1
+            (seen,), (totals, kinds) = by_ending[endings], by_context[endings >> _BITS]
+            np.divide(seen + kinds * chances, totals + kinds, out=chances, where=kinds > 0)
+        # NumPy's logarithm may differ in the last bit, which would break ties between readings differently.
+        return np.where(_ends_in_two_gaps(grams), 0.0, -np.fromiter(map(math.log, chances.tolist()), float))
+
+
+class _SortedCounts:
+    """Counters with the same keys, which are asked for an array of keys at once."""
+
+    def __init__(self, *counters: Counter):
+        self._keys = np.sort(np.array([*counters[0], _NO_GRAM], np.uint64))
+        self._counts = [np.array([counter[key] for key in self._keys.tolist()], float) for counter in counters]
+
+    def __getitem__(self, keys: np.ndarray) -> list[np.ndarray]:
+        places = self._keys.searchsorted(keys)
+        known = self._keys[places] == keys
+        return [counts[places] * known for counts in self._counts]
+
 
 class CharacterTable:
     """The same model as a table of ``gram`` and ``count``, which may have any size and is asked by joins."""
@@ -104,6 +167,14 @@ def advance(context: int, symbol: int) -> tuple[int, int | None]:
     return gram & _CONTEXT, gram
 
 
+def _slots(grams: np.ndarray) -> np.ndarray:
+    return (grams * GOLDEN >> 64 - _SLOT_BITS).view(np.int64)
+
+
+def _ends_in_two_gaps(grams: np.ndarray) -> np.ndarray:
+    return grams & (1 << 2 * _BITS) - 1 == GAP << _BITS | GAP
+
+
 def _gram_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, 0, 4 << 20):
         points, _ = lower_code_points(block.column(0))

@@ -17,8 +17,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airledger.llm.arrays import offsets_of, portions, ranges
 from airledger.llm.characters import GAP, LETTERS, CharacterModel, CharacterTable, advance, lower_code_points
 from airledger.llm.frames import append_computed, attach, stored, text_or_empty, unused_name
+from airledger.llm.lattices import cheapest_paths
 from airledger.llm.words import runs
 from airledger.sources.scratch import Scratch
 
@@ -33,10 +35,8 @@ _CLOSING = "!|*"
 _SPACERS = " .-_*/~·"
 _SPACER_RUN = re.compile(f"[{re.escape(_SPACERS)}]+")
 _LONG_RUN = re.compile(r"(.)\1{3,}")
-# A whole word of letters, none of them thrice in a row, or else any one character.
-_PART = re.compile(rf"(?<![^ ])(?:([^\W\d_])(?!\1\1))++(?=\.? |[{_CLOSING}]*$)|.")
-# Such words alone, each after a space or a full stop and a space.
-_PLAIN_WORDS = re.compile(r"(?:([^\W\d_])(?!\1\1)|\.? (?![ .]))+")
+# A whole word of letters, none of them thrice in a row, or letters that each differ from the last, or one character.
+_PART = re.compile(rf"(?<![^ ])(?:([^\W\d_])(?!\1\1))++(?=\.? |[{_CLOSING}]*$)|(?P<letters>(?:([^\W\d_])(?<!\3\3))+)|.")
 # Neighbours of up to so many characters each may be the fragments of one word.
 _FRAGMENT = 4
 # Characters without width: the soft hyphen, zero-width space, non-joiner and joiner, and the word joiner.
@@ -51,15 +51,18 @@ _SPLITTING = 6.0
 _BEAM = 25.0
 # A span has many more grams than bytes, so spans are listed and rated in small blocks.
 _SPAN_BLOCK_BYTES = 1 << 15
+# Spans up to this length are decoded side by side, about so many characters at a time. Longer ones are too few to
+# fill arrays, and are faster one by one. The reading is the same either way.
+_SHORT_SPAN, _BATCH_CHARACTERS = 64, 1 << 13
 
 
 class Deobfuscator:
-    """Restores blocks of texts. Each task's copy remembers the spans that it has seen lately."""
+    """Restores blocks of texts. Each task's copy remembers the long spans that it has seen lately."""
 
     def __init__(self, model: CharacterModel):
-        self._model = model
-        self._step = functools.lru_cache(1 << 17)(model.step)
-        walk = functools.lru_cache(1 << 15)(functools.partial(_walk, self._step))
+        self._model, self._arrays = model, model.as_arrays()
+        step = functools.lru_cache(1 << 17)(model.step)
+        walk = functools.lru_cache(1 << 15)(functools.partial(_walk, step))
         self.decode = functools.lru_cache(1 << 16)(functools.partial(_viterbi, walk))
 
     def __reduce__(self) -> tuple:
@@ -67,18 +70,32 @@ class Deobfuscator:
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case, with each suspect span replaced by its likeliest reading."""
-        cut = list(_cut_at_spans(texts))
-        spans = {span for parts in cut for span in parts[1::2]}
-        undecided = spans.difference(self._surely_apart(list(filter(_PLAIN_WORDS.fullmatch, spans))))
-        return _corrected(cut, itertools.repeat({span: self.decode(span) for span in undecided}))
-
-    def _surely_apart(self, spans: list[str]) -> Iterator[str]:
-        """Those spans of plain words that are their own cheapest path, found for all at once.
+        points, offsets = lower_code_points(texts)
+        starts, ends = _suspect_spans(points, offsets)
+        plain = np.flatnonzero(_plain_words(points, starts, ends))
+        settled = plain[self._surely_apart(points, starts[plain], ends[plain])]
+        cut = list(_cut(points, offsets, np.delete(starts, settled), np.delete(ends, settled)))
+        return _corrected(cut, itertools.repeat(self._decode_all({span for parts in cut for span in parts[1::2]})))
+
+    def _decode_all(self, spans: set[str]) -> dict[str, str]:
+        decoded = {span: self.decode(span) for span in spans if len(span) > _SHORT_SPAN}
+        short = sorted(spans.difference(decoded), key=len)
+        for batch in portions(np.fromiter(map(len, short), np.int64), _BATCH_CHARACTERS):
+            decoded.update(zip(short[batch], cheapest_paths(map(readings, short[batch]), self._arrays, _BEAM)))
+        return decoded
+
+    def _surely_apart(self, points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether each span of plain words is surely its own cheapest path.
 
         That is so if dropping any one space costs more than it saves, whichever are dropped before it.
         """
-        padded = "".join(f"\0\0 {span} " for span in spans).replace(".", "") + "\0"
-        symbols = np.frombuffer(padded.encode("utf-16-be"), ">u2")
+        # Each span stands between gaps, after the two zeros of an empty context.
+        lengths = ends - starts
+        bounds = offsets_of(lengths + 4)
+        padded = np.zeros(bounds[-1] + 1, np.uint16)
+        padded[ranges(bounds[:-1] + 3, lengths)] = points[ranges(starts, lengths)]
+        padded[bounds[:-1] + 2] = padded[bounds[1:] - 1] = GAP
+        symbols = padded[padded != ord(".")]
         inner = (symbols == GAP) & (np.roll(symbols, 1) > 0) & (np.roll(symbols, -1) > 0)
         gaps = np.flatnonzero(inner)
         cases = []
@@ -90,14 +107,13 @@ class Deobfuscator:
         around, spaces = symbols[places], places[:, 3]
         windows = [sliding_window_view(reading, 4, axis=1) for reading in (around, np.delete(around, 3, axis=1))]
         packed = np.ascontiguousarray(np.concatenate(windows, axis=1), ">u2").view(">u8").ravel()
-        grams, numbers = np.unique_inverse(packed.astype(np.uint64))
-        pairs = zip(*(part.tolist() for part in np.divmod(grams, len(LETTERS))))
-        costs = np.array([self._step(context, symbol)[1] if symbol else 0.0 for context, symbol in pairs])
-        saved = (costs[numbers].reshape(-1, 7) * [1, 1, 1, 1, -1, -1, -1]).sum(axis=1)
+        grams = packed.astype(np.uint64)
+        costs = np.where(grams % len(LETTERS), self._arrays.costs(grams), 0.0)
+        saved = (costs.reshape(-1, 7) * [1, 1, 1, 1, -1, -1, -1]).sum(axis=1)
         price = np.where((symbols[spaces - 2] == GAP) & (symbols[spaces + 2] == GAP), _SPACING, _SPLITTING)
-        apart = np.ones(len(spans), bool)
+        apart = np.ones(len(starts), bool)
         apart[np.searchsorted(np.flatnonzero(symbols == 0)[::2], spaces[saved > price - 1e-6]) - 1] = False
-        return itertools.compress(spans, apart.tolist())
+        return apart
 
 
 def deobfuscate(docs: DataFrame, model: CharacterModel | CharacterTable) -> DataFrame:
@@ -147,6 +163,9 @@ def readings(span: str) -> Iterator[list[tuple[str, float]]]:
         or (run.end() + 1 < closing_from and span[run.end() + 1] not in _SPACERS)
     }
     for part in _PART.finditer(span):
+        if part["letters"]:
+            yield from ([(letter, 0.0)] for letter in part[0])
+            continue
         place, character = part.start(), part[0]
         if len(character) > 1:
             yield [(character, 0.0)]
@@ -259,13 +278,25 @@ def _corrected(cut: Iterable[list[str]], corrections: Iterable[dict[str, str]])
 def _cut_at_spans(texts: pa.Array) -> Iterator[list[str]]:
     """Each text in lower case, as parts of which every second is a suspect span."""
     points, offsets = lower_code_points(texts)
+    return _cut(points, offsets, *_suspect_spans(points, offsets))
+
+
+def _cut(points: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[list[str]]:
     whole = points.tobytes().decode("utf-32-le")
-    starts, ends = _suspect_spans(points, offsets)
     cuts, firsts = np.column_stack([starts, ends]).ravel().tolist(), (2 * np.searchsorted(starts, offsets)).tolist()
     for place, text_end, first, last in zip(offsets.tolist(), offsets[1:].tolist(), firsts, firsts[1:]):
         yield [whole[start:end] for start, end in itertools.pairwise([place, *cuts[first:last], text_end - 1])]
 
 
+def _plain_words(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each span is only words without a letter thrice in a row, parted by a space or a full stop and one."""
+    places = ranges(starts, ends - starts)
+    first, second, third = (points.take(places + shift, mode="clip") for shift in range(3))
+    in_word = LETTERS.take(first, mode="clip") & ((first != second) | (first != third))
+    between = ((first == GAP) & LETTERS.take(second, mode="clip")) | ((first == ord(".")) & (second == GAP))
+    return np.logical_and.reduceat(in_word | between, offsets_of(ends - starts)[:-1])
+
+
 def _suspect_spans(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words that mix letters with lookalikes or have a letter thrice in a row, and runs of spaced fragments."""
     flags = LETTERS.astype(np.uint8)

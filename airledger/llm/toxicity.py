@@ -98,8 +98,13 @@ def _cues(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = runs(letter[kept], offsets)
     data = points[kept].astype(np.uint16).view(np.uint8)
     whole = span_hashes(data, 2 * words.starts, 2 * words.lengths)
-    stems = (~span_hashes(data, 2 * words.starts, 2 * np.minimum(words.lengths, size)) for size in _STEM_LETTERS)
-    return np.column_stack([whole, *stems]).ravel().view(np.int64), words.offsets * (1 + len(_STEM_LETTERS))
+
+    def stems(size: int) -> np.ndarray:
+        hashes, longer = ~whole, np.flatnonzero(words.lengths > size)
+        hashes[longer] = ~span_hashes(data, 2 * words.starts[longer], np.full(len(longer), 2 * size))
+        return hashes
+
+    return np.column_stack([whole, *map(stems, _STEM_LETTERS)]).ravel().view(np.int64), words.offsets * _CUES_PER_WORD
 
 
 def _families(cues: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -2,7 +2,10 @@
 
 import itertools
 import math
+import random
+from unittest import mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -92,6 +95,35 @@ def test_plain_words_are_passed_over_only_where_viterbi_would_leave_them(charact
     assert decoder.restore(pa.array(spans)).to_pylist() == list(map(decoder.decode, spans))
 
 
+def test_short_spans_are_restored_without_rating_grams_one_by_one(characters):
+    texts = [*(f"the {disguise}, of" for disguise in DISGUISES), "is in the"]
+    with mock.patch.object(CharacterModel, "step", wraps=characters.step) as step:
+        restored = Deobfuscator(characters).restore(pa.array(texts)).to_pylist()
+    assert restored == [*(f"the {word}, of" for word in DISGUISES.values()), "is in the"]
+    assert step.call_count == 0
+
+
+@pytest.mark.parametrize("counted", [True, False])
+def test_spans_read_the_same_together_as_one_by_one(characters, counted):
+    """Without counts all letters cost the same, so many paths tie."""
+    rng = random.Random(0)
+    inner = [*"adeiotд멍10$!*", "***", "ooooo", "t.-d", "i~/o", "\u200b"]
+    sizes = [*rng.choices(range(8), k=1500), *range(20, 70)]
+    spans = [f"d1{'e'.join(rng.choices(inner, k=size))}t" for size in sizes]
+    spans += [f"{first}{mask} {second}" for first in ("id", "fool") for mask in ("*", "***", ".") for second in "at"]
+    decoder = Deobfuscator(characters if counted else CharacterModel({}))
+    assert decoder.restore(pa.array(spans)).to_pylist() == list(map(decoder.decode, spans))
+
+
+def test_arrays_of_grams_cost_exactly_what_single_grams_do(characters):
+    symbols = list(map(ord, " abdefhilnorstuд멍"))
+    grams = np.array(list(itertools.product(symbols, repeat=4)), ">u2").view(">u8").ravel().astype(np.uint64)
+    expected = [characters.step(*divmod(gram, 1 << 16))[1] for gram in grams.tolist()]
+    arrays = characters.as_arrays()
+    assert arrays.costs(grams).tolist() == expected
+    assert arrays.costs(grams[::-1]).tolist() == expected[::-1]
+
+
 def test_the_chances_after_a_context_add_up_to_one(characters):
     context, _ = characters.step(GAP, ord("t"))
     assert sum(math.exp(-characters.step(context, symbol)[1]) for symbol in range(256)) == pytest.approx(1)
