@@ -1,7 +1,8 @@
 """Reducing rows by key and arranging them for a table that is stored by period, both in one shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,26 +15,56 @@ from airledger.sources.parquet import PERIOD
 _BUCKETS = 16
 
 
-def reduce_by_period(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+class PeriodSize(NamedTuple):
+    """The rows of a period, and those of its fullest bucket of keys."""
+
+    rows: int
+    fullest: int
+
+
+def count_buckets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``count`` of rows per ``PERIOD`` and bucket of keys; the calendar bounds their number."""
+    return rows.groupBy(PERIOD, F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).alias("bucket")).count()
+
+
+def period_sizes(buckets: DataFrame) -> dict[int, PeriodSize]:
+    """The size of each period among the counted ``buckets``."""
+    counted = buckets.groupBy(PERIOD).agg(F.sum("count"), F.max("count")).collect()
+    return {period: PeriodSize(rows, fullest) for period, rows, fullest in counted}
+
+
+def with_stored(sizes: Mapping[int, PeriodSize], stored: Mapping[int, int]) -> dict[int, PeriodSize]:
+    """``sizes`` with so many ``stored`` rows added. Those repeat no key, and so fill all buckets alike."""
+    return {
+        period: PeriodSize(rows + stored.get(period, 0), fullest + stored.get(period, 0) // _BUCKETS)
+        for period, (rows, fullest) in sizes.items()
+    }
+
+
+def reduce_by_period(
+    rows: DataFrame, keys: Sequence[str], *aggregates: Column, sizes: Mapping[int, PeriodSize] | None = None
+) -> DataFrame:
     """One row per ``PERIOD`` and key, ready for ``write_arranged``. No period may be null.
 
     The periods are counted, laid end to end, and cut into equal tasks of bounded size. So a small period gets a
-    file or two, a large one many tasks, and more rows mean more tasks rather than larger ones.
+    file or two, a large one many tasks, and more rows mean more tasks rather than larger ones. A caller that
+    knows the ``sizes`` of all periods saves the pass that counts them.
 
     Each aggregate must be named after the column that it reduces, and be applicable to its own results: a period
     with a very frequent key is reduced once beforehand, so that the key's rows don't all travel to one task.
     """
     key_hash = F.xxhash64(*keys)
-    buckets = rows.groupBy(PERIOD, F.pmod(key_hash, F.lit(_BUCKETS))).count()
-    counted = sorted(buckets.groupBy(PERIOD).agg(F.sum("count"), F.max("count")).collect())
+    if sizes is None:
+        sizes = period_sizes(count_buckets(rows, keys))
+    counted = sorted((period, *size) for period, size in sizes.items())
     if lopsided := [period for period, size, most in counted if most > max(sizing.TASK_ROWS, 2 * size / _BUCKETS)]:
         is_lopsided = F.col(PERIOD).isin(lopsided)
         rows = rows.where(is_lopsided).groupBy(PERIOD, *keys).agg(*aggregates).unionByName(rows.where(~is_lopsided))
 
-    periods, sizes = [row[0] for row in counted], [row[1] for row in counted]
-    *starts, total = accumulate(sizes, initial=0)
+    periods, counts = [row[0] for row in counted], [row[1] for row in counted]
+    *starts, total = accumulate(counts, initial=0)
     schema = pa.schema({PERIOD: pa.int32(), "_start": pa.int64(), "_size": pa.int64()})
-    spans = rows.sparkSession.createDataFrame(pa.table([periods, starts, sizes], schema=schema))
+    spans = rows.sparkSession.createDataFrame(pa.table([periods, starts, counts], schema=schema))
     tasks = sizing.tasks_for(rows.sparkSession, total)
     task = ((F.col("_start") + F.pmod(key_hash, "_size")) * tasks / max(total, 1)).cast("int")
     arranged = rows.join(F.broadcast(spans), PERIOD, "left").withColumn("_task", task).repartitionById(tasks, "_task")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.session import preferring
-from airledger.sources.storage import Folder, read_parquet
+from airledger.sources.storage import Folder, listing_in_bulk, literal_path, read_parquet
 
 # The partition column of the tables that are kept by month or by day.
 PERIOD = "period"
@@ -13,6 +13,8 @@ PERIOD = "period"
 _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 # A task buffers the rows that it shuffles, at some twenty times their size in Parquet.
 _SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+# Only Spark's newer Parquet reader can answer a count from the files' footers.
+_COUNT_BY_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 
 def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -61,6 +63,15 @@ def period_folders(spark: SparkSession, location: str) -> dict[int, str]:
     return {int(name.partition("=")[2]): name for name in Folder(spark, location).names(f"{PERIOD}=*")}
 
 
+def count_stored(spark: SparkSession, root: str, folders: Sequence[str]) -> dict[int, int]:
+    """The number of rows in each of these period ``folders``, at any depth under ``root``. No row is read."""
+    if not folders:
+        return {}
+    reader = spark.read.schema(f"{PERIOD} INT").options(basePath=root, ignoreInvalidPartitionPaths=True)
+    with listing_in_bulk(spark), preferring(spark, _COUNT_BY_FOOTERS):
+        return dict(reader.parquet(*map(literal_path, folders)).groupBy(PERIOD).count().collect())
+
+
 def _is_table_part(name: str, columns: Sequence[str]) -> bool:
     column, equals, _ = name.partition("=")
     is_data = name.startswith("part-") and name.endswith(".parquet")

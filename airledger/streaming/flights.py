@@ -8,19 +8,23 @@ from airledger.columns import IDENTITY, RECORD, ROUTE_MONTH
 from airledger.functions.dates import day_period, period_of
 from airledger.functions.parsing import empty_as_null, iso_date
 from airledger.functions.punctuality import percent, row_count
+from airledger.operators import sizing
 from airledger.operators.cleaning import having, type_flights
 from airledger.operators.naming import Lookups, attach_names
-from airledger.operators.periods import reduce_by_period
+from airledger.operators.periods import count_buckets, period_sizes, reduce_by_period, with_stored
 from airledger.operators.summary import summarize
 from airledger.plans.backfill import summary_table
-from airledger.sources.parquet import PERIOD, period_folders, write_arranged
+from airledger.sources.parquet import PERIOD, count_stored, period_folders, write_arranged
 from airledger.sources.period_table import PeriodTable
+from airledger.sources.scratch import Scratch
 from airledger.sources.storage import read_parquet
 from airledger.streaming.jobs import StreamJob
 
 _WINDOW = ("origin", "window_start")
 # Records without a date are stored in so many folders, by their hash.
 _UNDATED_BUCKETS = 16
+# In the memory that it takes to group and sort one row, a task can buffer so many for a shuffle.
+_BUFFERED_PER_GROUPED = 3
 
 
 def start_route_summary(raw: DataFrame, job: StreamJob) -> StreamingQuery:
@@ -52,24 +56,33 @@ def start_first_sightings(raw: DataFrame, job: StreamJob) -> StreamingQuery:
 
     The stream keeps no state: a batch's records are grouped with the stored ones of their own days, in tasks of
     bounded size. A replayed batch, even one that was half written, therefore adds exactly what is still missing.
+
+    A batch is read twice, to count its days and to group it, and the stored records once. It is copied only if
+    its source cannot be split into tasks small enough to shuffle it.
     """
-    spark = raw.sparkSession
     undated = -1 - F.pmod(F.hash(*RECORD), F.lit(_UNDATED_BUCKETS))
     day = F.coalesce(day_period(iso_date("fl_date")), undated)
+    all_records = raw.select(*(empty_as_null(name).alias(name) for name in RECORD))
 
-    def records_of(batch: DataFrame) -> DataFrame:
-        return batch.select(*(empty_as_null(name).alias(name) for name in RECORD))
+    def count_days(records: DataFrame) -> DataFrame:
+        return count_buckets(records.withColumn(PERIOD, day), RECORD)
 
-    def append(records: DataFrame, batch: str) -> None:
-        folders = period_folders(spark, job.table)
-        days = {row[0] for row in records.select(day).distinct().collect()} if folders else set()
-        known = (f"{job.table}/{folders[period]}" for period in sorted(days & folders.keys()))
+    def append(buckets: DataFrame, batch: str, records: DataFrame) -> None:
+        spark = records.sparkSession
+        # The counts are so few that one task adds them up without a shuffle.
+        sizes, folders = period_sizes(buckets.coalesce(1)), period_folders(spark, job.table)
+        known = [f"{job.table}/{folders[period]}" for period in sorted(sizes.keys() & folders.keys())]
         stored = read_parquet(spark, *known, schema=records.schema).withColumn("stored", F.lit(True))
-        both = records.withColumn("stored", F.lit(False)).unionByName(stored).withColumn(PERIOD, day)
-        distinct = reduce_by_period(both, RECORD, F.max("stored").alias("stored"))
-        write_arranged(distinct.where("NOT stored").drop("stored"), job.table, "append")
-
-    return job.for_each_batch(raw, append, reduce=records_of)
+        room = records.rdd.getNumPartitions() * sizing.TASK_ROWS * _BUFFERED_PER_GROUPED
+        with Scratch(spark) as scratch:
+            if sum(size.rows for size in sizes.values()) > room:
+                records = scratch.snapshot(records, maxRecordsPerFile=sizing.TASK_ROWS)
+            both = records.withColumn("stored", F.lit(False)).unionByName(stored).withColumn(PERIOD, day)
+            sizes = with_stored(sizes, count_stored(spark, job.table, known))
+            distinct = reduce_by_period(both, RECORD, F.max("stored").alias("stored"), sizes=sizes)
+            write_arranged(distinct.where("NOT stored").drop("stored"), job.table, "append")
+
+    return job.for_each_batch(all_records, append, reduce=count_days, with_batch=True)
 
 
 def read_first_sightings(spark: SparkSession, job: StreamJob) -> DataFrame:

@@ -64,18 +64,22 @@ class StreamJob:
     def for_each_batch(
         self,
         rows: DataFrame,
-        apply: Callable[[DataFrame, str], None],
+        apply: Callable[..., None],
         reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        *,
+        with_batch: bool = False,
     ) -> StreamingQuery:
         """Calls ``apply`` with the new or changed rows of each batch, and a name that a replay keeps.
 
         The batch is reduced and computed once, however often ``apply`` reads it, and is handed over
         in the caller's session, where adaptive execution is not switched off as in a stream's.
+        ``with_batch`` also passes the batch itself, which is read from its source on each use.
         """
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             with Scratch(rows.sparkSession) as scratch:
-                apply(scratch.snapshot(reduce(batch), maxRecordsPerFile=TASK_ROWS), batch_name(batch_id))
+                reduced = scratch.snapshot(reduce(batch), maxRecordsPerFile=TASK_ROWS)
+                apply(reduced, batch_name(batch_id), *([batch] if with_batch else []))
 
         return self.start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(on_batch))
 

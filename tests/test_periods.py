@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from airledger.operators import sizing
 from airledger.operators.periods import reduce_by_period
+from airledger.sources.parquet import count_stored
+from airledger.sources.scratch import Scratch
 from airledger.streaming.flights import read_first_sightings, start_first_sightings
 from airledger.streaming.jobs import StreamJob, watch_table
 from tests.tables import arrow_table, flight
@@ -30,6 +32,32 @@ def test_a_large_batch_of_one_day_is_stored_by_many_small_tasks(spark, tmp_path)
     assert max(rows_per_file(tmp_path / "job")) <= 100
 
 
+@pytest.mark.parametrize(("records", "copied"), [(100, False), (1000, True)])
+def test_a_batch_is_copied_only_if_its_source_is_read_in_large_tasks(spark, tmp_path, monkeypatch, records, copied):
+    snapshot, columns = Scratch.snapshot, []
+
+    def noting(scratch, rows, **options):
+        columns.extend(rows.columns)
+        return snapshot(scratch, rows, **options)
+
+    monkeypatch.setattr(Scratch, "snapshot", noting)
+    (tmp_path / "flights.parquet").mkdir()
+    rows = [flight(fl_num=number) for number in range(records)]
+    pq.write_table(arrow_table("flights", rows), tmp_path / "flights.parquet" / "a.parquet")
+    job = StreamJob(str(tmp_path / "job"))
+    start_first_sightings(watch_table(spark, str(tmp_path), "flights"), job).awaitTermination()
+    assert ("fl_num" in columns, read_first_sightings(spark, job).count()) == (copied, records)
+
+
+def test_stored_periods_are_counted_across_versions(spark, tmp_path):
+    root = f"{tmp_path}/old [1] 5%"
+    for version, rows in enumerate((5, 8)):
+        periods = spark.range(rows).selectExpr("id", "int(id % 2 - 1) AS period")
+        periods.write.partitionBy("period").parquet(f"{root}/{version}")
+    assert count_stored(spark, root, [f"{root}/0/period=-1", f"{root}/1/period=0"]) == {-1: 3, 0: 4}
+    assert count_stored(spark, root, []) == {}
+
+
 @pytest.mark.parametrize(("key", "shuffles"), [("id", 1), ("if(id < 600, 0, id)", 2)])
 def test_only_a_very_frequent_key_is_reduced_before_it_is_sent_to_its_task(spark, capsys, key, shuffles):
     rows = spark.range(900).selectExpr("int(id % 3) AS period", f"{key} AS key", "id AS value")

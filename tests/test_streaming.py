@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from airledger.columns import REQUIRED
+from airledger.columns import RECORD, REQUIRED
 from airledger.plans.publishing import Destination
 from airledger.sources.catalog import read_by_name
 from airledger.sources.tables import read_lookups
@@ -20,6 +20,7 @@ from airledger.streaming.jobs import StreamJob, watch_table
 from tests.compare import assert_same_rows, run_sql
 from tests.stops import stop_after_commit, stop_before_commit, unreadable
 from tests.tables import arrow_table, at, csv_text, flight, notice, write_feed, write_file
+from tests.work import rows_read
 
 JOBS = {
     "plans/route_summary": (["flights"], flights.start_route_summary, flights.read_route_summary),
@@ -128,6 +129,23 @@ def test_resends_are_dropped_without_state_by_reading_only_their_days(spark, tmp
     assert not (tmp_path / "job" / "checkpoint" / "state").exists()
 
 
+def test_dropping_resends_reads_a_batch_twice_and_the_stored_records_once(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "streaming/distinct_records")
+    landing.after("flights", [flight(fl_num=number) for number in range(1000)])
+    landing.land("flights", [flight(fl_num=number) for number in range(500, 1500)])
+    assert 3000 <= rows_read(spark, tmp_path / "log", landing.drain) < 3100
+    assert landing.drain().count() == 1500
+
+
+def test_null_and_empty_texts_are_resends_of_each_other(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "streaming/distinct_records")
+    nulls, empty = (flight(**dict.fromkeys(RECORD, text)) for text in (None, ""))
+    assert landing.after("flights", []) == []
+    assert landing.after("flights", [nulls, nulls, empty]) == [(None,) * len(RECORD)]
+    landing.land("flights", [empty, flight(origin=None), flight(origin=""), flight(origin=" ")])
+    assert landing.drain().count() == 3
+
+
 @pytest.mark.parametrize("stop", [stop_before_commit, stop_after_commit])
 def test_a_notice_counts_however_early_or_late_it_is_read(spark, tmp_path, stop):
     landing = Landing(spark, tmp_path, "streaming/unannounced_deliveries")
