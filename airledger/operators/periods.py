@@ -22,9 +22,14 @@ class PeriodSize(NamedTuple):
     fullest: int
 
 
+def key_bucket(keys: Sequence[str]) -> Column:
+    """The ``bucket`` in which a row is counted."""
+    return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).alias("bucket")
+
+
 def count_buckets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``count`` of rows per ``PERIOD`` and bucket of keys; the calendar bounds their number."""
-    return rows.groupBy(PERIOD, F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).alias("bucket")).count()
+    return rows.groupBy(PERIOD, key_bucket(keys)).count()
 
 
 def period_sizes(buckets: DataFrame) -> dict[int, PeriodSize]:

@@ -1,16 +1,22 @@
 """The current version of every flight, kept up to date as resends and corrections land."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
-from airledger.columns import IDENTITY, MEASURES
+from airledger.columns import DELIVERY, IDENTITY, MEASURES
 from airledger.functions.dates import day_period
 from airledger.functions.parsing import empty_as_null, iso_date
 from airledger.operators.cleaning import having, type_flights
-from airledger.plans.intake import new_deliveries, unread_flights
+from airledger.operators.periods import key_bucket
+from airledger.plans.intake import delivery_content, new_deliveries, record_hash, unread_flights
 from airledger.sources.period_table import PeriodTable, new_change
 
 # A flight's greatest version wins. The order is total, so batching cannot change the winner.
 _VERSION = ("landed_at", "file_id", *MEASURES)
+# Counts are collected with their days as numbers, since Python's dates end sooner than Spark's.
+_DAY_COUNTS = pa.schema({"flight_date": pa.date32(), "bucket": pa.int64(), "count": pa.int64()})
 
 
 class CurrentFlights:
@@ -22,7 +28,10 @@ class CurrentFlights:
     def upsert(self, raw: DataFrame) -> None:
         """Takes in the deliveries among ``raw`` that are new, rewriting only the days that they report on."""
         change = new_change()
-        self._apply(new_deliveries(raw, self._table, change), change)
+        offered, days = _deliveries_and_days(raw)
+        fresh = new_deliveries(raw, self._table, change, offered)
+        # The days were counted over all deliveries, so the counts hold only if none was a replay.
+        self._apply(fresh, change, _observed_counts(days) if fresh is raw else None)
 
     def upsert_landed(self, data_dir: str) -> None:
         """Upserts the landed flights, without opening a file that an earlier call read."""
@@ -37,12 +46,43 @@ class CurrentFlights:
         """The rows that were set aside, as they were delivered."""
         return self._table.attached("rejects")
 
-    def _apply(self, fresh: DataFrame | None, change: str) -> None:
+    def _apply(self, fresh: DataFrame | None, change: str, counts: list[Row] | None = None) -> None:
         if fresh is None:
             return
         self._table.attach("rejects", _without_identity(fresh), change)
         reports = having(type_flights(fresh), *IDENTITY).selectExpr(*IDENTITY, *_VERSION, "1L AS rows_received")
-        self._table.keep_greatest(reports, IDENTITY, "rows_received", change)
+        if counts is None:
+            day = F.unix_date("flight_date").alias("flight_date")
+            counts = reports.groupBy(day, key_bucket(IDENTITY)).count().collect()
+        buckets = fresh.sparkSession.createDataFrame(pa.Table.from_pylist([*map(Row.asDict, counts)], _DAY_COUNTS))
+        self._table.keep_greatest(reports, IDENTITY, "rows_received", change, buckets.coalesce(1))
+
+
+def _deliveries_and_days(raw: DataFrame) -> tuple[DataFrame, Observation]:
+    """Each delivery's content and, observed while that is computed, the ``counts`` of flights per day and bucket.
+
+    The calendar bounds the number of counts. Rows without a full identity are in none.
+    """
+    identified = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in IDENTITY))
+    marked = type_flights(raw.withColumn("row_hash", record_hash())).select(
+        *DELIVERY, "row_hash", F.when(identified, F.unix_date("flight_date")).alias("flight_date"), key_bucket(IDENTITY)
+    )
+    by_day = ("flight_date", "bucket")
+    tally = marked.groupingSets([DELIVERY, by_day], *DELIVERY, *by_day).agg(
+        delivery_content(F.col("row_hash")), F.count("*").alias("count")
+    )
+    days, day_count = Observation(), F.when(F.col("flight_date").isNotNull(), F.struct(*_DAY_COUNTS.names))
+    # As a set, since a task that is run again reports its counts again.
+    observed = tally.observe(days, F.collect_set(day_count).alias("counts"))
+    return observed.where("bucket IS NULL").select(*DELIVERY, "content"), days
+
+
+def _observed_counts(days: Observation) -> list[Row] | None:
+    """None if nothing was observed: Spark drops a step that gets no rows, and then fails to report on it."""
+    try:
+        return days.get.get("counts")
+    except Py4JJavaError:
+        return None
 
 
 def _without_identity(raw: DataFrame) -> DataFrame:

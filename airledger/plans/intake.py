@@ -6,7 +6,7 @@ the change that made them. So batches may be repeated or overlap, and a stopped
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.columns import DELIVERY, RECORD
@@ -51,25 +51,39 @@ def unread_flights(data_dir: str, table: PeriodTable, change: str) -> DataFrame
     return raw.limit(0) if new is None else new
 
 
-def new_deliveries(raw: DataFrame, table: PeriodTable, change: str) -> DataFrame | None:
+def record_hash() -> Column:
+    """A hash of all that a raw record says."""
+    # Hashing skips nulls, so they are spelt out to keep each value in its place.
+    return F.xxhash64(*(F.coalesce(name, F.lit("")) for name in RECORD))
+
+
+def delivery_content(row_hash: Column) -> Column:
+    """A delivery's ``content`` in the ledger: the number of its rows, and a digest of their ``record_hash``."""
+    return F.struct(F.count("*"), F.bit_xor(row_hash), F.sum(F.shiftright(row_hash, 40))).alias("content")
+
+
+def new_deliveries(
+    raw: DataFrame, table: PeriodTable, change: str, offered: DataFrame | None = None
+) -> DataFrame | None:
     """The rows of the deliveries that ``table`` has not taken in, or None if all are replayed.
 
     A delivery is all rows with one ``file_id`` and ``landed_at``, and must be passed whole. The ledger holds
     the number and a digest of its rows, and a known delivery that comes back with other rows raises.
+    A caller with more to count in the same pass gives each ``delivery_content`` as ``offered``, which is run once.
     """
-    # Hashing skips nulls, so they are spelt out to keep each value in its place.
-    row_hash = F.xxhash64(*(F.coalesce(name, F.lit("")) for name in RECORD))
-    digest = F.struct(F.count("*"), F.bit_xor(row_hash), F.sum(F.shiftright(row_hash, 40)))
-    offered = raw.groupBy(*DELIVERY).agg(digest.alias("content"))
+    if offered is None:
+        offered = raw.groupBy(*DELIVERY).agg(delivery_content(record_hash()))
     if table.last_change is None:
         table.attach(_DELIVERY_LEDGER, offered, change)
         return raw
     known = table.attached(_DELIVERY_LEDGER, like=offered).withColumnRenamed("content", "known")
     with Scratch(table.spark) as scratch:
         compared = scratch.snapshot(offered.join(known, list(DELIVERY), "left"))
-        if changed := compared.where("content != known").first():
-            raise InputError(f"file {changed.file_id} was taken in with other rows; pass each delivery whole")
+        # A changed delivery sorts before those that are merely replayed.
+        returned = compared.drop("landed_at").where("known IS NOT NULL").orderBy(F.expr("content = known")).first()
+        if returned and returned.content != returned.known:
+            raise InputError(f"file {returned.file_id} was taken in with other rows; pass each delivery whole")
         admitted = table.attach(_DELIVERY_LEDGER, compared.where("known IS NULL").drop("known"), change)
-        if compared.where("known IS NOT NULL").isEmpty():
+        if not returned:
             return raw
     return None if admitted.isEmpty() else join_groups(raw, admitted, DELIVERY, "semi")

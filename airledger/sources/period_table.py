@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger.operators.joins import join_groups
-from airledger.operators.periods import reduce_by_period
+from airledger.operators.periods import PeriodSize, period_sizes, reduce_by_period, with_stored
 from airledger.sources.journal import Journal
-from airledger.sources.parquet import PERIOD, period_folders, write_arranged, write_partitions, write_table
+from airledger.sources.parquet import (
+    PERIOD,
+    count_stored,
+    period_folders,
+    write_arranged,
+    write_partitions,
+    write_table,
+)
 from airledger.sources.storage import Folder, literal_path, read_parquet
 
 
@@ -74,19 +81,26 @@ class PeriodTable:
         write_partitions(rows.withColumn(PERIOD, self._period), self._folder.child(version), [PERIOD])
         self._commit(version, rows.schema, periods, change)
 
-    def keep_greatest(self, rows: DataFrame, keys: Sequence[str], counter: str, change: str) -> None:
+    def keep_greatest(
+        self, rows: DataFrame, keys: Sequence[str], counter: str, change: str, buckets: DataFrame | None = None
+    ) -> None:
         """Merges ``rows`` in with one shuffle, once per change. The ``keys`` must determine the period.
 
         Of the stored and new rows of a key, the one stays whose other columns, in their order, are the greatest.
         Its ``counter`` becomes the sum of them all.
+
+        Given ``buckets``, the ``count`` of ``rows`` per ``key_bucket`` and value of the columns that make the period,
+        the stored and new rows are read only once.
         """
         if self.has_applied(change):
             return
-        touched = self.periods_of(rows) if self._folders() else []
+        touched = self.periods_of(rows if buckets is None else buckets) if self._folders() else []
+        sizes = None if buckets is None else self._sizes_with(buckets)
         values = F.struct(*rows.drop(*keys, counter).columns).alias("values")
         both = self.read(touched, like=rows).unionByName(rows)
         packed = both.select(self._period.alias(PERIOD), *keys, values, counter)
-        reduced = reduce_by_period(packed, keys, F.max("values").alias("values"), F.sum(counter).alias(counter))
+        aggregates = F.max("values").alias("values"), F.sum(counter).alias(counter)
+        reduced = reduce_by_period(packed, keys, *aggregates, sizes=sizes)
         kept, version = reduced.select(*keys, "values.*", counter, PERIOD), self._new_version()
         write_arranged(kept, self._folder.child(version))
         self._commit(version, kept.drop(PERIOD).schema, touched, change)
@@ -117,6 +131,11 @@ class PeriodTable:
         """The rows that the latest change added to the side table ``name``."""
         return read_parquet(self.spark, self._folder.child(f"{name}/change={self.last_change}"))
 
+    def _sizes_with(self, buckets: DataFrame) -> dict[int, PeriodSize]:
+        sizes = period_sizes(buckets.withColumn(PERIOD, self._period))
+        stored = [folder for period, folder in self.periods().items() if period in sizes]
+        return with_stored(sizes, count_stored(self.spark, self._folder.location, stored))
+
     def _new_version(self) -> str:
         return f"data/{self._journal.length:010d}-{uuid.uuid4().hex}"
 

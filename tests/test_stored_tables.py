@@ -18,7 +18,8 @@ from airledger.sources.tables import read_lookups, read_table
 from airledger.statements import statement
 from tests.compare import assert_same_rows, run_sql
 from tests.stops import stop_before_commit, unreadable
-from tests.tables import at, flight, raw_flights
+from tests.tables import at, flight, raw_flights, write_tables
+from tests.work import rows_read
 
 JANUARY = flight(file_id=1, fl_date="2024-01-05", dep_delay=10)
 FEBRUARY = flight(file_id=2, fl_date=" 2024-02-05", dep_delay=20)
@@ -105,6 +106,38 @@ def test_an_upsert_shuffles_stored_and_new_flights_once(foreign_spark, tmp_path,
     assert sorted(current.read().select("dep_delay", "rows_received").collect()) == [(0, 1), (30, 2)]
 
 
+def test_an_upsert_reads_new_rows_three_times_and_stored_ones_once(spark, tmp_path):
+    def delivery(file_id, numbers):
+        rows = [flight(file_id=file_id, fl_num=number) for number in numbers]
+        return read_table(spark, write_tables(tmp_path / str(file_id), flights=rows), "flights")
+
+    current, late = CurrentFlights(spark, str(tmp_path / "current")), delivery(2, range(500, 1500))
+    current.upsert(delivery(1, range(1000)))
+    assert 4000 <= rows_read(spark, tmp_path / "log", lambda: current.upsert(late)) < 4100
+    assert dict(current.read().groupBy("rows_received").count().collect()) == {1: 1000, 2: 500}
+
+
+def test_an_upsert_copes_with_no_rows_only_rejects_repeats_and_remote_dates(foreign_spark, tmp_path):
+    current = CurrentFlights(foreign_spark, str(tmp_path / "current"))
+    nameless = [flight(file_id=4, origin=None), flight(file_id=4, fl_num=""), flight(file_id=4, fl_date=None)]
+    remote = [flight(file_id=5, fl_date="0000-01-01", dep_delay=None)] * 2
+    for number, rows in enumerate([[], [JANUARY], [], nameless * 2, remote]):
+        data_dir = write_tables(tmp_path / str(number), flights=rows)
+        current.upsert(read_table(foreign_spark, data_dir, "flights"))
+    current.upsert(raw_flights(foreign_spark, []))
+    current.upsert_landed(data_dir)
+    assert dict(current.read().select("dep_delay", "rows_received").collect()) == {10: 1, None: 2}
+    assert current.rejects().count() == 6
+    assert superseded_folders(foreign_spark, str(tmp_path / "current")) == []
+
+
+def test_a_changed_delivery_is_found_among_replayed_ones(spark, tmp_path):
+    current, rows = CurrentFlights(spark, str(tmp_path)), [flight(file_id=number) for number in range(9)]
+    current.upsert(raw_flights(spark, rows))
+    with pytest.raises(InputError, match="file 4 "):
+        current.upsert(raw_flights(spark, [*rows, rows[4]]))
+
+
 def test_a_delivery_that_comes_back_with_other_rows_is_refused(spark, tmp_path):
     current = CurrentFlights(spark, str(tmp_path))
     current.upsert(raw_flights(spark, [flight(dep_delay=None, arr_delay=5)]))
