missed_connections: shuffle each leg fewer times

Symptom: Finding missed connections shuffled about twenty times the size of the timetable.
Evidence: At ten times sf0.1, 11 exchanges moved 691 MB. Every departure travelled under two time slots, 434 MB in all, and the groupings of arrivals and actual departures removed hardly a row.
Fix: Time slots are longer, so only departures near a border travel twice. The join picks each route's first departure by the gap to the one before, arrivals go straight to it, and repeated actual times fall out while they are listed. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1914 -> 1263 s, shuffle 6.95 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 386 -> 604 MB; at 6 GB of input CPU 22829 -> 17002 s, shuffle 41.63 -> 20.41 GB, spill 3.41 -> 1.76 GB, read 3.50 -> 3.50 GB, longest task 80 -> 97 s, peak JVM execution memory of a task 738 -> 839 MB; with hot keys, at 1 GB of input CPU 2371 -> 1666 s, shuffle 7.01 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 34 -> 43 s, peak JVM execution memory of a task 386 -> 638 MB.

@@ -1,9 +1,8 @@
 """Connections that the timetable offers, and that delays break."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.dates import MINUTE, plus_minutes, time_slot, utc_day
@@ -12,6 +11,10 @@ from airledger.operators.joins import join_groups
 
 _STATION = ["op_carrier", "airport"]
 _ONWARD_ROUTE = [*_STATION, "onward"]
+# The length of a time slot, in ranges of allowed minutes. With longer slots fewer departures are shuffled twice, but
+# a row is compared with more of them, which costs less in a join than in a list.
+_JOINED_RANGES = 8
+_LISTED_RANGES = 4
 
 
 def missed_connections(
@@ -25,29 +28,31 @@ def missed_connections(
     """
     usable = between_airports(legs).dropna(subset=["op_carrier", "sched_dep", "sched_arr"])
     outbound = usable.withColumnsRenamed({"origin": "airport", "dest": "onward"})
-    left_at = plus_minutes("sched_dep", F.col("dep_delay"))
-    planned = outbound.groupBy(*_ONWARD_ROUTE, F.unix_micros("sched_dep").alias("at"))
-    planned = planned.agg(F.min_by(left_at, "leg_id").alias("left_at"))
-    actual = outbound.select(*_ONWARD_ROUTE, left_at.alias("at")).dropna(subset=["at"]).distinct()
+    timed = outbound.withColumn("at", F.unix_micros("sched_dep"))
+    simultaneous = Window.partitionBy(*_ONWARD_ROUTE, "at").orderBy(F.asc_nulls_last("leg_id"))
+    planned = timed.withColumn("place", F.row_number().over(simultaneous)).where("place = 1")
+    # Without an id no leg wins a tie, so the connection is unmeasured.
+    planned = planned.selectExpr(*_ONWARD_ROUTE, "at", "if(leg_id IS NULL, NULL, dep_delay) AS dep_delay")
+    actual = outbound.select(*_ONWARD_ROUTE, plus_minutes("sched_dep", F.col("dep_delay")).alias("at"))
 
-    inbound = usable.groupBy("op_carrier", F.col("dest").alias("airport"), "origin", "sched_arr", "arr_delay").count()
+    inbound = usable.select("op_carrier", F.col("dest").alias("airport"), "origin", "sched_arr", "arr_delay")
     arrived_at = plus_minutes("sched_arr", F.col("arr_delay"))
-    offered = _with_next(inbound, planned, _STATION, F.unix_micros("sched_arr"), planned_minutes)
-    connections = offered.where("next IS NOT NULL AND onward != origin").select(
+    left_at = plus_minutes(F.timestamp_micros("at"), F.col("dep_delay"))
+    offered = _first_per_route(inbound, planned, F.unix_micros("sched_arr"), planned_minutes)
+    connections = offered.where("onward != origin").select(
         *_ONWARD_ROUTE,
         F.trunc(utc_day("sched_arr"), "month").alias("month"),
-        (missed := F.col("next.left_at") < arrived_at + actual_minutes[0] * MINUTE).alias("missed"),
+        (missed := left_at < arrived_at + actual_minutes[0] * MINUTE).alias("missed"),
         F.when(missed, arrived_at).alias("waiting_since"),
-        "count",
     )
     # All connections that held now collapse into one row per route and month.
-    outcomes = connections.groupBy(connections.columns[:-1]).agg(F.sum("count").alias("count"))
-    waits = _with_next(outcomes, actual, _ONWARD_ROUTE, F.col("waiting_since"), actual_minutes)
+    outcomes = connections.groupBy(connections.columns).count()
+    waits = _with_next(outcomes, actual.dropna(subset=["at"]), F.col("waiting_since"), actual_minutes)
 
     def count_where(condition: str) -> Column:
         return F.expr(f"sum(if({condition}, count, 0))")
 
-    waited = F.sum(F.col("count") * ((F.col("next.at") - F.col("waiting_since")) / MINUTE))
+    waited = F.sum(F.col("count") * ((F.col("next") - F.col("waiting_since")) / MINUTE))
     return waits.groupBy(*_STATION, F.year("month").alias("year"), F.month("month").alias("month")).agg(
         F.sum("count").alias("connections"),
         count_where("missed IS NULL").alias("unmeasured"),
@@ -57,23 +62,46 @@ def missed_connections(
     )
 
 
-def _with_next(
-    rows: DataFrame, departures: DataFrame, keys: Sequence[str], since: Column, minutes: tuple[int, int]
-) -> DataFrame:
-    """Joins each route under ``keys``, with its ``next`` departure ``at`` a time within ``minutes`` of ``since``.
+def _first_per_route(rows: DataFrame, departures: DataFrame, since: Column, minutes: tuple[int, int]) -> DataFrame:
+    """Joins, for each route from a row's station, the first departure ``at`` a time within ``minutes`` of ``since``.
 
-    Time is cut into slots as long as that range. Each route's departures are listed under their own slot and the
-    one before, so a row meets one short list per route instead of every departure.
+    That is the one whose predecessor left too early, so the join itself picks it and makes no other pairs.
     """
     earliest, latest = (since + bound * MINUTE for bound in minutes)
+    rows, slotted = _in_slots(rows, departures, since, minutes, _JOINED_RANGES)
+    at, gap = F.col("at"), F.col("gap")
+    in_order = Window.partitionBy(*_ONWARD_ROUTE, "slot").orderBy(at)
+    joined = join_groups(rows, slotted.withColumn("gap", at - F.lag(at).over(in_order)), [*_STATION, "slot"])
+    return joined.where(at.between(earliest, latest) & (gap.isNull() | (at - gap < earliest))).drop("slot", "gap")
 
-    def slot_of(moment: Column) -> Column:
-        return time_slot(F.timestamp_micros(moment), timedelta(minutes=max(minutes[1] - minutes[0], 1)))
-
-    slot = slot_of(F.col("at"))
-    departure = F.struct(*departures.drop(*_ONWARD_ROUTE).columns)
-    slotted = departures.withColumn("slot", F.explode(F.array(slot - 1, slot)))
-    lists = slotted.groupBy(*_ONWARD_ROUTE, "slot").agg(F.collect_list(departure).alias("listed"))
-    joined = join_groups(rows.withColumn("slot", slot_of(earliest)), lists, [*keys, "slot"], "left")
-    in_range = F.filter("listed", lambda candidate: candidate.at.between(earliest, latest))
+
+def _with_next(rows: DataFrame, departures: DataFrame, since: Column, minutes: tuple[int, int]) -> DataFrame:
+    """Adds the time of the ``next`` departure on each row's route within ``minutes`` of ``since``, or null.
+
+    A row meets one short list of distinct times instead of every departure.
+    """
+    earliest, latest = (since + bound * MINUTE for bound in minutes)
+    rows, slotted = _in_slots(rows, departures, since, minutes, _LISTED_RANGES)
+    lists = slotted.groupBy(*_ONWARD_ROUTE, "slot").agg(F.collect_set("at").alias("listed"))
+    joined = join_groups(rows, lists, [*_ONWARD_ROUTE, "slot"], "left")
+    in_range = F.filter("listed", lambda at: at.between(earliest, latest))
     return joined.withColumn("next", F.array_min(in_range)).drop("slot", "listed")
+
+
+def _in_slots(
+    rows: DataFrame, departures: DataFrame, since: Column, minutes: tuple[int, int], ranges: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both with a time ``slot``, which a row shares with every departure within ``minutes`` of its ``since``.
+
+    A slot is as long as so many ``ranges`` of those minutes. Departures in its first range are also in the slot before.
+    """
+    span = max(minutes[1] - minutes[0], 1)
+
+    def slot_of(moment: Column) -> Column:
+        return time_slot(F.timestamp_micros(moment), timedelta(minutes=span * ranges))
+
+    reached_from = F.sequence(slot_of(F.col("at") - span * MINUTE), slot_of(F.col("at")))
+    return (
+        rows.withColumn("slot", slot_of(since + minutes[0] * MINUTE)),
+        departures.withColumn("slot", F.explode(reached_from)),
+    )

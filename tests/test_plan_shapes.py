@@ -14,7 +14,7 @@ from airledger.plans.queries import airline_table, clean_flights, refresh_change
 from airledger.quality.records import with_reasons
 from airledger.reports import queries as reports
 from airledger.sources.tables import read_table
-from airledger.timetable.queries import delay_propagation
+from airledger.timetable.queries import delay_propagation, missed_connections
 from tests.compare import typed_rows
 
 REPORTS = [query for query in named_queries().values() if query.__module__ == reports.__name__]
@@ -78,6 +78,12 @@ def test_delays_are_traced_with_one_shuffle(spark, small_dir, plan_of):
     assert nodes(plan_of(delay_propagation(spark, small_dir))).count("Exchange") == 1
 
 
+def test_arrivals_are_shuffled_once_to_find_their_connections(foreign_spark, small_dir, plan_of):
+    plan = plan_of(missed_connections(foreign_spark, small_dir))
+    assert len(re.findall(r"\) Exchange\nInput .*sched_arr", plan)) == 1
+    assert nodes(plan).count("Exchange") == 9
+
+
 def screened_flights(spark, data_dir):
     return with_reasons(read_table(spark, data_dir, "flights"))
 

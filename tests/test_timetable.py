@@ -70,6 +70,25 @@ def test_connections_at_the_ends_of_their_ranges(spark, tmp_path):
     assert found == [("C1", "H", 2024, 1, 5, 1, 3, 1, (83 + 1440) / 2)]
 
 
+def test_connections_with_ties_repeated_ids_and_nulls(spark, tmp_path):
+    inbound = [leg(1, "AH", 0, 100, arr_delay=60)] * 2 + [leg(2, "AH", 0, 100, arr_delay=None)]
+    tied = [leg(number, "HB", 150, 210, dep_delay=delay) for number, delay in [(4, 50), (3, 0), (3, 0), (None, 70)]]
+    unusable = [leg(5, "HD", 150, 210, op_carrier=None), leg(6, "HD", 150, 210, dest=""), leg(7, "HH", 150, 210)]
+    legs = [*inbound, *tied, *unusable, leg(None, "HC", 150, 210)]
+    assert rows_of(queries.missed_connections, spark, tmp_path, legs) == [("C1", "H", 2024, 1, 6, 4, 2, 0, 40)]
+
+
+def test_connections_and_waits_cross_the_borders_of_time_slots(foreign_spark, tmp_path):
+    draw, legs = random.Random(5), []
+    for number in range(2000):
+        leaves = draw.randrange(0, 14 * 1440, 15) + draw.choice([0, 0, 0.5])
+        delays = {name: draw.choice([-15, 0, 15, 120, 1500, None]) for name in ("dep_delay", "arr_delay")}
+        legs.append(leg(number, draw.choices("HHHHAABCD", k=2), leaves, leaves + 60, "1969-12-25", **delays))
+    data_dir = write_tables(tmp_path, flight_legs=legs)
+    expected = run_sql(statement("timetable/missed_connections"), data_dir)
+    assert_same_rows(queries.missed_connections(foreign_spark, data_dir), expected)
+
+
 def best_journeys(legs):
     """From every first leg, a breadth-first search over legs."""
     leaving, best = defaultdict(list), {}
