@@ -78,12 +78,15 @@ def new_deliveries(
         return raw
     known = table.attached(_DELIVERY_LEDGER, like=offered).withColumnRenamed("content", "known")
     with Scratch(table.spark) as scratch:
-        compared = scratch.snapshot(offered.join(known, list(DELIVERY), "left"))
+        offered = scratch.snapshot(offered)
+        landed = F.unix_micros("landed_at")
+        known = known.where(landed.between(*offered.agg(F.min(landed), F.max(landed)).first()))
         # A changed delivery sorts before those that are merely replayed.
-        returned = compared.drop("landed_at").where("known IS NOT NULL").orderBy(F.expr("content = known")).first()
-        if returned and returned.content != returned.known:
-            raise InputError(f"file {returned.file_id} was taken in with other rows; pass each delivery whole")
-        admitted = table.attach(_DELIVERY_LEDGER, compared.where("known IS NULL").drop("known"), change)
+        returned = offered.join(known, list(DELIVERY)).drop("landed_at").orderBy(F.expr("content = known")).first()
         if not returned:
+            table.attach(_DELIVERY_LEDGER, offered, change)
             return raw
+        if returned.content != returned.known:
+            raise InputError(f"file {returned.file_id} was taken in with other rows; pass each delivery whole")
+        admitted = table.attach(_DELIVERY_LEDGER, offered.join(known, list(DELIVERY), "anti"), change)
     return None if admitted.isEmpty() else join_groups(raw, admitted, DELIVERY, "semi")

@@ -19,7 +19,7 @@ from airledger.statements import statement
 from tests.compare import assert_same_rows, run_sql
 from tests.stops import stop_before_commit, unreadable
 from tests.tables import at, flight, raw_flights, write_tables
-from tests.work import rows_read
+from tests.work import rows_read, rows_shuffled
 
 JANUARY = flight(file_id=1, fl_date="2024-01-05", dep_delay=10)
 FEBRUARY = flight(file_id=2, fl_date=" 2024-02-05", dep_delay=20)
@@ -138,6 +138,13 @@ def test_a_changed_delivery_is_found_among_replayed_ones(spark, tmp_path):
         current.upsert(raw_flights(spark, [*rows, rows[4]]))
 
 
+def test_later_deliveries_are_not_joined_to_the_ledger_of_earlier_ones(foreign_spark, tmp_path):
+    current, late = CurrentFlights(foreign_spark, str(tmp_path / "current")), raw_flights(foreign_spark, [LATE_JANUARY])
+    current.upsert(raw_flights(foreign_spark, [flight(file_id=number) for number in range(1000)]))
+    assert rows_shuffled(foreign_spark, tmp_path / "log", lambda: current.upsert(late)) < 100
+    assert current.read().select("dep_delay", "rows_received").collect() == [(30, 1001)]
+
+
 def test_a_delivery_that_comes_back_with_other_rows_is_refused(spark, tmp_path):
     current = CurrentFlights(spark, str(tmp_path))
     current.upsert(raw_flights(spark, [flight(dep_delay=None, arr_delay=5)]))

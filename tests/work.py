@@ -9,6 +9,16 @@ from pyspark.sql import SparkSession
 
 def rows_read(spark: SparkSession, log_folder: Path, action: Callable) -> int:
     """The rows that all tasks read while ``action`` runs, by an event log in the new ``log_folder``."""
+    return sum(task["Input Metrics"]["Records Read"] for task in _task_metrics(spark, log_folder, action))
+
+
+def rows_shuffled(spark: SparkSession, log_folder: Path, action: Callable) -> int:
+    """Like ``rows_read``, for the rows that are written to shuffles."""
+    tasks = _task_metrics(spark, log_folder, action)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def _task_metrics(spark: SparkSession, log_folder: Path, action: Callable) -> list[dict]:
     log_folder.mkdir()
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -25,4 +35,4 @@ def rows_read(spark: SparkSession, log_folder: Path, action: Callable) -> int:
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (log_folder / "events").read_text().splitlines())
-    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
